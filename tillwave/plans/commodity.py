@@ -217,3 +217,81 @@ def mask_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_pattern_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_pattern(_orders(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the topic tables registered as views,
+# stating what each routing job returns.  DuckDB's regexp_replace replaces
+# only the first match, which is exactly the card mask.
+
+_MASKED_SQL = """
+WITH rec AS (
+  SELECT * FROM order_events
+  QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset) = 1
+), m AS (
+  SELECT *, regexp_replace(credit_card_number, '[0-9]{{12}}', '************') AS masked,
+         CAST(price AS BIGINT) * quantity AS total,
+         regexp_matches(item_name, '^[Pp][Ll][Aa][Ss][Tt][Ii][Cc]') AS plastic,
+         to_base64(encode(order_number)) AS b64
+  FROM rec WHERE credit_card_number IS NOT NULL {extra}
+)
+"""
+
+_ROUTE_SELECT = """
+SELECT '{route}' AS route, msg_partition, msg_offset, {key} AS out_key, order_number, order_location,
+       order_date_time, item_name, {price} AS price, {quantity} AS quantity, {total} AS total_item_amount,
+       {card} AS credit_card_number
+FROM m WHERE {where}
+"""
+
+
+def _route_sql(route, key, where, *, price="NULL::INTEGER", quantity="NULL::INTEGER",
+               total="NULL::BIGINT", card="NULL::VARCHAR"):
+    return _ROUTE_SELECT.format(route=route, key=key, where=where, price=price, quantity=quantity,
+                                total=total, card=card)
+
+
+_PLASTIC = [
+    _route_sql("plastic", "order_number", "coalesce(plastic, false)", total="total"),
+    _route_sql("not_plastic", "order_number", "NOT coalesce(plastic, false)", total="total"),
+]
+
+THREE_OUTPUTS_SQL = _MASKED_SQL.format(extra="") + " UNION ALL ".join([
+    _route_sql("pattern", "order_number", "true", total="total"),
+    _route_sql("reward", "order_number", "quantity > 200", price="price", quantity="quantity"),
+    _route_sql("storage", "order_number", "true", card="masked"),
+])
+
+PLASTIC_SPLIT_SQL = _MASKED_SQL.format(extra="") + " UNION ALL ".join(_PLASTIC + [
+    _route_sql("reward", "order_number", "quantity > 200 AND NOT price < 100", price="price", quantity="quantity"),
+    _route_sql("storage", "b64", "true", card="masked"),
+])
+
+REWARD_BY_LOCATION_SQL = _MASKED_SQL.format(extra="") + " UNION ALL ".join(_PLASTIC + [
+    _route_sql("reward", "order_location", "quantity > 200 AND NOT price < 100", price="price", quantity="quantity"),
+    _route_sql("storage", "b64", "true", card="masked"),
+])
+
+FULL_ROUTING_SQL = _MASKED_SQL.format(extra="AND order_location IS NOT NULL") + " UNION ALL ".join(_PLASTIC + [
+    _route_sql("reward", "order_location", "quantity > 200 AND NOT price < 100", price="price", quantity="quantity"),
+    _route_sql("storage", "b64", "true", card="masked"),
+    _route_sql("fraud", "substr(upper(order_location), 1, 1) || '****'", "starts_with(upper(order_location), 'C')",
+               total="total"),
+])
+
+FRAUD_REPORT_SQL = _MASKED_SQL.format(extra="AND order_location IS NOT NULL") + """
+SELECT msg_partition, msg_offset, order_number, order_location, masked AS credit_card_number,
+       order_date_time, item_name, price, quantity
+FROM m WHERE starts_with(upper(order_location), 'C')
+"""
+
+MASKED_ORDERS_SQL = _MASKED_SQL.format(extra="") + """
+SELECT msg_partition, msg_offset, msg_key, order_location, order_number, masked AS credit_card_number,
+       order_date_time, item_name, price, quantity
+FROM m
+"""
+
+LINE_TOTALS_SQL = """
+SELECT msg_partition, msg_offset, item_name, CAST(price AS BIGINT) * quantity AS total_item_amount,
+       order_date_time, order_location, order_number
+FROM (SELECT DISTINCT * EXCLUDE (headers) FROM order_events)
+"""
