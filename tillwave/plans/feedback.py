@@ -151,3 +151,67 @@ def rating_running_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feedback_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_histogram(_posts(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the topic tables registered as views.
+
+_WORDS_SQL = """
+WITH rec AS (
+  SELECT * FROM feedback_posts QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset) = 1
+), tok AS (
+  SELECT msg_partition, msg_offset, location,
+         unnest(list_distinct(string_split_regex(lower(regexp_replace(feedback, '[^A-Za-z ]', '', 'g')), ' +'))) AS word
+  FROM rec WHERE feedback IS NOT NULL {extra}
+), s AS (
+  SELECT *, CASE WHEN word IN ('happy', 'good', 'helpful') THEN 'good'
+                 WHEN word IN ('angry', 'sad', 'bad') THEN 'bad' END AS sentiment
+  FROM tok
+)
+"""
+
+GOOD_WORDS_SQL = _WORDS_SQL.format(extra="") + """
+SELECT msg_partition, msg_offset, word FROM s WHERE word IN ('happy', 'good', 'helpful')
+"""
+
+GOOD_WORDS_BY_LOCATION_SQL = _WORDS_SQL.format(extra="AND location IS NOT NULL") + """
+SELECT msg_partition, msg_offset, location, word FROM s WHERE word IN ('happy', 'good', 'helpful')
+"""
+
+SENTIMENT_WORDS_SQL = _WORDS_SQL.format(extra="") + """
+SELECT msg_partition, msg_offset, sentiment, word FROM s WHERE sentiment IS NOT NULL
+"""
+
+SENTIMENT_BY_LOCATION_SQL = _WORDS_SQL.format(extra="AND location IS NOT NULL") + """
+SELECT sentiment, location, count(*) AS hits FROM s WHERE sentiment IS NOT NULL GROUP BY sentiment, location
+"""
+
+SENTIMENT_BY_WORD_SQL = _WORDS_SQL.format(extra="") + """
+SELECT sentiment, word, count(*) AS messages FROM s WHERE sentiment IS NOT NULL GROUP BY sentiment, word
+"""
+
+_RATED_SQL = """
+WITH rec AS (
+  SELECT *, row_number() OVER (PARTITION BY location ORDER BY msg_time, msg_partition, msg_offset) AS rn
+  FROM (SELECT * FROM feedback_posts QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset) = 1)
+  WHERE location IS NOT NULL
+)
+"""
+
+RUNNING_AVERAGE_SQL = _RATED_SQL + """
+SELECT msg_partition, msg_offset, location,
+       floor(CAST(sum(rating) OVER w AS DOUBLE) / count(*) OVER w * CAST(10 AS DOUBLE) + 0.5) / 10 AS average_rating
+FROM rec WINDOW w AS (PARTITION BY location ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+# Brute force: every record against all earlier-or-equal records of its location.
+RUNNING_HISTOGRAM_SQL = _RATED_SQL + """
+, pairs AS (
+  SELECT a.msg_partition, a.msg_offset, a.location, b.rating, count(*) AS n
+  FROM rec a JOIN rec b ON a.location = b.location AND b.rn <= a.rn
+  GROUP BY a.msg_partition, a.msg_offset, a.location, b.rating
+)
+SELECT msg_partition, msg_offset, location,
+       floor(CAST(sum(rating * n) AS DOUBLE) / sum(n) * CAST(10 AS DOUBLE) + 0.5) / 10 AS average_rating,
+       map_from_entries(list({'k': rating, 'v': n} ORDER BY rating)) AS rating_map
+FROM pairs GROUP BY msg_partition, msg_offset, location
+"""

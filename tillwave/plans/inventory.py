@@ -126,3 +126,69 @@ def keyed_sink(spark: SparkSession, tables_dir: str, key: str = "item", out_dir:
     out = Outputs(spark, "keyed_sink", out_dir)
     write_keyed(move_messages(_moves(spark, tables_dir), key), out.path("stock-moves"))
     return read_keyed(spark, out.path("stock-moves")).select("msg_partition", "msg_offset", "key", "value")
+
+
+# Reference SQL (DuckDB dialect) over the topic tables registered as views.
+
+_MOVES_SQL = """
+WITH rec AS (
+  SELECT * FROM stock_moves QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset) = 1
+)
+"""
+
+_SIGNED = "CASE WHEN upper(type) = 'ADD' THEN quantity ELSE -quantity END"
+
+GROSS_BY_ITEM_SQL = _MOVES_SQL + """
+SELECT item, sum(quantity) AS total_quantity FROM rec WHERE item IS NOT NULL GROUP BY item
+"""
+
+NET_BY_ITEM_SQL = _MOVES_SQL + f"""
+SELECT item, sum({_SIGNED}) AS net_quantity FROM rec
+WHERE item IS NOT NULL AND type IS NOT NULL GROUP BY item
+"""
+
+NET_UPDATES_SQL = _MOVES_SQL + f"""
+SELECT msg_partition, msg_offset, item,
+       sum({_SIGNED}) OVER (PARTITION BY item ORDER BY msg_time, msg_partition, msg_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_net
+FROM rec WHERE item IS NOT NULL AND type IS NOT NULL
+"""
+
+_STREAM_TIME_SQL = """
+, st AS (
+  SELECT *, max(transaction_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
+  FROM rec WHERE transaction_time IS NOT NULL {extra}
+)
+"""
+
+TUMBLING_NET_SQL = _MOVES_SQL + _STREAM_TIME_SQL.format(extra="AND type IS NOT NULL") + f"""
+, w AS (SELECT *, to_timestamp(floor(epoch(transaction_time) / 3600) * 3600) AS window_start FROM st)
+SELECT item, window_start, window_start + INTERVAL 1 HOUR AS window_end, sum({_SIGNED}) AS net_quantity
+FROM w WHERE item IS NOT NULL AND (stream_time IS NULL OR window_start + INTERVAL 1 HOUR > stream_time)
+GROUP BY item, window_start
+"""
+
+HOPPING_NET_SQL = _MOVES_SQL + _STREAM_TIME_SQL.format(extra="AND type IS NOT NULL") + f"""
+, w AS (
+  SELECT *, to_timestamp(floor(epoch(transaction_time) / 1200) * 1200 - k * 1200) AS window_start
+  FROM st, (SELECT unnest([0, 1, 2]) AS k)
+)
+SELECT item, window_start, window_start + INTERVAL 1 HOUR AS window_end, sum({_SIGNED}) AS net_quantity
+FROM w WHERE item IS NOT NULL AND (stream_time IS NULL OR window_start + INTERVAL 1 HOUR > stream_time)
+GROUP BY item, window_start
+"""
+
+LATE_MOVES_SQL = _MOVES_SQL + _STREAM_TIME_SQL.format(extra="") + """
+, w AS (SELECT *, to_timestamp(floor(epoch(transaction_time) / 3600) * 3600) AS window_start FROM st)
+SELECT msg_partition, msg_offset, item, transaction_time AS event_time, window_start,
+       window_start + INTERVAL 1 HOUR AS window_end, stream_time
+FROM w WHERE window_start + INTERVAL 1 HOUR <= stream_time
+"""
+
+MOVE_MESSAGES_SQL = _MOVES_SQL + """
+SELECT msg_partition, msg_offset, item AS key,
+       json_object('item', item, 'location', location, 'quantity', quantity, 'type', type,
+                   'transactionTime', strftime(transaction_time AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')) AS value
+FROM rec
+"""

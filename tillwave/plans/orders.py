@@ -199,3 +199,111 @@ def online_order_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def online_payment_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return normalize_online_payments(read_table(spark, tables_dir, "web_payments"))
+
+
+# Reference SQL (DuckDB dialect) over the topic tables registered as views.
+
+def _order_number_sql(seed: str, length: int = ORDER_NUMBER_LENGTH) -> str:
+    """The order number rule of :func:`order_number` in SQL: letter i is
+    ``A + byte_i mod 26`` over the SHA-256 digest of the decimal request id."""
+    digest = f"sha256(CAST({seed} AS VARCHAR))"
+    return " || ".join(f"chr(65 + CAST('0x' || substr({digest}, {2 * i + 1}, 2) AS INTEGER) % 26)"
+                       for i in range(length))
+
+
+_LINES_SQL = f"""
+WITH req AS (
+  SELECT * FROM order_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+), pos AS (
+  SELECT request_id, order_location, credit_card_number, received_at, items,
+         unnest(range(len(items))) AS line_no
+  FROM req WHERE items IS NOT NULL AND order_location IS NOT NULL
+), lines AS (
+  SELECT request_id, CAST(line_no AS INTEGER) AS line_no, {_order_number_sql("request_id")} AS order_number,
+         order_location, credit_card_number, date_trunc('second', received_at) AS order_date_time,
+         items[line_no + 1].item_name AS item_name, items[line_no + 1].price AS price,
+         items[line_no + 1].quantity AS quantity,
+         CASE WHEN upper(substr(order_location, 1, 1)) = 'A' THEN 25 ELSE 15 END AS surprise_bonus
+  FROM pos WHERE items[line_no + 1] IS NOT NULL
+)
+"""
+
+ORDER_LINES_SQL = _LINES_SQL + """
+SELECT request_id, line_no, order_number, order_location, credit_card_number, order_date_time,
+       item_name, price, quantity, surprise_bonus
+FROM lines
+"""
+
+_REQUEST_ROUTE = """
+SELECT '{route}' AS route, request_id, line_no, order_number, order_location, item_name,
+       {price} AS price, {quantity} AS quantity, {total} AS total_item_amount, {card} AS credit_card_number
+FROM m WHERE {where}
+"""
+
+
+def _request_route(route, where, price="NULL::INTEGER", quantity="NULL::INTEGER", total="NULL::BIGINT",
+                   card="NULL::VARCHAR"):
+    return _REQUEST_ROUTE.format(route=route, where=where, price=price, quantity=quantity, total=total, card=card)
+
+
+REQUEST_ROUTES_SQL = _LINES_SQL + """
+, m AS (
+  SELECT *, regexp_replace(credit_card_number, '[0-9]{12}', '************') AS masked,
+         CAST(price AS BIGINT) * quantity AS total,
+         coalesce(regexp_matches(item_name, '^[Pp][Ll][Aa][Ss][Tt][Ii][Cc]'), false) AS plastic
+  FROM lines WHERE credit_card_number IS NOT NULL
+)
+""" + " UNION ALL ".join([
+    _request_route("plastic", "plastic", total="total"),
+    _request_route("not_plastic", "NOT plastic", total="total"),
+    _request_route("reward", "quantity > 200 AND NOT price < 100", price="price", quantity="quantity"),
+    _request_route("storage", "true", card="masked"),
+    _request_route("fraud", "starts_with(upper(order_location), 'C')", total="total"),
+])
+
+_EVENTS_SQL = """
+WITH rec AS (
+  SELECT *, list_filter(coalesce(headers, []), lambda h: h.key = 'surpriseBonus') AS bonus
+  FROM order_events QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset) = 1
+), b AS (
+  SELECT *, CASE WHEN len(bonus) > 0 THEN bonus[len(bonus)].value END AS last_bonus FROM rec
+)
+"""
+
+BONUS_REPLY_SQL = _EVENTS_SQL + """
+SELECT msg_partition, msg_offset, order_number, item_name, pct AS bonus_percent,
+       (CAST(pct AS DOUBLE) / CAST(100 AS DOUBLE)) * price * quantity AS bonus_amount,
+       'Order ' || coalesce(order_number, 'null') || ', item ' || coalesce(item_name, 'null') || ' processed' AS reply
+FROM (
+  SELECT *, CASE WHEN last_bonus IS NULL THEN 0
+                 WHEN regexp_full_match(hex(last_bonus), '(3[0-9])+') THEN TRY_CAST(decode(last_bonus) AS INTEGER)
+            END AS pct
+  FROM b
+)
+"""
+
+VALIDATION_SQL = _EVENTS_SQL + """
+SELECT msg_partition, msg_offset, order_number, problems FROM (
+  SELECT msg_partition, msg_offset, order_number, list_sort(list_filter([
+      CASE WHEN credit_card_number IS NULL THEN 'card_missing' END,
+      CASE WHEN order_location IS NULL THEN 'location_missing' END,
+      CASE WHEN item_name IS NULL THEN 'item_missing' END,
+      CASE WHEN last_bonus IS NOT NULL AND NOT regexp_full_match(hex(last_bonus), '(3[0-9])+')
+           THEN 'bonus_unreadable' END,
+      CASE WHEN CAST(price AS BIGINT) * quantity NOT BETWEEN -2147483648 AND 2147483647
+           THEN 'amount_overflow' END], lambda x: x IS NOT NULL)) AS problems
+  FROM b
+) WHERE len(problems) > 0
+"""
+
+ONLINE_ORDERS_SQL = """
+SELECT DISTINCT msg_partition, msg_offset, online_order_number, order_date_time, total_amount,
+       lower(username) AS username
+FROM web_orders
+"""
+
+ONLINE_PAYMENTS_SQL = """
+SELECT DISTINCT msg_partition, msg_offset, online_order_number,
+       coalesce(payment_date_time, msg_time) AS payment_date_time, payment_method, payment_number
+FROM web_payments
+"""
