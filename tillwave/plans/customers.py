@@ -68,3 +68,31 @@ def customer_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchase_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return merged_purchases(read_table(spark, tables_dir, "app_purchases"))
+
+
+# Reference SQL (DuckDB dialect) over the topic tables registered as views.
+
+PREFERENCES_SQL = f"""
+WITH rec AS (
+  SELECT * FROM pref_events
+  WHERE item_name IS NOT NULL AND event_date_time IS NOT NULL AND customer_id IS NOT NULL
+    AND msg_topic IN ('{CART_TOPIC}', '{WISHLIST_TOPIC}')
+), last AS (
+  SELECT customer_id, msg_topic, item_name,
+         strftime(event_date_time AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') AS seen_at
+  FROM rec
+  QUALIFY row_number() OVER (PARTITION BY customer_id, msg_topic, item_name
+                             ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1
+)
+SELECT customer_id,
+       map_from_entries(coalesce(list({{'k': item_name, 'v': seen_at}}) FILTER (WHERE msg_topic = '{WISHLIST_TOPIC}'),
+                                 CAST([] AS STRUCT(k VARCHAR, v VARCHAR)[]))) AS wishlist_items,
+       map_from_entries(coalesce(list({{'k': item_name, 'v': seen_at}}) FILTER (WHERE msg_topic = '{CART_TOPIC}'),
+                                 CAST([] AS STRUCT(k VARCHAR, v VARCHAR)[]))) AS shopping_cart_items
+FROM last GROUP BY customer_id
+"""
+
+MERGED_PURCHASES_SQL = f"""
+SELECT DISTINCT {", ".join(PURCHASE_COLUMNS)} FROM app_purchases
+WHERE msg_topic IN ('{MOBILE_TOPIC}', '{WEB_TOPIC}')
+"""

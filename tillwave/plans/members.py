@@ -148,3 +148,62 @@ def subscription_offer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subscription_user_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subscription_table(_log(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the topic tables registered as views.
+# As-of joins are stated with DuckDB's ASOF JOIN over one arrival sequence
+# numbering changelog and purchase records together.
+
+def _table_sql(topic: str, value: str, where: str = "true") -> str:
+    return f"""
+WITH rec AS (
+  SELECT * FROM member_log WHERE msg_topic = '{topic}' AND msg_key IS NOT NULL
+), last AS (
+  SELECT * FROM rec
+  QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1
+)
+SELECT msg_key AS username, {value} FROM last WHERE NOT tombstone AND {where}
+"""
+
+
+PREMIUM_TABLE_SQL = _table_sql(PREMIUM_USER, "level")
+PREMIUM_CURRENT_SQL = _table_sql(PREMIUM_USER, "level", "lower(level) IN ('gold', 'diamond')")
+SUBSCRIPTION_TABLE_SQL = _table_sql(SUBSCRIPTION_USER, "duration")
+
+
+def _asof_sql(user_topic: str, purchase_topic: str, user_filter: str, select: str, where: str) -> str:
+    return f"""
+WITH rec AS (
+  SELECT * FROM member_log QUALIFY row_number() OVER (PARTITION BY msg_topic, msg_partition, msg_offset) = 1
+), seq AS (
+  SELECT *, row_number() OVER (ORDER BY msg_time, CASE WHEN msg_topic = '{user_topic}' THEN 0 ELSE 1 END,
+                               msg_partition, msg_offset) AS s
+  FROM rec WHERE msg_topic IN ('{user_topic}', '{purchase_topic}')
+), u AS (
+  SELECT msg_key, s, tombstone, level, duration FROM seq WHERE msg_topic = '{user_topic}' AND {user_filter}
+), p AS (
+  SELECT * FROM seq WHERE msg_topic = '{purchase_topic}' AND username IS NOT NULL
+)
+SELECT {select} FROM p ASOF LEFT JOIN u ON p.username = u.msg_key AND p.s >= u.s WHERE {where}
+"""
+
+
+OFFER_INNER_SQL = _asof_sql(
+    PREMIUM_USER, PREMIUM_PURCHASE, "(tombstone OR level IS NOT NULL)",
+    "p.username, u.level, p.purchase_number",
+    "u.s IS NOT NULL AND NOT u.tombstone AND lower(u.level) IN ('gold', 'diamond')")
+
+OFFER_LEFT_SQL = _asof_sql(
+    PREMIUM_USER, PREMIUM_PURCHASE, "true",
+    "p.username, CASE WHEN u.s IS NOT NULL AND NOT u.tombstone "
+    "AND (u.level IS NULL OR lower(u.level) IN ('gold', 'diamond')) THEN u.level ELSE 'Free' END AS level, "
+    "p.purchase_number",
+    "true")
+
+OFFER_GLOBAL_SQL = _asof_sql(
+    PREMIUM_USER, PREMIUM_PURCHASE, "NOT tombstone AND lower(level) IN ('gold', 'diamond')",
+    "p.username, u.level, p.purchase_number", "u.s IS NOT NULL")
+
+SUBSCRIPTION_OFFER_SQL = _asof_sql(
+    SUBSCRIPTION_USER, SUBSCRIPTION_PURCHASE, "true",
+    "p.username, u.duration, p.subscription_number", "u.s IS NOT NULL AND NOT u.tombstone")

@@ -78,3 +78,28 @@ def order_payment_left(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_payment_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_payments(*_both(spark, tables_dir), how="full")
+
+
+# Reference SQL (DuckDB dialect) over the topic tables registered as views.
+
+def _match_sql(join: str) -> str:
+    return f"""
+WITH o AS (
+  SELECT DISTINCT msg_partition, msg_offset, online_order_number, order_date_time, total_amount, username
+  FROM web_orders WHERE order_date_time IS NOT NULL AND online_order_number IS NOT NULL
+), p AS (
+  SELECT DISTINCT msg_partition, msg_offset, online_order_number, payment_date_time, payment_method,
+         payment_number
+  FROM web_payments WHERE payment_date_time IS NOT NULL AND online_order_number IS NOT NULL
+)
+SELECT coalesce(o.online_order_number, p.online_order_number) AS msg_key, o.online_order_number,
+       o.order_date_time, p.payment_date_time, p.payment_method, p.payment_number,
+       CASE WHEN o.online_order_number IS NULL THEN 0 ELSE o.total_amount END AS total_amount, o.username
+FROM o {join} p ON o.online_order_number = p.online_order_number
+  AND p.payment_date_time BETWEEN o.order_date_time - INTERVAL 1 HOUR AND o.order_date_time + INTERVAL 1 HOUR
+"""
+
+
+MATCHED_SQL = _match_sql("JOIN")
+MATCHED_LEFT_SQL = _match_sql("LEFT JOIN")
+MATCHED_FULL_SQL = _match_sql("FULL JOIN")

@@ -151,3 +151,74 @@ def promotion_upper_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def type_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dispatch(_promos(spark, tables_dir)).select(*DISPATCH_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the topic tables registered as views.
+# JSON shape checks use json_valid, json_type and json_keys; json_type gives
+# 'NULL' for a JSON null and SQL NULL for a missing field.
+
+_PROMO_SQL = """
+WITH rec AS (
+  SELECT DISTINCT msg_partition, msg_offset, value,
+         (SELECT decode(h.value) FROM (SELECT unnest(headers) AS h) WHERE h.key = '__TypeId__'
+          QUALIFY row_number() OVER () = count(*) OVER ()) AS type_header
+  FROM promo_records
+), v AS (
+  SELECT * EXCLUDE (value), value AS raw, CASE WHEN json_valid(value) THEN value END AS value FROM rec
+), j AS (
+  SELECT *, coalesce(json_type(value) = 'OBJECT', false) AS obj FROM v
+), c AS (
+  SELECT *,
+    CASE WHEN obj THEN json_keys(value) = ['promotionCode']
+                       AND json_type(value, '$.promotionCode') = 'VARCHAR' ELSE false END AS clean,
+    CASE WHEN obj THEN upper(json_extract_string(value, '$.promotionCode')) END AS code
+  FROM j
+)
+"""
+
+STRICT_PROMOTIONS_SQL = _PROMO_SQL + """
+SELECT msg_partition, msg_offset, code AS promotion_code, '{"promotionCode":' || to_json(code) || '}' AS value
+FROM c WHERE clean
+"""
+
+UPPER_RAW_SQL = """
+SELECT DISTINCT msg_partition, msg_offset, upper(value) AS value FROM promo_records WHERE value IS NOT NULL
+"""
+
+UPPER_LENIENT_SQL = _PROMO_SQL + """
+SELECT msg_partition, msg_offset,
+       CASE WHEN clean THEN '{"promotionCode":' || to_json(code) || '}' ELSE '' END AS value
+FROM c
+"""
+
+DISPATCH_SQL = _PROMO_SQL + """
+, k AS (
+  SELECT *,
+    coalesce(type_header,
+             CASE WHEN obj AND list_contains(json_keys(value), 'promotionCode') THEN 'promotion'
+                  WHEN obj AND (list_contains(json_keys(value), 'discountCode')
+                                OR list_contains(json_keys(value), 'discountPercentage')) THEN 'discount' END) AS claimed,
+    CASE WHEN obj THEN len(list_filter(json_keys(value), lambda f: f <> 'promotionCode')) = 0
+                       AND coalesce(json_type(value, '$.promotionCode'), 'NULL') IN ('VARCHAR', 'NULL')
+         ELSE false END AS fits_promotion,
+    CASE WHEN obj THEN len(list_filter(json_keys(value),
+                                       lambda f: f NOT IN ('discountCode', 'discountPercentage'))) = 0
+                       AND coalesce(json_type(value, '$.discountCode'), 'NULL') IN ('VARCHAR', 'NULL')
+                       AND (coalesce(json_type(value, '$.discountPercentage'), 'NULL') = 'NULL'
+                            OR (json_type(value, '$.discountPercentage') IN ('UBIGINT', 'BIGINT')
+                                AND TRY_CAST(json_extract(value, '$.discountPercentage') AS INTEGER) IS NOT NULL))
+         ELSE false END AS fits_discount
+  FROM c
+), d AS (
+  SELECT *, CASE WHEN claimed = 'promotion' AND fits_promotion THEN 'promotion'
+                 WHEN claimed = 'discount' AND fits_discount THEN 'discount'
+                 ELSE 'reject' END AS kind
+  FROM k
+)
+SELECT msg_partition, msg_offset, kind,
+       CASE WHEN kind = 'promotion' THEN json_extract_string(value, '$.promotionCode') END AS promotion_code,
+       CASE WHEN kind = 'discount' THEN json_extract_string(value, '$.discountCode') END AS discount_code,
+       CASE WHEN kind = 'discount' THEN TRY_CAST(json_extract(value, '$.discountPercentage') AS INTEGER)
+       END AS discount_percentage
+FROM d
+"""

@@ -134,3 +134,53 @@ def flash_sale_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flash_sale_gated_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tally(gate(_flash(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB dialect) over the topic tables registered as views.
+
+_DESIGN_SQL = f"""
+WITH rec AS (
+  SELECT * FROM design_votes WHERE vote_date_time IS NOT NULL AND msg_key IS NOT NULL
+), last AS (
+  SELECT msg_key, msg_topic, CASE WHEN msg_topic = '{COLOR_TOPIC}' THEN color ELSE layout END AS v
+  FROM rec
+  QUALIFY row_number() OVER (PARTITION BY msg_key, msg_topic
+                             ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1
+), c AS (
+  SELECT msg_key, v AS color FROM last WHERE msg_topic = '{COLOR_TOPIC}' AND v IS NOT NULL
+), l AS (
+  SELECT msg_key, v AS layout FROM last WHERE msg_topic = '{LAYOUT_TOPIC}' AND v IS NOT NULL
+)
+"""
+
+
+def _design_join_sql(join: str) -> str:
+    return _DESIGN_SQL + f"""
+SELECT coalesce(c.msg_key, l.msg_key) AS username, c.color, l.layout FROM c {join} l ON c.msg_key = l.msg_key
+"""
+
+
+DESIGN_INNER_SQL = _design_join_sql("JOIN")
+DESIGN_LEFT_SQL = _design_join_sql("LEFT JOIN")
+DESIGN_OUTER_SQL = _design_join_sql("FULL JOIN")
+
+DESIGN_TALLY_SQL = _DESIGN_SQL + """
+SELECT 'color' AS dimension, color AS choice, count(*) AS users FROM c GROUP BY color
+UNION ALL
+SELECT 'layout' AS dimension, layout AS choice, count(*) AS users FROM l GROUP BY layout
+"""
+
+
+def _flash_sql(gate_sql: str) -> str:
+    return f"""
+WITH last AS (
+  SELECT customer_id, item_name FROM flash_votes WHERE customer_id IS NOT NULL {gate_sql}
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1
+)
+SELECT item_name, count(*) AS votes FROM last WHERE item_name IS NOT NULL GROUP BY item_name
+"""
+
+
+FLASH_TALLY_SQL = _flash_sql("")
+FLASH_GATED_TALLY_SQL = _flash_sql(
+    f"AND msg_time BETWEEN TIMESTAMPTZ '{SALE_START.isoformat()}' AND TIMESTAMPTZ '{SALE_END.isoformat()}'")
