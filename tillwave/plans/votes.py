@@ -184,3 +184,28 @@ SELECT item_name, count(*) AS votes FROM last WHERE item_name IS NOT NULL GROUP
 FLASH_TALLY_SQL = _flash_sql("")
 FLASH_GATED_TALLY_SQL = _flash_sql(
     f"AND msg_time BETWEEN TIMESTAMPTZ '{SALE_START.isoformat()}' AND TIMESTAMPTZ '{SALE_END.isoformat()}'")
+
+# The continuous tallies end with every choice ever named, zeros included.
+FLASH_TALLY_WITH_ZEROS_SQL = """
+WITH rec AS (SELECT * FROM flash_votes WHERE customer_id IS NOT NULL),
+last AS (
+  SELECT customer_id, item_name FROM rec
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1
+),
+named AS (SELECT DISTINCT item_name FROM rec WHERE item_name IS NOT NULL)
+SELECT n.item_name, count(l.customer_id) AS votes
+FROM named n LEFT JOIN last l ON l.item_name = n.item_name GROUP BY n.item_name
+"""
+
+DESIGN_TALLY_WITH_ZEROS_SQL = _DESIGN_SQL + f"""
+, named AS (
+  SELECT DISTINCT CASE WHEN msg_topic = '{COLOR_TOPIC}' THEN 'color' ELSE 'layout' END AS dimension,
+         CASE WHEN msg_topic = '{COLOR_TOPIC}' THEN color ELSE layout END AS choice
+  FROM rec WHERE CASE WHEN msg_topic = '{COLOR_TOPIC}' THEN color ELSE layout END IS NOT NULL
+), cur AS (
+  SELECT 'color' AS dimension, color AS choice FROM c UNION ALL SELECT 'layout', layout FROM l
+)
+SELECT n.dimension, n.choice, count(cur.choice) AS users
+FROM named n LEFT JOIN cur ON cur.dimension = n.dimension AND cur.choice = n.choice
+GROUP BY n.dimension, n.choice
+"""
