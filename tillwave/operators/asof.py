@@ -48,3 +48,38 @@ def asof_join(events: DataFrame, event_key: Column, table: DataFrame, table_key:
     matched = folded.where(F.col("_side") == EVENT_SECOND).select("_event", "asof_state")
     rest = keyless.select("_event", "asof_state")
     return matched.unionByName(rest).select("_event.*", "asof_state")
+
+
+def table_fits(table: DataFrame, max_rows: int) -> bool:
+    """Whether ``table`` has at most ``max_rows`` rows (counts at most one more)."""
+    return table.limit(max_rows + 1).count() <= max_rows
+
+
+def asof_broadcast_join(events: DataFrame, event_key: Column, table: DataFrame, table_key: Column,
+                        state: list[Column], *, max_table_rows: int = 2_000_000,
+                        bucket_seconds: int = 60) -> DataFrame:
+    """:func:`asof_join` with the table copied to every task when it is small.
+
+    When the table has at most ``max_table_rows`` records, each record gets
+    its validity range - from its own arrival position up to the next record
+    of its key - computed on the small table, and the ranges are broadcast:
+    every event finds the one range containing its position, in the task
+    that reads it, with no shuffle of the events and no pairs.  A larger
+    table uses the shuffled :func:`asof_join`, with the same result.
+    """
+    t = (table.where(table_key.isNotNull())
+         .select(table_key.alias("_k"), F.struct(F.col("msg_time"), F.lit(TABLE_FIRST).alias("side"),
+                                                 F.col("msg_partition"), F.col("msg_offset")).alias("_from"),
+                 F.struct(*state).alias("_state")))
+    if not table_fits(t, max_table_rows):
+        return asof_join(events, event_key, table, table_key, state, bucket_seconds=bucket_seconds)
+    from pyspark.sql import Window
+
+    ranges = t.withColumn("_to", F.lead("_from").over(Window.partitionBy("_k").orderBy("_from")))
+    e = events.select(F.struct(*[F.col(c) for c in events.columns]).alias("_event"), event_key.alias("_ek"),
+                      F.struct(F.col("msg_time"), F.lit(EVENT_SECOND).alias("side"), F.col("msg_partition"),
+                               F.col("msg_offset")).alias("_at"))
+    cond = ((F.col("_ek") == F.col("_k")) & (F.col("_from") < F.col("_at"))
+            & (F.col("_to").isNull() | (F.col("_at") < F.col("_to"))))
+    joined = e.join(F.broadcast(ranges), cond, "left")
+    return joined.select("_event.*", F.col("_state").alias("asof_state"))

@@ -23,14 +23,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, TimestampType
 
 from tillwave.functions.cards import mask_card
 from tillwave.functions.keys import storage_key
 from tillwave.functions.numbers import wide_product
-from tillwave.operators.quarantine import Split, split_by_checks
+from tillwave.operators.quarantine import Split, reasons_column, split_by_checks
 from tillwave.operators.routing import Route, fan_out
 from tillwave.session import use_utc
+from tillwave.sinks.outputs import Outputs
 from tillwave.sources.topics import distinct_records, read_table
 
 ROUTE_SCHEMA = [
@@ -63,6 +64,16 @@ def masked_orders(events: DataFrame, *, require_location: bool = False) -> Split
                  split.rejected.withColumn("credit_card_number", mask_card("credit_card_number")))
 
 
+def checked_orders(events: DataFrame, *, require_location: bool = False) -> DataFrame:
+    """Distinct order records with the card masked and a ``reasons`` array
+    (empty for usable records), for routing and quarantine in one pass."""
+    checks = {"card_missing": F.col("credit_card_number").isNull()}
+    if require_location:
+        checks["location_missing"] = F.col("order_location").isNull()
+    return (distinct_records(events).withColumn("reasons", reasons_column(checks))
+            .withColumn("credit_card_number", mask_card("credit_card_number")))
+
+
 def is_plastic(item: Column) -> Column:
     """Item name starts with "plastic", ASCII letters compared without case."""
     return F.coalesce(item.rlike(f"^(?i){PLASTIC_PREFIX}"), F.lit(False))
@@ -184,39 +195,100 @@ def order_pattern(events: DataFrame) -> DataFrame:
         "order_date_time", "order_location", "order_number")
 
 
-# Jobs over a folder of topic tables.
+# Jobs over a folder of topic tables.  Each writes every route to its own
+# folder and the quarantined records (masked) in the same single pass over the
+# order topic, then returns the routed rows as read back.
+
+ROUTE_COLUMNS = ["route"] + [name for name, _ in ROUTE_SCHEMA]
+
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, tables_dir, "order_events")
 
 
-def commodity_three_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return three_outputs(_orders(spark, tables_dir))
+def quarantine_route() -> Route:
+    return Route("quarantine", F.lit(True), {"out_key": F.col("order_number"),
+                                             "price": F.col("price"), "quantity": F.col("quantity"),
+                                             "credit_card_number": F.col("credit_card_number"),
+                                             "reasons": F.col("reasons")})
+
 
+def route_with_quarantine(checked: DataFrame, routes: list[Route]) -> DataFrame:
+    """Business routes for usable records, the quarantine route for the rest."""
+    usable = F.size("reasons") == F.lit(0)
+    guarded = [Route(r.name, usable & r.when, r.values) for r in routes]
+    q = quarantine_route()
+    guarded.append(Route(q.name, ~usable, q.values))
+    return fan_out(checked, guarded, _shared(), ROUTE_SCHEMA + [("reasons", ArrayType(StringType()))])
 
-def commodity_plastic_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plastic_split(_orders(spark, tables_dir))
 
+def _run_routes(spark: SparkSession, tables_dir: str, job: str, routes: list[Route], out_dir: str | None,
+                *, require_location: bool = False, audit: str | None = None) -> DataFrame:
+    out = Outputs(spark, job, out_dir)
+    checked = checked_orders(_orders(spark, tables_dir), require_location=require_location)
+    back = out.routes(route_with_quarantine(checked, routes))
+    if audit:
+        out.audit(back.where(F.col("route") == F.lit(audit)).drop("reasons"), audit)
+    return back.where(F.col("route") != F.lit("quarantine")).select(*ROUTE_COLUMNS)
 
-def commodity_reward_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reward_by_location(_orders(spark, tables_dir))
 
+def commodity_three_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _run_routes(spark, tables_dir, "commodity_three_outputs",
+                       [pattern_route(), reward_route(F.col("order_number"), exclude_cheap=False),
+                        storage_route(F.col("order_number"))], out_dir)
 
-def commodity_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return full_routing(_orders(spark, tables_dir))
 
+def commodity_plastic_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _run_routes(spark, tables_dir, "commodity_plastic_split",
+                       [*plastic_routes(), reward_route(F.col("order_number"), exclude_cheap=True),
+                        storage_route(storage_key("order_number"))], out_dir)
 
-def commodity_fraud_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fraud_report(_orders(spark, tables_dir))
 
+def commodity_reward_by_location(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _run_routes(spark, tables_dir, "commodity_reward_by_location",
+                       [*plastic_routes(), reward_route(F.col("order_location"), exclude_cheap=True),
+                        storage_route(storage_key("order_number"))], out_dir)
 
-def mask_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return masked_stream(_orders(spark, tables_dir))
 
+def commodity_routing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All five outputs from one read; fraud rows also go to the labelled audit table."""
+    return _run_routes(spark, tables_dir, "commodity_routing",
+                       [*plastic_routes(), reward_route(F.col("order_location"), exclude_cheap=True),
+                        storage_route(storage_key("order_number")), fraud_route()], out_dir,
+                       require_location=True, audit="fraud")
 
-def order_pattern_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_pattern(_orders(spark, tables_dir))
+
+def fraud_report_route() -> Route:
+    loc = F.col("order_location")
+    return Route("fraud_report", is_fraud_suspect(loc),
+                 {"out_key": loc, "price": F.col("price"), "quantity": F.col("quantity"),
+                  "credit_card_number": F.col("credit_card_number")})
+
+
+def commodity_fraud_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The location-keyed routing outputs plus the suspected-fraud report, in one read."""
+    routed = _run_routes(spark, tables_dir, "commodity_fraud_report",
+                         [*plastic_routes(), reward_route(F.col("order_location"), exclude_cheap=True),
+                          storage_route(storage_key("order_number")), fraud_report_route()], out_dir,
+                         require_location=True, audit="fraud_report")
+    return routed.where(F.col("route") == F.lit("fraud_report")).select(*FRAUD_REPORT_COLUMNS)
+
+
+def mask_order_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Masked records to the labelled audit output, null cards to quarantine."""
+    out = Outputs(spark, "mask_order_stream", out_dir)
+    checked = checked_orders(_orders(spark, tables_dir))
+    usable = F.size("reasons") == F.lit(0)
+    routed = checked.withColumn("route", F.when(usable, F.lit("masked")).otherwise(F.lit("quarantine")))
+    back = out.routes(routed.select("route", *MASKED_COLUMNS, "reasons"))
+    return back.where(F.col("route") == F.lit("masked")).select(*MASKED_COLUMNS)
+
+
+def order_pattern_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Line totals published keyed by order number."""
+    out = Outputs(spark, "order_pattern", out_dir)
+    return out.table(order_pattern(_orders(spark, tables_dir)), "pattern")
 
 
 # Reference SQL (DuckDB dialect) over the topic tables registered as views,

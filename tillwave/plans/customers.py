@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillwave.functions.timefmt import iso_seconds
 from tillwave.operators.quarantine import split_by_checks
 from tillwave.session import use_utc
+from tillwave.sinks.outputs import Outputs
 from tillwave.sources.topics import arrival_order, distinct_records, read_table
 
 CART_TOPIC = "customer-preference-shopping-cart"
@@ -60,14 +61,23 @@ def merged_purchases(purchases: DataFrame, topics: tuple[str, ...] = (MOBILE_TOP
 
 # Jobs over a folder of topic tables.
 
-def customer_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_preferences(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both topics read as one keyed input; unusable records quarantined; the
+    per-customer maps written as a table keyed by customer."""
     use_utc(spark)
-    return preferences(read_table(spark, tables_dir, "pref_events"))
+    out = Outputs(spark, "customer_preferences", out_dir)
+    events = read_table(spark, tables_dir, "pref_events")
+    checks = {"item_name_missing": F.col("item_name").isNull(),
+              "event_date_time_missing": F.col("event_date_time").isNull()}
+    out.quarantine(split_by_checks(events, checks).rejected)
+    return out.table(preferences(events), "preferences")
 
 
-def purchase_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def purchase_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both purchase topics in one read, written to one output topic."""
     use_utc(spark)
-    return merged_purchases(read_table(spark, tables_dir, "app_purchases"))
+    out = Outputs(spark, "purchase_merge", out_dir)
+    return out.table(merged_purchases(read_table(spark, tables_dir, "app_purchases")), "purchases")
 
 
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.

@@ -17,6 +17,7 @@ from tillwave.functions.text import BAD_WORDS, GOOD_WORDS, distinct_words_in
 from tillwave.operators.prefix import Fold, running_fold, time_bucket
 from tillwave.operators.quarantine import split_by_checks
 from tillwave.session import use_utc
+from tillwave.sinks.outputs import Outputs
 from tillwave.sources.topics import arrival_order, distinct_records, read_table
 
 BUCKET_SECONDS = 60
@@ -118,39 +119,77 @@ def running_histogram(posts: DataFrame, *, bucket_seconds: int = BUCKET_SECONDS,
                          rating_map.alias("rating_map"))
 
 
-# Jobs over a folder of topic tables.
+def _checks(need_location: bool, need_feedback: bool = True) -> dict:
+    checks = {}
+    if need_feedback:
+        checks["feedback_missing"] = F.col("feedback").isNull()
+    if need_location:
+        checks["location_missing"] = F.col("location").isNull()
+    return checks
+
+
+# Jobs over a folder of topic tables.  Each writes the records it sets aside
+# to its quarantine folder before it runs.
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, tables_dir, "feedback_posts")
 
 
-def feedback_good_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return good_words(_posts(spark, tables_dir))
+def _quarantined(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None, *,
+                 need_location: bool, need_feedback: bool = True) -> tuple[Outputs, DataFrame]:
+    out = Outputs(spark, job, out_dir)
+    posts = _posts(spark, tables_dir)
+    rejected = split_by_checks(distinct_records(posts), _checks(need_location, need_feedback)).rejected
+    out.quarantine(rejected)
+    return out, posts
+
+
+def feedback_good_words(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out, posts = _quarantined(spark, tables_dir, "feedback_good_words", out_dir, need_location=False)
+    return out.table(good_words(posts), "good_words")
 
 
-def feedback_words_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return good_words_by_location(_posts(spark, tables_dir))
+def feedback_words_by_location(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Good words published keyed by location."""
+    out, posts = _quarantined(spark, tables_dir, "feedback_words_by_location", out_dir, need_location=True)
+    words = good_words_by_location(posts)
+    out.keyed(words, "words_by_location", F.col("location"), {"word": F.col("word")})
+    return words
 
 
-def feedback_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sentiment_words(_posts(spark, tables_dir))
+def feedback_sentiment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Good and bad words, each sentiment to its own output folder."""
+    out, posts = _quarantined(spark, tables_dir, "feedback_sentiment", out_dir, need_location=False)
+    return out.routes(sentiment_words(posts), "words", route="sentiment")
 
 
-def sentiment_count_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sentiment_by_location(_posts(spark, tables_dir))
+def sentiment_count_by_location(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Routed words persisted keyed by location, then counted from what was written."""
+    out, posts = _quarantined(spark, tables_dir, "sentiment_count_by_location", out_dir, need_location=True)
+    words = out.through(_sentiment_rows(_texts(posts, need_location=True), ["location"], GOOD_WORDS, BAD_WORDS),
+                        "words_by_location", "location")
+    return out.table(words.groupBy("sentiment", "location").agg(F.count(F.lit(1)).alias("hits")), "counts")
 
 
-def sentiment_count_by_word(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sentiment_by_word(_posts(spark, tables_dir))
+def sentiment_count_by_word(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Routed words persisted keyed by word, then counted from what was written."""
+    out, posts = _quarantined(spark, tables_dir, "sentiment_count_by_word", out_dir, need_location=False)
+    words = out.through(_sentiment_rows(_texts(posts, need_location=False), [], GOOD_WORDS, BAD_WORDS),
+                        "words", "word")
+    return out.table(words.groupBy("sentiment", "word").agg(F.count(F.lit(1)).alias("messages")), "counts")
 
 
-def rating_running_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return running_average(_posts(spark, tables_dir))
+def rating_running_average(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out, posts = _quarantined(spark, tables_dir, "rating_running_average", out_dir, need_location=True,
+                              need_feedback=False)
+    return running_average(posts)
 
 
-def feedback_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return running_histogram(_posts(spark, tables_dir))
+def feedback_rating_histogram(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out, posts = _quarantined(spark, tables_dir, "feedback_rating_histogram", out_dir, need_location=True,
+                              need_feedback=False)
+    return running_histogram(posts)
 
 
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.

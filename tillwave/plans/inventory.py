@@ -97,24 +97,46 @@ def _moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stock_moves")
 
 
-def inventory_gross(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gross_by_item(_moves(spark, tables_dir))
+def _quarantine(out: Outputs, moves: DataFrame, *fields: str) -> None:
+    checks = {f"{f}_missing": F.col(f).isNull() for f in fields}
+    out.quarantine(split_by_checks(distinct_records(moves), checks).rejected)
 
 
-def inventory_net(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return net_by_item(_moves(spark, tables_dir))
+def inventory_gross(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = Outputs(spark, "inventory_gross", out_dir)
+    return out.table(gross_by_item(_moves(spark, tables_dir)), "totals")
+
+
+def inventory_net(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = Outputs(spark, "inventory_net", out_dir)
+    moves = _moves(spark, tables_dir)
+    _quarantine(out, moves, "type")
+    return out.table(net_by_item(moves), "totals")
 
 
 def inventory_net_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return net_updates(_moves(spark, tables_dir))
 
 
-def inventory_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windowed_net(_moves(spark, tables_dir), WINDOW)
+def _windowed_job(spark: SparkSession, tables_dir: str, job: str, slide: str | None,
+                  out_dir: str | None) -> DataFrame:
+    """Quarantine, persist the moves keyed by item and continue from them, then
+    write the window totals (typed bounds) and report them to the audit table."""
+    out = Outputs(spark, job, out_dir)
+    moves = _moves(spark, tables_dir)
+    _quarantine(out, moves, "type", "transaction_time")
+    keyed = out.through(distinct_records(moves), "moves_by_item", "item")
+    totals = out.table(windowed_net(keyed, WINDOW, slide), "window_totals")
+    out.audit(totals, "window_totals")
+    return totals
+
+
+def inventory_tumbling(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _windowed_job(spark, tables_dir, "inventory_tumbling", None, out_dir)
 
 
-def inventory_hopping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windowed_net(_moves(spark, tables_dir), WINDOW, HOP)
+def inventory_hopping(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _windowed_job(spark, tables_dir, "inventory_hopping", HOP, out_dir)
 
 
 def late_stock_moves(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwave.operators.asof import asof_join
+from tillwave.operators.asof import asof_broadcast_join, asof_join
 from tillwave.operators.changelog import latest_by_key
 from tillwave.session import use_utc
+from tillwave.sinks.outputs import Outputs
+from tillwave.operators.quarantine import split_by_checks
 from tillwave.sources.topics import arrival_order, distinct_records, read_table
 
 PREMIUM_USER, PREMIUM_PURCHASE = "premium-user", "premium-purchase"
@@ -60,10 +62,16 @@ def subscription_table(log: DataFrame) -> DataFrame:
 
 
 def _purchases_with_state(log: DataFrame, purchase_topic: str, user_records: DataFrame,
-                          state: list[Column]) -> DataFrame:
+                          state: list[Column], *, replicate: bool = False) -> DataFrame:
+    """Purchases rekeyed by username, each with the user record in force when it arrived.
+
+    ``replicate`` copies the user table to every task when it is small
+    enough (see :func:`tillwave.operators.asof.asof_broadcast_join`).
+    """
     recs = distinct_records(log)
     purchases = _topic(recs, purchase_topic).where(F.col("username").isNotNull())
-    return asof_join(purchases, F.col("username"), user_records, F.col("msg_key"), state)
+    join = asof_broadcast_join if replicate else asof_join
+    return join(purchases, F.col("username"), user_records, F.col("msg_key"), state)
 
 
 def premium_offers_inner(log: DataFrame) -> DataFrame:
@@ -92,15 +100,20 @@ def premium_offers_left(log: DataFrame) -> DataFrame:
     return joined.select("username", level.alias("level"), "purchase_number")
 
 
-def premium_offers_global(log: DataFrame) -> DataFrame:
+def premium_updates(log: DataFrame) -> DataFrame:
+    """The premium-user records the replicated table receives: gold and diamond only."""
+    return _topic(distinct_records(log), PREMIUM_USER).where(~F.col("tombstone") & is_premium(F.col("level")))
+
+
+def premium_offers_global(log: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Purchases joined with a table that only ever receives premium updates.
 
     Downgrades and deletions never reach that table, so a user's last premium
-    level sticks.
+    level sticks.  The table is small next to the purchases and is copied to
+    every task when its size allows.
     """
-    users = _topic(distinct_records(log), PREMIUM_USER).where(
-        ~F.col("tombstone") & is_premium(F.col("level")))
-    joined = _purchases_with_state(log, PREMIUM_PURCHASE, users, [F.col("level")])
+    users = premium_updates(log) if users is None else users
+    joined = _purchases_with_state(log, PREMIUM_PURCHASE, users, [F.col("level")], replicate=True)
     s = F.col("asof_state")
     return joined.where(s.isNotNull()).select("username", s.level.alias("level"), "purchase_number")
 
@@ -109,12 +122,26 @@ def subscription_offers(log: DataFrame) -> DataFrame:
     """Subscription purchases with the buyer's duration at purchase time."""
     users = _topic(distinct_records(log), SUBSCRIPTION_USER)
     joined = _purchases_with_state(log, SUBSCRIPTION_PURCHASE, users,
-                                   [F.col("tombstone").alias("deleted"), F.col("duration")])
+                                   [F.col("tombstone").alias("deleted"), F.col("duration")], replicate=True)
     s = F.col("asof_state")
     return (joined.where(s.isNotNull() & ~s.deleted)
             .select("username", s.duration.alias("duration"), "subscription_number"))
 
 
+def premium_changelog(log: DataFrame) -> DataFrame:
+    """The filtered table as a changelog: per user, the premium level, or a
+    deletion (null level, ``deleted``) when the user is no longer premium."""
+    table = latest_by_key(_topic(log, PREMIUM_USER).where(F.col("msg_key").isNotNull()), ["msg_key"],
+                          arrival_order(), ["level", "tombstone"])
+    keep = ~F.col("tombstone") & F.coalesce(is_premium(F.col("level")), F.lit(False))
+    return table.select(F.col("msg_key").alias("username"), F.when(keep, F.col("level")).alias("level"),
+                        (~keep).alias("deleted"))
+
+
+def _offer_fields() -> dict[str, Column]:
+    return {"username": F.col("username"), "level": F.col("level"), "purchaseNumber": F.col("purchase_number")}
+
+
 # Jobs over a folder of topic tables.
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,32 +149,60 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "member_log")
 
 
-def premium_user_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return premium_table(_log(spark, tables_dir))
+def premium_user_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current table, written keyed by username (rewritten whole, so removed keys go)."""
+    out = Outputs(spark, "premium_user_table", out_dir)
+    return out.table(premium_table(_log(spark, tables_dir)), "premium_users")
 
 
-def premium_users_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return premium_current(_log(spark, tables_dir))
+def premium_users_current(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Premium users now; null levels reported; the filtered changelog published."""
+    out = Outputs(spark, "premium_users_current", out_dir)
+    log = _log(spark, tables_dir)
+    out.audit(premium_null_levels(log), "null_level")
+    changes = out.table(premium_changelog(log), "premium_changelog")
+    return changes.where(~F.col("deleted")).select("username", "level")
 
 
-def premium_offer_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return premium_offers_inner(_log(spark, tables_dir))
+def premium_offer_inner(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = Outputs(spark, "premium_offer_inner", out_dir)
+    log = _log(spark, tables_dir)
+    users = _topic(distinct_records(log), PREMIUM_USER)
+    out.quarantine(split_by_checks(users, {"level_missing": ~F.col("tombstone") & F.col("level").isNull()}).rejected)
+    offers = premium_offers_inner(log)
+    out.keyed(offers, "offers", F.col("username"), _offer_fields())
+    return offers
 
 
-def premium_offer_left(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return premium_offers_left(_log(spark, tables_dir))
+def premium_offer_left(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = Outputs(spark, "premium_offer_left", out_dir)
+    offers = premium_offers_left(_log(spark, tables_dir))
+    out.keyed(offers, "offers", F.col("username"), _offer_fields())
+    return offers
 
 
-def premium_offer_global(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return premium_offers_global(_log(spark, tables_dir))
+def premium_offer_global(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The filtered user records go to an intermediate topic; the join reads them from there."""
+    out = Outputs(spark, "premium_offer_global", out_dir)
+    log = _log(spark, tables_dir)
+    users = out.through(premium_updates(log), "premium_updates", "msg_key")
+    offers = premium_offers_global(log, users)
+    out.keyed(offers, "offers", F.col("username"), _offer_fields())
+    return offers
 
 
-def subscription_offer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return subscription_offers(_log(spark, tables_dir))
+def subscription_offer(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = Outputs(spark, "subscription_offer", out_dir)
+    offers = subscription_offers(_log(spark, tables_dir))
+    out.keyed(offers, "offers", F.col("username"),
+              {"username": F.col("username"), "duration": F.col("duration"),
+               "subscriptionNumber": F.col("subscription_number")})
+    return offers
 
 
-def subscription_user_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return subscription_table(_log(spark, tables_dir))
+def subscription_user_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = Outputs(spark, "subscription_user_table", out_dir)
+    return out.table(subscription_table(_log(spark, tables_dir)), "subscription_users")
 
 
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.

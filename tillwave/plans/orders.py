@@ -25,6 +25,7 @@ from tillwave.operators.quarantine import Split, reasons_column, split_by_checks
 from tillwave.operators.routing import Route, fan_out
 from tillwave.plans import commodity
 from tillwave.session import use_utc
+from tillwave.sinks.outputs import Outputs
 from tillwave.sources.topics import distinct_records, read_table
 
 ORDER_NUMBER_LENGTH = 8
@@ -83,8 +84,32 @@ def line_events(lines: DataFrame) -> DataFrame:
     """Order events as published: keyed by order number, with the bonus header."""
     return lines.select(
         F.col("order_number").alias("msg_key"), bonus_headers(F.col("surprise_bonus")).alias("headers"),
-        "order_location", "order_number", "credit_card_number", "order_date_time", "item_name",
-        "price", "quantity", "request_id", "line_no")
+        "request_id", "line_no", "order_number", "order_location", "credit_card_number", "order_date_time",
+        "item_name", "price", "quantity", "surprise_bonus")
+
+
+def line_table(lines: DataFrame) -> DataFrame:
+    """The order line table: one row per (request_id, line_no), the header's key as foreign key."""
+    return lines.select("request_id", "line_no", "item_name", "price", "quantity")
+
+
+LINE_COLUMNS = ["request_id", "line_no", "order_number", "order_location", "credit_card_number",
+                "order_date_time", "item_name", "price", "quantity", "surprise_bonus"]
+
+
+def store_and_publish(out: Outputs, requests: DataFrame) -> DataFrame:
+    """Quarantine unusable requests, write the header and line tables, and
+    publish one event per line; returns the published events as read back.
+
+    Tables are written whole from the distinct requests, so a rerun replaces
+    them with the same rows: no request or line is stored twice.
+    """
+    split = accepted_requests(requests)
+    out.quarantine(split.rejected, "quarantine")
+    out.table(order_headers(split.valid), "order_headers")
+    lines = order_lines(split.valid)
+    out.table(line_table(lines), "order_lines")
+    return out.table(line_events(lines), "order_events")
 
 
 REQUEST_ROUTE_SCHEMA = [
@@ -102,7 +127,11 @@ REQUEST_ROUTE_SCHEMA = [
 
 def requests_to_routes(requests: DataFrame) -> DataFrame:
     """End to end: requests to order lines, then masked and routed five ways."""
-    lines = intake(requests)
+    return route_lines(intake(requests))
+
+
+def route_lines(lines: DataFrame) -> DataFrame:
+    """Order lines with a card, masked and routed to the five commodity outputs."""
     kept = lines.where(F.col("credit_card_number").isNotNull()).withColumn(
         "credit_card_number", mask_card("credit_card_number"))
     total = wide_product(F.col("price"), F.col("quantity"))
@@ -171,24 +200,36 @@ def normalize_online_payments(payments: DataFrame) -> DataFrame:
 
 # Jobs over a folder of topic tables.
 
-def order_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     use_utc(spark)
-    return intake(read_table(spark, tables_dir, "order_requests"))
+    out = Outputs(spark, "order_intake", out_dir)
+    events = store_and_publish(out, read_table(spark, tables_dir, "order_requests"))
+    return events.select(*LINE_COLUMNS)
 
 
-def request_to_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def request_to_routes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Intake, then the five routed outputs from the published events, each to its own folder."""
     use_utc(spark)
-    return requests_to_routes(read_table(spark, tables_dir, "order_requests"))
+    out = Outputs(spark, "request_to_routes", out_dir)
+    events = store_and_publish(out, read_table(spark, tables_dir, "order_requests"))
+    out.quarantine(events.where(F.col("credit_card_number").isNull())
+                   .withColumn("reasons", F.array(F.lit("card_missing"))), "quarantine_lines")
+    return out.routes(route_lines(events))
 
 
-def order_bonus_reply(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_bonus_reply(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bonus per line; each reply published to the reply topic keyed by order number."""
     use_utc(spark)
-    return bonus_reply(read_table(spark, tables_dir, "order_events"))
+    out = Outputs(spark, "order_bonus_reply", out_dir)
+    replies = bonus_reply(read_table(spark, tables_dir, "order_events"))
+    out.keyed(replies, "replies", F.col("order_number"), {"message": F.col("reply")})
+    return replies
 
 
-def order_event_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_event_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     use_utc(spark)
-    return validation_problems(read_table(spark, tables_dir, "order_events"))
+    out = Outputs(spark, "order_event_validation", out_dir)
+    return out.table(validation_problems(read_table(spark, tables_dir, "order_events")), "quarantine")
 
 
 def online_order_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:

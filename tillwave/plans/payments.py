@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillwave.operators.interval import interval_join
 from tillwave.operators.quarantine import split_by_checks
 from tillwave.session import use_utc
+from tillwave.sinks.outputs import Outputs
 from tillwave.sources.topics import distinct_records, read_table
 
 BAND = dt.timedelta(hours=1)
@@ -61,23 +62,33 @@ def match_payments(orders: DataFrame, payments: DataFrame, how: str = "inner",
         F.col("o_user").alias("username"))
 
 
-# Jobs over a folder of topic tables.
+# Jobs over a folder of topic tables.  Each quarantines the records without
+# an event time and publishes the joined rows keyed by order number.
 
-def _both(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _job(spark: SparkSession, tables_dir: str, how: str, job: str, out_dir: str | None) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "web_orders"), read_table(spark, tables_dir, "web_payments")
+    out = Outputs(spark, job, out_dir)
+    orders = read_table(spark, tables_dir, "web_orders")
+    payments = read_table(spark, tables_dir, "web_payments")
+    out.quarantine(split_by_checks(distinct_records(orders),
+                                   {"order_date_time_missing": F.col("order_date_time").isNull()}).rejected,
+                   "quarantine_orders")
+    out.quarantine(split_by_checks(distinct_records(payments),
+                                   {"payment_date_time_missing": F.col("payment_date_time").isNull()}).rejected,
+                   "quarantine_payments")
+    return out.table(match_payments(orders, payments, how=how), "matches")
 
 
-def order_payment_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return match_payments(*_both(spark, tables_dir), how="inner")
+def order_payment_inner(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _job(spark, tables_dir, "inner", "order_payment_inner", out_dir)
 
 
-def order_payment_left(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return match_payments(*_both(spark, tables_dir), how="left")
+def order_payment_left(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _job(spark, tables_dir, "left", "order_payment_left", out_dir)
 
 
-def order_payment_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return match_payments(*_both(spark, tables_dir), how="full")
+def order_payment_outer(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _job(spark, tables_dir, "full", "order_payment_outer", out_dir)
 
 
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.

@@ -18,6 +18,7 @@ from tillwave.functions.headers import TYPE_HEADER, header_text
 from tillwave.functions.jsontext import is_object, parse
 from tillwave.operators.quarantine import Split, split_by_checks
 from tillwave.session import use_utc
+from tillwave.sinks.outputs import Outputs
 from tillwave.sources.topics import distinct_records, read_table
 
 PROMOTION, DISCOUNT, REJECT = "promotion", "discount", "reject"
@@ -137,20 +138,35 @@ def _promos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "promo_records")
 
 
-def promotion_code_upper(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return strict_promotions(_promos(spark, tables_dir)).valid
+def promotion_code_upper(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine (raw value and reason) and publish the upper-cased promotions;
+    both go to the labelled audit table."""
+    out = Outputs(spark, "promotion_code_upper", out_dir)
+    split = strict_promotions(_promos(spark, tables_dir))
+    out.quarantine(split.rejected)
+    published = out.table(split.valid, "promotions_upper")
+    out.audit(published, "promotions_upper")
+    out.audit(out.read("quarantine"), "quarantine")
+    return published
 
 
-def promotion_upper_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upper_raw(_promos(spark, tables_dir)).valid
+def promotion_upper_raw(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = Outputs(spark, "promotion_upper_raw", out_dir)
+    split = upper_raw(_promos(spark, tables_dir))
+    out.quarantine(split.rejected)
+    return out.table(split.valid, "promotions_upper_raw")
 
 
-def promotion_upper_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upper_lenient(_promos(spark, tables_dir))
+def promotion_upper_lenient(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = Outputs(spark, "promotion_upper_lenient", out_dir)
+    return out.table(upper_lenient(_promos(spark, tables_dir)), "promotions_upper")
 
 
-def type_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dispatch(_promos(spark, tables_dir)).select(*DISPATCH_COLUMNS)
+def type_dispatch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Promotions, discounts and rejects (with their raw value) each to their own store."""
+    out = Outputs(spark, "type_dispatch", out_dir)
+    stores = out.routes(dispatch(_promos(spark, tables_dir)), "stores", route="kind")
+    return stores.select(*DISPATCH_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.

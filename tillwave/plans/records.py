@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwave.operators.quarantine import split_by_checks
 from tillwave.session import use_utc
+from tillwave.sinks.outputs import Outputs
 from tillwave.sources.topics import read_table
 
 TOPIC_TABLES = ("order_events", "promo_records", "feedback_posts", "stock_moves", "web_orders",
@@ -78,9 +79,16 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return redelivery_report_over({t: read_table(spark, tables_dir, t) for t in TOPIC_TABLES})
 
 
-def event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def event_time(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Event times of the timed topics; records without one go to quarantine."""
     use_utc(spark)
-    return event_times({t: read_table(spark, tables_dir, t) for t in EVENT_TIME_FIELDS})
+    out = Outputs(spark, "event_time", out_dir)
+    tables = {t: read_table(spark, tables_dir, t) for t in EVENT_TIME_FIELDS}
+    missing = [df.where(F.col(EVENT_TIME_FIELDS[t]).isNull()).select(
+        F.lit(t).alias("source"), "msg_partition", "msg_offset", "msg_time") for t, df in tables.items()]
+    out.quarantine(reduce(DataFrame.unionByName, missing).withColumn(
+        "reasons", F.array(F.lit("event_time_missing"))))
+    return event_times(tables)
 
 
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tillwave.operators.changelog import latest_by_key
 from tillwave.operators.quarantine import split_by_checks
 from tillwave.session import use_utc
-from tillwave.sources.topics import arrival_order, distinct_records, read_table
+from tillwave.sinks.outputs import Outputs
+from tillwave.sources.topics import arrival_order, read_table
 
 COLOR_TOPIC, LAYOUT_TOPIC = "web-vote-color", "web-vote-layout"
 # Flash-sale period, both ends included (UTC).
@@ -100,6 +101,14 @@ def tally(votes: DataFrame) -> DataFrame:
     return current_votes(votes).groupBy("item_name").agg(F.count(F.lit(1)).alias("votes"))
 
 
+def design_changelog(votes: DataFrame) -> DataFrame:
+    """The joined user table as a changelog keyed by username: both sides, and
+    ``deleted`` for users left with no current vote."""
+    cur = current_design_votes(votes)
+    return cur.select("username", "color", "layout",
+                      (~F.col("has_color") & ~F.col("has_layout")).alias("deleted"))
+
+
 # Jobs over a folder of topic tables.
 
 def _design(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,28 +121,55 @@ def _flash(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flash_votes")
 
 
-def design_vote_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return design_join(_design(spark, tables_dir), "inner")
-
+def _design_job(spark: SparkSession, tables_dir: str, how: str, out_dir: str | None) -> DataFrame:
+    out = Outputs(spark, f"design_vote_{how}", out_dir)
+    votes = _design(spark, tables_dir)
+    out.quarantine(split_by_checks(votes, {"vote_date_time_missing": F.col("vote_date_time").isNull()}).rejected)
+    joined = design_join(votes, how)
+    out.keyed(joined, "design_votes", F.col("username"), {"color": F.col("color"), "layout": F.col("layout")})
+    return joined
 
-def design_vote_left(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return design_join(_design(spark, tables_dir), "left")
 
+def design_vote_inner(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _design_job(spark, tables_dir, "inner", out_dir)
 
-def design_vote_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return design_join(_design(spark, tables_dir), "outer")
 
+def design_vote_left(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _design_job(spark, tables_dir, "left", out_dir)
 
-def design_vote_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return design_tally(_design(spark, tables_dir))
 
+def design_vote_outer(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _design_job(spark, tables_dir, "outer", out_dir)
 
-def flash_sale_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tally(_flash(spark, tables_dir))
 
-
-def flash_sale_gated_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tally(gate(_flash(spark, tables_dir)))
+def design_vote_tally(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The joined user table written as a changelog, then counted from it; the
+    tally goes to the labelled audit table."""
+    out = Outputs(spark, "design_vote_tally", out_dir)
+    users = out.table(design_changelog(_design(spark, tables_dir)), "user_changelog")
+    sides = users.where(~F.col("deleted")).select(F.inline(F.array(
+        F.struct(F.lit("color").alias("dimension"), F.col("color").alias("choice")),
+        F.struct(F.lit("layout").alias("dimension"), F.col("layout").alias("choice")))))
+    counts = out.table(sides.where(F.col("choice").isNotNull())
+                       .groupBy("dimension", "choice").agg(F.count(F.lit(1)).alias("users")), "tally")
+    out.audit(counts, "tally")
+    return counts
+
+
+def flash_sale_tally(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The customer-to-item table written first, then counted from it."""
+    out = Outputs(spark, "flash_sale_tally", out_dir)
+    current = out.table(current_votes(_flash(spark, tables_dir)), "current_votes")
+    return out.table(current.groupBy("item_name").agg(F.count(F.lit(1)).alias("votes")), "tally")
+
+
+def flash_sale_gated_tally(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gated votes to an intermediate topic keyed by customer, the current
+    votes table from it, then the counts."""
+    out = Outputs(spark, "flash_sale_gated_tally", out_dir)
+    gated = out.through(gate(_flash(spark, tables_dir)), "gated_votes", "customer_id")
+    current = out.table(current_votes(gated), "current_votes")
+    return out.table(current.groupBy("item_name").agg(F.count(F.lit(1)).alias("votes")), "tally")
 
 
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.

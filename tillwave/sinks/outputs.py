@@ -1,14 +1,20 @@
 """Output folders of a job run, and the writers that fill them.
 
 A job writes its outputs below one folder: each routed output, the
-quarantine of records it could not use, and labelled audit tables.  Writes
-are whole-folder overwrites of folders the run owns, so repeating a run
-(after a lost executor or a restart) replaces rather than duplicates.
+quarantine of records it could not use, labelled audit tables, keyed topic
+outputs and written tables.  Writes overwrite folders the run owns, so
+repeating a run (after a lost executor or a restart) replaces rather than
+duplicates.  The job then returns its primary output as read back from
+storage, so what a consumer reads is what was checked.
 
 A keyed topic output holds ``key string, value string`` rows: the value is
 the JSON text of the payload with null fields kept, the shape a topic
 consumer receives.  The same rows can go to Kafka with ``format("kafka")``
 when the connector is installed; here they are written as Parquet.
+
+Quarantine writes filter the same input again; their filters (``IsNull``
+and the like) are pushed to the Parquet scan, whose row-group statistics
+skip the groups with nothing to set aside.
 """
 
 from __future__ import annotations
@@ -36,6 +42,46 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as the table ``name`` (replacing it) and read it back."""
+        df.write.mode("overwrite").parquet(self.path(name))
+        return self.read(name)
+
+    def routes(self, routed: DataFrame, name: str = "routes", route: str = "route") -> DataFrame:
+        """Each route to its own folder (``<name>/route=<r>``) in one pass; read back."""
+        routed.write.mode("overwrite").partitionBy(route).parquet(self.path(name))
+        back = self.read(name)
+        return back.select(*routed.columns)
+
+    def quarantine(self, rejected: DataFrame, name: str = "quarantine") -> None:
+        """Records the job set aside, with their ``reasons``."""
+        rejected.write.mode("overwrite").parquet(self.path(name))
+
+    def audit(self, df: DataFrame, label: str) -> None:
+        """Report rows to the labelled audit table, leaving the data unchanged."""
+        df.select(F.lit(label).alias("audit_label"), "*").write.mode("overwrite").parquet(
+            self.path(f"audit/label={label}"))
+
+    def keyed(self, df: DataFrame, name: str, key: Column, fields: dict[str, Column]) -> DataFrame:
+        """Publish ``df`` as a keyed JSON topic output ``name``; read it back."""
+        keyed_json(df, key, fields).write.mode("overwrite").parquet(self.path(name))
+        return self.read(name)
+
+    def through(self, df: DataFrame, name: str, *keys: str) -> DataFrame:
+        """Persist ``df`` keyed by ``keys`` and continue from what was written.
+
+        Rows are sorted by the key within each task's files (so a reader of
+        one key skips most row groups) but not hash-partitioned on it: a hot
+        key holding a large share of the rows would otherwise make one task
+        write all of them.  The lineage is cut: later stages restart from the
+        written rows, which survive the loss of any executor.
+        """
+        df.sortWithinPartitions(*keys).write.mode("overwrite").parquet(self.path(name))
+        return self.read(name)
+
 
 def keyed_json(df: DataFrame, key: Column, fields: dict[str, Column]) -> DataFrame:
     """``key``, and ``value`` = JSON object of ``fields`` with nulls kept."""
@@ -65,4 +111,4 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
 
 def audit_tap(df: DataFrame, path: str, label: str) -> None:
     """Report rows to a labelled audit table, leaving the data unchanged."""
-    df.select(F.lit(label).alias("audit_label"), "*").write.mode("append").parquet(path)
+    df.select(F.lit(label).alias("audit_label"), "*").write.mode("overwrite").parquet(f"{path}/label={label}")
