@@ -352,3 +352,18 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(inventory.net_updates(moves).collect())
     b = sorted(inventory.net_updates(moves.repartition(7)).collect())
     assert a == b
+
+
+def test_broadcast_and_shuffled_asof_joins_agree(spark):
+    from tillwave.operators.asof import asof_broadcast_join
+
+    log = _premium_log(spark)
+    purchases = log.where(F.col("msg_topic") == "premium-purchase")
+    users = log.where(F.col("msg_topic") == "premium-user")
+    state = [F.col("tombstone").alias("deleted"), F.col("level")]
+    small = asof_broadcast_join(purchases, F.col("username"), users, F.col("msg_key"), state)
+    large = asof_broadcast_join(purchases, F.col("username"), users, F.col("msg_key"), state, max_table_rows=0)
+    a = sorted((r.purchase_number, r.asof_state.level if r.asof_state else None) for r in small.collect())
+    b = sorted((r.purchase_number, r.asof_state.level if r.asof_state else None) for r in large.collect())
+    assert a == b
+    assert dict(a)["p3"] is None and dict(a)["p4"] == "diamond"

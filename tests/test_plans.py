@@ -6,27 +6,75 @@ import os
 import pytest
 
 from tests.conftest import tables_root
-from tests.test_against_sql import JOBS
+from tillwave.plans import commodity, customers, feedback, inventory, members, orders, payments, promotions
+from tillwave.plans import records, votes
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "SinglePartition")
 
+# The computation of each job, on the tables it reads.
+TRANSFORMS = {
+    "full_routing": (commodity.full_routing, ["order_events"]),
+    "three_outputs": (commodity.three_outputs, ["order_events"]),
+    "order_pattern": (commodity.order_pattern, ["order_events"]),
+    "intake": (orders.intake, ["order_requests"]),
+    "requests_to_routes": (orders.requests_to_routes, ["order_requests"]),
+    "bonus_reply": (orders.bonus_reply, ["order_events"]),
+    "validation_problems": (orders.validation_problems, ["order_events"]),
+    "good_words": (feedback.good_words, ["feedback_posts"]),
+    "sentiment_by_location": (feedback.sentiment_by_location, ["feedback_posts"]),
+    "sentiment_by_word": (feedback.sentiment_by_word, ["feedback_posts"]),
+    "running_average": (feedback.running_average, ["feedback_posts"]),
+    "running_histogram": (feedback.running_histogram, ["feedback_posts"]),
+    "gross_by_item": (inventory.gross_by_item, ["stock_moves"]),
+    "net_by_item": (inventory.net_by_item, ["stock_moves"]),
+    "windowed_net": (inventory.windowed_net, ["stock_moves"]),
+    "hopping_net": (lambda m: inventory.windowed_net(m, "1 hour", "20 minutes"), ["stock_moves"]),
+    "late_moves": (inventory.late_moves, ["stock_moves"]),
+    "net_updates": (inventory.net_updates, ["stock_moves"]),
+    "premium_table": (members.premium_table, ["member_log"]),
+    "premium_offers_inner": (members.premium_offers_inner, ["member_log"]),
+    "premium_offers_left": (members.premium_offers_left, ["member_log"]),
+    "premium_offers_global": (members.premium_offers_global, ["member_log"]),
+    "subscription_offers": (members.subscription_offers, ["member_log"]),
+    "preferences": (customers.preferences, ["pref_events"]),
+    "merged_purchases": (customers.merged_purchases, ["app_purchases"]),
+    "match_inner": (lambda o, p: payments.match_payments(o, p, "inner"), ["web_orders", "web_payments"]),
+    "match_full": (lambda o, p: payments.match_payments(o, p, "full"), ["web_orders", "web_payments"]),
+    "strict_promotions": (lambda r: promotions.strict_promotions(r).valid, ["promo_records"]),
+    "dispatch": (promotions.dispatch, ["promo_records"]),
+    "design_outer": (lambda v: votes.design_join(v, "outer"), ["design_votes"]),
+    "design_tally": (votes.design_tally, ["design_votes"]),
+    "flash_tally": (votes.tally, ["flash_votes"]),
+    "redeliveries": (lambda t: records.redeliveries(t, "stock_moves"), ["stock_moves"]),
+}
+
 
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [j for j, _ in JOBS], ids=[j.__name__ for j, _ in JOBS])
-def test_batch_plan_stays_in_the_jvm_and_partitioned(spark, job):
-    plan = plan_of(job(spark, os.path.join(tables_root(), "sf0.001")))
+def load(spark, names):
+    folder = os.path.join(tables_root(), "sf0.001")
+    return [spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in names]
+
+
+@pytest.mark.parametrize("name", sorted(TRANSFORMS))
+def test_batch_plan_stays_in_the_jvm_and_partitioned(spark, name):
+    fn, tables = TRANSFORMS[name]
+    plan = plan_of(fn(*load(spark, tables)))
     for word in FORBIDDEN:
-        assert word not in plan, f"{word} in plan of {job.__name__}"
+        assert word not in plan, f"{word} in plan of {name}"
 
 
 def test_filters_and_columns_reach_the_scan(spark):
-    from tillwave.plans import votes
-
-    plan = plan_of(votes.flash_sale_gated_tally(spark, os.path.join(tables_root(), "sf0.001")))
+    (flash,) = load(spark, ["flash_votes"])
+    plan = plan_of(votes.tally(votes.gate(flash)))
     assert "PushedFilters: [IsNotNull(msg_time), GreaterThanOrEqual(msg_time" in plan
     assert "ReadSchema: struct<msg_offset:bigint,msg_partition:int,msg_time:timestamp,customer_id:string," \
            "item_name:string>" in plan
+
+
+def test_small_user_table_is_broadcast(spark):
+    (log,) = load(spark, ["member_log"])
+    assert "BroadcastHashJoin" in plan_of(members.subscription_offers(log))
