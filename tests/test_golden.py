@@ -367,3 +367,17 @@ def test_broadcast_and_shuffled_asof_joins_agree(spark):
     b = sorted((r.purchase_number, r.asof_state.level if r.asof_state else None) for r in large.collect())
     assert a == b
     assert dict(a)["p3"] is None and dict(a)["p4"] == "diamond"
+
+
+def test_stream_time_is_exact_across_offset_buckets(spark):
+    from tillwave.operators.windows import with_stream_time
+
+    minutes = [10, 90, 20, 65, 200, 5, 130, 131, 40, 300, 1, 2]
+    moves = table(spark, "stock_moves", [
+        rec(i, partition=i % 2, item="I", type="ADD", quantity=1,
+            transaction_time=ts("2025-04-15 10:00:00") + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)])
+    one = {(r.msg_partition, r.msg_offset): r.stream_time for r in with_stream_time(moves, "transaction_time").collect()}
+    many = {(r.msg_partition, r.msg_offset): r.stream_time
+            for r in with_stream_time(moves, "transaction_time", bucket_size=1).collect()}
+    assert one == many
+    assert one[(0, 0)] is None and one[(0, 2)].hour == 11 and one[(1, 3)].hour == 11

@@ -71,17 +71,27 @@ def running_fold(df: DataFrame, keys: list[str], order: list[Column], bucket: Co
             agg = F.last(v, ignorenulls=True)
         with_in = with_in.withColumn(f"_fold_in_{f.name}", agg.over(w_in))
 
+    # Bucket totals are read off each bucket's last row of the windowed rows:
+    # they are already partitioned by (key, bucket), so no further exchange
+    # is needed, and the scan and shuffle upstream of the window are shared
+    # with the join below instead of running twice.
     order_key = F.struct(*order)
-    totals_aggs = []
+    last_row = F.max_by(F.struct(*[F.col(f"_fold_in_{f.name}").alias(f"i_{f.name}") for f in folds],
+                                 *[F.col(f"_fold_v_{f.name}").alias(f"v_{f.name}") for f in folds]), order_key)
+    last = with_in.groupBy(*keys, b).agg(last_row.alias("_fold_last"))
+    totals_cols = [F.col(k) for k in keys] + [F.col(b)]
     for f in folds:
-        v = F.col(f"_fold_v_{f.name}")
-        if f.kind == "sum":
-            totals_aggs.append(F.sum(v).alias(f"_fold_t_{f.name}"))
+        i, v = F.col(f"_fold_last.i_{f.name}"), F.col(f"_fold_last.v_{f.name}")
+        if inclusive:
+            t = i
+        elif f.kind == "sum":
+            t = F.when(i.isNull() & v.isNull(), F.lit(None)).otherwise(F.coalesce(i, F.lit(0)) + F.coalesce(v, F.lit(0)))
         elif f.kind == "max":
-            totals_aggs.append(F.max(v).alias(f"_fold_t_{f.name}"))
+            t = F.greatest(i, v)
         else:
-            totals_aggs.append(F.max_by(v, F.when(v.isNotNull(), order_key)).alias(f"_fold_t_{f.name}"))
-    totals = base.groupBy(*keys, b).agg(*totals_aggs)
+            t = F.coalesce(v, i)
+        totals_cols.append(t.alias(f"_fold_t_{f.name}"))
+    totals = last.select(*totals_cols)
 
     w_carry = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.col(k) for k in keys] + [F.col(b)]
