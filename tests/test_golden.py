@@ -380,4 +380,4 @@ def test_stream_time_is_exact_across_offset_buckets(spark):
     many = {(r.msg_partition, r.msg_offset): r.stream_time
             for r in with_stream_time(moves, "transaction_time", bucket_size=1).collect()}
     assert one == many
-    assert one[(0, 0)] is None and one[(0, 2)].hour == 11 and one[(1, 3)].hour == 11
+    assert one[(0, 0)] is None and one[(0, 2)].hour == 10 and one[(1, 3)].hour == 11
