@@ -111,3 +111,48 @@ def test_outer_stream_join_emits_unmatched_rows_once_the_band_closes(spark, tmp_
                                                      max_files_per_trigger=1)
     rows = {(r.msg_key, r.payment_number, r.total_amount) for r in got.collect()}
     assert {("OL-1", "P1", 5), ("OL-2", None, 7), ("OL-9", "P9", 0)} <= rows
+
+
+def test_rating_stream_equals_batch_across_installments_and_restarts(spark, tmp_path):
+    from tillwave.plans import feedback
+    from tillwave.streaming import ratings
+
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    posts = [rec(i, location="L" if i % 3 else "M", rating=(i * 7) % 6, feedback="x") for i in range(30)]
+    add_installment(table(spark, "feedback_posts", posts[:12]), tables, "feedback_posts")
+    ratings.feedback_rating_histogram_stream(spark, tables, out_dir=out).collect()
+    # The next installment repeats a record already folded in.
+    add_installment(table(spark, "feedback_posts", posts[12:] + [posts[5]]), tables, "feedback_posts")
+    got = ratings.feedback_rating_histogram_stream(spark, tables, out_dir=out)
+    expected = feedback.running_histogram(table(spark, "feedback_posts", posts))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_offer_stream_answers_each_purchase_from_the_table_as_it_stood(spark, tmp_path):
+    from tillwave.streaming import offers
+
+    tables = str(tmp_path / "tables")
+    log = [rec(0, msg_topic="premium-purchase", msg_key="p0", tombstone=False, username="u", purchase_number="p0"),
+           rec(1, msg_topic="premium-user", msg_key="u", tombstone=False, username="u", level="Gold"),
+           rec(2, msg_topic="premium-purchase", msg_key="p1", tombstone=False, username="u", purchase_number="p1"),
+           rec(3, msg_topic="premium-user", msg_key="u", tombstone=False, username="u", level="silver"),
+           rec(4, msg_topic="premium-purchase", msg_key="p2", tombstone=False, username="u", purchase_number="p2")]
+    for r in log:
+        add_installment(table(spark, "member_log", [r]), tables, "member_log")
+    got = offers.premium_offer_stream(spark, tables, out_dir=str(tmp_path / "out"), max_files_per_trigger=1)
+    assert [tuple(r) for r in got.collect()] == [("u", "Gold", "p1")]
+
+
+def test_upserted_table_deletes_on_tombstone_across_batches(spark, tmp_path):
+    from tillwave.streaming import tables as table_streams
+
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    first = [rec(0, msg_topic="subscription-user", msg_key="a", tombstone=False, duration="annual"),
+             rec(1, msg_topic="subscription-user", msg_key="b", tombstone=False, duration="3 months")]
+    add_installment(table(spark, "member_log", first), tables, "member_log")
+    table_streams.subscription_user_table_stream(spark, tables, out_dir=out).collect()
+    second = [rec(2, msg_topic="subscription-user", msg_key="b", tombstone=True),
+              rec(3, msg_topic="subscription-user", msg_key="a", tombstone=False, duration=None), first[0]]
+    add_installment(table(spark, "member_log", second), tables, "member_log")
+    got = table_streams.subscription_user_table_stream(spark, tables, out_dir=out)
+    assert [tuple(r) for r in got.collect()] == [("a", None)]

@@ -222,8 +222,10 @@ FLASH_GATED_TALLY_SQL = _flash_sql(
     f"AND msg_time BETWEEN TIMESTAMPTZ '{SALE_START.isoformat()}' AND TIMESTAMPTZ '{SALE_END.isoformat()}'")
 
 # The continuous tallies end with every choice ever named, zeros included.
-FLASH_TALLY_WITH_ZEROS_SQL = """
-WITH rec AS (SELECT * FROM flash_votes WHERE customer_id IS NOT NULL),
+
+def _flash_with_zeros_sql(gate_sql: str) -> str:
+    return f"""
+WITH rec AS (SELECT * FROM flash_votes WHERE customer_id IS NOT NULL {gate_sql}),
 last AS (
   SELECT customer_id, item_name FROM rec
   QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1
@@ -233,6 +235,11 @@ SELECT n.item_name, count(l.customer_id) AS votes
 FROM named n LEFT JOIN last l ON l.item_name = n.item_name GROUP BY n.item_name
 """
 
+
+_GATE_SQL = f"AND msg_time BETWEEN TIMESTAMPTZ '{SALE_START.isoformat()}' AND TIMESTAMPTZ '{SALE_END.isoformat()}'"
+FLASH_TALLY_WITH_ZEROS_SQL = _flash_with_zeros_sql("")
+FLASH_GATED_TALLY_WITH_ZEROS_SQL = _flash_with_zeros_sql(_GATE_SQL)
+
 DESIGN_TALLY_WITH_ZEROS_SQL = _DESIGN_SQL + f"""
 , named AS (
   SELECT DISTINCT CASE WHEN msg_topic = '{COLOR_TOPIC}' THEN 'color' ELSE 'layout' END AS dimension,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwave.plans.votes import COLOR_TOPIC
+from tillwave.plans.votes import COLOR_TOPIC, gate
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
 from tillwave.streaming.runner import run_to_end
@@ -55,3 +55,11 @@ def design_vote_tally_stream(spark: SparkSession, tables_dir: str, out_dir: str
     tally = _run(spark, tables_dir, "design_votes", design_vote_changes, "design_vote_tally_stream", out_dir,
                  max_files_per_trigger)
     return tally.select(F.col("group").alias("dimension"), "choice", F.col("count").alias("users"))
+
+
+def flash_sale_gated_tally_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The flash-sale tally over votes cast in the sale period, with retractions, resumable."""
+    tally = _run(spark, tables_dir, "flash_votes", lambda v: flash_vote_changes(gate(v)),
+                 "flash_sale_gated_tally_stream", out_dir, max_files_per_trigger)
+    return tally.select(F.col("choice").alias("item_name"), F.col("count").alias("votes"))
