@@ -381,3 +381,34 @@ def test_stream_time_is_exact_across_offset_buckets(spark):
             for r in with_stream_time(moves, "transaction_time", bucket_size=1).collect()}
     assert one == many
     assert one[(0, 0)] is None and one[(0, 2)].hour == 10 and one[(1, 3)].hour == 11
+
+
+def test_jobs_write_routes_quarantine_and_audit(spark, tmp_path):
+    import os
+
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    write_tables(spark, tables, {"order_events": _orders(spark)})
+    commodity.commodity_routing(spark, tables, out_dir=out).collect()
+    routes = sorted(d for d in os.listdir(f"{out}/routes") if d.startswith("route="))
+    assert routes == ["route=fraud", "route=not_plastic", "route=plastic", "route=quarantine", "route=reward",
+                      "route=storage"]
+    quarantined = spark.read.parquet(f"{out}/routes/route=quarantine").collect()
+    # The null-card record arrives twice but is quarantined once; the null location once.
+    assert sorted((r.msg_offset, tuple(r.reasons)) for r in quarantined) == [
+        (3, ("location_missing",)), (4, ("card_missing",))]
+    assert spark.read.parquet(f"{out}/audit/label=fraud").count() == 1
+    # No written output holds an unmasked 12-digit run.
+    for folder in ("routes", "audit"):
+        cards = spark.read.parquet(f"{out}/{folder}").where(F.col("credit_card_number").rlike("[0-9]{12}"))
+        assert cards.count() == 0
+
+
+def test_quarantine_is_written_once_per_record(spark, tmp_path):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    moves = [rec(0, item="I", type=None, quantity=1), rec(0, item="I", type=None, quantity=1),
+             rec(1, item="I", type="ADD", quantity=5)]
+    write_tables(spark, tables, {"stock_moves": table(spark, "stock_moves", moves)})
+    got = inventory.inventory_net(spark, tables, out_dir=out).collect()
+    assert [(r.item, r.net_quantity) for r in got] == [("I", 5)]
+    q = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(r.msg_offset, list(r.reasons)) for r in q] == [(0, ["type_missing"])]

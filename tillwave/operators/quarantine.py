@@ -43,3 +43,21 @@ def split_by_checks(df: DataFrame, checks: dict[str, Column]) -> Split:
 def nulls(*cols: str, suffix: str = "_missing") -> dict[str, Column]:
     """A check per column that fails on null, coded ``<col>_missing``."""
     return {f"{c}{suffix}": F.col(c).isNull() for c in cols}
+
+
+def rejected_records(df: DataFrame, checks: dict[str, Column], identity: list[str] | None = None) -> DataFrame:
+    """The records failing any check, once each, with their ``reasons``.
+
+    The checks are applied before redelivered copies are removed: a copy is
+    identical to its record, so it fails exactly when the record does.  The
+    filter then reaches the Parquet scan and only failing rows are shuffled,
+    instead of the whole table.
+    """
+    fails = None
+    for cond in checks.values():
+        c = F.coalesce(cond, F.lit(False))
+        fails = c if fails is None else (fails | c)
+    failing = df.where(fails)
+    if identity:
+        failing = failing.dropDuplicates(identity)
+    return failing.withColumn("reasons", reasons_column(checks))

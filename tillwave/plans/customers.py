@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwave.functions.timefmt import iso_seconds
-from tillwave.operators.quarantine import split_by_checks
+from tillwave.operators.quarantine import rejected_records, split_by_checks
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
-from tillwave.sources.topics import arrival_order, distinct_records, read_table
+from tillwave.sources.topics import arrival_order, distinct_records, read_table, record_identity
 
 CART_TOPIC = "customer-preference-shopping-cart"
 WISHLIST_TOPIC = "customer-preference-wishlist"
@@ -69,7 +69,7 @@ def customer_preferences(spark: SparkSession, tables_dir: str, out_dir: str | No
     events = read_table(spark, tables_dir, "pref_events")
     checks = {"item_name_missing": F.col("item_name").isNull(),
               "event_date_time_missing": F.col("event_date_time").isNull()}
-    out.quarantine(split_by_checks(events, checks).rejected)
+    out.quarantine(rejected_records(events, checks, record_identity(events)))
     return out.table(preferences(events), "preferences")
 
 

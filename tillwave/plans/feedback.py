@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tillwave.functions.numbers import round_tenth_half_up
 from tillwave.functions.text import BAD_WORDS, GOOD_WORDS, distinct_words_in
 from tillwave.operators.prefix import Fold, running_fold, time_bucket
-from tillwave.operators.quarantine import split_by_checks
+from tillwave.operators.quarantine import rejected_records, split_by_checks
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
-from tillwave.sources.topics import arrival_order, distinct_records, read_table
+from tillwave.sources.topics import arrival_order, distinct_records, read_table, record_identity
 
 BUCKET_SECONDS = 60
 MAX_RATING_VALUES = 256
@@ -140,7 +140,7 @@ def _quarantined(spark: SparkSession, tables_dir: str, job: str, out_dir: str |
                  need_location: bool, need_feedback: bool = True) -> tuple[Outputs, DataFrame]:
     out = Outputs(spark, job, out_dir)
     posts = _posts(spark, tables_dir)
-    rejected = split_by_checks(distinct_records(posts), _checks(need_location, need_feedback)).rejected
+    rejected = rejected_records(posts, _checks(need_location, need_feedback), record_identity(posts))
     out.quarantine(rejected)
     return out, posts
 

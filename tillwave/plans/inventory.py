@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tillwave.functions.timefmt import iso_seconds
 from tillwave.operators.prefix import Fold, running_fold, time_bucket
-from tillwave.operators.quarantine import split_by_checks
+from tillwave.operators.quarantine import rejected_records, split_by_checks
 from tillwave.operators.windows import open_window_rows, with_stream_time
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs, keyed_json, read_keyed, write_keyed
-from tillwave.sources.topics import arrival_order, distinct_records, read_table
+from tillwave.sources.topics import arrival_order, distinct_records, read_table, record_identity
 
 WINDOW = "1 hour"
 HOP = "20 minutes"
@@ -99,7 +99,7 @@ def _moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _quarantine(out: Outputs, moves: DataFrame, *fields: str) -> None:
     checks = {f"{f}_missing": F.col(f).isNull() for f in fields}
-    out.quarantine(split_by_checks(distinct_records(moves), checks).rejected)
+    out.quarantine(rejected_records(moves, checks, record_identity(moves)))
 
 
 def inventory_gross(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

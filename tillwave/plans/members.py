@@ -18,8 +18,8 @@ from tillwave.operators.asof import asof_broadcast_join, asof_join
 from tillwave.operators.changelog import latest_by_key
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
-from tillwave.operators.quarantine import split_by_checks
-from tillwave.sources.topics import arrival_order, distinct_records, read_table
+from tillwave.operators.quarantine import rejected_records
+from tillwave.sources.topics import arrival_order, distinct_records, read_table, record_identity
 
 PREMIUM_USER, PREMIUM_PURCHASE = "premium-user", "premium-purchase"
 SUBSCRIPTION_USER, SUBSCRIPTION_PURCHASE = "subscription-user", "subscription-purchase"
@@ -167,8 +167,9 @@ def premium_users_current(spark: SparkSession, tables_dir: str, out_dir: str | N
 def premium_offer_inner(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = Outputs(spark, "premium_offer_inner", out_dir)
     log = _log(spark, tables_dir)
-    users = _topic(distinct_records(log), PREMIUM_USER)
-    out.quarantine(split_by_checks(users, {"level_missing": ~F.col("tombstone") & F.col("level").isNull()}).rejected)
+    users = _topic(log, PREMIUM_USER)
+    out.quarantine(rejected_records(users, {"level_missing": ~F.col("tombstone") & F.col("level").isNull()},
+                                    record_identity(log)))
     offers = premium_offers_inner(log)
     out.keyed(offers, "offers", F.col("username"), _offer_fields())
     return offers

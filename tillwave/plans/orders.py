@@ -101,13 +101,20 @@ def store_and_publish(out: Outputs, requests: DataFrame) -> DataFrame:
     """Quarantine unusable requests, write the header and line tables, and
     publish one event per line; returns the published events as read back.
 
-    Tables are written whole from the distinct requests, so a rerun replaces
-    them with the same rows: no request or line is stored twice.
+    Requests are deduplicated once and written with their check results; the
+    quarantine, the header table, the line table and the events are all
+    derived from that written table, so the input is scanned and shuffled
+    once.  Tables are written whole from the distinct requests, so a rerun
+    replaces them with the same rows: no request or line is stored twice.
     """
-    split = accepted_requests(requests)
-    out.quarantine(split.rejected, "quarantine")
-    out.table(order_headers(split.valid), "order_headers")
-    lines = order_lines(split.valid)
+    checks = {"items_missing": F.col("items").isNull(), "location_missing": F.col("order_location").isNull()}
+    checked = out.through(requests.dropDuplicates(["request_id"]).withColumn("reasons", reasons_column(checks)),
+                          "requests_checked", "request_id")
+    usable = F.size("reasons") == F.lit(0)
+    out.quarantine(checked.where(~usable), "quarantine")
+    accepted = checked.where(usable).drop("reasons")
+    out.table(order_headers(accepted), "order_headers")
+    lines = order_lines(accepted)
     out.table(line_table(lines), "order_lines")
     return out.table(line_events(lines), "order_events")
 

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwave.operators.interval import interval_join
-from tillwave.operators.quarantine import split_by_checks
+from tillwave.operators.quarantine import rejected_records, split_by_checks
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
-from tillwave.sources.topics import distinct_records, read_table
+from tillwave.sources.topics import distinct_records, read_table, record_identity
 
 BAND = dt.timedelta(hours=1)
 
@@ -70,12 +70,10 @@ def _job(spark: SparkSession, tables_dir: str, how: str, job: str, out_dir: str
     out = Outputs(spark, job, out_dir)
     orders = read_table(spark, tables_dir, "web_orders")
     payments = read_table(spark, tables_dir, "web_payments")
-    out.quarantine(split_by_checks(distinct_records(orders),
-                                   {"order_date_time_missing": F.col("order_date_time").isNull()}).rejected,
-                   "quarantine_orders")
-    out.quarantine(split_by_checks(distinct_records(payments),
-                                   {"payment_date_time_missing": F.col("payment_date_time").isNull()}).rejected,
-                   "quarantine_payments")
+    out.quarantine(rejected_records(orders, {"order_date_time_missing": F.col("order_date_time").isNull()},
+                                    record_identity(orders)), "quarantine_orders")
+    out.quarantine(rejected_records(payments, {"payment_date_time_missing": F.col("payment_date_time").isNull()},
+                                    record_identity(payments)), "quarantine_payments")
     return out.table(match_payments(orders, payments, how=how), "matches")
 
 

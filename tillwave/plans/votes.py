@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwave.operators.changelog import latest_by_key
-from tillwave.operators.quarantine import split_by_checks
+from tillwave.operators.quarantine import rejected_records, split_by_checks
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
-from tillwave.sources.topics import arrival_order, read_table
+from tillwave.sources.topics import arrival_order, read_table, record_identity
 
 COLOR_TOPIC, LAYOUT_TOPIC = "web-vote-color", "web-vote-layout"
 # Flash-sale period, both ends included (UTC).
@@ -124,7 +124,8 @@ def _flash(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _design_job(spark: SparkSession, tables_dir: str, how: str, out_dir: str | None) -> DataFrame:
     out = Outputs(spark, f"design_vote_{how}", out_dir)
     votes = _design(spark, tables_dir)
-    out.quarantine(split_by_checks(votes, {"vote_date_time_missing": F.col("vote_date_time").isNull()}).rejected)
+    out.quarantine(rejected_records(votes, {"vote_date_time_missing": F.col("vote_date_time").isNull()},
+                                    record_identity(votes)))
     joined = design_join(votes, how)
     out.keyed(joined, "design_votes", F.col("username"), {"color": F.col("color"), "layout": F.col("layout")})
     return joined
