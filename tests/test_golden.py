@@ -412,3 +412,24 @@ def test_quarantine_is_written_once_per_record(spark, tmp_path):
     assert [(r.item, r.net_quantity) for r in got] == [("I", 5)]
     q = spark.read.parquet(f"{out}/quarantine").collect()
     assert [(r.msg_offset, list(r.reasons)) for r in q] == [(0, ["type_missing"])]
+
+
+@pytest.mark.parametrize("job,sql", [(payments.order_payment_inner, payments.MATCHED_SQL),
+                                     (payments.order_payment_left, payments.MATCHED_LEFT_SQL),
+                                     (payments.order_payment_outer, payments.MATCHED_FULL_SQL)])
+def test_interval_joins_on_a_hot_order_number(spark, tmp_path, job, sql):
+    base = ts("2025-04-15 00:00:00")
+    order_minutes = [0, 59, 60, 61, 119, 180, 300, 301, 600]
+    pay_minutes = [0, 60, 120, 121, 179, 240, 359, 361, 660, 661, 900]
+    web_orders = table(spark, "web_orders", [
+        rec(i, online_order_number="OL-HOT", order_date_time=base + dt.timedelta(minutes=m), total_amount=i,
+            username="u") for i, m in enumerate(order_minutes)] + [
+        rec(50, online_order_number="OL-X", order_date_time=base, total_amount=1, username="x")])
+    web_payments = table(spark, "web_payments", [
+        rec(i, online_order_number="OL-HOT", payment_date_time=base + dt.timedelta(minutes=m),
+            payment_method=None if i % 3 == 0 else "card", payment_number=f"P{i}")
+        for i, m in enumerate(pay_minutes)] + [
+        rec(50, online_order_number="OL-Y", payment_date_time=base, payment_method="card", payment_number="PY")])
+    folder = str(tmp_path / "tables")
+    write_tables(spark, folder, {"web_orders": web_orders, "web_payments": web_payments})
+    assert_matches_sql(job(spark, folder, out_dir=str(tmp_path / "out")), folder, sql)
