@@ -71,3 +71,23 @@ def test_generated_codes_are_deterministic_and_well_formed(spark):
     assert all(r.p.startswith("PAY-") and len(r.p) == 10 for r in rows)
     again = spark.range(1000).select(letters_from(F.col("id")).alias("n")).collect()
     assert [r.n for r in rows] == [r.n for r in again]
+
+
+def test_kafka_envelope_decodes_to_topic_rows(spark):
+    import datetime as dt
+
+    from pyspark.sql.types import StructType
+
+    from tillwave.sources.kafka import decode_envelope
+
+    # Envelope rows shaped like Spark's Kafka source output; values are made up for the test.
+    rows = [(b"Lamp", b'{"item":"Lamp","quantity":5,"type":"ADD","transactionTime":"2025-04-15T10:00:00"}',
+             "inventory", 0, 7, dt.datetime(2025, 4, 15, 10, 0, 1), [("traceId", b"t-1")]),
+            (b"Lamp", None, "inventory", 0, 8, dt.datetime(2025, 4, 15, 10, 0, 2), [])]
+    raw = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
+                                      "timestamp timestamp, headers array<struct<key:string,value:binary>>")
+    payload = StructType.fromDDL("item string, quantity long, type string, transactionTime timestamp")
+    got = decode_envelope(raw, payload).orderBy("msg_offset").collect()
+    assert [(r.msg_key, r.msg_offset, r.tombstone, r.item, r.quantity) for r in got] == [
+        ("Lamp", 7, False, "Lamp", 5), ("Lamp", 8, True, None, None)]
+    assert got[0].transactionTime.hour == 10

@@ -78,3 +78,13 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_small_user_table_is_broadcast(spark):
     (log,) = load(spark, ["member_log"])
     assert "BroadcastHashJoin" in plan_of(members.subscription_offers(log))
+
+
+def test_routing_reads_the_topic_once(spark):
+    (events,) = load(spark, ["order_events"])
+    checked = commodity.checked_orders(events, require_location=True)
+    routed = commodity.route_with_quarantine(
+        checked, [*commodity.plastic_routes(), commodity.fraud_route()])
+    plan = plan_of(routed)
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
