@@ -17,7 +17,7 @@ from tillwave.operators.prefix import Fold, running_fold, time_bucket
 from tillwave.operators.quarantine import rejected_records, split_by_checks
 from tillwave.operators.windows import open_window_rows, with_stream_time
 from tillwave.session import use_utc
-from tillwave.sinks.outputs import Outputs, keyed_json, read_keyed, write_keyed
+from tillwave.sinks.outputs import Outputs, keyed_json
 from tillwave.sources.topics import arrival_order, distinct_records, read_table, record_identity
 
 WINDOW = "1 hour"
@@ -81,13 +81,16 @@ def late_moves(moves: DataFrame, size: str = WINDOW) -> DataFrame:
             .where(F.col("window_end") <= F.col("stream_time")))
 
 
+def move_fields() -> dict:
+    """The stock move payload with its JSON field names; the time as ISO text (UTC)."""
+    return {"item": F.col("item"), "location": F.col("location"), "quantity": F.col("quantity"),
+            "type": F.col("type"), "transactionTime": iso_seconds(F.col("transaction_time"))}
+
+
 def move_messages(moves: DataFrame, key: str = "item") -> DataFrame:
     """Stock moves as keyed topic messages: the chosen key column and the
     move's JSON payload with every field present (nulls as JSON null)."""
-    recs = distinct_records(moves)
-    return keyed_json(recs, F.col(key), {
-        "item": F.col("item"), "location": F.col("location"), "quantity": F.col("quantity"),
-        "type": F.col("type"), "transactionTime": iso_seconds(F.col("transaction_time"))})
+    return keyed_json(distinct_records(moves), F.col(key), move_fields())
 
 
 # Jobs over a folder of topic tables.
@@ -146,8 +149,8 @@ def late_stock_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_sink(spark: SparkSession, tables_dir: str, key: str = "item", out_dir: str | None = None) -> DataFrame:
     """Write stock moves as a keyed JSON topic and return what reads back."""
     out = Outputs(spark, "keyed_sink", out_dir)
-    write_keyed(move_messages(_moves(spark, tables_dir), key), out.path("stock-moves"))
-    return read_keyed(spark, out.path("stock-moves")).select("msg_partition", "msg_offset", "key", "value")
+    written = out.keyed(distinct_records(_moves(spark, tables_dir)), "stock-moves", F.col(key), move_fields())
+    return written.select("msg_partition", "msg_offset", "key", "value")
 
 
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.

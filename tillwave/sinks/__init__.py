@@ -1,14 +1,5 @@
 """Writing job outputs: keyed topics, routed outputs, quarantine and audit tables."""
 
-from tillwave.sinks.outputs import (
-    Outputs,
-    audit_tap,
-    keyed_json,
-    read_keyed,
-    write_keyed,
-    write_quarantine,
-    write_routes,
-)
+from tillwave.sinks.outputs import Outputs, keyed_json
 
-__all__ = ["Outputs", "audit_tap", "keyed_json", "read_keyed", "write_keyed", "write_quarantine",
-           "write_routes"]
+__all__ = ["Outputs", "keyed_json"]

@@ -88,27 +88,3 @@ def keyed_json(df: DataFrame, key: Column, fields: dict[str, Column]) -> DataFra
     payload = F.struct(*[c.alias(name) for name, c in fields.items()])
     return df.select(*[c for c in ("msg_partition", "msg_offset") if c in df.columns],
                      key.cast("string").alias("key"), F.to_json(payload, JSON_OUT).alias("value"))
-
-
-def write_keyed(df: DataFrame, path: str) -> None:
-    """Write a keyed topic output (``key``, ``value`` and any identity columns)."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def write_routes(routed: DataFrame, path: str, route: str = "route") -> None:
-    """Each route to its own output folder (``route=<name>``), in one pass."""
-    routed.write.mode("overwrite").partitionBy(route).parquet(path)
-
-
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Records a job set aside, with their ``reasons``."""
-    rejected.write.mode("overwrite").parquet(path)
-
-
-def audit_tap(df: DataFrame, path: str, label: str) -> None:
-    """Report rows to a labelled audit table, leaving the data unchanged."""
-    df.select(F.lit(label).alias("audit_label"), "*").write.mode("overwrite").parquet(f"{path}/label={label}")
