@@ -122,8 +122,10 @@ def reward_route(key: Column, *, exclude_cheap: bool) -> Route:
 
 
 def storage_route(key: Column) -> Route:
+    """The full masked record: card, price and quantity (no line total)."""
     return Route("storage", F.lit(True),
-                 {"out_key": key, "credit_card_number": F.col("credit_card_number")})
+                 {"out_key": key, "price": F.col("price"), "quantity": F.col("quantity"),
+                  "credit_card_number": F.col("credit_card_number")})
 
 
 def fraud_route() -> Route:
@@ -330,22 +332,22 @@ _PLASTIC = [
 THREE_OUTPUTS_SQL = _MASKED_SQL.format(extra="") + " UNION ALL ".join([
     _route_sql("pattern", "order_number", "true", total="total"),
     _route_sql("reward", "order_number", "quantity > 200", price="price", quantity="quantity"),
-    _route_sql("storage", "order_number", "true", card="masked"),
+    _route_sql("storage", "order_number", "true", price="price", quantity="quantity", card="masked"),
 ])
 
 PLASTIC_SPLIT_SQL = _MASKED_SQL.format(extra="") + " UNION ALL ".join(_PLASTIC + [
     _route_sql("reward", "order_number", "quantity > 200 AND NOT price < 100", price="price", quantity="quantity"),
-    _route_sql("storage", "b64", "true", card="masked"),
+    _route_sql("storage", "b64", "true", price="price", quantity="quantity", card="masked"),
 ])
 
 REWARD_BY_LOCATION_SQL = _MASKED_SQL.format(extra="") + " UNION ALL ".join(_PLASTIC + [
     _route_sql("reward", "order_location", "quantity > 200 AND NOT price < 100", price="price", quantity="quantity"),
-    _route_sql("storage", "b64", "true", card="masked"),
+    _route_sql("storage", "b64", "true", price="price", quantity="quantity", card="masked"),
 ])
 
 FULL_ROUTING_SQL = _MASKED_SQL.format(extra="AND order_location IS NOT NULL") + " UNION ALL ".join(_PLASTIC + [
     _route_sql("reward", "order_location", "quantity > 200 AND NOT price < 100", price="price", quantity="quantity"),
-    _route_sql("storage", "b64", "true", card="masked"),
+    _route_sql("storage", "b64", "true", price="price", quantity="quantity", card="masked"),
     _route_sql("fraud", "substr(upper(order_location), 1, 1) || '****'", "starts_with(upper(order_location), 'C')",
                total="total"),
 ])

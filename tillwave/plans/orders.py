@@ -149,7 +149,8 @@ def route_lines(lines: DataFrame) -> DataFrame:
         Route("not_plastic", ~plastic, {"total_item_amount": total}),
         Route("reward", commodity.is_large(F.col("quantity")) & commodity.is_not_cheap(F.col("price")),
               {"price": F.col("price"), "quantity": F.col("quantity")}),
-        Route("storage", F.lit(True), {"credit_card_number": F.col("credit_card_number")}),
+        Route("storage", F.lit(True), {"price": F.col("price"), "quantity": F.col("quantity"),
+                                       "credit_card_number": F.col("credit_card_number")}),
         Route("fraud", commodity.is_fraud_suspect(loc), {"total_item_amount": total}),
     ]
     shared = {c: F.col(c) for c in ("request_id", "line_no", "order_number", "order_location", "item_name")}
@@ -305,7 +306,7 @@ REQUEST_ROUTES_SQL = _LINES_SQL + """
     _request_route("plastic", "plastic", total="total"),
     _request_route("not_plastic", "NOT plastic", total="total"),
     _request_route("reward", "quantity > 200 AND NOT price < 100", price="price", quantity="quantity"),
-    _request_route("storage", "true", card="masked"),
+    _request_route("storage", "true", price="price", quantity="quantity", card="masked"),
     _request_route("fraud", "starts_with(upper(order_location), 'C')", total="total"),
 ])
 
