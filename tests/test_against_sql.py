@@ -51,6 +51,7 @@ JOBS = [
     (payments.order_payment_inner, payments.MATCHED_SQL),
     (payments.order_payment_left, payments.MATCHED_LEFT_SQL),
     (payments.order_payment_outer, payments.MATCHED_FULL_SQL),
+    (payments.payment_delay_by_method, payments.PAYMENT_DELAYS_SQL),
     (promotions.promotion_code_upper, promotions.STRICT_PROMOTIONS_SQL),
     (promotions.promotion_upper_raw, promotions.UPPER_RAW_SQL),
     (promotions.promotion_upper_lenient, promotions.UPPER_LENIENT_SQL),

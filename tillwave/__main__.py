@@ -62,6 +62,7 @@ JOBS = {
     "order_payment_inner": payments.order_payment_inner,
     "order_payment_left": payments.order_payment_left,
     "order_payment_outer": payments.order_payment_outer,
+    "payment_delay_by_method": payments.payment_delay_by_method,
     "promotion_code_upper": promotions.promotion_code_upper,
     "promotion_upper_raw": promotions.promotion_upper_raw,
     "promotion_upper_lenient": promotions.promotion_upper_lenient,

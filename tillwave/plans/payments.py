@@ -62,6 +62,20 @@ def match_payments(orders: DataFrame, payments: DataFrame, how: str = "inner",
         F.col("o_user").alias("username"))
 
 
+def payment_delays(orders: DataFrame, payments: DataFrame, band: dt.timedelta = BAND) -> DataFrame:
+    """Per payment method (blanks trimmed, upper-cased; null kept), over the
+    matched order-payment pairs: how many, and the delay from order to
+    payment in seconds - mean, least, greatest - with the number paid before
+    their order."""
+    pairs = match_payments(orders, payments, "inner", band)
+    delay = F.unix_seconds("payment_date_time") - F.unix_seconds("order_date_time")
+    return (pairs.select(F.upper(F.trim("payment_method")).alias("payment_method"), delay.alias("delay"))
+            .groupBy("payment_method")
+            .agg(F.count(F.lit(1)).alias("payments"), F.avg("delay").alias("avg_delay_seconds"),
+                 F.min("delay").alias("min_delay_seconds"), F.max("delay").alias("max_delay_seconds"),
+                 F.count(F.when(F.col("delay") < 0, F.lit(1))).alias("paid_before_order")))
+
+
 # Jobs over a folder of topic tables.  Each quarantines the records without
 # an event time and publishes the joined rows keyed by order number.
 
@@ -89,6 +103,14 @@ def order_payment_outer(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return _job(spark, tables_dir, "full", "order_payment_outer", out_dir)
 
 
+def payment_delay_by_method(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How quickly each payment method follows its order, written as a table."""
+    use_utc(spark)
+    out = Outputs(spark, "payment_delay_by_method", out_dir)
+    delays = payment_delays(read_table(spark, tables_dir, "web_orders"), read_table(spark, tables_dir, "web_payments"))
+    return out.table(delays, "payment_delays")
+
+
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.
 
 def _match_sql(join: str) -> str:
@@ -112,3 +134,13 @@ FROM o {join} p ON o.online_order_number = p.online_order_number
 MATCHED_SQL = _match_sql("JOIN")
 MATCHED_LEFT_SQL = _match_sql("LEFT JOIN")
 MATCHED_FULL_SQL = _match_sql("FULL JOIN")
+
+PAYMENT_DELAYS_SQL = f"""
+WITH m AS ({_match_sql("JOIN")})
+SELECT upper(trim(payment_method)) AS payment_method, count(*) AS payments,
+       avg(epoch(payment_date_time) - epoch(order_date_time)) AS avg_delay_seconds,
+       CAST(min(epoch(payment_date_time) - epoch(order_date_time)) AS BIGINT) AS min_delay_seconds,
+       CAST(max(epoch(payment_date_time) - epoch(order_date_time)) AS BIGINT) AS max_delay_seconds,
+       count(*) FILTER (WHERE payment_date_time < order_date_time) AS paid_before_order
+FROM m GROUP BY upper(trim(payment_method))
+"""
