@@ -433,3 +433,13 @@ def test_interval_joins_on_a_hot_order_number(spark, tmp_path, job, sql):
     folder = str(tmp_path / "tables")
     write_tables(spark, folder, {"web_orders": web_orders, "web_payments": web_payments})
     assert_matches_sql(job(spark, folder, out_dir=str(tmp_path / "out")), folder, sql)
+
+
+def test_histogram_for_any_rating_domain_equals_the_column_form(spark):
+    posts = table(spark, "feedback_posts", [
+        rec(i, location="L" if i % 4 else "M", rating=(i * 5) % 7 - 1, feedback="x") for i in range(40)])
+    columns = sorted(map(tuple, feedback.running_histogram(posts).collect()))
+    any_domain = sorted(map(tuple, feedback.running_histogram(posts, max_values=1, bucket_seconds=60).collect()))
+    assert columns == any_domain
+    assert sorted(map(tuple, feedback.running_histogram_any_domain(
+        feedback.distinct_records(posts).where("location is not null"), bucket_seconds=1).collect())) == columns
