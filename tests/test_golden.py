@@ -443,3 +443,17 @@ def test_histogram_for_any_rating_domain_equals_the_column_form(spark):
     assert columns == any_domain
     assert sorted(map(tuple, feedback.running_histogram_any_domain(
         feedback.distinct_records(posts).where("location is not null"), bucket_seconds=1).collect())) == columns
+
+
+def test_redelivery_report_tells_identical_copies_from_differing_rows(spark):
+    from tillwave.plans import records
+
+    moves = table(spark, "stock_moves", [
+        rec(0, item="I", type="ADD", quantity=1), rec(0, item="I", type="ADD", quantity=1),
+        rec(1, item="I", type="ADD", quantity=1), rec(1, item="I", type=None, quantity=1),
+        rec(2, item="I", type="ADD", quantity=1)])
+    votes_log = table(spark, "flash_votes", [rec(0, customer_id="c", item_name=None)] * 3)
+    got = sorted(tuple(r) for r in records.redelivery_report_over({"stock_moves": moves,
+                                                                  "flash_votes": votes_log}).collect())
+    assert got == [("flash_votes", None, 0, 0, 3, True), ("stock_moves", None, 0, 0, 2, True),
+                   ("stock_moves", None, 0, 1, 2, False)]

@@ -1,11 +1,12 @@
 """Record-level reports across all topic tables: redelivered copies and event times.
 
 Brokers redeliver records, so the same (topic, partition, offset) can appear
-in several rows.  :func:`redeliveries` finds them in two steps so that only
-the record identity is shuffled for the whole table: first the identities
-that occur more than once (a count per identity, a few bytes per row), then,
-for those few identities only, whether all their rows are identical, by
-comparing the rows' full JSON rendering - an exact test, not a hash.
+in several rows.  The report is one aggregation per identity over all tables
+at once: the number of rows, and the least and greatest SHA-256 digest of
+the rows' full JSON rendering.  Copies are identical exactly when the two
+digests agree (a SHA-256 collision between different rows is not a practical
+concern), so only the identity and a 64-character digest per row cross the
+shuffle - never the rows themselves - and no join is needed.
 """
 
 from __future__ import annotations
@@ -34,25 +35,25 @@ IDENTITY = ["source", "msg_topic", "msg_partition", "msg_offset"]
 def _with_identity(df: DataFrame, source: str) -> DataFrame:
     topic = F.col("msg_topic") if "msg_topic" in df.columns else F.lit(None).cast("string")
     return df.select(F.lit(source).alias("source"), topic.alias("msg_topic"), "msg_partition", "msg_offset",
-                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("_row"))
+                     F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256).alias("_digest"))
+
+
+def _report(rows: DataFrame) -> DataFrame:
+    counted = rows.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("copies"),
+                                          F.min("_digest").alias("_lo"), F.max("_digest").alias("_hi"))
+    return counted.where(F.col("copies") > 1).select(*IDENTITY, "copies",
+                                                     (F.col("_lo") == F.col("_hi")).alias("identical"))
 
 
 def redeliveries(table: DataFrame, source: str) -> DataFrame:
     """Identities of one table occurring in more than one row, with the number
     of copies and whether the copies are identical in every column."""
-    rows = _with_identity(table, source)
-    repeated = (rows.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("copies"))
-                .where(F.col("copies") > 1))
-    keyed = rows.join(repeated, on=[rows[c].eqNullSafe(repeated[c]) for c in IDENTITY], how="left_semi")
-    compared = keyed.groupBy(*IDENTITY).agg(
-        (F.min("_row") == F.max("_row")).alias("identical"))
-    return repeated.join(compared, on=[repeated[c].eqNullSafe(compared[c]) for c in IDENTITY]).select(
-        *[repeated[c] for c in IDENTITY], "copies", "identical")
+    return _report(_with_identity(table, source))
 
 
 def redelivery_report_over(tables: dict[str, DataFrame]) -> DataFrame:
-    """Redelivered records of every table, one union of the per-table reports."""
-    return reduce(DataFrame.unionByName, [redeliveries(df, name) for name, df in tables.items()])
+    """Redelivered records of every table, in one aggregation over all of them."""
+    return _report(reduce(DataFrame.unionByName, [_with_identity(df, name) for name, df in tables.items()]))
 
 
 def event_times(tables: dict[str, DataFrame]) -> DataFrame:
