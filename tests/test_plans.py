@@ -88,3 +88,19 @@ def test_routing_reads_the_topic_once(spark):
     plan = plan_of(routed)
     assert plan.count("FileScan parquet") == 1
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_redelivery_report_is_one_aggregation_without_a_join(spark):
+    tables = dict(zip(records.TOPIC_TABLES, load(spark, list(records.TOPIC_TABLES))))
+    plan = plan_of(records.redelivery_report_over(tables))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Join" not in plan
+
+
+def test_interval_join_partitions_on_key_and_time_bucket(spark):
+    orders, pays = load(spark, ["web_orders", "web_payments"])
+    plan = plan_of(payments.match_payments(orders, pays, "inner"))
+    assert "_ij_bucket" in plan
+    for line in plan.splitlines():
+        if "Exchange hashpartitioning(o_number" in line or "Exchange hashpartitioning(p_number" in line:
+            assert "_ij_bucket" in line
