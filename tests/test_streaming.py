@@ -156,3 +156,20 @@ def test_upserted_table_deletes_on_tombstone_across_batches(spark, tmp_path):
     add_installment(table(spark, "member_log", second), tables, "member_log")
     got = table_streams.subscription_user_table_stream(spark, tables, out_dir=out)
     assert [tuple(r) for r in got.collect()] == [("a", None)]
+
+
+def test_promotion_stream_publishes_once_and_quarantines_across_restarts(spark, tmp_path):
+    from tillwave.streaming import promotions as stream_promotions
+
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    # Promotion texts are made up for the test; one is deliberately broken JSON.
+    first = [rec(0, value='{"promotionCode":"ab"}', headers=[]), rec(1, value="{bad", headers=[])]
+    add_installment(table(spark, "promo_records", first), tables, "promo_records")
+    stream_promotions.promotion_code_upper_stream(spark, tables, out_dir=out).collect()
+    second = [rec(2, value='{"promotionCode":"cd"}', headers=[]), first[0]]
+    add_installment(table(spark, "promo_records", second), tables, "promo_records")
+    got = stream_promotions.promotion_code_upper_stream(spark, tables, out_dir=out)
+    assert sorted((r.msg_offset, r.value) for r in got.collect()) == [
+        (0, '{"promotionCode":"AB"}'), (2, '{"promotionCode":"CD"}')]
+    quarantined = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(r.msg_offset, r.raw_value) for r in quarantined] == [(1, "{bad")]
