@@ -173,3 +173,23 @@ def test_promotion_stream_publishes_once_and_quarantines_across_restarts(spark,
         (0, '{"promotionCode":"AB"}'), (2, '{"promotionCode":"CD"}')]
     quarantined = spark.read.parquet(f"{out}/quarantine").collect()
     assert [(r.msg_offset, r.raw_value) for r in quarantined] == [(1, "{bad")]
+
+
+def test_preference_stream_keeps_last_arrival_across_batches(spark, tmp_path):
+    from tillwave.streaming import tables as table_streams
+
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    cart, wish = "customer-preference-shopping-cart", "customer-preference-wishlist"
+    add_installment(table(spark, "pref_events", [
+        rec(0, msg_topic=cart, customer_id="C1", item_name="pen", event_date_time=ts("2025-04-15 10:00:00")),
+        rec(1, msg_topic=wish, customer_id="C1", item_name=None, event_date_time=ts("2025-04-15 10:00:00"))]),
+        tables, "pref_events")
+    table_streams.customer_preferences_stream(spark, tables, out_dir=out).collect()
+    add_installment(table(spark, "pref_events", [
+        rec(2, msg_topic=cart, customer_id="C1", item_name="pen", event_date_time=ts("2025-04-15 09:00:00")),
+        rec(3, msg_topic=wish, customer_id="C2", item_name="cup", event_date_time=ts("2025-04-15 08:00:00"))]),
+        tables, "pref_events")
+    got = {r.customer_id: r for r in table_streams.customer_preferences_stream(spark, tables, out_dir=out).collect()}
+    assert got["C1"].shopping_cart_items == {"pen": "2025-04-15T09:00:00"} and got["C1"].wishlist_items == {}
+    assert got["C2"].wishlist_items == {"cup": "2025-04-15T08:00:00"} and got["C2"].shopping_cart_items == {}
+    assert [r.msg_offset for r in spark.read.parquet(f"{out}/quarantine").collect()] == [1]
