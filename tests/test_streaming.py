@@ -193,3 +193,24 @@ def test_preference_stream_keeps_last_arrival_across_batches(spark, tmp_path):
     assert got["C1"].shopping_cart_items == {"pen": "2025-04-15T09:00:00"} and got["C1"].wishlist_items == {}
     assert got["C2"].wishlist_items == {"cup": "2025-04-15T08:00:00"} and got["C2"].shopping_cart_items == {}
     assert [r.msg_offset for r in spark.read.parquet(f"{out}/quarantine").collect()] == [1]
+
+
+def test_subscription_offer_stream_keeps_earlier_offers_after_a_restart(spark, tmp_path):
+    from tillwave.streaming import offers
+
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    first = [rec(0, msg_topic="subscription-user", msg_key="u", tombstone=False, username="u", duration="annual"),
+             rec(1, msg_topic="subscription-purchase", msg_key="u", tombstone=False, username="u",
+                 subscription_number="S1")]
+    add_installment(table(spark, "member_log", first), tables, "member_log")
+    offers.subscription_offer_stream(spark, tables, out_dir=out).collect()
+    second = [rec(2, msg_topic="subscription-user", msg_key="u", tombstone=False, username="u", duration="monthly"),
+              rec(3, msg_topic="subscription-purchase", msg_key="u", tombstone=False, username="u",
+                  subscription_number="S2"),
+              first[1],
+              rec(4, msg_topic="subscription-user", msg_key="u", tombstone=True),
+              rec(5, msg_topic="subscription-purchase", msg_key="u", tombstone=False, username="u",
+                  subscription_number="S3")]
+    add_installment(table(spark, "member_log", second), tables, "member_log")
+    got = offers.subscription_offer_stream(spark, tables, out_dir=out)
+    assert sorted(tuple(r) for r in got.collect()) == [("u", "annual", "S1"), ("u", "monthly", "S2")]
