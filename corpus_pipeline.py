@@ -8,10 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwave.llm import exact_copies, packing, simhash
+from tillwave.llm import exact_copies, packing, repeated_passages, simhash, toxicity
 from tillwave.llm.tables import documents, written
 
 
+def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drops the documents that a classifier trained on the ``labels`` table takes for toxic."""
+    return toxicity.without_toxic(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one row of each text."""
     return exact_copies.without_copies(docs)
@@ -22,14 +27,21 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return simhash.without_near_copies(docs)
 
 
+def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cuts passages of 50 words or more that an earlier document has."""
+    return repeated_passages.without_repeated_passages(docs)
+
+
 def into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Packs what is left into sequences of 1024 tokens."""
     return packing.pack_documents(docs)
 
 
 STAGES = [
+    ("toxicity", without_toxic),
     ("exact dedup", one_of_each_text),
     ("near dedup", one_of_near_copies),
+    ("substring dedup", without_repeats),
     ("packing", into_sequences),
 ]
 

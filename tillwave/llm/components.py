@@ -13,8 +13,9 @@ def components(links: DataFrame) -> DataFrame:
 
     Each step points the neighbours of a node at the smallest of them, in turn
     for the larger and the smaller neighbours, until only stars are left.  The
-    number of steps grows with the logarithm of the longest chain.  Links of a
-    node are summed up before they are shuffled.
+    number of steps grows with the logarithm of the longest chain.  The
+    smallest neighbours are written before they are joined back, so that the
+    join can split a node with very many links.
     """
     def falling(a, b) -> list:
         return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
@@ -27,8 +28,9 @@ def components(links: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         before = now
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.filter("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        smallest = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smallest = written(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "smallest")
+        larger = written(both.filter("b > a").join(smallest, "a")
+                         .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct(), "larger")
+        smallest = written(larger.groupBy("a").agg(F.min("b").alias("least")), "smallest")
         smaller = larger.join(smallest, "a").filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = written(smaller.unionByName(smallest.select("a", F.col("least").alias("b"))).distinct(), "links")

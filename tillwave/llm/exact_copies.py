@@ -56,8 +56,9 @@ def mark_copies(rows: DataFrame, content: str, order: str) -> DataFrame:
         "row", F.col("order").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
     suspects = written(tested.filter("perhaps").drop("perhaps")
                        .withColumn("place", F.monotonically_increasing_id()), "suspects")
-    groups = suspects.groupBy("content").agg(F.max(F.struct("order", "place")).alias("last"),
-                                             F.count("*").alias("group_size"))
+    # Written, so that the join deals out both sides anew and can split a text that fills many rows.
+    groups = written(suspects.groupBy("content").agg(F.max(F.struct("order", "place")).alias("last"),
+                                                     F.count("*").alias("group_size")), "groups")
     return unique.unionByName(suspects.join(groups, "content").select(
         "row", F.col("last.order").alias("keep_id"), "group_size",
         (F.col("last.place") == F.col("place")).alias("kept")))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwave.llm.tables import documents, new_folder
+from tillwave.llm.tables import documents, new_folder, written
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
 CONTEXT_TOKENS = 4096
@@ -56,9 +56,9 @@ def count_tokens(docs: DataFrame, model: bytes, cache_dir: str, text: str = "tex
     distinct = docs.select(digest.alias("digest"), content.alias("text")).groupBy("digest").agg(F.first("text").alias("text"))
     distinct.join(stored, "digest", "left_anti").mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_path)
 
-    # Two runs at a time may both have stored a text.
-    counts = (spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
-              .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")))
+    # Two runs at a time may both have stored a text.  Written, so that the join can split a text that fills many rows.
+    counts = written(spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
+                     .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "counts")
     keyed = docs.select(F.struct("*").alias("row"), digest.alias("digest"), F.octet_length(content).cast("long").alias("n_bytes"))
     return keyed.join(counts, "digest").select("row", "n_bytes", "n_tokens")
 
