@@ -11,8 +11,11 @@ every word of the table, so the work is narrowed in three steps:
    Aho-Corasick automata, one for each shard of documents with the phrases of
    that shard.  Every document streams through its automaton once, which finds
    each place of each phrase.
-3. Only windows around these places are compared, by hash, and the first
-   document of each is found.
+3. Only the windows that chose one of these phrases are compared, by hash, and
+   the first document of each is found.
+
+Of documents with equal texts only the first is searched: every window of the
+others starts there too.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ BLOCK_WORDS = 100_000
 #: Multipliers of two independent rolling hashes.
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 START_BITS = 40
+#: Stands for the starts of all windows of a text.
+WHOLE_TEXT = (1 << START_BITS) - 1
 
 
 class Words:
@@ -95,19 +100,18 @@ def chosen_phrases(text: bytes, window: int = WINDOW_WORDS, size: int = PHRASE_W
 
 
 def windows_around(text: bytes, automaton, window: int = WINDOW_WORDS, size: int = PHRASE_WORDS):
-    """Starts and two hashes of all windows that hold a phrase of the automaton."""
+    """Starts and two hashes of all windows whose own phrase, that of the smallest hash, is in the automaton."""
     found = []
     for at, words in blocks(text, window):
         # One character for each byte, so that places in the text are places in the bytes.
         ends = np.fromiter((end for end, _ in automaton.iter(f" {words.joined.decode('latin-1')} ")), np.int64)
         if not len(ends):
             continue
-        last = np.searchsorted(words.ends, ends - 1)
-        n = len(words.ends) - window + 1
-        change = np.zeros(n + 1, np.int64)
-        np.add.at(change, np.clip(last - window + 1, 0, n), 1)
-        np.add.at(change, np.clip(last - size + 2, 0, n), -1)
-        starts = np.flatnonzero(np.cumsum(change[:n]))
+        phrases, width = words.hashes(size, BASES[0]), window - size + 1
+        located = np.full(len(phrases), np.iinfo(np.uint64).max)
+        places = np.searchsorted(words.ends, ends - 1) - size + 1
+        located[places] = phrases[places]
+        starts = np.flatnonzero(_sliding(located, width) == _sliding(phrases, width))
         found.append((starts + at, *(words.hashes(window, base)[starts] for base in BASES)))
     return [np.concatenate(part) for part in zip(*found)] if found else None
 
@@ -123,9 +127,16 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW_WORDS, size: int = PHR
     Each start carries a salt of its text above ``START_BITS``.
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.filter(F.octet_length("text") >= 2 * window - 1).select("doc_id", F.col("text").cast("binary").alias("body"))
+    long = docs.filter(F.octet_length("text") >= 2 * window - 1)
+    texts = long.select("doc_id", F.col("text").cast("binary").alias("body"))
     total = texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(1 + total // SHARD_BYTES)))
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(1 + total // SHARD_BYTES)).alias("shard")
+    texts = texts.select("*", shard)
+    salt = F.shiftleft(F.crc32(F.col("text").cast("binary")) % 65536, START_BITS)
+    digests = written(long.select("doc_id", F.sha2("text", 256).alias("digest"), (salt + WHOLE_TEXT).alias("start")), "digests")
+    groups = written(digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                     .filter("first < last").drop("last"), "equal-texts")
+    copies = written(digests.join(groups, "digest").filter("doc_id > first").select("doc_id", "start"), "copies")
 
     def choose(batches):
         for batch in batches:
@@ -137,27 +148,32 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW_WORDS, size: int = PHR
     recurring = (texts.mapInArrow(choose, f"doc_id {ids}, shard long, body binary").groupBy("body")
                  .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.collect_set("shard").alias("shards"))
                  .filter("first < last").select(F.explode("shards").alias("shard"), "body"))
-    # In each shard the phrases come first and the documents stream through the automaton made of them.
+    # In each shard the phrases and the ids of copies come first and the documents stream through the automaton made of them.
     stream = (texts.withColumn("is_text", F.lit(True))
               .unionByName(recurring.withColumns({"is_text": F.lit(False), "doc_id": F.lit(None).cast(ids)}))
+              .unionByName(copies.select("doc_id", shard, F.lit(None).cast("binary").alias("body"), F.lit(False).alias("is_text")))
               .repartition("shard").sortWithinPartitions("shard", "is_text"))
 
     def locate(batches):
         import ahocorasick
 
-        shard, automaton, ready = None, None, False
+        shard, automaton, ready, copied = None, None, False, set()
         for batch in batches:
             rows, starts, hashes, checks = [], [], [], []
-            for i, (of, is_text, body) in enumerate(zip(*(batch[name].to_pylist() for name in ("shard", "is_text", "body")))):
+            columns = (batch[name].to_pylist() for name in ("shard", "doc_id", "is_text", "body"))
+            for i, (of, doc_id, is_text, body) in enumerate(zip(*columns)):
                 if of != shard:
-                    shard, automaton, ready = of, ahocorasick.Automaton(ahocorasick.STORE_LENGTH), False
+                    shard, automaton, ready, copied = of, ahocorasick.Automaton(ahocorasick.STORE_LENGTH), False, set()
+                if body is None:
+                    copied.add(doc_id)
+                    continue
                 if not is_text:
                     automaton.add_word(f" {body.decode('latin-1')} ")
                     continue
                 if not ready:
                     automaton.make_automaton()
                     ready = True
-                if len(automaton) and (found := windows_around(body, automaton, window, size)):
+                if doc_id not in copied and len(automaton) and (found := windows_around(body, automaton, window, size)):
                     rows.append(np.full(len(found[0]), i))
                     starts.append(found[0] + (_salt(body) << START_BITS))
                     hashes.append(found[1].view(np.int64))
@@ -170,7 +186,7 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW_WORDS, size: int = PHR
     windows = written(stream.mapInArrow(locate, f"doc_id {ids}, start long, hash long, check int"), "windows")
     first = written(windows.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                     .filter("first < last").drop("last"), "first-documents")
-    return (windows.join(first, ["hash", "check"]).filter("doc_id > first")
+    return (windows.join(first, ["hash", "check"]).filter("doc_id > first").select("doc_id", "start").unionByName(copies)
             .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
 
 
@@ -198,6 +214,8 @@ def keep_first_passages(docs: DataFrame, window: int = WINDOW_WORDS, size: int =
                 if starts:
                     at = np.array(starts)
                     at = at[at >> START_BITS == _salt(body)] & ((1 << START_BITS) - 1)
+                    if len(at) and at.max() == WHOLE_TEXT:
+                        at = np.arange(max(0, len(words) - window + 1))
                     np.add.at(gone, at, 1)
                     np.add.at(gone, at + window, -1)
                     gone = np.cumsum(gone)
