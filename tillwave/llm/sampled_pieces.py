@@ -31,18 +31,14 @@ from tillwave.llm.tables import documents
 
 SAMPLES = 2
 TEXTS_AT_ONCE = 200
-MOST_EDGES = 2_000_000
+FACTOR = 0x9E3779B97F4A7C15
 SPACE = "▁"
 #: No piece goes on over a line end or over a space behind another character.
 UNIT = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 
 
-class Lattice:
-    """The lattices of all units met so far, as arrays of edges in the order of their nodes.
-
-    ``cumulated`` holds the number of the edge's node plus the chance of this
-    edge and those before it, so one binary search draws an edge for many nodes.
-    """
+class Vocabulary:
+    """The pieces of a SentencePiece model, to be looked up by hash for many places at once."""
 
     def __init__(self, model: bytes):
         import sentencepiece
@@ -50,86 +46,113 @@ class Lattice:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [processor.id_to_piece(i) for i in range(processor.vocab_size())]
         self.bytes = {int(name[3:5], 16): i for i, name in enumerate(names) if processor.is_byte(i)}
-        usable = [i for i in range(len(names)) if i not in self.bytes.values()
-                  and not processor.is_control(i) and not processor.is_unknown(i)]
+        usable = [i for i in range(len(names)) if not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i))]
         # The model ranks its pieces by frequency; by Zipf's law the frequency falls with the rank.
         usable.sort(key=lambda i: -processor.get_score(i))
-        self.pieces = {names[i]: (i, -math.log(rank + 2)) for rank, i in enumerate(usable)}
+        self.longest = max(len(names[i]) for i in usable)
         self.rare = -math.log(2 * len(names))
-        self.longest = max(map(len, self.pieces))
+        self.ascii = np.array([*(self.bytes.get(b, -1) for b in range(128)), -1], np.int32)
         self.text_of = [name.replace(SPACE, " ").encode() for name in names]
         for byte, i in self.bytes.items():
             self.text_of[i] = bytes([byte])
-        self.reset()
-
-    def reset(self):
-        self.first: dict[str, int] = {}
-        self.nodes = self.used = 0
-        self.cumulated, self.chance = np.zeros(1 << 16), np.zeros(1 << 16)
-        self.target, self.piece = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
-
-    def learn(self, units: set[str]):
-        """Adds the lattices of new units.  Starts anew if there are too many, so memory is bounded."""
-        if self.used > MOST_EDGES:
-            self.reset()
-        edges = []
-        for unit in units - self.first.keys():
-            self._add(unit, edges)
-        if not edges:
-            return
-        need = self.used + len(edges)
-        for name, column in zip(("cumulated", "chance", "target", "piece"), zip(*edges)):
-            values = getattr(self, name)
-            if need > len(values):
-                values = np.concatenate([values, np.zeros(2 * need - len(values), values.dtype)])
-                setattr(self, name, values)
-            values[self.used:need] = column
-        self.used = need
-
-    def _add(self, unit: str, edges: list):
-        size = len(unit)
-        onward = []
-        for at in range(size):
-            here = [(end, *found) for end in range(at + 1, min(size, at + self.longest) + 1)
-                    if (found := self.pieces.get(unit[at:end]))]
-            if not here or here[0][0] > at + 1:  # a character that is no piece is written as its bytes
-                here.append((at + 1, -1 - ord(unit[at]), self.rare * len(unit[at].encode())))
-            onward.append(here)
-        mass = [0.0] * (size + 1)
-        for at in range(size - 1, -1, -1):
-            weights = [score + mass[end] for end, _, score in onward[at]]
-            top = max(weights)
-            mass[at] = top + math.log(sum([math.exp(w - top) for w in weights]))
-        self.first[unit] = base = self.nodes
-        for at, here in enumerate(onward):
-            total = 0.0
-            for end, piece, score in here:
-                chance = math.exp(score + mass[end] - mass[at])
-                total += chance
-                edges.append((base + at + total, chance, base + end if end < size else -1, piece))
-            edges[-1] = (base + at + 1.0, *edges[-1][1:])
-        self.nodes += size
+        hashes = np.zeros(len(usable), np.uint64)
+        for row, i in enumerate(usable):
+            for code in map(ord, names[i]):
+                hashes[row] = (int(hashes[row]) * FACTOR + code) % (1 << 64)
+        order = np.argsort(hashes)
+        self.hash, self.piece = hashes[order], np.array(usable, np.int32)[order]
+        self.score = -np.log(np.arange(len(usable)) + 2.0)[order]
+        # Most stretches of text are no pieces; a table of the hashes' last bits tells that at once.
+        self.perhaps = np.zeros(1 << 20, bool)
+        self.perhaps[self._last_bits(hashes)] = True
+
+    def _last_bits(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes ^ (hashes >> np.uint64(32))) & np.uint64((1 << 20) - 1)
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids and scores; minus infinity where there is no such piece."""
+        piece, score = np.full(len(hashes), -1, np.int32), np.full(len(hashes), -np.inf)
+        at = np.flatnonzero(self.perhaps[self._last_bits(hashes)])
+        found = np.minimum(np.searchsorted(self.hash, hashes[at]), len(self.hash) - 1)
+        same = self.hash[found] == hashes[at]
+        piece[at[same]], score[at[same]] = self.piece[found[same]], self.score[found[same]]
+        return piece, score
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids; the space that encoding puts in front is taken away."""
+        return b"".join([self.text_of[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
+
+
+class Lattice:
+    """The lattices of some units.
+
+    Every character is a node with an edge for each length that a piece may
+    have.  An edge has the chance that a segmentation that reaches its node
+    goes on with this piece, all that may follow considered.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, units: set[str]):
+        self.vocabulary, self.width = vocabulary, vocabulary.longest
+        units_ = list(units)
+        lengths = np.fromiter(map(len, units_), np.int64, len(units_))
+        ends = np.cumsum(lengths)
+        self.first = dict(zip(units_, (ends - lengths).tolist()))
+        self.codes = np.frombuffer("".join(units_).encode("utf-32-le"), np.uint32)
+        count = len(self.codes)
+        self.left = np.repeat(ends, lengths) - np.arange(count)
+        self.piece = np.full((count, self.width), -1, np.int32)
+        score = np.full((count, self.width), -np.inf)
+        hashes = np.zeros(count, np.uint64)
+        for length in range(1, self.width + 1):
+            n = count - length + 1
+            if n <= 0:
+                break
+            hashes[:n] = hashes[:n] * np.uint64(FACTOR) + self.codes[length - 1:]
+            at = np.flatnonzero(self.left[:n] >= length)
+            self.piece[at, length - 1], score[at, length - 1] = vocabulary.look_up(hashes[at])
+        unknown = np.isinf(score[:, 0])  # written as the bytes of the character
+        self.piece[unknown, 0] = vocabulary.ascii[np.minimum(self.codes[unknown], 128)]
+        score[unknown, 0] = vocabulary.rare * (1 + (self.codes[unknown] > 0x7F) + (self.codes[unknown] > 0x7FF)
+                                               + (self.codes[unknown] > 0xFFFF))
+        mass = np.zeros(count + self.width)
+        order = np.argsort(self.left, kind="stable")
+        bounds = np.searchsorted(self.left[order], np.arange(1, lengths.max(initial=0) + 2))
+        for left, (low, high) in enumerate(zip(bounds, bounds[1:]), 1):
+            nodes, most = order[low:high], min(left, self.width)
+            onward = score[nodes, :most] + np.where(np.arange(1, most + 1) < left, mass[nodes[:, None] + np.arange(1, most + 1)], 0)
+            top = onward.max(axis=1)
+            onward = np.exp(onward - top[:, None])
+            total = onward.sum(axis=1)
+            mass[nodes] = top + np.log(total)
+            score[nodes, :most] = onward / total[:, None]
+            score[nodes, most:] = 0
+        self.chances = score
+        self.chance = score.reshape(-1)
+        self.cumulated = np.cumsum(score, axis=1)
+        self.cumulated[self.cumulated >= self.cumulated[:, -1:]] = 2.0  # the last edge takes what rounding leaves
+
+    def draw(self, nodes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        length = (self.cumulated[nodes] <= random.random(len(nodes))[:, None]).sum(axis=1)
+        return nodes * self.width + length
+
+    def target(self, edges: np.ndarray) -> np.ndarray:
+        """The next node, or -1 at the end of the unit."""
+        nodes, length = np.divmod(edges, self.width)
+        return np.where(self.left[nodes] > length + 1, nodes + length + 1, -1)
 
     def walk(self, nodes: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Draws a path from each node to the end of its unit; all edges in the order of the text."""
-        places, edges, place = [], [], np.arange(len(nodes))
+        places, edges, place = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.arange(len(nodes))
         while len(nodes):
-            edge = np.searchsorted(self.cumulated[:self.used], nodes + random.random(len(nodes)), "right")
-            edges.append(edge)
+            edges.append(self.draw(nodes, random))
             places.append(place)
-            nodes = self.target[edge]
+            nodes = self.target(edges[-1])
             place, nodes = place[nodes >= 0], nodes[nodes >= 0]
-        if not edges:
-            return np.zeros(0, np.int64)
         return np.concatenate(edges)[np.argsort(np.concatenate(places), kind="stable")]
 
-    def node_of(self, edges: np.ndarray) -> np.ndarray:
-        return np.ceil(self.cumulated[edges]).astype(np.int64) - 1
-
     def sample(self, units: list[str], count: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
         """Up to ``count`` different segmentations: edges, log-probability and log of the chance to be included."""
         firsts = np.fromiter(map(self.first.__getitem__, units), np.int64, len(units))
-        ends = [firsts, self.walk(firsts, random)]
         value = -math.log(-math.log(1 - random.random() or 1e-300))
         paths, open_sets = [], []
 
@@ -148,7 +171,7 @@ class Lattice:
             paths.append((edges, float(before[-1])))
             open_sets.append([best, start, taken])
 
-        add(ends[1], value, 0, [])
+        add(self.walk(firsts, random), value, 0, [])
         while True:
             tops = [best.max(initial=-np.inf) for best, _, _ in open_sets]
             which = int(np.argmax(tops))
@@ -161,31 +184,29 @@ class Lattice:
             edges = paths[which][0]
             leave = start + at
             excluded = [*(taken if at == 0 else []), int(edges[leave])]
-            node = int(self.node_of(edges[leave:leave + 1])[0])
-            low, high = np.searchsorted(self.cumulated[:self.used], [node, node + 1], "right")
-            low, high = int(low), int(high if self.cumulated[high - 1] > node else high + 1)
-            choice = np.array([e for e in range(low, high) if e not in excluded and self.node_of(np.array([e]))[0] == node])
-            chance = self.chance[choice]
-            edge = int(choice[np.searchsorted(np.cumsum(chance), random.random() * chance.sum())])
-            unit = int((self.target[edges[:leave]] < 0).sum())
-            rest = firsts[unit + 1:] if self.target[edge] < 0 else np.concatenate([[self.target[edge]], firsts[unit + 1:]])
+            node = int(edges[leave]) // self.width
+            chance = self.chances[node].copy()
+            chance[[e - node * self.width for e in excluded]] = 0
+            choice = np.flatnonzero(chance)
+            sums = np.cumsum(chance[choice])
+            edge = node * self.width + int(choice[np.searchsorted(sums[:-1], random.random() * sums[-1], "right")])
+            onward = int(self.target(np.array([edge]))[0])
+            unit = int((self.target(edges[:leave]) < 0).sum())
+            rest = firsts[unit + 1:] if onward < 0 else np.concatenate([[onward], firsts[unit + 1:]])
             add(np.concatenate([edges[:leave], [edge], self.walk(rest, random)]), float(tops[which]), leave, excluded)
 
     def ids(self, edges: np.ndarray) -> np.ndarray:
-        found = self.piece[edges]
+        found = self.piece.reshape(-1)[edges]
         if (found >= 0).all():
             return found.astype("<u4")
-        return np.array([i for piece in found.tolist() for i in (
-            [piece] if piece >= 0 else [self.bytes[b] for b in chr(-1 - piece).encode()])], "<u4")
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids; the space that encoding puts in front is taken away."""
-        return b"".join([self.text_of[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
+        written = zip(found.tolist(), self.codes[edges // self.width].tolist())
+        return np.array([i for piece, code in written for i in (
+            [piece] if piece >= 0 else [self.vocabulary.bytes[b] for b in chr(code).encode()])], "<u4")
 
 
 @functools.lru_cache(maxsize=1)
-def lattice_of(model: bytes) -> Lattice:
-    return Lattice(model)
+def vocabulary_of(model: bytes) -> Vocabulary:
+    return Vocabulary(model)
 
 
 def _log_included(above: float) -> float:
@@ -206,13 +227,12 @@ def sample_segmentations(docs: DataFrame, model: bytes, count: int = SAMPLES) ->
     ids = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        lattice = lattice_of(model)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
                 texts = part["text"].to_pylist()
                 units = [UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-                lattice.learn(set().union(*units))
+                lattice = Lattice(vocabulary_of(model), set().union(*units))
                 rows = []
                 for i, (key, text, own) in enumerate(zip(part["doc_id"].to_pylist(), texts, units)):
                     random = np.random.default_rng(zlib.crc32(str(key).encode()))
@@ -233,8 +253,8 @@ def decoded(ids: str, model: bytes):
     """The text of a column of token ids."""
     @F.pandas_udf("string")
     def decode(column: pd.Series) -> pd.Series:
-        lattice = lattice_of(model)
-        return column.map(lambda value: lattice.decode(np.frombuffer(value, "<u4")))
+        vocabulary = vocabulary_of(model)
+        return column.map(lambda value: vocabulary.decode(np.frombuffer(value, "<u4")))
 
     return decode(ids)
 
