@@ -84,7 +84,7 @@ class LanguageModel:
         """For each word a score for each language, and its number of letters."""
         words = list(map(letters_of, words))
         found, word = triples(words)
-        scores = np.stack([np.bincount(word, column[found], len(words)) for column in self.scores.T], axis=1)
+        scores = np.stack([np.bincount(word, column[found], len(words)) for column in self.scores.T], axis=1).astype(float)
         letters = np.fromiter(map(len, words), np.int64, len(words))
         scores *= np.minimum(1, MOST_TRIPLES / np.maximum(letters, 1))[:, None]
         for name, mine in _by_script(words).items():

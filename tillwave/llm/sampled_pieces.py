@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tillwave.llm.tables import documents
 
 SAMPLES = 2
-TEXTS_AT_ONCE = 200
+TEXTS_AT_ONCE = 100
 FACTOR = 0x9E3779B97F4A7C15
 SPACE = "▁"
 #: No piece goes on over a line end or over a space behind another character.
@@ -220,8 +220,8 @@ def sample_segmentations(docs: DataFrame, model: bytes, count: int = SAMPLES) ->
     """Up to ``count`` different segmentations of each whole text.
 
     The samples of a row depend on its ``doc_id`` and text alone.  Returns ``doc_id``,
-    ``text_crc32``, ``sample`` (from 1), ``ids`` (little-endian unsigned 32-bit),
-    ``log_prob`` and ``log_inclusion``.  A null text counts as empty; an empty
+    ``sample`` (from 1), ``ids`` (little-endian unsigned 32-bit), ``log_prob``,
+    ``log_inclusion`` and ``round_trip``, whether decoding gives the text back.  A null text counts as empty; an empty
     text has one segmentation, without tokens.
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
@@ -237,16 +237,16 @@ def sample_segmentations(docs: DataFrame, model: bytes, count: int = SAMPLES) ->
                 for i, (key, text, own) in enumerate(zip(part["doc_id"].to_pylist(), texts, units)):
                     random = np.random.default_rng(zlib.crc32(str(key).encode()))
                     found = lattice.sample(own, count, random) if own else [(np.zeros(0, np.int64), 0.0, 0.0)]
-                    crc = zlib.crc32(text.encode())
-                    rows += [(i, crc, n, lattice.ids(edges).tobytes(), log, included)
-                             for n, (edges, log, included) in enumerate(found, 1)]
+                    for n, (edges, log, included) in enumerate(found, 1):
+                        tokens = lattice.ids(edges)
+                        rows.append((i, n, tokens.tobytes(), log, included, lattice.vocabulary.decode(tokens) == text))
                 i, *columns = zip(*rows)
-                kinds = (pa.int64(), pa.int32(), pa.binary(), pa.float64(), pa.float64())
+                kinds = (pa.int32(), pa.binary(), pa.float64(), pa.float64(), pa.bool_())
                 yield pa.record_batch([part["doc_id"].take(pa.array(i)), *map(pa.array, columns, kinds)],
-                                      ["doc_id", "text_crc32", "sample", "ids", "log_prob", "log_inclusion"])
+                                      ["doc_id", "sample", "ids", "log_prob", "log_inclusion", "round_trip"])
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        run, f"doc_id {ids}, text_crc32 long, sample int, ids binary, log_prob double, log_inclusion double")
+        run, f"doc_id {ids}, sample int, ids binary, log_prob double, log_inclusion double, round_trip boolean")
 
 
 def decoded(ids: str, model: bytes):
@@ -264,4 +264,4 @@ def document_segmentations(spark: SparkSession, tables_dir: str, tokenizer_dir:
     model = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     return sample_segmentations(documents(spark, tables_dir), model).select(
         "doc_id", "sample", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
-        "log_prob", "log_inclusion", (F.crc32(decoded("ids", model).cast("binary")) == F.col("text_crc32")).alias("round_trip"))
+        "log_prob", "log_inclusion", "round_trip")
