@@ -91,3 +91,25 @@ def test_kafka_envelope_decodes_to_topic_rows(spark):
     assert [(r.msg_key, r.msg_offset, r.tombstone, r.item, r.quantity) for r in got] == [
         ("Lamp", 7, False, "Lamp", 5), ("Lamp", 8, True, None, None)]
     assert got[0].transactionTime.hour == 10
+
+
+def test_text_behind_a_json_object_is_broken(spark):
+    """The texts are made up; all but the first are broken on purpose."""
+    from pyspark.sql import functions as F
+
+    from tillwave.functions.jsontext import parse
+
+    texts = ['{"a":1}', '{"a":1} junk', '{"a":1}{"a":2}', '{"a":1}}', '{"a":1},{"b":2}', '{"a":1}]', ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    assert [r.n for r in rows.where(parse(F.col("text")).isNotNull()).collect()] == [0]
+
+
+def test_header_bytes_that_are_no_digits(spark):
+    """The header values are made up."""
+    from tillwave.functions.headers import header_digits
+
+    values = [b"25", b"25\n", b"\xff\xfe", b"", "٢".encode()]
+    rows = spark.createDataFrame([(i, [("k", bytearray(v))]) for i, v in enumerate(values)],
+                                 "n int, headers array<struct<key: string, value: binary>>")
+    assert {r.n: r.v for r in rows.select("n", header_digits("headers", "k").alias("v")).collect()} == {
+        0: 25, 1: None, 2: None, 3: None, 4: None}

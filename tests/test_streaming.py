@@ -214,3 +214,22 @@ def test_subscription_offer_stream_keeps_earlier_offers_after_a_restart(spark, t
     add_installment(table(spark, "member_log", second), tables, "member_log")
     got = offers.subscription_offer_stream(spark, tables, out_dir=out)
     assert sorted(tuple(r) for r in got.collect()) == [("u", "annual", "S1"), ("u", "monthly", "S2")]
+
+
+def test_records_of_a_slower_partition_count_whenever_they_arrive(spark, tmp_path):
+    from tillwave.plans import feedback
+    from tillwave.streaming import ratings
+
+    # A table folder named as a file, as large tables are stored; the second installment holds earlier records.
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    posts = [rec(i, partition=i % 2, location="L", rating=i % 6, feedback="x") for i in range(12)]
+    moves = [rec(0, item="I", type="ADD", quantity=1, transaction_time=ts("2025-04-15 10:55:00")),
+             rec(0, partition=1, item="I", type="ADD", quantity=2, transaction_time=ts("2025-04-15 10:50:00"))]
+    for part in (1, 0):
+        add_installment(table(spark, "feedback_posts", posts[part::2]), tables, "feedback_posts.parquet")
+        add_installment(table(spark, "stock_moves", [moves[part]]), tables, "stock_moves.parquet")
+        got = ratings.rating_running_average_stream(spark, tables, out_dir=f"{out}/ratings")
+        windows = stream_inventory.inventory_tumbling_stream(spark, tables, out_dir=f"{out}/windows").collect()
+    expected = feedback.running_average(table(spark, "feedback_posts", posts))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert [row.net_quantity for row in windows] == [3]

@@ -21,8 +21,13 @@ def has_header(headers: Column | str, key: str) -> Column:
 
 
 def header_text(headers: Column | str, key: str) -> Column:
-    """The last header's value as UTF-8 text."""
-    return F.decode(last_header(headers, key), "UTF-8")
+    """The last header's value as text, or null if it is not UTF-8."""
+    return F.try_validate_utf8(last_header(headers, key).cast("string"))
+
+
+def is_digits(value: Column) -> Column:
+    """Whether bytes are ASCII decimal digits and nothing else."""
+    return F.hex(value).rlike(r"^(3[0-9])+\z")
 
 
 def header_digits(headers: Column | str, key: str) -> Column:
@@ -31,8 +36,7 @@ def header_digits(headers: Column | str, key: str) -> Column:
     Null when the header is absent or its value is not all ASCII digits (or
     does not fit an int).
     """
-    text = header_text(headers, key)
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("int"))
+    return F.when(is_digits(last_header(headers, key)), header_text(headers, key).try_cast("int"))
 
 
 def bonus_headers(percent: Column) -> Column:

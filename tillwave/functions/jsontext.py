@@ -13,8 +13,16 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of the text, or null for broken JSON, empty text or duplicate keys."""
-    return F.try_parse_json(text)
+    """VARIANT of the text, or null for broken JSON, empty text or duplicate keys.
+
+    The parser stops after the first value.  Text behind it is found by parsing
+    the text inside a list and inside an object: nothing but a single value
+    fits both.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    one_value = F.coalesce(F.try_variant_get(in_list, "$[1]", "variant").isNull(), F.lit(True))
+    return F.when(in_list.isNotNull() & in_object.isNotNull() & one_value, F.try_parse_json(text))
 
 
 def is_object(v: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tillwave.functions.cards import mask_card
-from tillwave.functions.headers import BONUS_HEADER, bonus_headers, header_digits, header_text
+from tillwave.functions.headers import BONUS_HEADER, bonus_headers, header_digits, is_digits, last_header
 from tillwave.functions.keys import letters_from, storage_key
 from tillwave.functions.numbers import INT_MAX, INT_MIN, wide_product
 from tillwave.functions.timefmt import whole_seconds
@@ -165,7 +165,7 @@ def storage_keys(lines: DataFrame) -> DataFrame:
 def bonus_reply(events: DataFrame) -> DataFrame:
     """Bonus percentage and amount per order line, and its processed reply."""
     recs = distinct_records(events)
-    pct = F.when(header_text("headers", BONUS_HEADER).isNull(), F.lit(0)).otherwise(
+    pct = F.when(last_header("headers", BONUS_HEADER).isNull(), F.lit(0)).otherwise(
         header_digits("headers", BONUS_HEADER))
     amount = (pct.cast("double") / F.lit(100.0)) * F.col("price").cast("double") * F.col("quantity").cast("double")
     reply = F.concat(F.lit("Order "), F.coalesce(F.col("order_number"), F.lit("null")),
@@ -177,13 +177,13 @@ def bonus_reply(events: DataFrame) -> DataFrame:
 def validation_problems(events: DataFrame) -> DataFrame:
     """Each order record failing a check the order jobs rely on, with its problems."""
     recs = distinct_records(events)
-    bonus_text = header_text("headers", BONUS_HEADER)
+    bonus = last_header("headers", BONUS_HEADER)
     total = wide_product(F.col("price"), F.col("quantity"))
     checks = {
         "card_missing": F.col("credit_card_number").isNull(),
         "location_missing": F.col("order_location").isNull(),
         "item_missing": F.col("item_name").isNull(),
-        "bonus_unreadable": bonus_text.isNotNull() & ~bonus_text.rlike("^[0-9]+$"),
+        "bonus_unreadable": bonus.isNotNull() & ~is_digits(bonus),
         "amount_overflow": (total > F.lit(INT_MAX)) | (total < F.lit(INT_MIN)),
     }
     problems = reasons_column({k: F.coalesce(v, F.lit(False)) for k, v in checks.items()})

@@ -29,13 +29,16 @@ TOPIC_TABLES = ("order_events", "promo_records", "feedback_posts", "stock_moves"
 EVENT_TIME_FIELDS = {"stock_moves": "transaction_time", "web_orders": "order_date_time",
                      "web_payments": "payment_date_time", "design_votes": "vote_date_time"}
 
+#: Times in a record's digest keep their microseconds.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 IDENTITY = ["source", "msg_topic", "msg_partition", "msg_offset"]
 
 
 def _with_identity(df: DataFrame, source: str) -> DataFrame:
     topic = F.col("msg_topic") if "msg_topic" in df.columns else F.lit(None).cast("string")
     return df.select(F.lit(source).alias("source"), topic.alias("msg_topic"), "msg_partition", "msg_offset",
-                     F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256).alias("_digest"))
+                     F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), EXACT_TIMES), 256).alias("_digest"))
 
 
 def _report(rows: DataFrame) -> DataFrame:
@@ -86,8 +89,9 @@ def event_time(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     out = Outputs(spark, "event_time", out_dir)
     tables = {t: read_table(spark, tables_dir, t) for t in EVENT_TIME_FIELDS}
     missing = [df.where(F.col(EVENT_TIME_FIELDS[t]).isNull()).select(
-        F.lit(t).alias("source"), "msg_partition", "msg_offset", "msg_time") for t, df in tables.items()]
-    out.quarantine(reduce(DataFrame.unionByName, missing).withColumn(
+        F.lit(t).alias("source"), (F.col("msg_topic") if "msg_topic" in df.columns else F.lit(None).cast("string")).alias("msg_topic"),
+        "msg_partition", "msg_offset", "msg_time") for t, df in tables.items()]
+    out.quarantine(reduce(DataFrame.unionByName, missing).dropDuplicates(IDENTITY).withColumn(
         "reasons", F.array(F.lit("event_time_missing"))))
     return event_times(tables)
 

@@ -1,13 +1,8 @@
 """Stock moves on a stream: windowed net change and resumable totals.
 
-Windowed totals use an event-time watermark with zero delay on the move's
-``transaction_time``.  Spark's watermark is one value for the whole stream
-and advances between micro-batches, so the moves it drops as late can differ
-from the per-partition decision of the batch form
-(:func:`tillwave.plans.inventory.windowed_net`), which is the exact one.
-The query runs in update mode: each micro-batch writes the windows it
-changed to its own folder, overwritten on replay, and the current table is
-the last update of each window.
+Windowed totals are computed from the log of all moves, so a move counts as
+long as its window was open in its own topic partition, however late the
+partition is delivered.
 
 Resumable totals count every move exactly once however often it is
 delivered and however often the job stops: repeated records are removed by
@@ -22,50 +17,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwave.plans.inventory import HOP, WINDOW, signed_quantity
+from tillwave.plans.inventory import HOP, WINDOW, signed_quantity, windowed_net
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
+from tillwave.streaming.log import arrived
 from tillwave.streaming.runner import run_to_end
 from tillwave.streaming.sources import stream_table, use_rocksdb_state
 
 
-def windowed_updates(moves: DataFrame, size: str = WINDOW, slide: str | None = None,
-                     delay: str = "0 seconds") -> DataFrame:
-    """Net change per item and event-time window, as a streaming aggregation."""
-    timed = (moves.where(F.col("type").isNotNull() & F.col("transaction_time").isNotNull())
-             .withWatermark("transaction_time", delay)
-             .dropDuplicatesWithinWatermark(["msg_partition", "msg_offset"])
-             .where(F.col("item").isNotNull()))
-    w = F.window("transaction_time", size, slide) if slide else F.window("transaction_time", size)
-    return (timed.groupBy(w.alias("w"), F.col("item"))
-            .agg(F.sum(signed_quantity(F.col("type"), F.col("quantity"))).alias("net_quantity"))
-            .select("item", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "net_quantity"))
-
-
-def _write_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
-def latest_updates(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """The last written update per key from a folder of per-batch updates."""
-    last = F.max_by(F.struct(*[c for c in updates.columns if c not in keys and c != "batch_id"]),
-                    F.col("batch_id"))
-    return updates.groupBy(*keys).agg(last.alias("_u")).select(*keys, "_u.*")
-
-
 def _windowed_job(spark: SparkSession, tables_dir: str, job: str, slide: str | None,
                   out_dir: str | None, max_files_per_trigger: int | None) -> DataFrame:
     use_utc(spark)
-    use_rocksdb_state(spark)
     out = Outputs(spark, job, out_dir)
-    moves = stream_table(spark, tables_dir, "stock_moves", max_files_per_trigger=max_files_per_trigger)
-    run_to_end(windowed_updates(moves, WINDOW, slide), out.path("_checkpoint"), output_mode="update",
-               foreach_batch=_write_batch(out.path("updates")))
-    table = latest_updates(spark.read.parquet(out.path("updates")), ["item", "window_start"])
-    return table.select("item", "window_start", "window_end", "net_quantity")
+    moves = arrived(out, tables_dir, "stock_moves", max_files_per_trigger)
+    return out.table(windowed_net(moves, WINDOW, slide), "windows")
 
 
 def inventory_tumbling_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

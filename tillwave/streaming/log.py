@@ -1,0 +1,23 @@
+"""The records of a topic that have arrived so far.
+
+A running value or an as-of answer depends on the order of all records, and a
+slower partition may deliver an earlier record later.  So the stream appends
+what arrives to a log, exactly once, and the answer is computed from the log
+by the function of the batch job: no record is dropped for being behind, and
+the result is the same however the input was cut.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillwave.sinks.outputs import Outputs
+from tillwave.streaming.runner import run_to_end
+from tillwave.streaming.sources import stream_table
+
+
+def arrived(out: Outputs, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Add the new records of topic table ``name`` to the run's log and return the whole log."""
+    records = stream_table(out.spark, tables_dir, name, max_files_per_trigger=max_files_per_trigger)
+    run_to_end(records, out.path(f"_checkpoint/{name}"), path=out.path(f"log/{name}"))
+    return out.spark.read.schema(records.schema).parquet(out.path(f"log/{name}"))

@@ -1,143 +1,43 @@
-"""Premium and subscription offers on a stream: purchases meet the user table as it stands.
-
-User changelog records and purchases are read as one stream and grouped by
-username.  The keyed state holds the user's current record (its value and
-whether it is deleted) and the arrival position of the last record folded in.
-Each micro-batch sorts a user's new records by arrival position - changelog
-records before purchases on equal record times - updates the state from
-changelog records and answers each purchase from the state as it then
-stands, so later changes never alter an offer already made.  Records at or
-before the saved position (redelivered copies) are skipped.
-
-Modes: ``inner`` offers only to gold or diamond users, ``left`` answers every
-purchase (``Free`` when the user is not premium), ``global`` keeps only
-premium updates in the table so the last premium level sticks, and
-``subscription`` adds the user's current duration.
-"""
+"""Premium and subscription offers on a stream: each purchase meets the user table as it stood when it was made."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tillwave.plans.members import (
-    FREE_LEVEL,
-    PREMIUM_LEVELS,
-    PREMIUM_PURCHASE,
-    PREMIUM_USER,
-    SUBSCRIPTION_PURCHASE,
-    SUBSCRIPTION_USER,
-)
+from tillwave.plans import members
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
-from tillwave.streaming.runner import run_to_end
-from tillwave.streaming.sources import stream_table, use_rocksdb_state
-
-STATE_SCHEMA = "t long, s int, p int, o long, has_record boolean, deleted boolean, value string"
-OUTPUT_SCHEMA = "username string, value string, number string"
-MODES = ("inner", "left", "global", "subscription")
-
-# The state function runs in executor Python workers: ship this module's code
-# with the task so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _premium(level) -> bool:
-    return level is not None and level.lower() in PREMIUM_LEVELS
-
-
-def _answer(mode: str, has_record: bool, deleted: bool, value):
-    """The value offered for a purchase, or ``()`` for no offer."""
-    current = has_record and not deleted
-    if mode == "inner":
-        return (value,) if current and _premium(value) else ()
-    if mode == "left":
-        return (value,) if current and (value is None or _premium(value)) else (FREE_LEVEL,)
-    return (value,) if current else ()
-
+from tillwave.streaming.log import arrived
 
-def _offers_fn(mode: str):
-    def offers(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        batch = batch.sort_values(["_t", "_s", "_p", "_o"], kind="stable").drop_duplicates(
-            ["_t", "_s", "_p", "_o"])
-        if state.exists:
-            t, s, p, o, has_record, deleted, value = state.get
-            last = (t, s, p, o)
-        else:
-            last, has_record, deleted, value = None, False, False, None
-        rows = []
-        for t, s, p, o, tomb, v, number in zip(batch["_t"], batch["_s"], batch["_p"], batch["_o"],
-                                                 batch["_tombstone"], batch["_value"], batch["_number"]):
-            pos = (int(t), int(s), int(p), int(o))
-            if last is not None and pos <= last:
-                continue
-            last = pos
-            v = None if pd.isna(v) else v
-            if s == 0:
-                has_record, deleted, value = True, bool(tomb), (None if tomb else v)
-            else:
-                for offered in _answer(mode, has_record, deleted, value):
-                    rows.append((key[0], offered, None if pd.isna(number) else number))
-        if last is not None:
-            state.update((last[0], last[1], last[2], last[3], has_record, deleted, value))
-        yield pd.DataFrame(rows, columns=["username", "value", "number"])
-    return offers
 
-
-def offer_stream(log: DataFrame, mode: str) -> DataFrame:
-    """Offers ``(username, value, number)`` for each purchase in the member log stream."""
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {MODES}")
-    user_topic, purchase_topic = ((SUBSCRIPTION_USER, SUBSCRIPTION_PURCHASE) if mode == "subscription"
-                                  else (PREMIUM_USER, PREMIUM_PURCHASE))
-    value_col = "duration" if mode == "subscription" else "level"
-    number_col = "subscription_number" if mode == "subscription" else "purchase_number"
-    is_user = F.col("msg_topic") == F.lit(user_topic)
-    users = log.where(is_user & F.col("msg_key").isNotNull())
-    if mode == "inner":
-        users = users.where(F.col("tombstone") | F.col("level").isNotNull())
-    if mode == "global":
-        users = users.where(~F.col("tombstone") & F.lower("level").isin(*PREMIUM_LEVELS))
-    purchases = log.where((F.col("msg_topic") == F.lit(purchase_topic)) & F.col("username").isNotNull())
-    keyed = users.select(F.col("msg_key").alias("_user"), F.lit(0).alias("_s"), "msg_time", "msg_partition",
-                         "msg_offset", "tombstone", F.col(value_col).alias("_value"),
-                         F.lit(None).cast("string").alias("_number")).unionByName(
-        purchases.select(F.col("username").alias("_user"), F.lit(1).alias("_s"), "msg_time", "msg_partition",
-                         "msg_offset", "tombstone", F.lit(None).cast("string").alias("_value"),
-                         F.col(number_col).alias("_number")))
-    keyed = keyed.select("_user", "_s", F.unix_micros("msg_time").alias("_t"), F.col("msg_partition").alias("_p"),
-                         F.col("msg_offset").alias("_o"), F.col("tombstone").alias("_tombstone"), "_value",
-                         "_number")
-    return keyed.groupBy("_user").applyInPandasWithState(
-        _offers_fn(mode), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def _run(spark: SparkSession, tables_dir: str, mode: str, out_dir: str | None,
+def _run(offers: Callable[[DataFrame], DataFrame], spark: SparkSession, tables_dir: str, out_dir: str | None,
          max_files_per_trigger: int | None) -> DataFrame:
     use_utc(spark)
-    use_rocksdb_state(spark)
-    out = Outputs(spark, f"offer_stream_{mode}", out_dir)
-    log = stream_table(spark, tables_dir, "member_log", max_files_per_trigger=max_files_per_trigger)
-    run_to_end(offer_stream(log, mode), out.path("_checkpoint"), path=out.path("offers"))
-    return spark.read.parquet(out.path("offers"))
+    out = Outputs(spark, f"{offers.__name__}_stream", out_dir)
+    return out.table(offers(arrived(out, tables_dir, "member_log", max_files_per_trigger)), "offers")
 
 
 def premium_offer_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Premium offers (gold or diamond at purchase time) from the member stream."""
-    return _run(spark, tables_dir, "inner", out_dir, max_files_per_trigger).select(
-        "username", F.col("value").alias("level"), F.col("number").alias("purchase_number"))
+    """Offers to those who were gold or diamond members at the time of purchase."""
+    return _run(members.premium_offers_inner, spark, tables_dir, out_dir, max_files_per_trigger)
+
+
+def premium_offer_left_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """An answer to every purchase: the premium level, or ``Free``."""
+    return _run(members.premium_offers_left, spark, tables_dir, out_dir, max_files_per_trigger)
+
+
+def premium_offer_global_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Offers from a table that only ever takes up premium levels."""
+    return _run(members.premium_offers_global, spark, tables_dir, out_dir, max_files_per_trigger)
 
 
 def subscription_offer_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Subscription offers (duration at purchase time) from the member stream, resumable."""
-    return _run(spark, tables_dir, "subscription", out_dir, max_files_per_trigger).select(
-        "username", F.col("value").alias("duration"), F.col("number").alias("subscription_number"))
+    """Subscription offers with the duration at the time of purchase."""
+    return _run(members.subscription_offers, spark, tables_dir, out_dir, max_files_per_trigger)

@@ -1,62 +1,23 @@
-"""Orders and payments matched continuously: a stream-stream outer join.
+"""Orders and payments matched continuously, from the logs of both topics.
 
-Both streams carry an event-time watermark on their payload time; the join
-condition bounds the payment time to one hour either side of the order time,
-which lets Spark drop join state once the watermarks pass and emit an order
-without payment (or a payment without order) when its band has closed.
-Unmatched rows therefore appear only after later events on both inputs move
-the watermarks; rows still open when the input ends stay in the state.
+A payment up to an hour from its order finds it however late either arrives,
+and orders and payments still alone are part of the current result.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwave.plans.payments import BAND
+from tillwave.plans.payments import match_payments
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
-from tillwave.streaming.runner import run_to_end
-from tillwave.streaming.sources import stream_table, use_rocksdb_state
-
-
-def _side(df: DataFrame, time_col: str, delay: str) -> DataFrame:
-    return (df.where(F.col(time_col).isNotNull() & F.col("online_order_number").isNotNull())
-            .withWatermark(time_col, delay)
-            .dropDuplicatesWithinWatermark(["msg_partition", "msg_offset"]))
-
-
-def outer_matches(orders: DataFrame, payments: DataFrame, band: dt.timedelta = BAND,
-                  delay: str = "0 seconds") -> DataFrame:
-    o = _side(orders, "order_date_time", delay).select(
-        F.col("online_order_number").alias("o_number"), F.col("order_date_time").alias("o_time"),
-        F.col("total_amount").alias("o_amount"), F.col("username").alias("o_user"))
-    p = _side(payments, "payment_date_time", delay).select(
-        F.col("online_order_number").alias("p_number"), F.col("payment_date_time").alias("p_time"),
-        F.col("payment_method").alias("p_method"), F.col("payment_number").alias("p_payment"))
-    secs = int(band.total_seconds())
-    cond = ((F.col("o_number") == F.col("p_number"))
-            & (F.col("p_time") >= F.col("o_time") - F.expr(f"INTERVAL {secs} SECONDS"))
-            & (F.col("p_time") <= F.col("o_time") + F.expr(f"INTERVAL {secs} SECONDS")))
-    joined = o.join(p, cond, "full_outer")
-    return joined.select(
-        F.coalesce(F.col("o_number"), F.col("p_number")).alias("msg_key"),
-        F.col("o_number").alias("online_order_number"), F.col("o_time").alias("order_date_time"),
-        F.col("p_time").alias("payment_date_time"), F.col("p_method").alias("payment_method"),
-        F.col("p_payment").alias("payment_number"),
-        F.when(F.col("o_number").isNull(), F.lit(0)).otherwise(F.col("o_amount")).alias("total_amount"),
-        F.col("o_user").alias("username"))
+from tillwave.streaming.log import arrived
 
 
 def order_payment_outer_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the outer join over the arrived orders and payments; return the emitted rows."""
+    """The full join of the orders and payments that have arrived."""
     use_utc(spark)
-    use_rocksdb_state(spark)
     out = Outputs(spark, "order_payment_outer_stream", out_dir)
-    orders = stream_table(spark, tables_dir, "web_orders", max_files_per_trigger=max_files_per_trigger)
-    payments = stream_table(spark, tables_dir, "web_payments", max_files_per_trigger=max_files_per_trigger)
-    run_to_end(outer_matches(orders, payments), out.path("_checkpoint"), path=out.path("matches"))
-    return spark.read.parquet(out.path("matches"))
+    orders, payments = (arrived(out, tables_dir, name, max_files_per_trigger) for name in ("web_orders", "web_payments"))
+    return out.table(match_payments(orders, payments, how="full"), "matches")

@@ -1,104 +1,24 @@
-"""Running ratings per location on a stream, in keyed state.
-
-Analytic windows are not available on streams, so the running average and
-the running histogram of ratings are kept per location in keyed state: the
-count of records per rating value (which also gives the sum and count), and
-the arrival position of the last record folded in.  Each micro-batch sorts a
-location's new records by arrival position, skips any at or before the saved
-position (redelivered copies), folds the rest in and emits one row per
-record.  Run to the end of a table in one pass, the rows equal the batch job's
-row for row; across restarts the checkpoint carries the state.
-
-The state is one small map per location.  Within a micro-batch a location's
-records are processed in one task, in order, as a running value requires.
-"""
+"""Running ratings per location on a stream, from the log of all posts."""
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tillwave.plans.feedback import running_average, running_histogram
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
-from tillwave.streaming.runner import run_to_end
-from tillwave.streaming.sources import stream_table, use_rocksdb_state
-
-STATE_SCHEMA = "t long, p int, o long, ratings array<int>, counts array<long>"
-OUTPUT_SCHEMA = ("msg_partition int, msg_offset long, location string, average_rating double, "
-                 "rating_keys array<int>, rating_counts array<long>")
-
-# The state function runs in executor Python workers: ship this module's code
-# with the task so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def half_up_tenth(x: float) -> float:
-    """``floor(10 x + 0.5) / 10`` in doubles, as the batch job rounds."""
-    return math.floor(x * 10.0 + 0.5) / 10.0
-
-
-def _fold(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    batch = batch.sort_values(["_t", "_p", "_o"], kind="stable").drop_duplicates(["_t", "_p", "_o"])
-    if state.exists:
-        t, p, o, ratings, counts = state.get
-        last = (t, p, o)
-        hist = dict(zip(ratings, counts))
-    else:
-        last, hist = None, {}
-    location = key[0]
-    rows = []
-    for t, p, o, rating in zip(batch["_t"], batch["_p"], batch["_o"], batch["_rating"]):
-        pos = (int(t), int(p), int(o))
-        if last is not None and pos <= last:
-            continue
-        last = pos
-        hist[int(rating)] = hist.get(int(rating), 0) + 1
-        n = sum(hist.values())
-        mean = sum(r * c for r, c in hist.items()) / n
-        keys = sorted(hist)
-        rows.append((int(p), int(o), location, half_up_tenth(mean), keys, [hist[k] for k in keys]))
-    if last is not None:
-        keys = sorted(hist)
-        state.update((last[0], last[1], last[2], keys, [hist[k] for k in keys]))
-    yield pd.DataFrame(rows, columns=["msg_partition", "msg_offset", "location", "average_rating",
-                                      "rating_keys", "rating_counts"])
-
-
-def running_ratings(posts: DataFrame) -> DataFrame:
-    """Per record, its location's running average and histogram (streaming or batch input)."""
-    keyed = posts.where(F.col("location").isNotNull()).select(
-        "location", F.unix_micros("msg_time").alias("_t"), F.col("msg_partition").alias("_p"),
-        F.col("msg_offset").alias("_o"), F.col("rating").alias("_rating"))
-    folded = keyed.groupBy("location").applyInPandasWithState(
-        _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return folded.select("msg_partition", "msg_offset", "location", "average_rating",
-                         F.map_from_arrays("rating_keys", "rating_counts").alias("rating_map"))
-
-
-def _run(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None,
-         max_files_per_trigger: int | None) -> DataFrame:
-    use_utc(spark)
-    use_rocksdb_state(spark)
-    out = Outputs(spark, job, out_dir)
-    posts = stream_table(spark, tables_dir, "feedback_posts", max_files_per_trigger=max_files_per_trigger)
-    run_to_end(running_ratings(posts), out.path("_checkpoint"), path=out.path("ratings"))
-    return spark.read.parquet(out.path("ratings"))
+from tillwave.streaming.log import arrived
 
 
 def rating_running_average_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    return _run(spark, tables_dir, "rating_running_average_stream", out_dir, max_files_per_trigger).select(
-        "msg_partition", "msg_offset", "location", "average_rating")
+    use_utc(spark)
+    out = Outputs(spark, "rating_running_average_stream", out_dir)
+    return running_average(arrived(out, tables_dir, "feedback_posts", max_files_per_trigger))
 
 
 def feedback_rating_histogram_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                      max_files_per_trigger: int | None = None) -> DataFrame:
-    return _run(spark, tables_dir, "feedback_rating_histogram_stream", out_dir, max_files_per_trigger)
+    use_utc(spark)
+    out = Outputs(spark, "feedback_rating_histogram_stream", out_dir)
+    return running_histogram(arrived(out, tables_dir, "feedback_posts", max_files_per_trigger))

@@ -1,10 +1,8 @@
 """Topic tables read as streams of files.
 
-A file stream source watches a folder.  A topic archive is either a folder
-of its own (one file per installment) or a ``<name>.parquet`` file among
-other tables' files; the second is read by filtering the shared folder on the
-file name.  The schema is taken from the files already present, as a stream
-needs it up front.
+A topic archive is a folder of installments, ``<name>`` or ``<name>.parquet``,
+or a single file ``<name>.parquet`` among those of other tables.  The schema is
+taken from the files already present, as a stream needs it up front.
 """
 
 from __future__ import annotations
@@ -26,17 +24,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, *,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of topic table ``name``: the folder ``<tables_dir>/<name>``
-    when it holds the installments, else the file ``<tables_dir>/<name>.parquet``."""
+    """Stream the files of topic table ``name``, be it a folder or a single file."""
     base = tables_dir.rstrip("/")
     try:
-        schema = spark.read.parquet(f"{base}/{name}").schema
-        reader = spark.readStream.schema(schema)
-        path = f"{base}/{name}"
+        schema, path = spark.read.parquet(f"{base}/{name}").schema, f"{base}/{name}"
     except AnalysisException:
-        schema = spark.read.parquet(f"{base}/{name}.parquet").schema
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-        path = base
+        # A pattern finds a file as well as a folder; a plain path would have to be a folder.
+        schema, path = spark.read.parquet(f"{base}/{name}.parquet").schema, f"{base}/{name}.parque[t]"
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
