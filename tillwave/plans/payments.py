@@ -3,10 +3,8 @@
 An order and a payment match when they carry the same order number and the
 payment time lies within one hour of the order time, before or after, both
 ends included.  Event times come from the payloads; records without one are
-quarantined.  The batch joins hash-partition both sides on the order number
-(the band is a residual condition inside each key), so the work spreads with
-the number of orders; the continuous outer join is in
-:mod:`tillwave.streaming.joins`.
+quarantined.  Both sides are also dealt out by hour of the order time, so an
+order number with very many records is spread over its hours.
 """
 
 from __future__ import annotations

@@ -8,9 +8,7 @@ the record with the greatest arrival position per key over all update
 folders, minus deleted keys: an aggregation partially combined before its
 shuffle, and correct even if batches were cut in any order.
 
-No state store is involved; the update folders are the table's log, and a
-periodic compaction (rewriting the table's current rows as one update
-folder) keeps reads short.
+No state store is involved; the update folders are the table's log.
 """
 
 from __future__ import annotations
