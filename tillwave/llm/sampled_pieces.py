@@ -24,13 +24,17 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwave.llm.tables import documents
 
 SAMPLES = 2
-TEXTS_AT_ONCE = 100
+#: Lattices are built for so many characters of text at once; a longer text is one block.
+CHARACTERS_AT_ONCE = 2_000_000
+#: Sets with less than this power of e of their parent's chance are never chosen.
+NEGLIGIBLE = 60.0
 FACTOR = 0x9E3779B97F4A7C15
 SPACE = "▁"
 #: No piece goes on over a line end or over a space behind another character.
@@ -52,9 +56,10 @@ class Vocabulary:
         self.longest = max(len(names[i]) for i in usable)
         self.rare = -math.log(2 * len(names))
         self.ascii = np.array([*(self.bytes.get(b, -1) for b in range(128)), -1], np.int32)
-        self.text_of = [name.replace(SPACE, " ").encode() for name in names]
+        text_of = [name.replace(SPACE, " ").encode() for name in names]
         for byte, i in self.bytes.items():
-            self.text_of[i] = bytes([byte])
+            text_of[i] = bytes([byte])
+        self.text_of = pa.array(text_of, pa.large_binary())
         hashes = np.zeros(len(usable), np.uint64)
         for row, i in enumerate(usable):
             for code in map(ord, names[i]):
@@ -80,65 +85,86 @@ class Vocabulary:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; the space that encoding puts in front is taken away."""
-        return b"".join([self.text_of[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
+        joined = self.text_of.take(pa.array(ids)).buffers()[2]
+        return str(joined or b"", "utf-8", "replace")[1:]
 
 
 class Lattice:
     """The lattices of some units.
 
-    Every character is a node with an edge for each length that a piece may
-    have.  An edge has the chance that a segmentation that reaches its node
-    goes on with this piece, all that may follow considered.
+    Every character is a node, with an edge for each piece that starts there.
+    An edge has the chance that a segmentation that reaches its node goes on
+    with this piece, all that may follow considered.
     """
 
     def __init__(self, vocabulary: Vocabulary, units: set[str]):
-        self.vocabulary, self.width = vocabulary, vocabulary.longest
+        self.vocabulary = vocabulary
         units_ = list(units)
         lengths = np.fromiter(map(len, units_), np.int64, len(units_))
         ends = np.cumsum(lengths)
         self.first = dict(zip(units_, (ends - lengths).tolist()))
         self.codes = np.frombuffer("".join(units_).encode("utf-32-le"), np.uint32)
-        count = len(self.codes)
-        self.left = np.repeat(ends, lengths) - np.arange(count)
-        self.piece = np.full((count, self.width), -1, np.int32)
-        score = np.full((count, self.width), -np.inf)
-        hashes = np.zeros(count, np.uint64)
-        for length in range(1, self.width + 1):
-            n = count - length + 1
-            if n <= 0:
+        left = np.repeat(ends, lengths) - np.arange(len(self.codes))
+        node, length, piece, score = self._edges(left)
+        by_left = np.argsort(left[node], kind="stable")
+        chance = self._chances(node[by_left], length[by_left], score[by_left], left)
+        self.chance = np.empty(len(node))
+        self.chance[by_left] = chance
+        self.node, self.piece = node, piece
+        self.next = np.where(left[node] > length, node + length, -1)
+        with np.errstate(divide="ignore"):
+            self.log = np.log(self.chance)
+        self.start = np.append(np.flatnonzero(np.diff(node, prepend=-1)), len(node))
+        sums = np.concatenate([[0.0], np.cumsum(self.chance)])
+        self.cumulated = sums[1:] - sums[self.start[node]]
+        self.cumulated[self.start[1:] - 1] = 2.0  # the last edge takes what rounding leaves
+
+    def _edges(self, left: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Node, length, piece and score of every edge, by node and then by length."""
+        hashes = np.zeros(len(left), np.uint64)
+        found = []
+        for length in range(1, self.vocabulary.longest + 1):
+            hashes = hashes[:len(left) - length + 1] * np.uint64(FACTOR) + self.codes[length - 1:]
+            at = np.flatnonzero(left[:len(hashes)] >= length)
+            if not len(at):
                 break
-            hashes[:n] = hashes[:n] * np.uint64(FACTOR) + self.codes[length - 1:]
-            at = np.flatnonzero(self.left[:n] >= length)
-            self.piece[at, length - 1], score[at, length - 1] = vocabulary.look_up(hashes[at])
-        unknown = np.isinf(score[:, 0])  # written as the bytes of the character
-        self.piece[unknown, 0] = vocabulary.ascii[np.minimum(self.codes[unknown], 128)]
-        score[unknown, 0] = vocabulary.rare * (1 + (self.codes[unknown] > 0x7F) + (self.codes[unknown] > 0x7FF)
-                                               + (self.codes[unknown] > 0xFFFF))
-        mass = np.zeros(count + self.width)
-        order = np.argsort(self.left, kind="stable")
-        bounds = np.searchsorted(self.left[order], np.arange(1, lengths.max(initial=0) + 2))
-        for left, (low, high) in enumerate(zip(bounds, bounds[1:]), 1):
-            nodes, most = order[low:high], min(left, self.width)
-            onward = score[nodes, :most] + np.where(np.arange(1, most + 1) < left, mass[nodes[:, None] + np.arange(1, most + 1)], 0)
-            top = onward.max(axis=1)
-            onward = np.exp(onward - top[:, None])
-            total = onward.sum(axis=1)
-            mass[nodes] = top + np.log(total)
-            score[nodes, :most] = onward / total[:, None]
-            score[nodes, most:] = 0
-        self.chances = score
-        self.chance = score.reshape(-1)
-        self.cumulated = np.cumsum(score, axis=1)
-        self.cumulated[self.cumulated >= self.cumulated[:, -1:]] = 2.0  # the last edge takes what rounding leaves
+            piece, score = self.vocabulary.look_up(hashes[at])
+            if length == 1:
+                codes = self.codes[at]
+                unknown = piece < 0  # written as the bytes of the character
+                piece[unknown] = self.vocabulary.ascii[np.minimum(codes[unknown], 128)]
+                size = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+                score[unknown] = self.vocabulary.rare * size[unknown]
+            known = np.flatnonzero(score > -np.inf)
+            found.append((at[known], np.full(len(known), length), piece[known], score[known]))
+        node, length, piece, score = map(np.concatenate, zip(*found))
+        order = np.argsort(node, kind="stable")
+        return node[order], length[order], piece[order], score[order]
+
+    @staticmethod
+    def _chances(node: np.ndarray, length: np.ndarray, score: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The chance of each edge; edges come by what is left of the unit at their node."""
+        mass, chance, rest = np.zeros(len(left) + 1), np.empty(len(node)), left[node]
+        bounds = np.flatnonzero(np.diff(rest, prepend=0, append=-1))
+        for low, high in zip(bounds.tolist(), bounds[1:].tolist()):
+            nodes, after = node[low:high], length[low:high]
+            onward = score[low:high] + np.where(after < rest[low], mass[np.minimum(nodes + after, len(left))], 0)
+            starts = np.flatnonzero(np.diff(nodes, prepend=-1))
+            edges = np.diff(starts, append=high - low)
+            top = np.maximum.reduceat(onward, starts)
+            onward = np.exp(onward - np.repeat(top, edges))
+            total = np.add.reduceat(onward, starts)
+            mass[nodes[starts]] = top + np.log(total)
+            chance[low:high] = onward / np.repeat(total, edges)
+        return chance
 
     def draw(self, nodes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        length = (self.cumulated[nodes] <= random.random(len(nodes))[:, None]).sum(axis=1)
-        return nodes * self.width + length
-
-    def target(self, edges: np.ndarray) -> np.ndarray:
-        """The next node, or -1 at the end of the unit."""
-        nodes, length = np.divmod(edges, self.width)
-        return np.where(self.left[nodes] > length + 1, nodes + length + 1, -1)
+        edges, value = self.start[nodes], random.random(len(nodes))
+        on = np.flatnonzero(self.cumulated[edges] <= value)
+        while len(on):
+            edges[on] += 1
+            on = on[self.cumulated[edges[on]] <= value[on]]
+        return edges
 
     def walk(self, nodes: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Draws a path from each node to the end of its unit; all edges in the order of the text."""
@@ -146,8 +172,9 @@ class Lattice:
         while len(nodes):
             edges.append(self.draw(nodes, random))
             places.append(place)
-            nodes = self.target(edges[-1])
-            place, nodes = place[nodes >= 0], nodes[nodes >= 0]
+            nodes = self.next[edges[-1]]
+            on = np.flatnonzero(nodes >= 0)
+            place, nodes = place[on], nodes[on]
         return np.concatenate(edges)[np.argsort(np.concatenate(places), kind="stable")]
 
     def sample(self, units: list[str], count: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
@@ -158,14 +185,15 @@ class Lattice:
 
         def add(edges: np.ndarray, value: float, start: int, taken: list[int]):
             """Keeps a sample and opens the sets of those that leave it at ``start`` or later."""
-            logs = np.log(self.chance[edges])
-            before = np.concatenate([[0.0], np.cumsum(logs)])
-            others = 1 - self.chance[edges[start:]]
+            before = np.concatenate([[0.0], np.cumsum(self.log[edges])])
+            # The sets further on are so improbable that no random number of 53 bits could choose them.
+            end = max(start + 1, int(np.searchsorted(-before[:-1], NEGLIGIBLE - before[start])))
+            others = 1 - self.chance[edges[start:end]]
             if taken:
                 others[0] = 1 - self.chance[[*taken, edges[start]]].sum()
             with np.errstate(divide="ignore"):
-                mass = before[start:-1] + np.log(np.where(others > 1e-12, others, 0))
-                noise = -np.log(1 - random.random(len(mass)))
+                mass = before[start:end] + np.log(np.where(others > 1e-12, others, 0))
+                noise = random.standard_exponential(len(mass))
                 # The largest value in a set, given that it is below that of the sample it was split from.
                 best = mass - np.log(noise + np.exp(mass - value))
             paths.append((edges, float(before[-1])))
@@ -184,22 +212,20 @@ class Lattice:
             edges = paths[which][0]
             leave = start + at
             excluded = [*(taken if at == 0 else []), int(edges[leave])]
-            node = int(edges[leave]) // self.width
-            chance = self.chances[node].copy()
-            chance[[e - node * self.width for e in excluded]] = 0
-            choice = np.flatnonzero(chance)
-            sums = np.cumsum(chance[choice])
-            edge = node * self.width + int(choice[np.searchsorted(sums[:-1], random.random() * sums[-1], "right")])
-            onward = int(self.target(np.array([edge]))[0])
-            unit = int((self.target(edges[:leave]) < 0).sum())
+            node = int(self.node[edges[leave]])
+            choice = np.setdiff1d(np.arange(self.start[node], self.start[node + 1]), excluded)
+            sums = np.cumsum(self.chance[choice])
+            edge = int(choice[np.searchsorted(sums[:-1], random.random() * sums[-1], "right")])
+            onward = int(self.next[edge])
+            unit = int((self.next[edges[:leave]] < 0).sum())
             rest = firsts[unit + 1:] if onward < 0 else np.concatenate([[onward], firsts[unit + 1:]])
             add(np.concatenate([edges[:leave], [edge], self.walk(rest, random)]), float(tops[which]), leave, excluded)
 
     def ids(self, edges: np.ndarray) -> np.ndarray:
-        found = self.piece.reshape(-1)[edges]
+        found = self.piece[edges]
         if (found >= 0).all():
             return found.astype("<u4")
-        written = zip(found.tolist(), self.codes[edges // self.width].tolist())
+        written = zip(found.tolist(), self.codes[self.node[edges]].tolist())
         return np.array([i for piece, code in written for i in (
             [piece] if piece >= 0 else [self.vocabulary.bytes[b] for b in chr(code).encode()])], "<u4")
 
@@ -228,8 +254,10 @@ def sample_segmentations(docs: DataFrame, model: bytes, count: int = SAMPLES) ->
 
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            block = np.cumsum(pc.utf8_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64) // CHARACTERS_AT_ONCE
+            starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
+            for start, after in zip(starts, [*starts[1:], batch.num_rows]):
+                part = batch.slice(start, after - start)
                 texts = part["text"].to_pylist()
                 units = [UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
                 lattice = Lattice(vocabulary_of(model), set().union(*units))
