@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import tables_root
 from tests.helpers import assert_matches_sql
+from tillwave.plans import archive, intake
 from tillwave.plans import commodity, customers, feedback, inventory, members, orders, payments, promotions
 from tillwave.plans import records, votes
 
@@ -36,6 +37,10 @@ JOBS = [
     (inventory.inventory_hopping, inventory.HOPPING_NET_SQL),
     (inventory.late_stock_moves, inventory.LATE_MOVES_SQL),
     (inventory.inventory_net_updates, inventory.NET_UPDATES_SQL),
+    (inventory.inventory_hour_corrections, inventory.HOUR_CORRECTIONS_SQL),
+    (archive.topic_archive, archive.ARCHIVE_SQL),
+    (intake.order_line_trace, intake.LINE_TRACE_SQL),
+    (members.member_profile, members.MEMBER_PROFILES_SQL),
     (inventory.keyed_sink, inventory.MOVE_MESSAGES_SQL),
     (records.event_time, records.EVENT_TIMES_SQL),
     (records.redelivery_report, records.REDELIVERIES_SQL),

@@ -81,6 +81,19 @@ def late_moves(moves: DataFrame, size: str = WINDOW) -> DataFrame:
             .where(F.col("window_end") <= F.col("stream_time")))
 
 
+def hour_corrections(moves: DataFrame, size: str = WINDOW) -> DataFrame:
+    """Item hours that missed late moves: the net change as published, and with the late moves."""
+    timed = with_stream_time(_timed(moves), "transaction_time").where(F.col("item").isNotNull())
+    w = F.window("transaction_time", size)
+    rows = timed.select("item", w.start.alias("window_start"), w.end.alias("window_end"), "stream_time",
+                        signed_quantity(F.col("type"), F.col("quantity")).alias("net"))
+    late = F.coalesce(F.col("window_end") <= F.col("stream_time"), F.lit(False))
+    return (rows.groupBy("item", "window_start", "window_end")
+            .agg(F.count_if(late).alias("late_moves"), F.sum(F.when(~late, F.col("net"))).alias("published_net"),
+                 F.sum("net").alias("corrected_net"))
+            .where(F.col("late_moves") > 0))
+
+
 def move_fields() -> dict:
     """The stock move payload with its JSON field names; the time as ISO text (UTC)."""
     return {"item": F.col("item"), "location": F.col("location"), "quantity": F.col("quantity"),
@@ -146,6 +159,13 @@ def late_stock_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_moves(_moves(spark, tables_dir))
 
 
+def inventory_hour_corrections(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = Outputs(spark, "inventory_hour_corrections", out_dir)
+    moves = _moves(spark, tables_dir)
+    _quarantine(out, moves, "type", "transaction_time")
+    return out.table(hour_corrections(moves), "corrections")
+
+
 def keyed_sink(spark: SparkSession, tables_dir: str, key: str = "item", out_dir: str | None = None) -> DataFrame:
     """Write stock moves as a keyed JSON topic and return what reads back."""
     out = Outputs(spark, "keyed_sink", out_dir)
@@ -172,6 +192,18 @@ SELECT item, sum({_SIGNED}) AS net_quantity FROM rec
 WHERE item IS NOT NULL AND type IS NOT NULL GROUP BY item
 """
 
+HOUR_CORRECTIONS_SQL = _MOVES_SQL + f"""
+, timed AS (SELECT *, {_SIGNED} AS net, time_bucket(INTERVAL 1 HOUR, transaction_time) AS window_start,
+  max(transaction_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
+  FROM rec WHERE type IS NOT NULL AND transaction_time IS NOT NULL),
+hours AS (SELECT *, window_start + INTERVAL 1 HOUR AS window_end,
+  coalesce(window_start + INTERVAL 1 HOUR <= stream_time, false) AS late FROM timed WHERE item IS NOT NULL)
+SELECT item, window_start, window_end, count(*) FILTER (late) AS late_moves,
+  sum(net) FILTER (NOT late) AS published_net, sum(net) AS corrected_net
+FROM hours GROUP BY ALL HAVING late_moves > 0
+"""
+
 NET_UPDATES_SQL = _MOVES_SQL + f"""
 SELECT msg_partition, msg_offset, item,
        sum({_SIGNED}) OVER (PARTITION BY item ORDER BY msg_time, msg_partition, msg_offset

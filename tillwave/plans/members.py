@@ -11,6 +11,8 @@ then partition and offset.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,59 @@ def subscription_table(log: DataFrame) -> DataFrame:
     return user_table(log, SUBSCRIPTION_USER, "duration")
 
 
+def member_profiles(log: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each member's current level, subscription and design votes, and number of purchases.
+
+    All sources are already one row per member, or counted before the shuffle, and meet in one aggregation.
+    """
+    dated = votes.where("vote_date_time IS NOT NULL AND msg_key IS NOT NULL")
+
+    def choice(topic: str, value: str) -> DataFrame:
+        return latest_by_key(_topic(dated, topic), ["msg_key"], arrival_order(), [value],
+                             deleted=F.col(value).isNull()).withColumnRenamed("msg_key", "username")
+
+    recs = distinct_records(log.where(F.col("msg_topic").isin(PREMIUM_PURCHASE, SUBSCRIPTION_PURCHASE)))
+    bought = recs.where(F.col("username").isNotNull()).select("username", F.col("msg_topic").alias("bought"))
+    parts = [premium_table(log), subscription_table(log), choice("web-vote-color", "color"),
+             choice("web-vote-layout", "layout"), bought]
+    every = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return every.groupBy("username").agg(
+        *[F.max(c).alias(c) for c in ("level", "duration", "color", "layout")],
+        F.count_if(F.col("bought") == F.lit(PREMIUM_PURCHASE)).alias("premium_purchases"),
+        F.count_if(F.col("bought") == F.lit(SUBSCRIPTION_PURCHASE)).alias("subscription_purchases"))
+
+
+def member_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    use_utc(spark)
+    out = Outputs(spark, "member_profile", out_dir)
+    votes = read_table(spark, tables_dir, "design_votes")
+    out.quarantine(rejected_records(votes, {"vote_date_time_missing": F.col("vote_date_time").isNull()},
+                                    record_identity(votes)))
+    return out.table(member_profiles(read_table(spark, tables_dir, "member_log"), votes), "profiles")
+
+
+MEMBER_PROFILES_SQL = """
+WITH log AS (SELECT * FROM member_log QUALIFY row_number() OVER (PARTITION BY msg_topic, msg_partition, msg_offset) = 1),
+latest AS (SELECT * FROM log WHERE msg_key IS NOT NULL AND msg_topic IN ('premium-user', 'subscription-user')
+  QUALIFY row_number() OVER (PARTITION BY msg_topic, msg_key ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1),
+votes AS (SELECT * FROM design_votes WHERE vote_date_time IS NOT NULL AND msg_key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY msg_topic, msg_key ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1),
+facts AS (
+  SELECT msg_key AS username, msg_topic, coalesce(level, duration) AS value FROM latest WHERE NOT tombstone
+  UNION ALL SELECT msg_key, msg_topic, CASE msg_topic WHEN 'web-vote-color' THEN color ELSE layout END AS vote
+    FROM votes WHERE vote IS NOT NULL
+  UNION ALL SELECT username, msg_topic, NULL FROM log
+    WHERE username IS NOT NULL AND msg_topic IN ('premium-purchase', 'subscription-purchase'))
+SELECT username, max(value) FILTER (msg_topic = 'premium-user') AS level,
+  max(value) FILTER (msg_topic = 'subscription-user') AS duration,
+  max(value) FILTER (msg_topic = 'web-vote-color') AS color,
+  max(value) FILTER (msg_topic = 'web-vote-layout') AS layout,
+  count(*) FILTER (msg_topic = 'premium-purchase') AS premium_purchases,
+  count(*) FILTER (msg_topic = 'subscription-purchase') AS subscription_purchases
+FROM facts GROUP BY username
+"""
+
+
 def _purchases_with_state(log: DataFrame, purchase_topic: str, user_records: DataFrame,
                           state: list[Column], *, replicate: bool = False) -> DataFrame:
     """Purchases rekeyed by username, each with the user record in force when it arrived.

@@ -19,6 +19,8 @@ skip the groups with nothing to set aside.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +72,37 @@ class Outputs:
         keyed_json(df, key, fields).write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
+    def add(self, df: DataFrame, name: str, keys: list[str], parts: list[str]) -> DataFrame:
+        """Append the rows whose ``keys`` the table ``name`` lacks, in folders by ``parts``; the whole table."""
+        # Without rows this only makes the folder, so that it can be read.
+        df.limit(0).write.mode("append").partitionBy(*parts).parquet(self.path(name))
+        table = self.spark.read.schema(df.schema).parquet(self.path(name))
+        known = table.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = functools.reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        df.join(known, same, "left_anti").write.mode("append").partitionBy(*parts).parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+
+    def publish(self, state: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        """Append the rows of ``state`` that differ from the last ones published for their ``keys``.
+
+        A run that stopped half-way is made good by the next, which publishes
+        what is still missing.  Returns the last row published for each key.
+        """
+        numbered = state.withColumn("run", F.lit(0).cast("long"))
+        values = [c for c in state.columns if c not in keys]
+        numbered.limit(0).write.mode("append").parquet(self.path(name))
+
+        def latest() -> DataFrame:
+            rows = self.spark.read.schema(numbered.schema).parquet(self.path(name))
+            last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "run").alias("_last"), F.max("run").alias("_run"))
+            return last
+
+        run = (latest().agg(F.max("_run")).first()[0] or 0) + 1
+        changed = (state.join(latest(), keys, "left")
+                   .where(F.col("_last").isNull() | ~F.struct(*values).eqNullSafe(F.col("_last"))))
+        changed.select(*state.columns, F.lit(run).cast("long").alias("run")).write.mode("append").parquet(self.path(name))
+        return latest().select(*[F.col(c) if c in keys else F.col(f"_last.{c}").alias(c) for c in state.columns])
+
     def through(self, df: DataFrame, name: str, *keys: str) -> DataFrame:
         """Persist ``df`` keyed by ``keys`` and continue from what was written.
 
