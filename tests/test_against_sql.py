@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL, run by DuckDB on the same tables."""
+"""Every batch job, and streams with a fixed result, against its reference SQL, run by DuckDB on the same tables."""
 
 import os
 
@@ -9,6 +9,8 @@ from tests.helpers import assert_matches_sql
 from tillwave.plans import archive, intake
 from tillwave.plans import commodity, customers, feedback, inventory, members, orders, payments, promotions
 from tillwave.plans import records, votes
+from tillwave.streaming import commodity as commodity_stream
+from tillwave.streaming import updates
 
 JOBS = [
     (commodity.commodity_three_outputs, commodity.THREE_OUTPUTS_SQL),
@@ -41,6 +43,10 @@ JOBS = [
     (archive.topic_archive, archive.ARCHIVE_SQL),
     (intake.order_line_trace, intake.LINE_TRACE_SQL),
     (members.member_profile, members.MEMBER_PROFILES_SQL),
+    (commodity_stream.commodity_routing_stream, commodity.FULL_ROUTING_SQL),
+    (updates.inventory_gross_stream, inventory.GROSS_BY_ITEM_SQL),
+    (updates.feedback_sentiment_stream, feedback.SENTIMENT_COUNTS_SQL),
+    (updates.design_vote_changelog_stream, votes.DESIGN_CHANGELOG_SQL),
     (inventory.keyed_sink, inventory.MOVE_MESSAGES_SQL),
     (records.event_time, records.EVENT_TIMES_SQL),
     (records.redelivery_report, records.REDELIVERIES_SQL),

@@ -133,6 +133,12 @@ def fraud_route() -> Route:
     return Route("fraud", is_fraud_suspect(loc), {"out_key": fraud_key(loc), "total_item_amount": _total()})
 
 
+def all_routes() -> list[Route]:
+    """Plastic, not plastic, reward by location, storage and fraud."""
+    return [*plastic_routes(), reward_route(F.col("order_location"), exclude_cheap=True),
+            storage_route(storage_key("order_number")), fraud_route()]
+
+
 def route_orders(masked: DataFrame, routes: list[Route], schema=ROUTE_SCHEMA,
                  shared: dict[str, Column] | None = None) -> DataFrame:
     return fan_out(masked, routes, _shared() if shared is None else shared, schema)
@@ -165,10 +171,7 @@ def reward_by_location(events: DataFrame) -> DataFrame:
 def full_routing(events: DataFrame) -> DataFrame:
     """All five outputs: plastic, not plastic, reward by location, storage, fraud."""
     masked = masked_orders(events, require_location=True).valid
-    return route_orders(masked, [*plastic_routes(),
-                                 reward_route(F.col("order_location"), exclude_cheap=True),
-                                 storage_route(storage_key("order_number")),
-                                 fraud_route()])
+    return route_orders(masked, all_routes())
 
 
 FRAUD_REPORT_COLUMNS = ["msg_partition", "msg_offset", "order_number", "order_location",
@@ -255,9 +258,7 @@ def commodity_reward_by_location(spark: SparkSession, tables_dir: str, out_dir:
 
 def commodity_routing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All five outputs from one read; fraud rows also go to the labelled audit table."""
-    return _run_routes(spark, tables_dir, "commodity_routing",
-                       [*plastic_routes(), reward_route(F.col("order_location"), exclude_cheap=True),
-                        storage_route(storage_key("order_number")), fraud_route()], out_dir,
+    return _run_routes(spark, tables_dir, "commodity_routing", all_routes(), out_dir,
                        require_location=True, audit="fraud")
 
 

@@ -72,6 +72,19 @@ def sentiment_by_word(posts: DataFrame, good: tuple[str, ...] = GOOD_WORDS,
     return rows.groupBy("sentiment", "word").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def located_sentiment_words(posts: DataFrame) -> DataFrame:
+    """The sentiment words of each message with its location, which may be null."""
+    return _sentiment_rows(_texts(posts, need_location=False), ["location"], GOOD_WORDS, BAD_WORDS)
+
+
+def sentiment_counts(words: DataFrame) -> DataFrame:
+    """Hits per location and per word, from the located words."""
+    by = [F.struct(F.lit(name).alias("counted_by"), F.col(column).alias("value"))
+          for name, column in (("location", "location"), ("word", "word"))]
+    counted = words.select("sentiment", F.inline(F.array(*by))).where(F.col("value").isNotNull())
+    return counted.groupBy("counted_by", "sentiment", "value").agg(F.count(F.lit(1)).alias("hits"))
+
+
 def _located(posts: DataFrame) -> DataFrame:
     return split_by_checks(distinct_records(posts), {"location_missing": F.col("location").isNull()}).valid
 
@@ -240,6 +253,16 @@ WITH rec AS (
 )
 """
 
+SENTIMENT_COUNTS_SQL = """
+WITH post AS (SELECT DISTINCT msg_partition, msg_offset, location, feedback FROM feedback_posts WHERE feedback IS NOT NULL),
+word AS (SELECT location, unnest(list_distinct(string_split_regex(
+  lower(regexp_replace(feedback, '[^A-Za-z ]', '', 'g')), ' +'))) AS word FROM post),
+hit AS (SELECT location, word, CASE WHEN word IN ('happy', 'good', 'helpful') THEN 'good' ELSE 'bad' END AS sentiment
+  FROM word WHERE word IN ('happy', 'good', 'helpful', 'angry', 'sad', 'bad'))
+SELECT 'location' AS counted_by, sentiment, location AS value, count(*) AS hits FROM hit WHERE location IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'word', sentiment, word, count(*) FROM hit GROUP BY ALL
+"""
+
 GOOD_WORDS_SQL = _WORDS_SQL.format(extra="") + """
 SELECT msg_partition, msg_offset, word FROM s WHERE word IN ('happy', 'good', 'helpful')
 """

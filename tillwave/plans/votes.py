@@ -46,16 +46,19 @@ def _latest_side(topic: str, value: str) -> Column:
 
 def current_design_votes(votes: DataFrame) -> DataFrame:
     """Per user, the current colour and layout (null where none), with flags
-    telling whether each side is current.  One shuffle on the user."""
+    telling whether each side is current and whether any ever was.  One shuffle on the user."""
     recs = timed_votes(votes)
+    chosen = F.when(F.col("msg_topic") == F.lit(COLOR_TOPIC), F.col("color")).when(
+        F.col("msg_topic") == F.lit(LAYOUT_TOPIC), F.col("layout"))
     table = recs.groupBy("msg_key").agg(_latest_side(COLOR_TOPIC, "color").alias("c"),
-                                        _latest_side(LAYOUT_TOPIC, "layout").alias("l"))
+                                        _latest_side(LAYOUT_TOPIC, "layout").alias("l"),
+                                        F.max(chosen.isNotNull()).alias("ever_chose"))
     has_c = F.coalesce(F.col("c.present"), F.lit(False))
     has_l = F.coalesce(F.col("l.present"), F.lit(False))
     return table.select(F.col("msg_key").alias("username"),
                         F.when(has_c, F.col("c.value")).alias("color"),
                         F.when(has_l, F.col("l.value")).alias("layout"),
-                        has_c.alias("has_color"), has_l.alias("has_layout"))
+                        has_c.alias("has_color"), has_l.alias("has_layout"), "ever_chose")
 
 
 def design_join(votes: DataFrame, how: str) -> DataFrame:
@@ -67,6 +70,23 @@ def design_join(votes: DataFrame, how: str) -> DataFrame:
     return cur.where(keep).select("username", "color", "layout")
 
 
+def chosen_changelog(votes: DataFrame) -> DataFrame:
+    """Current colour and layout of every user who ever chose one; ``deleted`` where both are withdrawn."""
+    return (current_design_votes(votes).where("ever_chose")
+            .select("username", "color", "layout", (~F.col("has_color") & ~F.col("has_layout")).alias("deleted")))
+
+
+DESIGN_CHANGELOG_SQL = """
+WITH vote AS (SELECT *, CASE msg_topic WHEN 'web-vote-color' THEN color ELSE layout END AS choice
+  FROM vote_changes WHERE vote_date_time IS NOT NULL AND msg_key IS NOT NULL),
+last AS (SELECT * FROM vote QUALIFY row_number() OVER (
+  PARTITION BY msg_topic, msg_key ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1)
+SELECT msg_key AS username, max(choice) FILTER (msg_topic = 'web-vote-color') AS color,
+  max(choice) FILTER (msg_topic = 'web-vote-layout') AS layout, max(choice) IS NULL AS deleted
+FROM last WHERE msg_key IN (SELECT msg_key FROM vote WHERE choice IS NOT NULL) GROUP BY msg_key
+"""
+
+
 def design_tally(votes: DataFrame) -> DataFrame:
     """Users currently choosing each colour and each layout."""
     cur = current_design_votes(votes)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 def run_to_end(df: DataFrame, checkpoint: str, *, path: str | None = None, output_mode: str = "append",
                foreach_batch: Callable[[DataFrame, int], None] | None = None, name: str | None = None,
-               timeout_seconds: float | None = None) -> None:
+               timeout_seconds: float | None = None, partition_by: str | None = None) -> None:
     """Process everything available now, then stop; a rerun resumes from ``checkpoint``.
 
     Either ``path`` (a Parquet file sink, exactly once through its commit log)
@@ -24,6 +24,8 @@ def run_to_end(df: DataFrame, checkpoint: str, *, path: str | None = None, outpu
         writer = writer.foreachBatch(foreach_batch)
     else:
         writer = writer.format("parquet").option("path", path)
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
     query = writer.trigger(availableNow=True).start()
     if timeout_seconds is None:
         query.awaitTermination()
