@@ -285,7 +285,9 @@ def mask_order_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     usable = F.size("reasons") == F.lit(0)
     routed = checked.withColumn("route", F.when(usable, F.lit("masked")).otherwise(F.lit("quarantine")))
     back = out.routes(routed.select("route", *MASKED_COLUMNS, "reasons"))
-    return back.where(F.col("route") == F.lit("masked")).select(*MASKED_COLUMNS)
+    masked = back.where(F.col("route") == F.lit("masked")).select(*MASKED_COLUMNS)
+    out.audit(masked, "masked_orders")
+    return masked
 
 
 def order_pattern_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

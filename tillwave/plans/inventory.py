@@ -130,8 +130,11 @@ def inventory_net(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return out.table(net_by_item(moves), "totals")
 
 
-def inventory_net_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return net_updates(_moves(spark, tables_dir))
+def inventory_net_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = Outputs(spark, "inventory_net_updates", out_dir)
+    moves = _moves(spark, tables_dir)
+    _quarantine(out, moves, "type")
+    return out.table(net_updates(moves), "updates")
 
 
 def _windowed_job(spark: SparkSession, tables_dir: str, job: str, slide: str | None,
@@ -155,8 +158,11 @@ def inventory_hopping(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _windowed_job(spark, tables_dir, "inventory_hopping", HOP, out_dir)
 
 
-def late_stock_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_moves(_moves(spark, tables_dir))
+def late_stock_moves(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = Outputs(spark, "late_stock_moves", out_dir)
+    moves = _moves(spark, tables_dir)
+    _quarantine(out, moves, "transaction_time")
+    return out.table(late_moves(moves), "late_moves")
 
 
 def inventory_hour_corrections(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
