@@ -354,21 +354,6 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
-def test_broadcast_and_shuffled_asof_joins_agree(spark):
-    from tillwave.operators.asof import asof_broadcast_join
-
-    log = _premium_log(spark)
-    purchases = log.where(F.col("msg_topic") == "premium-purchase")
-    users = log.where(F.col("msg_topic") == "premium-user")
-    state = [F.col("tombstone").alias("deleted"), F.col("level")]
-    small = asof_broadcast_join(purchases, F.col("username"), users, F.col("msg_key"), state)
-    large = asof_broadcast_join(purchases, F.col("username"), users, F.col("msg_key"), state, max_table_rows=0)
-    a = sorted((r.purchase_number, r.asof_state.level if r.asof_state else None) for r in small.collect())
-    b = sorted((r.purchase_number, r.asof_state.level if r.asof_state else None) for r in large.collect())
-    assert a == b
-    assert dict(a)["p3"] is None and dict(a)["p4"] == "diamond"
-
-
 def test_stream_time_is_exact_across_offset_buckets(spark):
     from tillwave.operators.windows import with_stream_time
 
@@ -435,14 +420,18 @@ def test_interval_joins_on_a_hot_order_number(spark, tmp_path, job, sql):
     assert_matches_sql(job(spark, folder, out_dir=str(tmp_path / "out")), folder, sql)
 
 
-def test_histogram_for_any_rating_domain_equals_the_column_form(spark):
+def test_histogram_does_not_depend_on_the_buckets(spark):
     posts = table(spark, "feedback_posts", [
         rec(i, location="L" if i % 4 else "M", rating=(i * 5) % 7 - 1, feedback="x") for i in range(40)])
-    columns = sorted(map(tuple, feedback.running_histogram(posts).collect()))
-    any_domain = sorted(map(tuple, feedback.running_histogram(posts, max_values=1, bucket_seconds=60).collect()))
-    assert columns == any_domain
-    assert sorted(map(tuple, feedback.running_histogram_any_domain(
-        feedback.distinct_records(posts).where("location is not null"), bucket_seconds=1).collect())) == columns
+    minutes, seconds = (sorted(map(tuple, feedback.running_histogram(posts, bucket_seconds=n).collect())) for n in (60, 1))
+    assert minutes == seconds and len(minutes) == 40
+
+
+def test_histogram_of_posts_without_rating(spark):
+    posts = table(spark, "feedback_posts", [rec(0, location="L", rating=None), rec(1, location="L", rating=3),
+                                            rec(2, location="M", rating=None)])
+    got = {r.msg_offset: (r.average_rating, r.rating_map) for r in feedback.running_histogram(posts).collect()}
+    assert got == {0: (None, {}), 1: (3.0, {3: 1}), 2: (None, {})}
 
 
 def test_redelivery_report_tells_identical_copies_from_differing_rows(spark):

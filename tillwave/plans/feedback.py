@@ -21,7 +21,6 @@ from tillwave.sinks.outputs import Outputs
 from tillwave.sources.topics import arrival_order, distinct_records, read_table, record_identity
 
 BUCKET_SECONDS = 60
-MAX_RATING_VALUES = 256
 
 
 def _texts(posts: DataFrame, *, need_location: bool) -> DataFrame:
@@ -99,30 +98,19 @@ def running_average(posts: DataFrame, *, bucket_seconds: int = BUCKET_SECONDS) -
     return folded.select("msg_partition", "msg_offset", "location", avg.alias("average_rating"))
 
 
-def rating_values(recs: DataFrame, limit: int = MAX_RATING_VALUES) -> list[int] | None:
-    """The distinct rating values present, or None when there are more than ``limit``.
-
-    The column form of the histogram keeps one running count per rating
-    value, so the value domain sizes the plan; it is read from the data (a
-    tiny aggregate) and bounded before it is used.
-    """
-    found = recs.select("rating").distinct().limit(limit + 1).collect()
-    if len(found) > limit:
-        return None
-    return sorted(r["rating"] for r in found if r["rating"] is not None)
-
-
-def running_histogram_any_domain(recs: DataFrame, *, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """The running histogram for any number of rating values.
+def running_histogram(posts: DataFrame, *, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Per record, its location's running count per rating value and their weighted mean.
 
     Each record is expanded over its location's distinct ratings - the keys
     its map can hold, so the rows grow with the output, not beyond it - and a
     bucketed running count per (location, rating) gives each entry.  The map
-    is then assembled per record from at most that many entries.
+    is then assembled per record from at most that many entries.  A location
+    without any rating gives empty maps and no mean.
     """
+    recs = _located(posts).select("msg_time", "msg_partition", "msg_offset", "location", "rating")
     domain = recs.groupBy("location").agg(F.collect_set("rating").alias("_values"))
     expanded = (recs.join(domain, "location")
-                .select("*", F.explode("_values").alias("_value")).drop("_values"))
+                .select("*", F.explode_outer("_values").alias("_value")).drop("_values"))
     counted = running_fold(expanded, ["location", "_value"], arrival_order(),
                            time_bucket(F.col("msg_time"), bucket_seconds),
                            [Fold("_n", "sum", F.when(F.col("rating") == F.col("_value"), F.lit(1))
@@ -132,38 +120,11 @@ def running_histogram_any_domain(recs: DataFrame, *, bucket_seconds: int = BUCKE
         F.array_sort(F.collect_list(entry)).alias("_entries"),
         F.sum(F.col("_value").cast("long") * F.col("_n")).alias("_weighted"),
         F.sum("_n").alias("_count"))
-    avg = round_tenth_half_up(F.col("_weighted") / F.col("_count"))
+    avg = round_tenth_half_up(F.try_divide(F.col("_weighted"), F.col("_count")))
     return per_record.select("msg_partition", "msg_offset", "location", avg.alias("average_rating"),
                              F.map_from_entries("_entries").alias("rating_map"))
 
 
-def running_histogram(posts: DataFrame, *, bucket_seconds: int = BUCKET_SECONDS,
-                      max_values: int = MAX_RATING_VALUES) -> DataFrame:
-    """Per record, its location's running count per rating value and their weighted mean.
-
-    Up to ``max_values`` distinct ratings, one running count per value is kept
-    side by side; beyond that the records are expanded over their location's
-    ratings instead (:func:`running_histogram_any_domain`), with the same result.
-    """
-    recs = _located(posts)
-    values = rating_values(recs, max_values)
-    if values is None:
-        return running_histogram_any_domain(recs, bucket_seconds=bucket_seconds)
-    folds = [Fold(f"n_{i}", "sum", F.when(F.col("rating") == F.lit(v), F.lit(1)).otherwise(F.lit(0)).cast("long"))
-             for i, v in enumerate(values)]
-    folds.append(Fold("rating_sum", "sum", F.col("rating").cast("long")))
-    folds.append(Fold("rating_count", "sum", F.lit(1).cast("long")))
-    folded = running_fold(recs, ["location"], arrival_order(), time_bucket(F.col("msg_time"), bucket_seconds),
-                          folds)
-    entries = F.array(*[F.struct(F.lit(v).cast("int").alias("key"), F.col(f"n_{i}").alias("value"))
-                        for i, v in enumerate(values)]) if values else F.array().cast(
-        "array<struct<key:int,value:bigint>>")
-    rating_map = F.map_from_entries(F.filter(entries, lambda e: e["value"] > F.lit(0)))
-    avg = round_tenth_half_up(F.col("rating_sum") / F.col("rating_count"))
-    return folded.select("msg_partition", "msg_offset", "location", avg.alias("average_rating"),
-                         rating_map.alias("rating_map"))
-
-
 def _checks(need_location: bool, need_feedback: bool = True) -> dict:
     checks = {}
     if need_feedback:

@@ -16,7 +16,7 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwave.operators.asof import asof_broadcast_join, asof_join
+from tillwave.operators.asof import asof_join
 from tillwave.operators.changelog import latest_by_key
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
@@ -117,16 +117,11 @@ FROM facts GROUP BY username
 
 
 def _purchases_with_state(log: DataFrame, purchase_topic: str, user_records: DataFrame,
-                          state: list[Column], *, replicate: bool = False) -> DataFrame:
-    """Purchases rekeyed by username, each with the user record in force when it arrived.
-
-    ``replicate`` copies the user table to every task when it is small
-    enough (see :func:`tillwave.operators.asof.asof_broadcast_join`).
-    """
+                          state: list[Column]) -> DataFrame:
+    """Purchases rekeyed by username, each with the user record in force when it arrived."""
     recs = distinct_records(log)
     purchases = _topic(recs, purchase_topic).where(F.col("username").isNotNull())
-    join = asof_broadcast_join if replicate else asof_join
-    return join(purchases, F.col("username"), user_records, F.col("msg_key"), state)
+    return asof_join(purchases, F.col("username"), user_records, F.col("msg_key"), state)
 
 
 def premium_offers_inner(log: DataFrame) -> DataFrame:
@@ -164,11 +159,10 @@ def premium_offers_global(log: DataFrame, users: DataFrame | None = None) -> Dat
     """Purchases joined with a table that only ever receives premium updates.
 
     Downgrades and deletions never reach that table, so a user's last premium
-    level sticks.  The table is small next to the purchases and is copied to
-    every task when its size allows.
+    level sticks.
     """
     users = premium_updates(log) if users is None else users
-    joined = _purchases_with_state(log, PREMIUM_PURCHASE, users, [F.col("level")], replicate=True)
+    joined = _purchases_with_state(log, PREMIUM_PURCHASE, users, [F.col("level")])
     s = F.col("asof_state")
     return joined.where(s.isNotNull()).select("username", s.level.alias("level"), "purchase_number")
 
@@ -177,7 +171,7 @@ def subscription_offers(log: DataFrame) -> DataFrame:
     """Subscription purchases with the buyer's duration at purchase time."""
     users = _topic(distinct_records(log), SUBSCRIPTION_USER)
     joined = _purchases_with_state(log, SUBSCRIPTION_PURCHASE, users,
-                                   [F.col("tombstone").alias("deleted"), F.col("duration")], replicate=True)
+                                   [F.col("tombstone").alias("deleted"), F.col("duration")])
     s = F.col("asof_state")
     return (joined.where(s.isNotNull() & ~s.deleted)
             .select("username", s.duration.alias("duration"), "subscription_number"))
@@ -204,10 +198,19 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "member_log")
 
 
+def _upserted(out: Outputs, log: DataFrame, topic: str, value: str, name: str) -> DataFrame:
+    """The written table ``name`` after the last record of each user; deleted users are kept as such and left out."""
+    at = F.struct(*arrival_order())
+    last = F.max_by(F.struct(F.coalesce("tombstone", F.lit(False)).alias("deleted"), value), at)
+    changes = (_topic(log, topic).where(F.col("msg_key").isNotNull()).groupBy(F.col("msg_key").alias("username"))
+               .agg(last.alias("_last"), F.max(at).alias("position")).select("username", "_last.*", "position"))
+    return out.upsert(changes, name, ["username"]).where(~F.col("deleted")).select("username", value)
+
+
 def premium_user_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The current table, written keyed by username (rewritten whole, so removed keys go)."""
+    """The table of premium users, which takes up the changes of each run."""
     out = Outputs(spark, "premium_user_table", out_dir)
-    return out.table(premium_table(_log(spark, tables_dir)), "premium_users")
+    return _upserted(out, _log(spark, tables_dir), PREMIUM_USER, "level", "premium_users")
 
 
 def premium_users_current(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -257,8 +260,9 @@ def subscription_offer(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def subscription_user_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The table of subscribers, which takes up the changes of each run."""
     out = Outputs(spark, "subscription_user_table", out_dir)
-    return out.table(subscription_table(_log(spark, tables_dir)), "subscription_users")
+    return _upserted(out, _log(spark, tables_dir), SUBSCRIPTION_USER, "duration", "subscription_users")
 
 
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.

@@ -104,19 +104,19 @@ def store_and_publish(out: Outputs, requests: DataFrame) -> DataFrame:
     Requests are deduplicated once and written with their check results; the
     quarantine, the header table, the line table and the events are all
     derived from that written table, so the input is scanned and shuffled
-    once.  Tables are written whole from the distinct requests, so a rerun
-    replaces them with the same rows: no request or line is stored twice.
+    once.  Tables and events keep what earlier runs stored and take up only
+    requests and lines that they lack, so none is stored twice.
     """
     checks = {"items_missing": F.col("items").isNull(), "location_missing": F.col("order_location").isNull()}
     checked = out.through(requests.dropDuplicates(["request_id"]).withColumn("reasons", reasons_column(checks)),
                           "requests_checked", "request_id")
     usable = F.size("reasons") == F.lit(0)
-    out.quarantine(checked.where(~usable), "quarantine")
+    out.add(checked.where(~usable), "quarantine", ["request_id"], [])
     accepted = checked.where(usable).drop("reasons")
-    out.table(order_headers(accepted), "order_headers")
+    out.add(order_headers(accepted), "order_headers", ["request_id"], [])
     lines = order_lines(accepted)
-    out.table(line_table(lines), "order_lines")
-    return out.table(line_events(lines), "order_events")
+    out.add(line_table(lines), "order_lines", ["request_id", "line_no"], [])
+    return out.add(line_events(lines), "order_events", ["request_id", "line_no"], [])
 
 
 REQUEST_ROUTE_SCHEMA = [

@@ -63,17 +63,23 @@ def current_design_votes(votes: DataFrame) -> DataFrame:
 
 def design_join(votes: DataFrame, how: str) -> DataFrame:
     """The colour table joined with the layout table: ``inner``, ``left`` or ``outer``."""
-    cur = current_design_votes(votes)
+    return joined_changelog(votes, how).where(~F.col("deleted")).drop("deleted")
+
+
+def joined_changelog(votes: DataFrame, how: str) -> DataFrame:
+    """The joined table with a deletion for every other user who ever chose.
+
+    A user who was never in the join may get one too, which deletes nothing.
+    """
     keep = {"inner": F.col("has_color") & F.col("has_layout"),
             "left": F.col("has_color"),
             "outer": F.col("has_color") | F.col("has_layout")}[how]
-    return cur.where(keep).select("username", "color", "layout")
+    return current_design_votes(votes).where("ever_chose").select("username", "color", "layout", (~keep).alias("deleted"))
 
 
 def chosen_changelog(votes: DataFrame) -> DataFrame:
     """Current colour and layout of every user who ever chose one; ``deleted`` where both are withdrawn."""
-    return (current_design_votes(votes).where("ever_chose")
-            .select("username", "color", "layout", (~F.col("has_color") & ~F.col("has_layout")).alias("deleted")))
+    return joined_changelog(votes, "outer")
 
 
 DESIGN_CHANGELOG_SQL = """
@@ -116,19 +122,18 @@ def current_votes(votes: DataFrame) -> DataFrame:
                          deleted=F.col("item_name").isNull())
 
 
+def last_votes(votes: DataFrame) -> DataFrame:
+    """Each customer's last vote, null if withdrawn, with its ``position`` in the order of arrival."""
+    at = F.struct(*arrival_order())
+    return votes.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max_by("item_name", at).alias("item_name"), F.max(at).alias("position"))
+
+
 def tally(votes: DataFrame) -> DataFrame:
     """Customers whose current vote is each item; items with no votes are omitted."""
     return current_votes(votes).groupBy("item_name").agg(F.count(F.lit(1)).alias("votes"))
 
 
-def design_changelog(votes: DataFrame) -> DataFrame:
-    """The joined user table as a changelog keyed by username: both sides, and
-    ``deleted`` for users left with no current vote."""
-    cur = current_design_votes(votes)
-    return cur.select("username", "color", "layout",
-                      (~F.col("has_color") & ~F.col("has_layout")).alias("deleted"))
-
-
 # Jobs over a folder of topic tables.
 
 def _design(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,9 +151,10 @@ def _design_job(spark: SparkSession, tables_dir: str, how: str, out_dir: str | N
     votes = _design(spark, tables_dir)
     out.quarantine(rejected_records(votes, {"vote_date_time_missing": F.col("vote_date_time").isNull()},
                                     record_identity(votes)))
-    joined = design_join(votes, how)
-    out.keyed(joined, "design_votes", F.col("username"), {"color": F.col("color"), "layout": F.col("layout")})
-    return joined
+    users = out.table(joined_changelog(votes, how), "users")
+    out.keyed(users, "design_votes", F.col("username"), {"color": F.col("color"), "layout": F.col("layout")},
+              F.col("deleted"))
+    return users.where(~F.col("deleted")).drop("deleted")
 
 
 def design_vote_inner(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -167,7 +173,10 @@ def design_vote_tally(spark: SparkSession, tables_dir: str, out_dir: str | None
     """The joined user table written as a changelog, then counted from it; the
     tally goes to the labelled audit table."""
     out = Outputs(spark, "design_vote_tally", out_dir)
-    users = out.table(design_changelog(_design(spark, tables_dir)), "user_changelog")
+    votes = _design(spark, tables_dir)
+    out.quarantine(rejected_records(votes, {"vote_date_time_missing": F.col("vote_date_time").isNull()},
+                                    record_identity(votes)))
+    users = out.table(chosen_changelog(votes), "user_changelog")
     sides = users.where(~F.col("deleted")).select(F.inline(F.array(
         F.struct(F.lit("color").alias("dimension"), F.col("color").alias("choice")),
         F.struct(F.lit("layout").alias("dimension"), F.col("layout").alias("choice")))))
@@ -177,11 +186,16 @@ def design_vote_tally(spark: SparkSession, tables_dir: str, out_dir: str | None
     return counts
 
 
+def _counted(out: Outputs, votes: DataFrame) -> DataFrame:
+    """The votes taken up by the customer-to-item table, then the customers of each item."""
+    current = out.upsert(last_votes(votes), "current_votes", ["customer_id"]).where(F.col("item_name").isNotNull())
+    return out.table(current.groupBy("item_name").agg(F.count(F.lit(1)).alias("votes")), "tally")
+
+
 def flash_sale_tally(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The customer-to-item table written first, then counted from it."""
     out = Outputs(spark, "flash_sale_tally", out_dir)
-    current = out.table(current_votes(_flash(spark, tables_dir)), "current_votes")
-    return out.table(current.groupBy("item_name").agg(F.count(F.lit(1)).alias("votes")), "tally")
+    return _counted(out, _flash(spark, tables_dir))
 
 
 def flash_sale_gated_tally(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -189,8 +203,7 @@ def flash_sale_gated_tally(spark: SparkSession, tables_dir: str, out_dir: str |
     votes table from it, then the counts."""
     out = Outputs(spark, "flash_sale_gated_tally", out_dir)
     gated = out.through(gate(_flash(spark, tables_dir)), "gated_votes", "customer_id")
-    current = out.table(current_votes(gated), "current_votes")
-    return out.table(current.groupBy("item_name").agg(F.count(F.lit(1)).alias("votes")), "tally")
+    return _counted(out, gated)
 
 
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.

@@ -2,9 +2,9 @@
 
 A job writes its outputs below one folder: each routed output, the
 quarantine of records it could not use, labelled audit tables, keyed topic
-outputs and written tables.  Writes overwrite folders the run owns, so
-repeating a run (after a lost executor or a restart) replaces rather than
-duplicates.  The job then returns its primary output as read back from
+outputs and written tables.  Writes replace what an earlier run wrote or add
+only what it lacks, so repeating a run (after a lost executor or a restart)
+never duplicates.  The job then returns its primary output as read back from
 storage, so what a consumer reads is what was checked.
 
 A keyed topic output holds ``key string, value string`` rows: the value is
@@ -67,9 +67,10 @@ class Outputs:
         df.select(F.lit(label).alias("audit_label"), "*").write.mode("overwrite").parquet(
             self.path(f"audit/label={label}"))
 
-    def keyed(self, df: DataFrame, name: str, key: Column, fields: dict[str, Column]) -> DataFrame:
-        """Publish ``df`` as a keyed JSON topic output ``name``; read it back."""
-        keyed_json(df, key, fields).write.mode("overwrite").parquet(self.path(name))
+    def keyed(self, df: DataFrame, name: str, key: Column, fields: dict[str, Column],
+              deleted: Column | None = None) -> DataFrame:
+        """Publish ``df`` as a keyed JSON topic output ``name``; read it back.  ``deleted`` rows get a null value."""
+        keyed_json(df, key, fields, deleted).write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
     def add(self, df: DataFrame, name: str, keys: list[str], parts: list[str]) -> DataFrame:
@@ -82,6 +83,24 @@ class Outputs:
         df.join(known, same, "left_anti").write.mode("append").partitionBy(*parts).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
+    def upsert(self, rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        """Append the ``rows`` that have a later ``position`` than the table's row of their ``keys``.
+
+        Returns the table: the latest row of each key.  Repeating a run adds
+        nothing, and an older input never replaces what a newer one wrote.
+        """
+        rows.limit(0).write.mode("append").parquet(self.path(name))
+        values = [c for c in rows.columns if c not in keys]
+
+        def latest() -> DataFrame:
+            written = self.spark.read.schema(rows.schema).parquet(self.path(name))
+            return written.groupBy(*keys).agg(F.max_by(F.struct(*values), "position").alias("_last")).select(*keys, "_last.*")
+
+        known = latest().select(*keys, F.col("position").alias("_known"))
+        later = rows.join(known, keys, "left").where(F.col("_known").isNull() | (F.col("position") > F.col("_known")))
+        later.select(*rows.columns).write.mode("append").parquet(self.path(name))
+        return latest()
+
     def publish(self, state: DataFrame, name: str, keys: list[str]) -> DataFrame:
         """Append the rows of ``state`` that differ from the last ones published for their ``keys``.
 
@@ -116,8 +135,10 @@ class Outputs:
         return self.read(name)
 
 
-def keyed_json(df: DataFrame, key: Column, fields: dict[str, Column]) -> DataFrame:
-    """``key``, and ``value`` = JSON object of ``fields`` with nulls kept."""
-    payload = F.struct(*[c.alias(name) for name, c in fields.items()])
+def keyed_json(df: DataFrame, key: Column, fields: dict[str, Column], deleted: Column | None = None) -> DataFrame:
+    """``key``, and ``value`` = JSON object of ``fields`` with nulls kept, or null for a ``deleted`` key."""
+    value = F.to_json(F.struct(*[c.alias(name) for name, c in fields.items()]), JSON_OUT)
+    if deleted is not None:
+        value = F.when(~deleted, value)
     return df.select(*[c for c in ("msg_partition", "msg_offset") if c in df.columns],
-                     key.cast("string").alias("key"), F.to_json(payload, JSON_OUT).alias("value"))
+                     key.cast("string").alias("key"), value.alias("value"))

@@ -1,11 +1,9 @@
 """The strict promotion decoder on the promotion stream, resumable.
 
-Redelivered records are dropped with streaming deduplication bounded by a
-watermark on the record time (copies carry the same record time, so the
-state holds only the identities of the last ``delay``).  Each micro-batch
-writes the upper-cased promotions, the quarantined records with their raw
-value and reasons, and both to the labelled audit table, all in folders named
-by the batch id, so a replayed batch overwrites its own output.
+Each micro-batch adds to the published promotions, the quarantined records
+(with their raw value and reasons) and the labelled audit table what they do
+not hold yet.  So a redelivered record or a replayed batch adds nothing, and a
+record counts however late it arrives.
 """
 
 from __future__ import annotations
@@ -17,31 +15,27 @@ from tillwave.plans.promotions import strict_promotions
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
 from tillwave.streaming.runner import run_to_end
-from tillwave.streaming.sources import stream_table, use_rocksdb_state
+from tillwave.streaming.sources import stream_table
+
+RECORD = ["msg_partition", "msg_offset"]
 
 
 def _write_batch(out: Outputs):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         split = strict_promotions(batch)
-        split.valid.write.mode("overwrite").parquet(out.path(f"promotions_upper/batch_id={batch_id}"))
-        split.rejected.write.mode("overwrite").parquet(out.path(f"quarantine/batch_id={batch_id}"))
         for label, rows in (("promotions_upper", split.valid), ("quarantine", split.rejected)):
-            rows.select(F.lit(label).alias("audit_label"), "*").write.mode("overwrite").parquet(
-                out.path(f"audit/label={label}/batch_id={batch_id}"))
+            out.add(rows, label, RECORD, [])
+            out.add(rows.withColumn("audit_label", F.lit(label)), f"audit/label={label}", RECORD, [])
         batch.unpersist()
     return write
 
 
 def promotion_code_upper_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                max_files_per_trigger: int | None = None, delay: str = "1 hour") -> DataFrame:
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Decode and publish promotions from the arriving records; returns what was published."""
     use_utc(spark)
-    use_rocksdb_state(spark)
     out = Outputs(spark, "promotion_code_upper_stream", out_dir)
-    records = (stream_table(spark, tables_dir, "promo_records", max_files_per_trigger=max_files_per_trigger)
-               .withWatermark("msg_time", delay)
-               .dropDuplicatesWithinWatermark(["msg_partition", "msg_offset"]))
+    records = stream_table(spark, tables_dir, "promo_records", max_files_per_trigger=max_files_per_trigger)
     run_to_end(records, out.path("_checkpoint"), foreach_batch=_write_batch(out))
-    return spark.read.parquet(out.path("promotions_upper")).select(
-        "msg_partition", "msg_offset", "promotion_code", "value")
+    return out.read("promotions_upper").select(*RECORD, "promotion_code", "value")

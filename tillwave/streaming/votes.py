@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwave.operators.quarantine import rejected_records
 from tillwave.plans.votes import COLOR_TOPIC, gate
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
+from tillwave.sources.topics import record_identity
 from tillwave.streaming.runner import run_to_end
 from tillwave.streaming.sources import stream_table, use_rocksdb_state
 from tillwave.streaming.tally import tally_of, vote_changes
@@ -52,7 +54,14 @@ def flash_sale_tally_stream(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def design_vote_tally_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    tally = _run(spark, tables_dir, "design_votes", design_vote_changes, "design_vote_tally_stream", out_dir,
+    """Users per colour and layout; votes without a time are quarantined."""
+    out = Outputs(spark, "design_vote_tally_stream", out_dir)
+    undated = {"vote_date_time_missing": F.col("vote_date_time").isNull()}
+    votes = stream_table(spark, tables_dir, "design_votes", max_files_per_trigger=max_files_per_trigger)
+    run_to_end(votes.where(F.col("vote_date_time").isNull()), out.path("_checkpoint_undated"), path=out.path("undated"))
+    found = spark.read.schema(votes.schema).parquet(out.path("undated"))
+    out.quarantine(rejected_records(found, undated, record_identity(found)))
+    tally = _run(spark, tables_dir, "design_votes", design_vote_changes, "design_vote_tally_stream", out.root,
                  max_files_per_trigger)
     return tally.select(F.col("group").alias("dimension"), "choice", F.col("count").alias("users"))
 
