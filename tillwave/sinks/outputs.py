@@ -56,7 +56,7 @@ class Outputs:
         """Each route to its own folder (``<name>/route=<r>``) in one pass; read back."""
         routed.write.mode("overwrite").partitionBy(route).parquet(self.path(name))
         # The schema is given, as a write without rows leaves no file to take it from.
-        return self.spark.read.schema(routed.schema).parquet(self.path(name))
+        return self.spark.read.schema(routed.schema).parquet(self.path(name)).select(*routed.columns)
 
     def quarantine(self, rejected: DataFrame, name: str = "quarantine") -> None:
         """Records the job set aside, with their ``reasons``."""
