@@ -15,10 +15,12 @@ weighting (Kool et al., "Stochastic beams and where to find them", 2019).
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import os
 import re
 import zlib
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +39,7 @@ CHARACTERS_AT_ONCE = 2_000_000
 NEGLIGIBLE = 60.0
 FACTOR = 0x9E3779B97F4A7C15
 SPACE = "▁"
+PIECE, BEGINNING = 1, 2
 #: No piece goes on over a line end or over a space behind another character.
 UNIT = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 
@@ -60,28 +63,31 @@ class Vocabulary:
         for byte, i in self.bytes.items():
             text_of[i] = bytes([byte])
         self.text_of = pa.array(text_of, pa.large_binary())
-        hashes = np.zeros(len(usable), np.uint64)
+        hashes, beginnings = np.zeros(len(usable), np.uint64), set()
         for row, i in enumerate(usable):
+            value = 0
             for code in map(ord, names[i]):
-                hashes[row] = (int(hashes[row]) * FACTOR + code) % (1 << 64)
+                beginnings.add(value)
+                value = (value * FACTOR + code) % (1 << 64)
+            hashes[row] = value
         order = np.argsort(hashes)
         self.hash, self.piece = hashes[order], np.array(usable, np.int32)[order]
         self.score = -np.log(np.arange(len(usable)) + 2.0)[order]
-        # Most stretches of text are no pieces; a table of the hashes' last bits tells that at once.
-        self.perhaps = np.zeros(1 << 20, bool)
-        self.perhaps[self._last_bits(hashes)] = True
+        # Most stretches of text are no pieces and begin none; a table of the hashes' last bits tells that at once.
+        self.marks = np.zeros(1 << 20, np.uint8)
+        self.marks[self._last_bits(hashes)] = PIECE
+        self.marks[self._last_bits(np.fromiter(beginnings, np.uint64, len(beginnings)))] |= BEGINNING
 
     def _last_bits(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes ^ (hashes >> np.uint64(32))) & np.uint64((1 << 20) - 1)
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids and scores; minus infinity where there is no such piece."""
-        piece, score = np.full(len(hashes), -1, np.int32), np.full(len(hashes), -np.inf)
-        at = np.flatnonzero(self.perhaps[self._last_bits(hashes)])
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Which hashes are pieces, their ids and scores, and which hashes may begin a longer piece."""
+        marks = self.marks[self._last_bits(hashes)]
+        at = np.flatnonzero(marks & PIECE)
         found = np.minimum(np.searchsorted(self.hash, hashes[at]), len(self.hash) - 1)
         same = self.hash[found] == hashes[at]
-        piece[at[same]], score[at[same]] = self.piece[found[same]], self.score[found[same]]
-        return piece, score
+        return at[same], self.piece[found[same]], self.score[found[same]], marks >= BEGINNING
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; the space that encoding puts in front is taken away."""
@@ -97,16 +103,17 @@ class Lattice:
     with this piece, all that may follow considered.
     """
 
-    def __init__(self, vocabulary: Vocabulary, units: set[str]):
+    def __init__(self, vocabulary: Vocabulary, units: Iterable[str]):
         self.vocabulary = vocabulary
-        units_ = list(units)
+        # In the order of the texts, so that what a text needs lies close together.
+        units_ = list(dict.fromkeys(units))
         lengths = np.fromiter(map(len, units_), np.int64, len(units_))
         ends = np.cumsum(lengths)
         self.first = dict(zip(units_, (ends - lengths).tolist()))
         self.codes = np.frombuffer("".join(units_).encode("utf-32-le"), np.uint32)
         left = np.repeat(ends, lengths) - np.arange(len(self.codes))
         node, length, piece, score = self._edges(left)
-        by_left = np.argsort(left[node], kind="stable")
+        by_left = np.argsort(left[node].astype(np.min_scalar_type(left.max())), kind="stable")
         chance = self._chances(node[by_left], length[by_left], score[by_left], left)
         self.chance = np.empty(len(node))
         self.chance[by_left] = chance
@@ -120,23 +127,23 @@ class Lattice:
         self.cumulated[self.start[1:] - 1] = 2.0  # the last edge takes what rounding leaves
 
     def _edges(self, left: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Node, length, piece and score of every edge, by node and then by length."""
-        hashes = np.zeros(len(left), np.uint64)
-        found = []
+        """Node, length, piece and score of every edge, by node and then from long to short."""
+        at, hashes, found = np.arange(len(left)), np.zeros(len(left), np.uint64), []
         for length in range(1, self.vocabulary.longest + 1):
-            hashes = hashes[:len(left) - length + 1] * np.uint64(FACTOR) + self.codes[length - 1:]
-            at = np.flatnonzero(left[:len(hashes)] >= length)
+            hashes = hashes * np.uint64(FACTOR) + self.codes[at + (length - 1)]
+            known, piece, score, begins = self.vocabulary.look_up(hashes)
+            if length == 1:  # a character that is no piece is written as its bytes
+                size = 1 + (self.codes > 0x7F) + (self.codes > 0x7FF) + (self.codes > 0xFFFF)
+                pieces, scores = self.vocabulary.ascii[np.minimum(self.codes, 128)], self.vocabulary.rare * size
+                pieces[known], scores[known] = piece, score
+                known, piece, score = at, pieces, scores
+            found.append((at[known], np.full(len(known), length), piece, score))
+            on = np.flatnonzero(begins & (left[at] > length))
+            at, hashes = at[on], hashes[on]
             if not len(at):
                 break
-            piece, score = self.vocabulary.look_up(hashes[at])
-            if length == 1:
-                codes = self.codes[at]
-                unknown = piece < 0  # written as the bytes of the character
-                piece[unknown] = self.vocabulary.ascii[np.minimum(codes[unknown], 128)]
-                size = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
-                score[unknown] = self.vocabulary.rare * size[unknown]
-            known = np.flatnonzero(score > -np.inf)
-            found.append((at[known], np.full(len(known), length), piece[known], score[known]))
+        # Long pieces are the likelier ones, so that a draw seldom looks further than the first.
+        found.reverse()
         node, length, piece, score = map(np.concatenate, zip(*found))
         order = np.argsort(node, kind="stable")
         return node[order], length[order], piece[order], score[order]
@@ -168,7 +175,7 @@ class Lattice:
 
     def walk(self, nodes: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Draws a path from each node to the end of its unit; all edges in the order of the text."""
-        places, edges, place = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.arange(len(nodes))
+        places, edges, place = [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)], np.arange(len(nodes), dtype=np.min_scalar_type(len(nodes)))
         while len(nodes):
             edges.append(self.draw(nodes, random))
             places.append(place)
@@ -260,7 +267,7 @@ def sample_segmentations(docs: DataFrame, model: bytes, count: int = SAMPLES) ->
                 part = batch.slice(start, after - start)
                 texts = part["text"].to_pylist()
                 units = [UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-                lattice = Lattice(vocabulary_of(model), set().union(*units))
+                lattice = Lattice(vocabulary_of(model), itertools.chain.from_iterable(units))
                 rows = []
                 for i, (key, text, own) in enumerate(zip(part["doc_id"].to_pylist(), texts, units)):
                     random = np.random.default_rng(zlib.crc32(str(key).encode()))
