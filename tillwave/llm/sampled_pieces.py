@@ -220,7 +220,7 @@ class Lattice:
             leave = start + at
             excluded = [*(taken if at == 0 else []), int(edges[leave])]
             node = int(self.node[edges[leave]])
-            choice = np.setdiff1d(np.arange(self.start[node], self.start[node + 1]), excluded)
+            choice = np.array([e for e in range(*self.start[node:node + 2].tolist()) if e not in excluded])
             sums = np.cumsum(self.chance[choice])
             edge = int(choice[np.searchsorted(sums[:-1], random.random() * sums[-1], "right")])
             onward = int(self.next[edge])
