@@ -235,6 +235,17 @@ def test_license_notices(spark):
     assert {row.doc_id for row in found} == set(range(len(license_notices.NOTICES)))
 
 
+def test_license_notices_in_usual_wordings(spark):
+    wordings = {
+        "Licensed under the MIT License": ["MIT"], "licensed under the Apache License 2.0": ["Apache-2.0"],
+        "SPDX-License-Identifier: BSD-2-Clause": ["BSD-2-Clause"], "All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        "Available under MIT or Apache-2.0": ["Apache-2.0", "MIT"], "subject to the terms of the Mozilla Public License": ["MPL-2.0"],
+        "We compared the MIT License with others": [], "a study provided by MIT": [], "all rights were reserved": []}
+    rows = [(i, f"before it {text} after it") for i, text in enumerate(wordings)]
+    found = license_notices.find_notices(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert [sorted({row.license for row in found if row.doc_id == i}) for i in range(len(rows))] == list(wordings.values())
+
+
 def test_segmentations_are_drawn_by_weight_without_replacement(docs):
     vocabulary = sampled_pieces.Vocabulary(model())
     units = sampled_pieces.UNIT.findall("▁an▁it")

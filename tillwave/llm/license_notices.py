@@ -6,17 +6,28 @@ those of the notices: every function is a band of one row.  A window that holds
 80 % of a notice shares a fifth of all shingles with it at least, so one of 32
 bands agrees in 99.9 of 100 cases; most texts agree nowhere.  What is found is
 then compared shingle by shingle with the notice itself.
+
+Of a notice with fewer than five shingles, 80 % is all of it, so these are found
+as exact sequences of words by an Aho-Corasick automaton.  It also holds the names
+of licences, which count after words such as "licensed under the".
+
+Licences share much of their wording.  Where notices overlap, the one that most
+words of the text agree with stands.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwave.llm.licenses import NOTICES, names, whole_texts
 from tillwave.llm.repeated_passages import BASES, Words
 from tillwave.llm.tables import documents
 
@@ -25,38 +36,58 @@ CONTAINED = 0.8
 BANDS = 32
 TEXTS_AT_ONCE = 100
 
-#: Notices that licences ask for or that stand for them, by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
-    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-]
-
 #: Upper case counts as lower case; ASCII signs other than letters and digits separate words.
 PLAIN = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b > 127 else 32 for b in range(256))
 #: A word that no notice has, between two texts.
 BREAK = b"\xff"
 
 
-def shingles(words: list[bytes]) -> set[bytes]:
-    return {b" ".join(words[i:i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)}
+#: Notices with fewer words are matched exactly.
+LEAST_WORDS = SHINGLE_WORDS + math.ceil(1 / (1 - CONTAINED) - 1e-9) - 1
+
+#: A licence's name makes a notice if one of these stands before it, with nothing but ``BETWEEN`` in between.
+LEADS = {b"under", b"identifier", b"license", b"licence", b"licensed", b"licenced", b"to", b"by"}
+BEFORE_UNDER = {b"licensed", b"licenced", b"released", b"distributed", b"available", b"published", b"provided", b"shared",
+                b"redistributed", b"offered", b"issued"}
+SUBJECT_TO = {(b"subject", b"to"), (b"governed", b"by"), (b"covered", b"by")}
+BETWEEN = {b"the", b"a", b"an", b"terms", b"conditions", b"of", b"and", b"or", b"either", b"both", b"is", b"gnu", b"s"}
+
+
+def occurrences(places: np.ndarray, kinds: np.ndarray, least: int, width: int) -> Iterator[tuple[int, int, int]]:
+    """(first place, last place, kinds) of separate stretches up to ``width`` long with ``least`` different kinds."""
+    places, kinds, open_parts = places.tolist(), kinds.tolist(), [(0, len(places))]
+    while open_parts:
+        start, end = open_parts.pop()
+        if end - start < least:
+            continue
+        best, low, counts = (0, 0, 0, 0), start, Counter()
+        for high in range(start, end):
+            counts[kinds[high]] += 1
+            while places[high] - places[low] > width or counts[kinds[low]] > 1:
+                counts[kinds[low]] -= 1
+                if not counts[kinds[low]]:
+                    del counts[kinds[low]]
+                low += 1
+            best = max(best, (len(counts), places[low] - places[high], -low, -high))
+        if best[0] >= least:
+            low, high = -best[2], -best[3]
+            yield places[low], places[high], best[0]
+            open_parts += [(start, low), (high + 1, end)]
+
+
+def without_rivals(found: list[tuple]) -> list[tuple]:
+    """Of overlapping (licence, first, after, share, words that agree) those with the most words that agree.
+
+    Overlapping notices of one licence become one.
+    """
+    kept: list[tuple] = []
+    for license, first, after, share, agree in sorted(set(found), key=lambda notice: (-notice[4], -notice[3], notice)):
+        over = [notice for notice in kept if first < notice[2] and notice[1] < after]
+        if all(notice[0] == license for notice in over):
+            kept = [notice for notice in kept if notice not in over]
+            same = [*over, (license, first, after, share, agree)]
+            kept.append((license, min(n[1] for n in same), max(n[2] for n in same), max(n[3] for n in same), max(n[4] for n in same)))
+    return sorted(kept, key=lambda notice: notice[1])
 
 
 @dataclass
@@ -64,73 +95,127 @@ class Notices:
     """Notices with their smallest hashes, by the length of the blocks that windows are made of."""
 
     names: list[str]
-    parts: list[set[bytes]]
+    sizes: list[int]
+    parts: list[np.ndarray]
     by_block: dict[int, tuple[np.ndarray, np.ndarray]]
+    #: By words that are matched exactly, the licence and whether they are a mere name.
+    exact: dict[bytes, tuple[str, bool]]
+    automaton: object = field(default=None, repr=False)
 
     @classmethod
-    def of(cls, notices: list[tuple[str, str]]) -> Notices:
-        words = [text.encode().translate(PLAIN).split() for _, text in notices]
-        if any(len(w) < SHINGLE_WORDS for w in words):
-            raise ValueError(f"a notice needs {SHINGLE_WORDS} words at least")
-        smallest = np.array([[(Words(w).hashes(SHINGLE_WORDS, BASES[0]) * factor).min() for factor in FACTORS] for w in words])
-        blocks = np.array([1 << (len(w) - SHINGLE_WORDS).bit_length() for w in words])
-        return cls([name for name, _ in notices], [shingles(w) for w in words],
-                   {int(b): (np.flatnonzero(blocks == b), smallest[blocks == b]) for b in np.unique(blocks)})
+    def of(cls, notices: list[tuple[str, str]], known_names: list[tuple[str, str]] = ()) -> Notices:
+        split = [(name, text.encode().translate(PLAIN).split()) for name, text in notices]
+        exact = {b" ".join(text.encode().translate(PLAIN).split()): (name, True) for name, text in known_names}
+        exact |= {b" ".join(words): (name, False) for name, words in split if len(words) < LEAST_WORDS}
+        exact |= {words.replace(b"license", b"licence"): value for words, value in exact.items()}
+        long = [(name, words) for name, words in split if len(words) >= LEAST_WORDS]
+        parts = [np.unique(Words(words).hashes(SHINGLE_WORDS, BASES[0])) for _, words in long]
+        smallest = np.array([[(part * factor).min() for factor in FACTORS] for part in parts], np.uint64).reshape(-1, BANDS)
+        blocks = np.array([1 << (len(words) - SHINGLE_WORDS).bit_length() for _, words in long], np.int64)
+        return cls([name for name, _ in long], [len(words) for _, words in long], parts,
+                   {int(b): (np.flatnonzero(blocks == b), smallest[blocks == b]) for b in np.unique(blocks)}, exact)
+
+    def __getstate__(self):
+        return self.__dict__ | {"automaton": None}
 
     def find(self, texts: list[bytes]) -> list[tuple[int, str, int, int, float]]:
         """(text, licence, first word, word after the last, share of the notice's shingles) of every notice found."""
         split = [text.translate(PLAIN).split() for text in texts]
         starts = np.cumsum([0, *(len(words) + 1 for words in split)])
-        words = [word for part in split for word in (*part, BREAK)]
-        if len(words) < SHINGLE_WORDS:
-            return []
-        hashes = Words(words).hashes(SHINGLE_WORDS, BASES[0])
+        # Breaks at the end, so that there is a shingle.
+        words = [word for part in split for word in (*part, BREAK)] + [BREAK] * SHINGLE_WORDS
+        joined = Words(words)
+        found: dict[int, list] = {}
+        for license, first, after, share, agree in (*self._similar(words, joined, starts), *self._exact(words, joined)):
+            text = int(np.searchsorted(starts, first, "right")) - 1
+            found.setdefault(text, []).append((license, int(first - starts[text]), int(after - starts[text]), share, agree))
+        return [(text, *notice[:4]) for text in sorted(found) for notice in without_rivals(found[text])]
+
+    def _similar(self, words: list[bytes], joined: Words, starts: np.ndarray) -> Iterator[tuple]:
+        hashes = joined.hashes(SHINGLE_WORDS, BASES[0])
         candidates = set()
-        for band, factor in enumerate(FACTORS):
-            mixed = hashes * factor
+        for factor, band in zip(FACTORS, range(BANDS)):
+            blocks, size = hashes * factor, 1
             for block, (which, smallest) in self.by_block.items():
-                lowest = np.minimum.reduceat(mixed, np.arange(0, len(mixed), block))
-                lowest = np.minimum(lowest, np.append(lowest[1:], lowest[-1]))
+                # Blocks are powers of two: the longer ones are made of the shorter.
+                blocks, size = np.minimum.reduceat(blocks, np.arange(0, len(blocks), block // size)), block
+                lowest = np.minimum(blocks, np.append(blocks[1:], blocks[-1]))
                 for at in np.flatnonzero(np.isin(lowest, smallest[:, band])):
                     candidates.update((int(at) * block, block, int(n)) for n in which[smallest[:, band] == lowest[at]])
-        found: dict[tuple[int, int], list] = {}
         for at, block, notice in sorted(candidates):
-            for text in range(int(np.searchsorted(starts, at, "right")) - 1, len(texts)):
-                # Two blocks, and a notice's length on either side, so that the notice lies inside whole.
-                first, after = max(at - block, starts[text]), min(at + 3 * block + SHINGLE_WORDS, starts[text + 1] - 1)
-                if starts[text] > at + 2 * block:
-                    break
-                part = words[first:after]
-                hits = [i for i in range(len(part) - SHINGLE_WORDS + 1) if b" ".join(part[i:i + SHINGLE_WORDS]) in self.parts[notice]]
-                share = len({b" ".join(part[i:i + SHINGLE_WORDS]) for i in hits}) / len(self.parts[notice])
-                if share >= CONTAINED:
-                    begin, end = (int(first - starts[text]) + i for i in (hits[0], hits[-1] + SHINGLE_WORDS))
-                    spans = found.setdefault((text, notice), [])
-                    if spans and begin <= spans[-1][1]:
-                        spans[-1] = (min(begin, spans[-1][0]), max(end, spans[-1][1]), max(share, spans[-1][2]))
-                    else:
-                        spans.append((begin, end, share))
-        return [(text, self.names[notice], *span) for (text, notice), spans in found.items() for span in spans]
+            part = self.parts[notice]
+            # Two blocks, and a notice's length on either side, so that the notice lies inside whole.
+            begin = max(at - block, 0)
+            near = hashes[begin:at + 3 * block]
+            kinds = np.minimum(np.searchsorted(part, near), len(part) - 1)
+            hits = np.flatnonzero(part[kinds] == near)
+            for first, last, n in occurrences(hits + begin, kinds[hits], math.ceil(CONTAINED * len(part) - 1e-9), 2 * self.sizes[notice]):
+                after, license = last + SHINGLE_WORDS, self.names[notice]
+                if np.searchsorted(starts, first, "right") != np.searchsorted(starts, last, "right"):
+                    continue
+                yield license, first, after, n / len(part), n + SHINGLE_WORDS - 1
+
+    def _exact(self, words: list[bytes], joined: Words) -> Iterator[tuple]:
+        if self.automaton is None:
+            import ahocorasick
+
+            self.automaton = ahocorasick.Automaton()
+            for text, (license, is_name) in self.exact.items():
+                self.automaton.add_word(f" {text.decode('latin-1')} ", (license, is_name, text.count(b" ") + 1))
+            self.automaton.make_automaton()
+        ends = set()
+        matches = [(end, *value) for end, value in self.automaton.iter(f" {joined.joined.decode('latin-1')} ")] if self.exact else []
+        lasts = np.searchsorted(joined.ends, np.array([match[0] for match in matches], np.int64) - 1).tolist()
+        for last, (_, license, is_name, size) in zip(lasts, matches):
+            first, after = last - size + 1, last + 1
+            begin = notice_start(words, first, after, ends) if is_name else first
+            if begin is not None:
+                ends.add(after)
+                yield license, begin, after, 1.0, after - begin
+
+
+def notice_start(words: list[bytes], first: int, after: int, ends: set[int]) -> int | None:
+    """Where the notice starts that a licence's name belongs to, or None if the text only mentions the licence.
+
+    ``ends`` has the words after earlier notices: "and" or "or" may add a name to these.
+    """
+    at = first - 1
+    while at >= 0 and words[at] in BETWEEN:
+        if at in ends and words[at] in (b"and", b"or"):
+            return first
+        at -= 1
+    if at >= 0 and words[at] in LEADS:
+        if at and (words[at] == b"under" and words[at - 1] in BEFORE_UNDER or (words[at - 1], words[at]) in SUBJECT_TO):
+            return at - 1
+        if words[at] == b"identifier" and words[at - 1] == b"license":
+            return at - 1 - (at > 1 and words[at - 2] == b"spdx")
+        called = {b"license", b"licence"} & {*words[first:after], words[after]}
+        if words[at] in (b"license", b"licence", b"licensed", b"licenced") or words[at] == b"under" and (
+                called or b"terms" in words[at:first]):
+            return at
+    return first if words[after] in (b"licensed", b"licenced") else None
 
 
 #: Odd multipliers, one for each band.
 FACTORS = np.random.default_rng(1).integers(1 << 63, size=BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """``doc_id``, ``license``, ``first_word``, ``after_word`` and ``share`` of each notice in the whole texts.
 
     Words are counted from 0 as separated by anything but letters and digits.
     A null text has no notices, and a document without any gives no row.
+    Without ``notices``, all known texts, notices and names of licences are looked for.
     """
-    known = Notices.of(notices)
+    known = Notices.of([*NOTICES, *whole_texts()], names()) if notices is None else Notices.of(notices)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
     ids = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                found = known.find(part["text"].to_pylist())
+                found = shared.value.find(part["text"].to_pylist())
                 text, *rest = zip(*found) if found else ([],) * 5
                 yield pa.record_batch([part["doc_id"].take(pa.array(text, pa.int64())), *(
                     pa.array(column, kind) for column, kind in zip(rest, (pa.string(), pa.int64(), pa.int64(), pa.float64())))],
