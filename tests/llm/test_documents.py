@@ -246,6 +246,19 @@ def test_license_notices_in_usual_wordings(spark):
     assert [sorted({row.license for row in found if row.doc_id == i}) for i in range(len(rows))] == list(wordings.values())
 
 
+def test_license_notices_tell_licenses_apart(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or any later version.")
+    kinds = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"),
+             "AGPL-3.0": ("Affero ", "3")}
+    texts = {name: header.format(*kind) for name, kind in kinds.items()} | dict(license_notices.whole_texts())
+    texts |= {name: text for name, text in license_notices.NOTICES if name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "0BSD")}
+    rows = [*texts.items(), ("first", header.format("", "1")), ("both", header.format("", "2") + header.format("Lesser ", "3"))]
+    found = license_notices.find_notices(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((row.doc_id, row.license) for row in found) == sorted(
+        [(name, name) for name in texts] + [("first", "GPL-1.0-or-later"), ("both", "GPL-2.0"), ("both", "LGPL-3.0")])
+
+
 def test_segmentations_are_drawn_by_weight_without_replacement(docs):
     vocabulary = sampled_pieces.Vocabulary(model())
     units = sampled_pieces.UNIT.findall("▁an▁it")

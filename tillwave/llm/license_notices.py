@@ -12,12 +12,14 @@ as exact sequences of words by an Aho-Corasick automaton.  It also holds the nam
 of licences, which count after words such as "licensed under the".
 
 Licences share much of their wording.  Where notices overlap, the one that most
-words of the text agree with stands.
+words of the text agree with stands, and a notice of a GNU licence must name that
+licence and version.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -51,6 +53,15 @@ BEFORE_UNDER = {b"licensed", b"licenced", b"released", b"distributed", b"availab
                 b"redistributed", b"offered", b"issued"}
 SUBJECT_TO = {(b"subject", b"to"), (b"governed", b"by"), (b"covered", b"by")}
 BETWEEN = {b"the", b"a", b"an", b"terms", b"conditions", b"of", b"and", b"or", b"either", b"both", b"is", b"gnu", b"s"}
+GNU = re.compile(rb"(?:gnu )?(?:(lesser|library|affero) )?general public licen[cs]e (?:as published by the free software foundation )?"
+                 rb"(?:inc )?(?:either )?(?:version |v ?)(\d)(?: (1))?\b")
+GNU_NAMES = {b"": "GPL", b"lesser": "LGPL", b"library": "LGPL", b"affero": "AGPL"}
+
+
+def names_gnu_license(words: list[bytes], license: str) -> bool:
+    """Whether the first GNU licence that the words name, with its version, is this one."""
+    found = GNU.search(b" ".join(words))
+    return bool(found) and license == f"{GNU_NAMES[found[1] or b'']}-{found[2].decode()}.{(found[3] or b'0').decode()}"
 
 
 def occurrences(places: np.ndarray, kinds: np.ndarray, least: int, width: int) -> Iterator[tuple[int, int, int]]:
@@ -149,11 +160,14 @@ class Notices:
             near = hashes[begin:at + 3 * block]
             kinds = np.minimum(np.searchsorted(part, near), len(part) - 1)
             hits = np.flatnonzero(part[kinds] == near)
-            for first, last, n in occurrences(hits + begin, kinds[hits], math.ceil(CONTAINED * len(part) - 1e-9), 2 * self.sizes[notice]):
-                after, license = last + SHINGLE_WORDS, self.names[notice]
-                if np.searchsorted(starts, first, "right") != np.searchsorted(starts, last, "right"):
-                    continue
-                yield license, first, after, n / len(part), n + SHINGLE_WORDS - 1
+            # Text by text, so that no stretch reaches from one into the next.
+            cuts = np.flatnonzero(np.diff(np.searchsorted(starts, hits + begin, "right"))) + 1
+            least = math.ceil(CONTAINED * len(part) - 1e-9)
+            for mine in np.split(hits, cuts):
+                for first, last, n in occurrences(mine + begin, kinds[mine], least, 2 * self.sizes[notice]):
+                    after, license = last + SHINGLE_WORDS, self.names[notice]
+                    if "GPL" not in license or names_gnu_license(words[first:after], license):
+                        yield license, first, after, n / len(part), n + SHINGLE_WORDS - 1
 
     def _exact(self, words: list[bytes], joined: Words) -> Iterator[tuple]:
         if self.automaton is None:
