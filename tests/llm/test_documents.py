@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tillwave.llm import components, exact_copies, languages, license_notices, packing, quality_rules
+from tillwave.llm import components, exact_copies, folds, languages, license_notices, packing, quality_rules
 from tillwave.llm import repeated_passages, sampled_pieces, simhash, token_counts, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -188,6 +188,15 @@ def test_languages_of_mixed_text(spark):
     assert [tuple(span) for span in found[1].spans] == [(0, 30, "aa"), (30, 80, "bb")]
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    rows = [(i, "дом это время" if i % 400 == 0 else "the house with them" if i % 2 else "der auch nicht und",
+             "cc" if i % 400 == 0 else "aa" if i % 2 else "bb") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert languages.train(docs, 300).languages == ["aa", "bb", "cc"]
+    kept = Counter(row.lang for row in folds.bounded_sample_by(docs, "lang", 300).collect())
+    assert kept["cc"] == 10 and 200 < kept.total() < 400
+
+
 def test_best_labels_equal_the_best_of_all_sequences():
     draw = np.random.default_rng(2)
     for _ in range(40):

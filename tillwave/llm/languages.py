@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwave.llm.folds import bounded_sample, held_out
+from tillwave.llm.folds import bounded_sample_by, held_out
 from tillwave.llm.tables import documents
 from tillwave.llm.words import WordTable, characters, triple_hash
 
@@ -138,7 +138,10 @@ def best_labels(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarr
 
 
 def train(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learns every language of ``docs`` (``text``, ``lang``) from ``most`` documents, chosen by hash, at most."""
+    """Learns every language of ``docs`` (``text``, ``lang``) from about ``most`` documents, chosen by hash.
+
+    Rare languages keep all their documents, so that they are learned in a table of any size.
+    """
     def count(batches):
         for batch in batches:
             words, documents_of = {}, Counter()
@@ -159,7 +162,7 @@ def train(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
                                                         ("name", pa.string()), ("n", pa.int64())]))
 
     rows = docs.filter("text IS NOT NULL AND lang IS NOT NULL")
-    counted = (bounded_sample(rows, most).select("text", "lang")
+    counted = (bounded_sample_by(rows.select("doc_id", "text", "lang"), "lang", most).select("text", "lang")
                .mapInArrow(count, "lang string, kind string, name string, n long")
                .groupBy("lang", "kind", "name").agg(F.sum("n").alias("n")))
     counts: dict[str, dict] = {}
