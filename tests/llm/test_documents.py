@@ -175,6 +175,19 @@ def test_quality_counts_and_risk(docs, texts):
     assert quality_rules.cutoff({0: 20}, 0.01, 0.05) == quality_rules.STEPS  # too few to reject anything
 
 
+def test_all_quality_rules_together_keep_the_risk(spark):
+    # Of 20,000 good texts of 100 words, each rule finds another 0.7 % with a high ratio.
+    high = {0: "n_symbols", 1: "n_dup_lines", 2: "n_repeat_words", 3: "n_upper", 4: "n_exclamations"}
+    plain = {"n_words": 100, "word_chars": 100, "n_lines": 100} | dict.fromkeys(high.values(), 0)
+    rows = [{"doc_id": i} | plain | ({high[i % 1000 // 7]: 40} if i % 1000 < 35 else {}) for i in range(20_000)]
+    rows += [{"doc_id": -1} | plain | {"n_symbols": 90}]
+    counts = spark.createDataFrame(rows, "doc_id long, " + ", ".join(f"{name} long" for name in quality_rules.COUNTS))
+    labels = counts.filter("doc_id >= 0").selectExpr("doc_id", "1 AS quality")
+    rejected = counts.filter(quality_rules.exceeds_cutoff(quality_rules.learn_cutoffs(counts, labels)))
+    found = {row.doc_id for row in rejected.select("doc_id").collect()}
+    assert -1 in found and len(found) - 1 <= 0.01 * 20_000
+
+
 def test_languages_of_mixed_text(spark):
     draw = random.Random(5)
     words = {"aa": "the house with them thing that".split(), "bb": "der auch nicht und schule".split(), "cc": "дом это время".split()}

@@ -2,12 +2,16 @@
 
 A rule rejects a document if one of its ratios (symbols, repeated lines,
 repeated word windows, ...) exceeds a cutoff.  Cutoffs are learned on documents
-that people marked as good.  For each rule and length class the cutoff is
-lowered step by step from "reject none" as long as an exact binomial test shows
-that at most ``risk`` of the good documents exceed it.  Testing in this fixed
-order and stopping at the first failure needs no correction for the number of
-steps; the error level is divided by the number of rules and classes.  A class
-with too few marked documents to show anything rejects none.
+that people marked as good, for each length class in two steps:
+
+1. A tenth of these documents proposes a cutoff for every rule.
+2. On the others, all cutoffs are lowered together from "reject none" towards the
+   proposed ones, as long as an exact binomial test shows that at most ``risk`` of
+   the good documents exceed any of them.
+
+Testing in this fixed order and stopping at the first failure needs no correction
+for the number of steps or rules; the error level is divided by the number of
+classes.  A class with too few marked documents to show anything rejects none.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ WINDOW_WORDS = 5
 RISK = 0.01
 ERROR_LEVEL = 0.05
 STEPS = 100
+#: One in so many good documents proposes cutoffs, the others test them.
+PROPOSING = 10
 #: Rules: each a ratio between 0 and 1 that is high in poor text.
 RATIOS = {
     "symbols": "least(n_symbols / greatest(word_chars, 1), 1)",
@@ -122,18 +128,45 @@ def cutoff(histogram: dict[int, int], risk: float, level: float) -> int:
     return 0
 
 
+def proposed_cutoff(histogram: dict[int, int], risk: float) -> int:
+    """The lowest step that at most a share ``risk`` of the documents exceeds."""
+    left = risk * sum(histogram.values())
+    for step in range(STEPS, 0, -1):
+        left -= histogram.get(step, 0)
+        if left < 0 or not histogram:
+            return step
+    return 0
+
+
 def learn_cutoffs(counts: DataFrame, labels: DataFrame, risk: float = RISK, error_level: float = ERROR_LEVEL) -> dict:
     """Cutoffs by (length class, rule).  At most classes x rules x steps numbers reach the driver."""
     good = labels.filter("quality = 1").select("doc_id").distinct()
-    steps = [F.struct(F.lit(rule).alias("rule"), F.ceil(F.expr(ratio) * STEPS).cast("int").alias("step"))
-             for rule, ratio in RATIOS.items()]
-    found: dict = {}
-    for length, rule, step, n in (counts.join(good, "doc_id", "left_semi")
-                                  .select(F.expr(LENGTH_CLASS).alias("length"), F.inline(F.array(*steps)))
+    proposes = F.pmod(F.xxhash64("doc_id"), F.lit(PROPOSING)) == 0
+    steps = {rule: F.ceil(F.expr(ratio) * STEPS).cast("int") for rule, ratio in RATIOS.items()}
+    marked = counts.join(good, "doc_id", "left_semi").select(
+        F.expr(LENGTH_CLASS).alias("length"), proposes.alias("proposes"), *[step.alias(rule) for rule, step in steps.items()])
+    groups = [[length] for length in range(LENGTH_CLASSES)]
+    group_of = {length: group[0] for group in groups for length in group}
+    seen: dict = {}
+    for length, rule, step, n in (marked.filter("proposes")
+                                  .select("length", F.inline(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("step"))
+                                                                       for rule in RATIOS])))
                                   .groupBy("length", "rule", "step").count().toLocalIterator()):
-        found.setdefault((length, rule), {})[step] = n
-    level = error_level / (len(RATIOS) * LENGTH_CLASSES)
-    return {at: cutoff(histogram, risk, level) for at, histogram in found.items()}
+        seen.setdefault((group_of[length], rule), Counter())[step] += n
+    proposed = {(length, rule): proposed_cutoff(seen.get((group, rule), {}), risk / len(RATIOS))
+                for length, group in group_of.items() for rule in RATIOS}
+    # How far, in steps from the proposed cutoff to the highest, a document is above: that of the rule where it is farthest.
+    above = F.lit(0)
+    for (length, rule), step in proposed.items():
+        if step < STEPS:
+            far = F.ceil((F.col(rule) - step) * STEPS / F.lit(STEPS - step)).cast("int")
+            above = F.greatest(above, F.when(F.col("length") == length, far).otherwise(0))
+    tested: dict = {}
+    for length, step, n in marked.filter("NOT proposes").groupBy("length", above.alias("above")).count().toLocalIterator():
+        tested.setdefault(group_of[length], Counter())[step] += n
+    shown = {group: cutoff(histogram, risk, error_level / len(groups)) for group, histogram in tested.items()}
+    return {(length, rule): step + (STEPS - step) * shown.get(group_of[length], STEPS) // STEPS
+            for (length, rule), step in proposed.items()}
 
 
 def exceeds_cutoff(cutoffs: dict):
