@@ -188,6 +188,16 @@ def test_all_quality_rules_together_keep_the_risk(spark):
     assert -1 in found and len(found) - 1 <= 0.01 * 20_000
 
 
+def test_length_classes_with_few_good_texts_are_tested_together(spark):
+    assert quality_rules.merged_classes({2: 100, 3: 2000, 4: 300, 5: 2000, 7: 10}, 0.01, 0.05) == [[0, 1, 2, 3], [4, 5, 6, 7]]
+    assert quality_rules.merged_classes({3: 5}, 0.01, 0.05) == [list(range(8))]
+    plain = dict.fromkeys(quality_rules.COUNTS, 0) | {"word_chars": 100, "n_lines": 100}
+    rows = [{"doc_id": i} | plain | {"n_words": 4 ** (i % 4 + 1)} for i in range(600)] + [{"doc_id": -1} | plain | {"n_words": 9000, "n_symbols": 90}]
+    counts = spark.createDataFrame(rows, "doc_id long, " + ", ".join(f"{name} long" for name in quality_rules.COUNTS))
+    cutoffs = quality_rules.learn_cutoffs(counts, counts.filter("doc_id >= 0").selectExpr("doc_id", "1 AS quality"))
+    assert [row.doc_id for row in counts.filter(quality_rules.exceeds_cutoff(cutoffs)).collect()] == [-1]
+
+
 def test_languages_of_mixed_text(spark):
     draw = random.Random(5)
     words = {"aa": "the house with them thing that".split(), "bb": "der auch nicht und schule".split(), "cc": "дом это время".split()}

@@ -11,7 +11,8 @@ that people marked as good, for each length class in two steps:
 
 Testing in this fixed order and stopping at the first failure needs no correction
 for the number of steps or rules; the error level is divided by the number of
-classes.  A class with too few marked documents to show anything rejects none.
+classes.  Neighbouring classes with too few marked documents to show anything are
+tested as one; if all together have too few, nothing is rejected.
 """
 
 from __future__ import annotations
@@ -138,6 +139,26 @@ def proposed_cutoff(histogram: dict[int, int], risk: float) -> int:
     return 0
 
 
+def merged_classes(good: dict[int, int], risk: float, error_level: float) -> list[list[int]]:
+    """Neighbouring length classes joined into as many groups as can show that they keep the risk.
+
+    Decided by the number of ``good`` documents alone, so that the tests stay valid.
+    """
+    for many in range(LENGTH_CLASSES, 1, -1):
+        enough = math.log(error_level / many) / math.log1p(-risk)
+        groups, held, left = [[]], 0, sum(good.values())
+        for length in range(LENGTH_CLASSES):
+            if held >= enough and left >= enough and len(groups) < many:
+                groups.append([])
+                held = 0
+            groups[-1].append(length)
+            held += good.get(length, 0)
+            left -= good.get(length, 0)
+        if len(groups) == many:
+            return groups
+    return [list(range(LENGTH_CLASSES))]
+
+
 def learn_cutoffs(counts: DataFrame, labels: DataFrame, risk: float = RISK, error_level: float = ERROR_LEVEL) -> dict:
     """Cutoffs by (length class, rule).  At most classes x rules x steps numbers reach the driver."""
     good = labels.filter("quality = 1").select("doc_id").distinct()
@@ -145,7 +166,8 @@ def learn_cutoffs(counts: DataFrame, labels: DataFrame, risk: float = RISK, erro
     steps = {rule: F.ceil(F.expr(ratio) * STEPS).cast("int") for rule, ratio in RATIOS.items()}
     marked = counts.join(good, "doc_id", "left_semi").select(
         F.expr(LENGTH_CLASS).alias("length"), proposes.alias("proposes"), *[step.alias(rule) for rule, step in steps.items()])
-    groups = [[length] for length in range(LENGTH_CLASSES)]
+    testing = {row.length: row["count"] for row in marked.filter("NOT proposes").groupBy("length").count().collect()}
+    groups = merged_classes(testing, risk, error_level)
     group_of = {length: group[0] for group in groups for length in group}
     seen: dict = {}
     for length, rule, step, n in (marked.filter("proposes")
