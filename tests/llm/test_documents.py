@@ -160,6 +160,14 @@ def test_repeated_passages(docs, texts):
     assert repeated_passages.without_repeated_passages(docs).columns == docs.columns
 
 
+def test_repeated_passages_where_two_texts_share_an_id(spark):
+    copy, shared, own = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, copy), (2, shared), (5, copy), (5, f"{shared} {own}"), (9, f"x {own}")]
+    found = repeated_passages.keep_first_passages(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert sorted((row.doc_id, row.kept_text) for row in found.select("row.doc_id", "kept_text").collect()) == [
+        (1, copy), (2, shared), (5, ""), (5, own), (9, "x")]
+
+
 def test_quality_counts_and_risk(docs, texts):
     for row in quality_rules.with_counts(docs).collect():
         text = dict(texts)[row.doc_id]

@@ -148,10 +148,12 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW_WORDS, size: int = PHR
     recurring = (texts.mapInArrow(choose, f"doc_id {ids}, shard long, body binary").groupBy("body")
                  .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.collect_set("shard").alias("shards"))
                  .filter("first < last").select(F.explode("shards").alias("shard"), "body"))
-    # In each shard the phrases and the ids of copies come first and the documents stream through the automaton made of them.
+    # In each shard the copies (``is_text`` is null, ``body`` their start) and the phrases come first, and the documents
+    # stream through the automaton made of these.
     stream = (texts.withColumn("is_text", F.lit(True))
               .unionByName(recurring.withColumns({"is_text": F.lit(False), "doc_id": F.lit(None).cast(ids)}))
-              .unionByName(copies.select("doc_id", shard, F.lit(None).cast("binary").alias("body"), F.lit(False).alias("is_text")))
+              .unionByName(copies.select("doc_id", shard, F.col("start").cast("string").cast("binary").alias("body"),
+                                       F.lit(None).cast("boolean").alias("is_text")))
               .repartition("shard").sortWithinPartitions("shard", "is_text"))
 
     def locate(batches):
@@ -164,8 +166,8 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW_WORDS, size: int = PHR
             for i, (of, doc_id, is_text, body) in enumerate(zip(*columns)):
                 if of != shard:
                     shard, automaton, ready, copied = of, ahocorasick.Automaton(ahocorasick.STORE_LENGTH), False, set()
-                if body is None:
-                    copied.add(doc_id)
+                if is_text is None:
+                    copied.add((doc_id, int(body) >> START_BITS))
                     continue
                 if not is_text:
                     automaton.add_word(f" {body.decode('latin-1')} ")
@@ -173,7 +175,7 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW_WORDS, size: int = PHR
                 if not ready:
                     automaton.make_automaton()
                     ready = True
-                if doc_id not in copied and len(automaton) and (found := windows_around(body, automaton, window, size)):
+                if len(automaton) and (doc_id, _salt(body)) not in copied and (found := windows_around(body, automaton, window, size)):
                     rows.append(np.full(len(found[0]), i))
                     starts.append(found[0] + (_salt(body) << START_BITS))
                     hashes.append(found[1].view(np.int64))
