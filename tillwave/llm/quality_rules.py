@@ -188,7 +188,7 @@ def learn_cutoffs(counts: DataFrame, labels: DataFrame, risk: float = RISK, erro
         tested.setdefault(group_of[length], Counter())[step] += n
     shown = {group: cutoff(histogram, risk, error_level / len(groups)) for group, histogram in tested.items()}
     return {(length, rule): step + (STEPS - step) * shown.get(group_of[length], STEPS) // STEPS
-            for (length, rule), step in proposed.items()}
+            for (length, rule), step in proposed.items() if group_of[length] in shown}
 
 
 def exceeds_cutoff(cutoffs: dict):
