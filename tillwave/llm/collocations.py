@@ -9,9 +9,10 @@ directly on its own beginnings, so one pass over the stream, with the open
 beginnings on a stack, gives the counts of all of them; in suffix order the same
 pass gives the counts of all endings.  The two streams are then merge-joined.
 
-A phrase of ``least`` occurrences has no rarer word, so words that are rarer
-break a text up before anything longer is counted.  They are found by a bit
-table of limited size; a false hit costs some work and changes nothing.
+A phrase of ``least`` occurrences has no rarer part.  So words are counted first,
+then pairs of frequent words, then longer phrases of frequent pairs.  Frequent
+parts are told by bit tables of limited size; a false hit costs some work and
+changes nothing.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ BREAK = b"\xff"  # in no UTF-8 text
 #: Lower-cases A-Z and turns punctuation that ends a piece, and line ends, into breaks.
 PIECES = bytes(255 if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 BITMAP_SLOTS = 32768  # slots in one value of bitmap_construct_agg
-SLOTS_PER_WORD = 16
+SLOTS_PER_PHRASE = 16
 MOST_SLOTS = 1 << 29  # 64 MB of bit table
 COUNTS_AT_ONCE = 400_000
 
@@ -83,10 +84,10 @@ def _seed(lang: str) -> int:
     return crc32(f"{lang}\n".encode())
 
 
-def frequent_words(counts: DataFrame):
-    """A broadcast bit table of the slots of all words in ``counts``."""
+def frequent_slots(counts: DataFrame):
+    """A broadcast bit table of the slots of all phrases in ``counts``."""
     slots = BITMAP_SLOTS
-    while slots < min(MOST_SLOTS, SLOTS_PER_WORD * counts.count()):
+    while slots < min(MOST_SLOTS, SLOTS_PER_PHRASE * counts.count()):
         slots *= 2
     nth = (F.crc32(F.concat_ws("\n", "lang", "phrase").cast("binary")) % slots + 1).alias("nth")
     bitmaps = counts.select(nth).groupBy(F.bitmap_bucket_number("nth").alias("bucket")).agg(
@@ -98,16 +99,25 @@ def frequent_words(counts: DataFrame):
     return counts.sparkSession.sparkContext.broadcast(bits)
 
 
-def phrase_counts(docs: DataFrame, frequent, most_words: int = MOST_WORDS) -> DataFrame:
-    """How often each phrase of 2 to ``most_words`` words occurs; phrases with a word outside ``frequent`` are left out."""
+def frequent_runs(words: list[bytes], lang: str, tables: list[np.ndarray]) -> np.ndarray:
+    """Whether the phrase of ``len(tables)`` words at each place, and every part of it, is in the table of its length."""
+    whole = np.fromiter(map(BREAK.__ne__, words), bool, len(words))
+    hashes = list(map(crc32, words, repeat(_seed(lang))))
+    for size, bits in enumerate(tables, 1):
+        if size > 1:
+            hashes = list(map(crc32, words[size - 1:], map(crc32, repeat(b" "), hashes)))
+            whole = whole[:-1] & whole[1:]
+        at = np.array(hashes, np.int64) % (8 * len(bits))
+        whole = whole & (bits[at >> 3] >> (at & 7) & 1).astype(bool)
+    return whole
+
+
+def phrase_counts(docs: DataFrame, frequent: list, most_words: int) -> DataFrame:
+    """How often each phrase of ``len(frequent) + 1`` to ``most_words`` words occurs, if all shorter ones in it are frequent."""
     def count(counts, lang, words):
-        bits = frequent.value
-        at = np.fromiter(map(crc32, words, repeat(_seed(lang))), np.int64, len(words)) % (8 * len(bits))
-        known = (bits[at >> 3] >> (at & 7) & 1).astype(bool)
-        known &= np.fromiter(map(BREAK.__ne__, words), bool, len(words))
-        whole = known
-        for size in range(2, most_words + 1):
-            whole = whole[:-1] & known[size - 1:]
+        whole = frequent_runs(words, lang, [table.value for table in frequent])
+        for size in range(len(frequent) + 1, most_words + 1):
+            whole = whole[:-1] & whole[1:]
             counts.update(b" ".join(words[i:i + size]) for i in np.flatnonzero(whole).tolist())
 
     return _counted(docs, count)
@@ -153,8 +163,11 @@ def collocations(docs: DataFrame, least: int = LEAST_TIMES, best: int = BEST) ->
     """
     words = written(word_counts(docs).filter((F.col("n") >= least) | (F.col("phrase") == "")), "frequent-words")
     totals, single = words.filter("phrase = ''").select("lang", F.col("n").alias("total")), words.filter("phrase <> ''")
-    longer = phrase_counts(docs, frequent_words(single)).filter(F.col("n") >= least)
-    phrases = written(single.unionByName(longer).select("lang", F.split("phrase", " ").alias("words"), "n"), "phrase-counts")
+    tables = [frequent_slots(single)]
+    pairs = written(phrase_counts(docs, tables, 2).filter(F.col("n") >= least), "frequent-pairs")
+    longer = phrase_counts(docs, [*tables, frequent_slots(pairs)], MOST_WORDS).filter(F.col("n") >= least)
+    phrases = written(single.unionByName(pairs).unionByName(longer)
+                      .select("lang", F.split("phrase", " ").alias("words"), "n"), "phrase-counts")
 
     ends = beginnings(phrases.withColumn("words", F.reverse("words"))).select(
         "lang", F.reverse("words").alias("words"), F.col("starts").alias("ends"))
