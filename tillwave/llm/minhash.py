@@ -238,7 +238,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                                        pa.array([hashes.tobytes() for hashes in sets], pa.binary())],
                                       ["node", "family", "n_shingles", "shingles"])
 
-    members = _texts(docs).join(near, F.col("doc_id") == F.col("node")).select("node", "family", "text").mapInArrow(
+    members = _texts(docs).join(near.hint("merge"), F.col("doc_id") == F.col("node")).select("node", "family", "text").mapInArrow(
         run, f"node {_kind(docs)}, family {_kind(docs)}, n_shingles long, shingles binary")
     groups = components(links_within(written(members, "family-sets"), "family", "shingles", similar_sets, "n_shingles"))
     reached = distinct.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
