@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwave.llm.tables import documents, written
+from tillwave.llm.tables import documents, with_row, written
 
 WINDOW_WORDS = 50
 PHRASE_WORDS = 6
@@ -205,7 +205,6 @@ def keep_first_passages(docs: DataFrame, window: int = WINDOW_WORDS, size: int =
     found = repeated_starts(docs, window, size)
     rest = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("row"),
                        "doc_id", F.col("text").cast("binary").alias("body"))
-    kind = rest.schema["row"].dataType.simpleString()
 
     def remove(batches):
         for batch in batches:
@@ -230,7 +229,7 @@ def keep_first_passages(docs: DataFrame, window: int = WINDOW_WORDS, size: int =
                                    pa.array(kept, pa.binary()).cast(pa.string())], ["row", "n_words", "n_removed", "kept_text"])
 
     return rest.join(found, "doc_id", "left").select("row", "body", "starts").mapInArrow(
-        remove, f"row {kind}, n_words long, n_removed long, kept_text string")
+        remove, with_row(rest, "n_words long, n_removed long, kept_text string"))
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

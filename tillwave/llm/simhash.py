@@ -171,4 +171,4 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     """
     dropped = (near_groups(docs).groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays"))
                .filter("NOT stays").select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])

@@ -171,7 +171,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     """
     marked = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = bounded_sample(marked.filter("toxic = 1"), most).unionByName(bounded_sample(marked.filter("toxic = 0"), 2 * most))
-    texts = written(docs.filter("text IS NOT NULL").join(sample, "doc_id").select("text", "toxic"), "labelled-texts")
+    texts = written(docs.select("doc_id", "text").filter("text IS NOT NULL").join(sample, "doc_id").select("text", "toxic"), "labelled-texts")
     words = written(_sentence_words(texts), "sentence-words")
     toxic, clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
     unusable = ToxicityModel(np.zeros(BUCKETS, np.float32), -1.0)
