@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwave.llm.tables import documents
+from tillwave.llm.tables import documents, with_row
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
@@ -31,6 +32,8 @@ SEPARATOR = 0
 PAIR_COST = 1 / 4608
 BLOCK_TOKENS = 1 << 19
 TEXTS_AT_ONCE = 200
+#: tiktoken gives up on a text with about a million blanks or line ends in a row.
+MOST_BLANKS = 100_000
 #: How the byte-level tokenizer cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -57,6 +60,20 @@ def byte_level_encoding(tokenizer_json: str):
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.lru_cache(maxsize=2)
+def whole_tokenizer(tokenizer_json: str):
+    import tokenizers
+
+    return tokenizers.Tokenizer.from_str(tokenizer_json)
+
+
+def token_ids(text: str, tokenizer_json: str) -> list[int]:
+    """The ids of a text, without added special tokens; texts with a very long run of blanks take the slower library."""
+    if len(text) > MOST_BLANKS and max(map(len, re.findall(r"\s+", text)), default=0) > MOST_BLANKS:
+        return whole_tokenizer(tokenizer_json).encode(text, add_special_tokens=False).ids
+    return byte_level_encoding(tokenizer_json).encode(text, allowed_special="all")
+
+
 def place_tails(lengths: np.ndarray, size: int = SEQUENCE_TOKENS, pair_cost: float = PAIR_COST):
     """Places tails of the given lengths: yields (tail, start in the tail, length, sequence, offset)."""
     full, rest = divmod(int(lengths.sum()), size)
@@ -85,10 +102,8 @@ def pack(docs: DataFrame, tokenizer_json: str, text: str = "text", size: int = S
     """
     rest = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
-    schema = f"row {rest.schema['row'].dataType.simpleString()}, {PIECE_COLUMNS}"
 
     def run(batches):
-        encoding = byte_level_encoding(tokenizer_json)
         sequence = TaskContext.get().partitionId() << 33
         waiting, tokens = [], 0
 
@@ -117,7 +132,7 @@ def pack(docs: DataFrame, tokenizer_json: str, text: str = "text", size: int = S
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 for i, content in enumerate(part["text"].to_pylist()):
-                    ids = np.array([*encoding.encode(content, allowed_special="all"), SEPARATOR], dtype="<u4")
+                    ids = np.array([*token_ids(content, tokenizer_json), SEPARATOR], dtype="<u4")
                     waiting.append((part["row"], i, ids))
                     tokens += len(ids)
                     if tokens >= BLOCK_TOKENS:
@@ -126,7 +141,7 @@ def pack(docs: DataFrame, tokenizer_json: str, text: str = "text", size: int = S
         if waiting:
             yield packed()
 
-    return rest.mapInArrow(run, schema)
+    return rest.mapInArrow(run, with_row(rest, PIECE_COLUMNS))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
