@@ -88,12 +88,16 @@ def _located(posts: DataFrame) -> DataFrame:
     return split_by_checks(distinct_records(posts), {"location_missing": F.col("location").isNull()}).valid
 
 
+def rating_sums(posts: DataFrame, *, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Each located record with ``rating_sum`` and ``rating_count`` of its location so far."""
+    return running_fold(_located(posts), ["location"], arrival_order(), time_bucket(F.col("msg_time"), bucket_seconds),
+                        [Fold("rating_sum", "sum", F.col("rating").cast("long")),
+                         Fold("rating_count", "sum", F.lit(1).cast("long"))])
+
+
 def running_average(posts: DataFrame, *, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Per record, the mean rating of its location so far, to one decimal (halves up)."""
-    recs = _located(posts)
-    folded = running_fold(recs, ["location"], arrival_order(), time_bucket(F.col("msg_time"), bucket_seconds),
-                          [Fold("rating_sum", "sum", F.col("rating").cast("long")),
-                           Fold("rating_count", "sum", F.lit(1).cast("long"))])
+    folded = rating_sums(posts, bucket_seconds=bucket_seconds)
     avg = round_tenth_half_up(F.col("rating_sum") / F.col("rating_count"))
     return folded.select("msg_partition", "msg_offset", "location", avg.alias("average_rating"))
 
