@@ -11,10 +11,10 @@ import pytest
 
 from tests.helpers import table, ts
 from tests.test_streaming import add_installment
-from tillwave.plans import feedback, payments
+from tillwave.plans import feedback, members, payments
 from tillwave.sinks.outputs import Outputs
+from tillwave.streaming import offers, ratings
 from tillwave.streaming import payments as stream_payments
-from tillwave.streaming import ratings
 
 START = ts("2025-04-10 00:00:00")
 
@@ -107,3 +107,50 @@ def test_late_payments_settle_unpaid_orders(spark, tmp_path):
     stream_payments.order_payment_outer_stream(spark, tables, out_dir=str(out)).collect()
     changed = [day for day, files in files_by_day(out / "matches").items() if files != first.get(day)]
     assert changed == [(START - ts("1970-01-01 00:00:00")).days + 3]
+
+
+def member_records():
+    """Users who change state within and across days, and buy before, between and after; one of them holds most records."""
+    draw, rows = random.Random(9), []
+    for i in range(300):
+        kind = draw.choice(["premium", "subscription"])
+        user = draw.choice(["hot", "hot", "u1", "u2", None])
+        row = {"msg_partition": i % 2, "msg_offset": i, "msg_time": START + dt.timedelta(hours=draw.randrange(6 * 24)), "tombstone": False}
+        if draw.random() < 0.4:
+            row |= {"msg_topic": f"{kind}-user", "msg_key": user, "tombstone": draw.random() < 0.2}
+            if not row["tombstone"]:
+                row |= {"level": draw.choice(["Gold", "diamond", "silver", None])} if kind == "premium" else {"duration": draw.choice(["annual", None])}
+        else:
+            row |= {"msg_topic": f"{kind}-purchase", "username": user, "purchase_number": f"N{i}", "subscription_number": f"S{i}"}
+        rows.append(row)
+    return rows
+
+
+@pytest.mark.parametrize("job, batch_job", [
+    (offers.premium_offer_stream, members.premium_offers_inner), (offers.premium_offer_left_stream, members.premium_offers_left),
+    (offers.premium_offer_global_stream, members.premium_offers_global), (offers.subscription_offer_stream, members.subscription_offers)])
+def test_offers_in_any_order_of_arrival(spark, tmp_path, job, batch_job):
+    tables, out, rows = str(tmp_path / "tables"), tmp_path / "out", member_records()
+    late = [row for row in rows[:200] if row["msg_time"].day == 12]
+    for part in ([row for row in rows[:200] if row not in late], rows[200:] + rows[:2], late):
+        before = files_by_day(out / "purchases")
+        add_installment(table(spark, "member_log", part), tables, "member_log")
+        got = job(spark, tables, out_dir=str(out))
+    expected = sorted(map(tuple, batch_job(table(spark, "member_log", rows)).collect()), key=str)
+    assert len(expected) > 20 and sorted(map(tuple, got.collect()), key=str) == expected
+    assert {day for day, files in files_by_day(out / "purchases").items() if files != before.get(day)} == {
+        (ts("2025-04-12 00:00:00") - ts("1970-01-01 00:00:00")).days}
+    assert spark.read.parquet(f"{out}/offers").count() == len(expected)
+
+
+def test_subscription_states_are_a_table_of_ranges(spark, tmp_path):
+    from tests.helpers import write_tables
+
+    folder = write_tables(spark, str(tmp_path / "tables"), {"member_log": table(spark, "member_log", member_records())})
+    got = members.subscription_offer(spark, folder, out_dir=str(tmp_path / "out"))
+    expected = members.subscription_offers(table(spark, "member_log", member_records()))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    ranges = spark.read.parquet(f"{tmp_path}/out/user_states")
+    assert ranges.where("to_day IS NULL").count() == ranges.select("username").distinct().count()
+    assert ranges.groupBy("username", "after_day").count().where("count > 1").count() == 0
+    assert "BroadcastHashJoin" in got._jdf.queryExecution().executedPlan().treeString()  # every task has the user table

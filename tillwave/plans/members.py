@@ -12,10 +12,13 @@ then partition and offset.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwave.functions.timefmt import day_of
 from tillwave.operators.asof import asof_join
 from tillwave.operators.changelog import latest_by_key
 from tillwave.session import use_utc
@@ -116,43 +119,90 @@ FROM facts GROUP BY username
 """
 
 
-def _purchases_with_state(log: DataFrame, purchase_topic: str, user_records: DataFrame,
-                          state: list[Column]) -> DataFrame:
-    """Purchases rekeyed by username, each with the user record in force when it arrived."""
-    recs = distinct_records(log)
-    purchases = _topic(recs, purchase_topic).where(F.col("username").isNotNull())
-    return asof_join(purchases, F.col("username"), user_records, F.col("msg_key"), state)
+@dataclass(frozen=True)
+class OfferRule:
+    """Which purchases are answered, from which user records, and how.
 
+    ``users`` picks the table's records among all, ``state`` is what the table
+    holds of them, and ``answer`` turns purchases with the state in force
+    (``asof_state``, null if none) into offers.  ``fields`` are those of a
+    published offer.
+    """
 
-def premium_offers_inner(log: DataFrame) -> DataFrame:
-    """Purchases by users who were premium when they bought."""
-    users = _topic(distinct_records(log), PREMIUM_USER).where(
-        F.col("tombstone") | F.col("level").isNotNull())
-    joined = _purchases_with_state(log, PREMIUM_PURCHASE, users,
-                                   [F.col("tombstone").alias("deleted"), F.col("level")])
+    purchases: str
+    users: Callable[[DataFrame], DataFrame]
+    state: tuple[str, ...]
+    answer: Callable[[DataFrame], DataFrame]
+    fields: dict[str, str]
+
+
+def _premium_answer(joined: DataFrame) -> DataFrame:
     s = F.col("asof_state")
     return (joined.where(s.isNotNull() & ~s.deleted & is_premium(s.level))
             .select("username", s.level.alias("level"), "purchase_number"))
 
 
+def _premium_or_free_answer(joined: DataFrame) -> DataFrame:
+    s = F.col("asof_state")
+    has_state = s.isNotNull() & ~s.deleted & (s.level.isNull() | is_premium(s.level))
+    return joined.select("username", F.when(has_state, s.level).otherwise(F.lit(FREE_LEVEL)).alias("level"), "purchase_number")
+
+
+def _last_level_answer(joined: DataFrame) -> DataFrame:
+    s = F.col("asof_state")
+    return joined.where(s.isNotNull()).select("username", s.level.alias("level"), "purchase_number")
+
+
+def _subscription_answer(joined: DataFrame) -> DataFrame:
+    s = F.col("asof_state")
+    return joined.where(s.isNotNull() & ~s.deleted).select("username", s.duration.alias("duration"), "subscription_number")
+
+
+_PREMIUM_FIELDS = {"username": "username", "level": "level", "purchaseNumber": "purchase_number"}
+PREMIUM_OFFERS = OfferRule(PREMIUM_PURCHASE, lambda log: _topic(log, PREMIUM_USER).where("tombstone OR level IS NOT NULL"),
+                           ("tombstone AS deleted", "level"), _premium_answer, _PREMIUM_FIELDS)
+PREMIUM_OR_FREE_OFFERS = OfferRule(PREMIUM_PURCHASE, lambda log: _topic(log, PREMIUM_USER),
+                                   ("tombstone AS deleted", "level"), _premium_or_free_answer, _PREMIUM_FIELDS)
+LAST_PREMIUM_LEVEL_OFFERS = OfferRule(
+    PREMIUM_PURCHASE, lambda log: _topic(log, PREMIUM_USER).where(~F.col("tombstone") & is_premium(F.col("level"))),
+    ("level",), _last_level_answer, _PREMIUM_FIELDS)
+SUBSCRIPTION_OFFERS = OfferRule(SUBSCRIPTION_PURCHASE, lambda log: _topic(log, SUBSCRIPTION_USER),
+                                ("tombstone AS deleted", "duration"), _subscription_answer,
+                                {"username": "username", "duration": "duration", "subscriptionNumber": "subscription_number"})
+
+
+def _state(rule: OfferRule) -> list[Column]:
+    return [F.expr(column) for column in rule.state]
+
+
+def _purchases(records: DataFrame, rule: OfferRule) -> DataFrame:
+    return _topic(records, rule.purchases).where(F.col("username").isNotNull())
+
+
+def offers(log: DataFrame, rule: OfferRule, users: DataFrame | None = None) -> DataFrame:
+    """Each purchase answered from the user table as it stood when the purchase arrived."""
+    records = distinct_records(log)
+    users = rule.users(records) if users is None else users
+    return rule.answer(asof_join(_purchases(records, rule), F.col("username"), users, F.col("msg_key"), _state(rule)))
+
+
+def premium_offers_inner(log: DataFrame) -> DataFrame:
+    """Purchases by users who were premium when they bought."""
+    return offers(log, PREMIUM_OFFERS)
+
+
 def premium_offers_left(log: DataFrame) -> DataFrame:
     """Every purchase, with the premium level held when it was made, else ``Free``.
 
     A level that is null passes as null: it is neither premium nor known to
     be otherwise.
     """
-    users = _topic(distinct_records(log), PREMIUM_USER)
-    joined = _purchases_with_state(log, PREMIUM_PURCHASE, users,
-                                   [F.col("tombstone").alias("deleted"), F.col("level")])
-    s = F.col("asof_state")
-    has_state = s.isNotNull() & ~s.deleted & (s.level.isNull() | is_premium(s.level))
-    level = F.when(has_state, s.level).otherwise(F.lit(FREE_LEVEL))
-    return joined.select("username", level.alias("level"), "purchase_number")
+    return offers(log, PREMIUM_OR_FREE_OFFERS)
 
 
 def premium_updates(log: DataFrame) -> DataFrame:
     """The premium-user records the replicated table receives: gold and diamond only."""
-    return _topic(distinct_records(log), PREMIUM_USER).where(~F.col("tombstone") & is_premium(F.col("level")))
+    return LAST_PREMIUM_LEVEL_OFFERS.users(distinct_records(log))
 
 
 def premium_offers_global(log: DataFrame, users: DataFrame | None = None) -> DataFrame:
@@ -161,20 +211,44 @@ def premium_offers_global(log: DataFrame, users: DataFrame | None = None) -> Dat
     Downgrades and deletions never reach that table, so a user's last premium
     level sticks.
     """
-    users = premium_updates(log) if users is None else users
-    joined = _purchases_with_state(log, PREMIUM_PURCHASE, users, [F.col("level")])
-    s = F.col("asof_state")
-    return joined.where(s.isNotNull()).select("username", s.level.alias("level"), "purchase_number")
+    return offers(log, LAST_PREMIUM_LEVEL_OFFERS, users)
 
 
 def subscription_offers(log: DataFrame) -> DataFrame:
     """Subscription purchases with the buyer's duration at purchase time."""
-    users = _topic(distinct_records(log), SUBSCRIPTION_USER)
-    joined = _purchases_with_state(log, SUBSCRIPTION_PURCHASE, users,
-                                   [F.col("tombstone").alias("deleted"), F.col("duration")])
-    s = F.col("asof_state")
-    return (joined.where(s.isNotNull() & ~s.deleted)
-            .select("username", s.duration.alias("duration"), "subscription_number"))
+    return offers(log, SUBSCRIPTION_OFFERS)
+
+
+# The same join by day: the state in force at a purchase is the last of its day
+# before it, or else that with which the day began.  The states at the ends of
+# days are a small table with validity ranges, at most one row for each user and
+# day however often the user changes.  Spark copies it to every task if it is
+# small enough; if not, it meets the purchases by username.
+
+def purchases_of_day(records: DataFrame, users: DataFrame, rule: OfferRule) -> DataFrame:
+    """Purchases with ``asof_state`` after the user records of the same ``day`` alone."""
+    return asof_join(_purchases(records, rule), F.struct("username", "day"),
+                     users.where(F.col("msg_key").isNotNull()), F.struct(F.col("msg_key").alias("username"), "day"), _state(rule))
+
+
+def day_end_states(users: DataFrame, rule: OfferRule) -> DataFrame:
+    """What the table holds of each user at the end of each ``day`` with a record."""
+    last = F.max_by(F.struct(*_state(rule)), F.struct(*arrival_order()))
+    return users.where(F.col("msg_key").isNotNull()).groupBy(F.col("msg_key").alias("username"), "day").agg(last.alias("state"))
+
+
+def state_ranges(states: DataFrame) -> DataFrame:
+    """One row for each user state with ``after_day`` and ``to_day``: it is in force when the days between them begin."""
+    following = F.lead("day").over(Window.partitionBy("username").orderBy("day"))
+    return states.select("username", "state", F.col("day").alias("after_day"), following.alias("to_day"))
+
+
+def answered(purchases: DataFrame, ranges: DataFrame, rule: OfferRule) -> DataFrame:
+    """Offers from purchases with the state of their day, and the ranges of the states before it."""
+    ranges = ranges.withColumnRenamed("username", "_username")
+    in_force = ((F.col("username") == F.col("_username")) & (F.col("day") > F.col("after_day"))
+                & (F.col("to_day").isNull() | (F.col("day") <= F.col("to_day"))))
+    return rule.answer(purchases.join(ranges, in_force, "left").withColumn("asof_state", F.coalesce("asof_state", "state")))
 
 
 def premium_changelog(log: DataFrame) -> DataFrame:
@@ -187,8 +261,10 @@ def premium_changelog(log: DataFrame) -> DataFrame:
                         (~keep).alias("deleted"))
 
 
-def _offer_fields() -> dict[str, Column]:
-    return {"username": F.col("username"), "level": F.col("level"), "purchaseNumber": F.col("purchase_number")}
+def publish_offers(out: Outputs, made: DataFrame, rule: OfferRule) -> DataFrame:
+    """Writes the offers keyed by username and returns them unchanged."""
+    out.keyed(made, "offers", F.col("username"), {name: F.col(column) for name, column in rule.fields.items()})
+    return made
 
 
 # Jobs over a folder of topic tables.
@@ -228,16 +304,12 @@ def premium_offer_inner(spark: SparkSession, tables_dir: str, out_dir: str | Non
     users = _topic(log, PREMIUM_USER)
     out.quarantine(rejected_records(users, {"level_missing": ~F.col("tombstone") & F.col("level").isNull()},
                                     record_identity(log)))
-    offers = premium_offers_inner(log)
-    out.keyed(offers, "offers", F.col("username"), _offer_fields())
-    return offers
+    return publish_offers(out, premium_offers_inner(log), PREMIUM_OFFERS)
 
 
 def premium_offer_left(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = Outputs(spark, "premium_offer_left", out_dir)
-    offers = premium_offers_left(_log(spark, tables_dir))
-    out.keyed(offers, "offers", F.col("username"), _offer_fields())
-    return offers
+    return publish_offers(out, premium_offers_left(_log(spark, tables_dir)), PREMIUM_OR_FREE_OFFERS)
 
 
 def premium_offer_global(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -245,18 +317,17 @@ def premium_offer_global(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = Outputs(spark, "premium_offer_global", out_dir)
     log = _log(spark, tables_dir)
     users = out.through(premium_updates(log), "premium_updates", "msg_key")
-    offers = premium_offers_global(log, users)
-    out.keyed(offers, "offers", F.col("username"), _offer_fields())
-    return offers
+    return publish_offers(out, premium_offers_global(log, users), LAST_PREMIUM_LEVEL_OFFERS)
 
 
 def subscription_offer(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Offers from the written table of subscription states, which every task has while it is small."""
     out = Outputs(spark, "subscription_offer", out_dir)
-    offers = subscription_offers(_log(spark, tables_dir))
-    out.keyed(offers, "offers", F.col("username"),
-              {"username": F.col("username"), "duration": F.col("duration"),
-               "subscriptionNumber": F.col("subscription_number")})
-    return offers
+    records = distinct_records(_log(spark, tables_dir)).withColumn("day", day_of(F.col("msg_time")))
+    users = SUBSCRIPTION_OFFERS.users(records)
+    ranges = out.through(state_ranges(day_end_states(users, SUBSCRIPTION_OFFERS)), "user_states", "username")
+    made = answered(purchases_of_day(records, users, SUBSCRIPTION_OFFERS), ranges, SUBSCRIPTION_OFFERS)
+    return publish_offers(out, made, SUBSCRIPTION_OFFERS)
 
 
 def subscription_user_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

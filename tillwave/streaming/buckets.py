@@ -19,8 +19,9 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from tillwave.functions.timefmt import day_of
 from tillwave.operators.quarantine import split_by_checks
 from tillwave.sinks.outputs import Outputs
 from tillwave.streaming.runner import run_to_end
@@ -32,17 +33,12 @@ FILES_PER_DAY = 8
 Compute = Callable[[DataFrame, Mapping[str, DataFrame]], DataFrame]
 
 
-def day_of(time: Column) -> Column:
-    """The day of a time as a number: days since 1970."""
-    return F.unix_date(F.to_date(time))
-
-
 class DayTable:
     """Rows in folders ``batch=<n>/day=<d>``, written once for each batch and day."""
 
     def __init__(self, out: Outputs, name: str, schema: StructType):
         self.out, self.folder, self.columns = out, out.path(name), schema.names
-        self.schema = StructType(schema.fields).add("batch", "long")
+        self.schema = StructType([*schema.fields, StructField("batch", LongType())])
 
     def put(self, rows: DataFrame, batch: int, days: Iterable[int] | None = None) -> DataFrame:
         """Writes the rows of a batch and reads them back.  With ``days``, they replace all that these days had."""

@@ -12,10 +12,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwave.functions.timefmt import day_of
 from tillwave.plans.payments import BAND, match_payments
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
-from tillwave.streaming.buckets import DAY, day_of, kept_by_day
+from tillwave.streaming.buckets import DAY, kept_by_day
 from tillwave.streaming.sources import stream_table
 
 TOPICS = ("web_orders", "web_payments")
