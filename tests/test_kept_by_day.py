@@ -153,4 +153,5 @@ def test_subscription_states_are_a_table_of_ranges(spark, tmp_path):
     ranges = spark.read.parquet(f"{tmp_path}/out/user_states")
     assert ranges.where("to_day IS NULL").count() == ranges.select("username").distinct().count()
     assert ranges.groupBy("username", "after_day").count().where("count > 1").count() == 0
-    assert "BroadcastHashJoin" in got._jdf.queryExecution().executedPlan().treeString()  # every task has the user table
+    plan = got._jdf.queryExecution().executedPlan().treeString()
+    assert re.search(r"BroadcastHashJoin .*after_day", plan)  # every task has the user table

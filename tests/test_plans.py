@@ -75,11 +75,6 @@ def test_filters_and_columns_reach_the_scan(spark):
            "item_name:string>" in plan
 
 
-def test_small_user_table_is_broadcast(spark):
-    (log,) = load(spark, ["member_log"])
-    assert "BroadcastHashJoin" in plan_of(members.subscription_offers(log))
-
-
 def test_routing_reads_the_topic_once(spark):
     (events,) = load(spark, ["order_events"])
     checked = commodity.checked_orders(events, require_location=True)

@@ -98,19 +98,19 @@ def event_time(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.
 
-def _topic_sql(table: str) -> str:
+def topic_sql(table: str) -> str:
     return "msg_topic" if table in ("member_log", "design_votes", "pref_events", "app_purchases") \
         else "NULL::VARCHAR"
 
 
 REDELIVERIES_SQL = " UNION ALL ".join(f"""
-SELECT '{t}' AS source, {_topic_sql(t)} AS msg_topic, msg_partition, msg_offset, count(*) AS copies,
+SELECT '{t}' AS source, {topic_sql(t)} AS msg_topic, msg_partition, msg_offset, count(*) AS copies,
        count(DISTINCT r) = 1 AS identical
 FROM {t} r GROUP BY ALL HAVING count(*) > 1
 """ for t in TOPIC_TABLES)
 
 EVENT_TIMES_SQL = " UNION ALL ".join(f"""
-SELECT DISTINCT '{t}' AS source, {_topic_sql(t)} AS msg_topic, msg_partition, msg_offset,
+SELECT DISTINCT '{t}' AS source, {topic_sql(t)} AS msg_topic, msg_partition, msg_offset,
        date_trunc('second', {f}) AS event_time
 FROM {t} WHERE {f} IS NOT NULL
 """ for t, f in EVENT_TIME_FIELDS.items())

@@ -5,11 +5,10 @@ long as its window was open in its own topic partition, however late the
 partition is delivered.
 
 Resumable totals count every move exactly once however often it is
-delivered and however often the job stops: repeated records are removed by
-streaming deduplication on (partition, offset) in the state store, progress
-is committed in the checkpoint, and each micro-batch's per-item change is
-written to a folder named by its batch id, so a replayed batch overwrites
-its own output.  The table is the sum of the changes.
+delivered and however often the job stops: a ledger of the offsets received
+tells repeated records, and each micro-batch's change per item and its
+quarantine are written to folders named by its batch id, so a replayed batch
+overwrites its own output.  The table is the sum of the changes.
 """
 
 from __future__ import annotations
@@ -17,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwave.operators.quarantine import nulls, split_by_checks
 from tillwave.plans.inventory import HOP, WINDOW, signed_quantity, windowed_net
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
+from tillwave.streaming.ledger import each_record_once
 from tillwave.streaming.log import arrived
-from tillwave.streaming.runner import run_to_end
-from tillwave.streaming.sources import stream_table, use_rocksdb_state
+from tillwave.streaming.sources import stream_table
 
 
 def _windowed_job(spark: SparkSession, tables_dir: str, job: str, slide: str | None,
@@ -43,17 +43,16 @@ def inventory_hopping_stream(spark: SparkSession, tables_dir: str, out_dir: str
     return _windowed_job(spark, tables_dir, "inventory_hopping_stream", HOP, out_dir, max_files_per_trigger)
 
 
-def counted_once(moves: DataFrame) -> DataFrame:
-    """Moves with a type and an item, each record (partition, offset) once."""
-    return (moves.where(F.col("type").isNotNull() & F.col("item").isNotNull())
-            .dropDuplicates(["msg_partition", "msg_offset"]))
+MOVE_CHECKS = ("item", "type")
 
 
-def _write_item_changes(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy("item").agg(
+def _write_item_changes(out: Outputs):
+    def write(moves: DataFrame, number: int) -> None:
+        split = split_by_checks(moves, nulls(*MOVE_CHECKS))
+        split.rejected.write.mode("overwrite").parquet(out.path(f"quarantine/batch_id={number}"))
+        changes = split.valid.groupBy("item").agg(
             F.sum(signed_quantity(F.col("type"), F.col("quantity"))).alias("net_quantity"))
-        changes.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        changes.write.mode("overwrite").parquet(out.path(f"changes/batch_id={number}"))
     return write
 
 
@@ -67,11 +66,9 @@ def resumable_stock_totals(spark: SparkSession, tables_dir: str, out_dir: str |
     """Process the moves available now into the totals table, resuming from
     the saved progress of earlier runs with the same ``out_dir``."""
     use_utc(spark)
-    use_rocksdb_state(spark)
     out = Outputs(spark, "resumable_stock_totals", out_dir)
     moves = stream_table(spark, tables_dir, "stock_moves", max_files_per_trigger=max_files_per_trigger)
-    run_to_end(counted_once(moves), out.path("_checkpoint"),
-               foreach_batch=_write_item_changes(out.path("changes")))
+    each_record_once(out, moves, _write_item_changes(out))
     return stock_totals(spark, out.path("changes"))
 
 

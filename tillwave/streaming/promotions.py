@@ -1,9 +1,8 @@
 """The strict promotion decoder on the promotion stream, resumable.
 
-Each micro-batch adds to the published promotions, the quarantined records
-(with their raw value and reasons) and the labelled audit table what they do
-not hold yet.  So a redelivered record or a replayed batch adds nothing, and a
-record counts however late it arrives.
+Each micro-batch writes the promotions of records not received before, the
+quarantined ones (with their raw value and reasons) and the labelled audit table
+to folders of its own.
 """
 
 from __future__ import annotations
@@ -14,20 +13,20 @@ from pyspark.sql import functions as F
 from tillwave.plans.promotions import strict_promotions
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
-from tillwave.streaming.runner import run_to_end
+from tillwave.streaming.ledger import each_record_once
 from tillwave.streaming.sources import stream_table
 
 RECORD = ["msg_partition", "msg_offset"]
 
 
 def _write_batch(out: Outputs):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        split = strict_promotions(batch)
+    def write(new: DataFrame, number: int) -> None:
+        split = strict_promotions(new)
         for label, rows in (("promotions_upper", split.valid), ("quarantine", split.rejected)):
-            out.add(rows, label, RECORD, [])
-            out.add(rows.withColumn("audit_label", F.lit(label)), f"audit/label={label}", RECORD, [])
-        batch.unpersist()
+            rows.write.mode("overwrite").parquet(out.path(f"{label}/batch_id={number}"))
+            written = out.spark.read.schema(rows.schema).parquet(out.path(f"{label}/batch_id={number}"))
+            written.withColumn("audit_label", F.lit(label)).write.mode("overwrite").parquet(
+                out.path(f"audit/label={label}/batch_id={number}"))
     return write
 
 
@@ -37,5 +36,5 @@ def promotion_code_upper_stream(spark: SparkSession, tables_dir: str, out_dir: s
     use_utc(spark)
     out = Outputs(spark, "promotion_code_upper_stream", out_dir)
     records = stream_table(spark, tables_dir, "promo_records", max_files_per_trigger=max_files_per_trigger)
-    run_to_end(records, out.path("_checkpoint"), foreach_batch=_write_batch(out))
+    each_record_once(out, records, _write_batch(out))
     return out.read("promotions_upper").select(*RECORD, "promotion_code", "value")
