@@ -51,6 +51,13 @@ def test_archive_takes_only_new_records(spark, tmp_path):
     assert sorted(r.msg_offset for r in kept.collect()) == [1, 2, 3]
 
 
+def test_archive_writes_few_files_a_day(spark, tmp_path):
+    out = Outputs(spark, "archive", str(tmp_path))
+    records = table(spark, "flash_votes", [rec(i, customer_id="c") for i in range(200)]).repartition(40)
+    assert archive.archived(out, records, "flash_votes").count() == 200
+    assert len(list(tmp_path.glob("archive/flash_votes/archive_date=*/*.parquet"))) <= 8
+
+
 def test_shop_requests_get_a_number_by_endpoint(spark, tmp_path):
     schema = ("request_id long, received_at timestamp, endpoint string, online_order_number string, "
               "payment_date_time timestamp, payment_method string, purchase_amount int, operating_system string, "

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillwave.sources.topics import distinct_records, read_table, record_identit
 
 TOPIC_TABLES = ["order_events", "promo_records", "feedback_posts", "stock_moves", "web_orders", "web_payments",
                 "member_log", "design_votes", "pref_events", "flash_votes", "app_purchases"]
+TABLES_AT_ONCE = 4
 
 
 def archived(out: Outputs, records: DataFrame, name: str) -> DataFrame:
@@ -32,11 +34,18 @@ def day_report(records: DataFrame, name: str) -> DataFrame:
 
 
 def topic_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive every topic table; with the same ``out_dir``, a later run adds only what is new."""
+    """Archive every topic table; with the same ``out_dir``, a later run adds only what is new.
+
+    A few tables are written at a time, so that a small one leaves no executor idle.
+    """
     use_utc(spark)
     out = Outputs(spark, "topic_archive", out_dir)
-    reports = [day_report(archived(out, read_table(spark, tables_dir, name), name), name) for name in TOPIC_TABLES]
-    return functools.reduce(DataFrame.unionByName, reports)
+
+    def report(name: str) -> DataFrame:
+        return day_report(archived(out, read_table(spark, tables_dir, name), name), name)
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        return functools.reduce(DataFrame.unionByName, pool.map(report, TOPIC_TABLES))
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views.

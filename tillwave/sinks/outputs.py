@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tillwave.session import scratch_path
 
+FILES_PER_FOLDER = 8
 JSON_OUT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
 
@@ -74,13 +75,24 @@ class Outputs:
         return self.read(name)
 
     def add(self, df: DataFrame, name: str, keys: list[str], parts: list[str]) -> DataFrame:
-        """Append the rows whose ``keys`` the table ``name`` lacks, in folders by ``parts``; the whole table."""
+        """Append the rows whose ``keys`` the table ``name`` lacks, in folders by ``parts``; the whole table.
+
+        Rows with the same ``keys`` must have the same ``parts``: only the folders
+        that ``df`` has rows for, by the last of them, are compared.
+        """
         # Without rows this only makes the folder, so that it can be read.
         df.limit(0).write.mode("append").partitionBy(*parts).parquet(self.path(name))
-        table = self.spark.read.schema(df.schema).parquet(self.path(name))
-        known = table.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        known = self.spark.read.schema(df.schema).parquet(self.path(name))
+        if parts:
+            touched = [row[0] for row in df.select(parts[-1]).distinct().collect()]  # one row for each folder
+            known = known.where(F.col(parts[-1]).isin([part for part in touched if part is not None])
+                                | (F.col(parts[-1]).isNull() if None in touched else F.lit(False)))
+        known = known.select(*[F.col(k).alias(f"_{k}") for k in keys])
         same = functools.reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-        df.join(known, same, "left_anti").write.mode("append").partitionBy(*parts).parquet(self.path(name))
+        new = df.join(known, same, "left_anti")
+        if parts:  # gathered by folder, so that not every task writes a file to each; a large folder gets a few
+            new = new.repartition(*parts, F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_FOLDER)))
+        new.write.mode("append").partitionBy(*parts).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def upsert(self, rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
