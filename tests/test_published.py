@@ -18,8 +18,8 @@ def test_only_changed_totals_are_published(spark, tmp_path):
             add_installment(table(spark, "stock_moves", new), tables, "stock_moves")
         got = updates.inventory_gross_stream(spark, tables, out_dir=out)
     assert {tuple(r) for r in got.collect()} == {("a", 7), ("b", 1)}
-    published = spark.read.parquet(f"{out}/totals").collect()
-    assert sorted((r.run, r.item, r.total_quantity) for r in published) == [(1, "a", 5), (1, "b", 1), (2, "a", 7)]
+    published = spark.read.parquet(f"{out}/totals/changes").collect()
+    assert sorted((r.batch_id, r.item, r.total_quantity) for r in published) == [(0, "a", 5), (0, "b", 1), (1, "a", 7)]
 
 
 def test_withdrawn_votes_are_published_as_a_deletion(spark, tmp_path):
@@ -29,7 +29,7 @@ def test_withdrawn_votes_are_published_as_a_deletion(spark, tmp_path):
         add_installment(table(spark, "design_votes", [vote | {"vote_date_time": vote["msg_time"]}]), tables, "vote_changes")
         got = updates.design_vote_changelog_stream(spark, tables, out_dir=out).collect()
         assert [tuple(r) for r in got] == [("u", color, None, color is None)]
-    assert spark.read.parquet(f"{out}/changelog").count() == 2
+    assert spark.read.parquet(f"{out}/changelog/changes").count() == 2
 
 
 def test_orders_are_routed_once_across_restarts(spark, tmp_path):

@@ -10,17 +10,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, spilling beyond memory)
-    unless the session already names a state store provider."""
-    current = spark.conf.get(STATE_PROVIDER, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_PROVIDER, ROCKSDB)
-
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, *,
                  max_files_per_trigger: int | None = None) -> DataFrame:

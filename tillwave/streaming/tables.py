@@ -1,14 +1,10 @@
 """Changelog topics kept as written tables, resumably.
 
-Each micro-batch writes two folders named by its batch id: the records it
-quarantines, and for every key the batch touched, the batch's last record of
-that key together with its arrival position.  A replayed batch overwrites
-its own folders, so nothing is counted twice across restarts.  The table is
-the record with the greatest arrival position per key over all update
-folders, minus deleted keys: an aggregation partially combined before its
-shuffle, and correct even if batches were cut in any order.
-
-No state store is involved; the update folders are the table's log.
+Each micro-batch is reduced to the last record of every key, within each task
+before the shuffle, and the table takes up those that arrived later than what
+it has.  Deleted keys stay as such, so that an older record that comes late
+does not bring them back.  Records that lack a field go to the quarantine of
+their batch.
 """
 
 from __future__ import annotations
@@ -23,49 +19,38 @@ from tillwave.plans.customers import CART_TOPIC, WISHLIST_TOPIC
 from tillwave.plans.members import PREMIUM_USER, SUBSCRIPTION_USER
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
+from tillwave.sinks.versions import POSITION, VersionedTable
+from tillwave.sources.topics import arrival_order
 from tillwave.streaming.runner import run_to_end
 from tillwave.streaming.sources import stream_table
 
-POSITION = ["msg_time", "msg_partition", "msg_offset"]
+Prepare = Callable[[DataFrame], DataFrame]
 
 
-def latest_per_key(records: DataFrame, keys: list[str], values: list[str], deleted: Column) -> DataFrame:
-    """Per key, the last record's values, its deletion flag and its arrival position."""
-    last = F.max_by(F.struct(deleted.alias("deleted"), *[F.col(v) for v in values],
-                             F.struct(*POSITION).alias("position")), F.struct(*POSITION))
-    return records.groupBy(*keys).agg(last.alias("_u")).select(*keys, "_u.*")
-
-
-def current_table(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The table: the latest update per key by arrival position, deleted keys dropped."""
-    last = F.max_by(F.struct("deleted", *values), F.col("position"))
-    table = updates.groupBy(*keys).agg(last.alias("_u"))
-    return table.where(~F.col("_u.deleted")).select(*keys, *[F.col(f"_u.{v}").alias(v) for v in values])
-
+def _run(spark: SparkSession, tables_dir: str, topic_table: str, job: str, prepare: Prepare, checks: dict[str, Column],
+         keys: list[str], value: str, value_type: str, deleted: Column, out_dir: str | None,
+         max_files_per_trigger: int | None) -> DataFrame:
+    """The last ``value`` of each of ``keys``, without those whose last record is ``deleted``."""
+    use_utc(spark)
+    out = Outputs(spark, job, out_dir)
+    schema = ", ".join([*[f"{key} string" for key in keys], f"{value} {value_type}", "deleted boolean", POSITION])
+    table, at = VersionedTable(out, "table", schema, keys), F.struct(*arrival_order())
 
-def upsert_batches(out: Outputs, checks: dict[str, Column], keys: list[str], values: list[str],
-                   deleted: Callable[[], Column]) -> Callable[[DataFrame, int], None]:
-    """The per-batch writer: quarantine and per-key updates, both keyed by batch id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def take(batch: DataFrame, number: int) -> None:
         batch = batch.persist()
         split = split_by_checks(batch, checks)
-        split.rejected.write.mode("overwrite").parquet(out.path(f"quarantine/batch_id={batch_id}"))
-        latest_per_key(split.valid, keys, values, deleted()).write.mode("overwrite").parquet(
-            out.path(f"updates/batch_id={batch_id}"))
+        split.rejected.write.mode("overwrite").parquet(out.path(f"quarantine/batch_id={number}"))
+        last = split.valid.groupBy(*keys).agg(F.max_by(value, at).alias(value), F.max_by(deleted, at).alias("deleted"),
+                                              F.max(at).alias("position"))
+        table.upsert(last, number)
         batch.unpersist()
-    return write
-
 
-def _run(spark: SparkSession, tables_dir: str, table: str, job: str, prepare, checks, keys, values, deleted,
-         out_dir: str | None, max_files_per_trigger: int | None) -> tuple[Outputs, DataFrame]:
-    use_utc(spark)
-    out = Outputs(spark, job, out_dir)
-    records = prepare(stream_table(spark, tables_dir, table, max_files_per_trigger=max_files_per_trigger))
-    run_to_end(records, out.path("_checkpoint"), foreach_batch=upsert_batches(out, checks, keys, values, deleted))
-    return out, current_table(spark.read.parquet(out.path("updates")), keys, values)
+    records = prepare(stream_table(spark, tables_dir, topic_table, max_files_per_trigger=max_files_per_trigger))
+    run_to_end(records, out.path("_checkpoint"), foreach_batch=take)
+    return table.current().where(~F.col("deleted")).select(*keys, value)
 
 
-def _user_changelog(topic: str):
+def _user_changelog(topic: str) -> Prepare:
     def prepare(log: DataFrame) -> DataFrame:
         return log.where((F.col("msg_topic") == F.lit(topic)) & F.col("msg_key").isNotNull())
     return prepare
@@ -74,18 +59,18 @@ def _user_changelog(topic: str):
 def subscription_user_table_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscription durations per user, merged batch by batch (insert, update, delete on tombstone)."""
-    _, table = _run(spark, tables_dir, "member_log", "subscription_user_table_stream",
-                    _user_changelog(SUBSCRIPTION_USER), {}, ["msg_key"], ["duration"],
-                    lambda: F.col("tombstone"), out_dir, max_files_per_trigger)
+    table = _run(spark, tables_dir, "member_log", "subscription_user_table_stream",
+                 _user_changelog(SUBSCRIPTION_USER), {}, ["msg_key"], "duration", "string",
+                 F.col("tombstone"), out_dir, max_files_per_trigger)
     return table.select(F.col("msg_key").alias("username"), "duration")
 
 
 def premium_user_table_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Premium levels per user, merged batch by batch (insert, update, delete on tombstone)."""
-    _, table = _run(spark, tables_dir, "member_log", "premium_user_table_stream",
-                    _user_changelog(PREMIUM_USER), {}, ["msg_key"], ["level"],
-                    lambda: F.col("tombstone"), out_dir, max_files_per_trigger)
+    table = _run(spark, tables_dir, "member_log", "premium_user_table_stream",
+                 _user_changelog(PREMIUM_USER), {}, ["msg_key"], "level", "string",
+                 F.col("tombstone"), out_dir, max_files_per_trigger)
     return table.select(F.col("msg_key").alias("username"), "level")
 
 
@@ -98,9 +83,9 @@ def customer_preferences_stream(spark: SparkSession, tables_dir: str, out_dir: s
     """Cart and wishlist items per customer, upserted batch by batch, as the two maps."""
     checks = {"item_name_missing": F.col("item_name").isNull(),
               "event_date_time_missing": F.col("event_date_time").isNull()}
-    _, items = _run(spark, tables_dir, "pref_events", "customer_preferences_stream", _preference_records,
-                    checks, ["customer_id", "msg_topic", "item_name"], ["event_date_time"], lambda: F.lit(False),
-                    out_dir, max_files_per_trigger)
+    items = _run(spark, tables_dir, "pref_events", "customer_preferences_stream", _preference_records,
+                 checks, ["customer_id", "msg_topic", "item_name"], "event_date_time", "timestamp", F.lit(False),
+                 out_dir, max_files_per_trigger)
     entry = F.struct(F.col("item_name"), F.date_format("event_date_time", "yyyy-MM-dd'T'HH:mm:ss"))
     grouped = items.groupBy("customer_id").agg(
         F.collect_list(F.when(F.col("msg_topic") == F.lit(CART_TOPIC), entry)).alias("cart"),

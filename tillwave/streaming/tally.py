@@ -1,92 +1,54 @@
 """Retracting tallies on a stream: counts of current choices that follow changes.
 
-Each voter (or voter and side) has one current choice: the value of their
-last record in arrival order, where a null value withdraws it.  A keyed state
-function per voter turns records into signed changes: when the choice moves
-from ``a`` to ``b`` it emits ``(a, -1)`` and ``(b, +1)``.  Summing the changes
-per choice gives the tally at any point, including choices whose count fell
-back to zero, which a downstream table needs to retract them.
-
-Records of one micro-batch arrive in no particular order and may repeat, so
-the state keeps the arrival position of the current choice and a record
-older than it changes nothing.  The result therefore does not depend on how
-the input was cut into batches.  Every record also emits a zero change for
-its value, so each choice ever named appears in the tally.
-
-State is one small row per voter, shuffled by voter; the changes are shuffled
-by choice and summed with partial aggregation, so a hot choice costs one row
-per task.
+Each voter has one current choice in a group: the value of their last record in
+arrival order, where a null value withdraws it.  A micro-batch is first reduced
+to the last record of each voter, within each task before the shuffle, so a
+voter with most of the records costs one row a task.  Where that record is later
+than the one known, the choice moves from ``a`` to ``b``: the batch publishes
+``(a, -1)`` and ``(b, +1)`` and adds them to the tally.
+
+The result does not depend on how the input was cut into batches, and repeated
+records change nothing.  Every choice ever named stays in the tally, with zero
+if nobody has it, as a downstream table needs that to take it back.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-STATE_SCHEMA = "t long, p int, o long, has_choice boolean, choice string"
-
-# The state function runs in executor Python workers: ship this module's code
-# with the task so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+from tillwave.sinks.outputs import Outputs
+from tillwave.sinks.versions import POSITION, VersionedTable
+from tillwave.sources.topics import arrival_order
+from tillwave.streaming.runner import run_to_end
 
-def _changes(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    batch = batch.sort_values(["_t", "_p", "_o"], kind="stable").drop_duplicates(["_t", "_p", "_o"])
-    if state.exists:
-        t, p, o, has_choice, choice = state.get
-        last = (t, p, o)
-        current = choice if has_choice else None
-    else:
-        last, current = None, None
-    group = batch["_group"].iloc[0]
-    out_choice, out_delta = [], []
-    for t, p, o, value in zip(batch["_t"], batch["_p"], batch["_o"], batch["_value"]):
-        value = None if pd.isna(value) else value
-        if value is not None:
-            out_choice.append(value)
-            out_delta.append(0)
-        pos = (int(t), int(p), int(o))
-        if last is not None and pos <= last:
-            continue
-        last = pos
-        if value != current:
-            if current is not None:
-                out_choice.append(current)
-                out_delta.append(-1)
-            if value is not None:
-                out_choice.append(value)
-                out_delta.append(1)
-            current = value
-    state.update((last[0], last[1], last[2], current is not None, current))
-    yield pd.DataFrame({"group": [group] * len(out_choice), "choice": out_choice,
-                        "delta": pd.Series(out_delta, dtype="int64")})
 
+def keep_tally(out: Outputs, records: DataFrame, votes_of: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Takes up the new records of a stream; the tally as ``group``, ``choice`` and ``voters``.
 
-def vote_changes(records: DataFrame, voter: list[Column], group: Column, value: Column) -> DataFrame:
-    """Signed changes ``(group, choice, delta)`` of the current choice per voter.
-
-    ``records`` carry ``msg_time``, ``msg_partition`` and ``msg_offset``
-    (the arrival order).  ``group`` names the tally a voter's choice counts
-    in (for instance the design dimension); it must be fixed per voter.
-    Works on batch and streaming DataFrames alike.
+    ``votes_of`` turns a micro-batch and its number into ``group``, ``voter`` and
+    ``choice`` with the columns of the order of arrival.
     """
-    keyed = records.select(*[c.alias(f"_k{i}") for i, c in enumerate(voter)],
-                           group.cast("string").alias("_group"), value.cast("string").alias("_value"),
-                           F.unix_micros("msg_time").alias("_t"), F.col("msg_partition").alias("_p"),
-                           F.col("msg_offset").alias("_o"))
-    keys = [f"_k{i}" for i in range(len(voter))]
-    return keyed.groupBy(*keys).applyInPandasWithState(
-        _changes, "group string, choice string, delta long", STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def tally_of(changes: DataFrame) -> DataFrame:
-    """The tally: the sum of the changes per (group, choice), zeros included."""
-    return changes.groupBy("group", "choice").agg(F.sum("delta").alias("count"))
+    current = VersionedTable(out, "current_votes", f"group string, voter string, choice string, replaced string, {POSITION}",
+                             ["group", "voter"])
+    tally = VersionedTable(out, "tally", "group string, choice string, voters long", ["group", "choice"])
+
+    def take(batch: DataFrame, number: int) -> None:
+        batch = batch.persist()
+        votes, at = votes_of(batch, number).where(F.col("voter").isNotNull()), F.struct(*arrival_order())
+        last = votes.groupBy("group", "voter").agg(F.max_by("choice", at).alias("choice"), F.max(at).alias("position"))
+        moved = current.upsert(last, number, replaced={"replaced": "choice"}).where(~F.col("choice").eqNullSafe(F.col("replaced")))
+        moves = moved.select("group", "voter", F.inline(F.array(
+            F.struct(F.col("replaced").alias("choice"), F.lit(-1).alias("change")),
+            F.struct(F.col("choice"), F.lit(1).alias("change"))))).where(F.col("choice").isNotNull())
+        moves.write.mode("overwrite").parquet(out.path(f"changes/batch_id={number}"))
+        written = out.spark.read.schema(moves.schema).parquet(out.path(f"changes/batch_id={number}"))
+        named = votes.where(F.col("choice").isNotNull()).select("group", "choice", F.lit(0).alias("change"))
+        tally.add(written.drop("voter").unionByName(named).groupBy("group", "choice")
+                  .agg(F.sum("change").alias("voters")), number)
+        batch.unpersist()
+
+    run_to_end(records, out.path("_checkpoint"), foreach_batch=take)
+    return tally.current()

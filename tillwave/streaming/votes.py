@@ -1,74 +1,62 @@
-"""The flash-sale and design-vote tallies maintained on streams, with retractions.
-
-Each job writes the signed change log of the current choices (file sink,
-exactly once) and returns the tally as the sum of all changes so far, which
-keeps choices whose count fell to zero.
-"""
+"""The flash-sale and design-vote tallies maintained on streams, with retractions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwave.operators.quarantine import rejected_records
+from tillwave.operators.quarantine import nulls, split_by_checks
 from tillwave.plans.votes import COLOR_TOPIC, gate
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
 from tillwave.sources.topics import record_identity
-from tillwave.streaming.runner import run_to_end
-from tillwave.streaming.sources import stream_table, use_rocksdb_state
-from tillwave.streaming.tally import tally_of, vote_changes
-
+from tillwave.streaming.sources import stream_table
+from tillwave.streaming.tally import keep_tally
 
-def flash_vote_changes(votes: DataFrame) -> DataFrame:
-    """Signed changes of each customer's current flash-sale vote."""
-    keyed = votes.where(F.col("customer_id").isNotNull())
-    return vote_changes(keyed, [F.col("customer_id")], F.lit("item_name"), F.col("item_name"))
+ARRIVAL = ["msg_time", "msg_partition", "msg_offset"]
 
 
-def design_vote_changes(votes: DataFrame) -> DataFrame:
-    """Signed changes of each user's current colour and layout (one state per user and side)."""
-    keyed = votes.where(F.col("vote_date_time").isNotNull() & F.col("msg_key").isNotNull())
-    is_color = F.col("msg_topic") == F.lit(COLOR_TOPIC)
-    dimension = F.when(is_color, F.lit("color")).otherwise(F.lit("layout"))
-    value = F.when(is_color, F.col("color")).otherwise(F.col("layout"))
-    return vote_changes(keyed, [F.col("msg_key"), F.col("msg_topic")], dimension, value)
+def _item_votes(votes: DataFrame, _: int) -> DataFrame:
+    return votes.select(F.lit("item_name").alias("group"), F.col("customer_id").alias("voter"),
+                        F.col("item_name").alias("choice"), *ARRIVAL)
 
 
-def _run(spark: SparkSession, tables_dir: str, table: str, changes_of, job: str,
-         out_dir: str | None, max_files_per_trigger: int | None) -> DataFrame:
-    use_utc(spark)
-    use_rocksdb_state(spark)
-    out = Outputs(spark, job, out_dir)
-    changes = changes_of(stream_table(spark, tables_dir, table, max_files_per_trigger=max_files_per_trigger))
-    run_to_end(changes, out.path("_checkpoint"), path=out.path("changes"))
-    return tally_of(spark.read.parquet(out.path("changes")))
+def design_votes(out: Outputs):
+    """Each user's colours and layouts; votes without a time go to the quarantine of their batch."""
+    def split(votes: DataFrame, number: int) -> DataFrame:
+        dated = split_by_checks(votes, nulls("vote_date_time"))
+        dated.rejected.dropDuplicates(record_identity(votes)).write.mode("overwrite").parquet(
+            out.path(f"quarantine/batch_id={number}"))
+        is_color = F.col("msg_topic") == F.lit(COLOR_TOPIC)
+        return dated.valid.select(F.when(is_color, F.lit("color")).otherwise(F.lit("layout")).alias("group"),
+                                  F.col("msg_key").alias("voter"),
+                                  F.when(is_color, F.col("color")).otherwise(F.col("layout")).alias("choice"), *ARRIVAL)
+    return split
 
 
 def flash_sale_tally_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    tally = _run(spark, tables_dir, "flash_votes", flash_vote_changes, "flash_sale_tally_stream", out_dir,
-                 max_files_per_trigger)
-    return tally.select(F.col("choice").alias("item_name"), F.col("count").alias("votes"))
+    """Customers whose last vote is each item, for every item ever voted for."""
+    use_utc(spark)
+    votes = stream_table(spark, tables_dir, "flash_votes", max_files_per_trigger=max_files_per_trigger)
+    tally = keep_tally(Outputs(spark, "flash_sale_tally_stream", out_dir), votes, _item_votes)
+    return tally.select(F.col("choice").alias("item_name"), F.col("voters").alias("votes"))
 
 
 def design_vote_tally_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Users per colour and layout; votes without a time are quarantined."""
+    """Users whose last vote is each colour and each layout, for all ever voted for."""
+    use_utc(spark)
     out = Outputs(spark, "design_vote_tally_stream", out_dir)
-    undated = {"vote_date_time_missing": F.col("vote_date_time").isNull()}
     votes = stream_table(spark, tables_dir, "design_votes", max_files_per_trigger=max_files_per_trigger)
-    run_to_end(votes.where(F.col("vote_date_time").isNull()), out.path("_checkpoint_undated"), path=out.path("undated"))
-    found = spark.read.schema(votes.schema).parquet(out.path("undated"))
-    out.quarantine(rejected_records(found, undated, record_identity(found)))
-    tally = _run(spark, tables_dir, "design_votes", design_vote_changes, "design_vote_tally_stream", out.root,
-                 max_files_per_trigger)
-    return tally.select(F.col("group").alias("dimension"), "choice", F.col("count").alias("users"))
+    tally = keep_tally(out, votes, design_votes(out))
+    return tally.select(F.col("group").alias("dimension"), "choice", F.col("voters").alias("users"))
 
 
 def flash_sale_gated_tally_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The flash-sale tally over votes cast in the sale period, with retractions, resumable."""
-    tally = _run(spark, tables_dir, "flash_votes", lambda v: flash_vote_changes(gate(v)),
-                 "flash_sale_gated_tally_stream", out_dir, max_files_per_trigger)
-    return tally.select(F.col("choice").alias("item_name"), F.col("count").alias("votes"))
+    """The flash-sale tally over votes cast in the sale period."""
+    use_utc(spark)
+    votes = gate(stream_table(spark, tables_dir, "flash_votes", max_files_per_trigger=max_files_per_trigger))
+    tally = keep_tally(Outputs(spark, "flash_sale_gated_tally_stream", out_dir), votes, _item_votes)
+    return tally.select(F.col("choice").alias("item_name"), F.col("voters").alias("votes"))
