@@ -8,7 +8,7 @@ from tests.conftest import tables_root
 from tests.helpers import assert_matches_sql
 from tillwave.plans import archive, intake
 from tillwave.plans import commodity, customers, feedback, inventory, members, orders, payments, promotions
-from tillwave.plans import records, votes
+from tillwave.plans import records, sales, votes
 from tillwave.streaming import commodity as commodity_stream
 from tillwave.streaming import updates
 
@@ -73,6 +73,12 @@ JOBS = [
     (votes.design_vote_tally, votes.DESIGN_TALLY_SQL),
     (votes.flash_sale_tally, votes.FLASH_TALLY_SQL),
     (votes.flash_sale_gated_tally, votes.FLASH_GATED_TALLY_SQL),
+    (votes.flash_sale_standings, votes.STANDINGS_SQL),
+    (archive.topic_replay, archive.REPLAY_SQL),
+    (payments.payment_reconciliation, payments.SETTLEMENT_SQL),
+    (customers.wishlist_conversion, customers.WISH_CONVERSION_SQL),
+    (sales.sales_report, sales.SALES_SQL),
+    (sales.order_stock_check, sales.STOCK_AT_ORDER_SQL),
 ]
 
 

@@ -36,7 +36,7 @@ def files_by_day(folder):
 def partition_filters(df):
     """The partition columns by which the scan chooses the folders to open."""
     plan = df._jdf.queryExecution().executedPlan().treeString()
-    return set(re.findall(r"[a-z]+(?=#)", re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan)[1]))
+    return set(re.findall(r"[a-z_]+(?=#)", re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan)[1]))
 
 
 @pytest.mark.parametrize("job, batch_job, kept", [

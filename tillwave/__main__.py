@@ -15,7 +15,7 @@ import argparse
 import sys
 
 from tillwave.plans import commodity, customers, feedback, inventory, members, orders, payments, promotions
-from tillwave.plans import archive, intake, records, votes
+from tillwave.plans import archive, intake, records, sales, votes
 from tillwave.streaming import commodity as commodity_stream
 from tillwave.streaming import inventory as inventory_stream
 from tillwave.streaming import offers as offers_stream
@@ -95,6 +95,12 @@ JOBS = {
     "shop_intake": intake.shop_intake,
     "order_line_trace": intake.order_line_trace,
     "topic_archive": archive.topic_archive,
+    "topic_replay": archive.topic_replay,
+    "payment_reconciliation": payments.payment_reconciliation,
+    "wishlist_conversion": customers.wishlist_conversion,
+    "flash_sale_standings": votes.flash_sale_standings,
+    "sales_report": sales.sales_report,
+    "order_stock_check": sales.order_stock_check,
     "inventory_hour_corrections": inventory.inventory_hour_corrections,
     "member_profile": members.member_profile,
     "commodity_routing_stream": commodity_stream.commodity_routing_stream,

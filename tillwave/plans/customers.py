@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwave.functions.timefmt import iso_seconds
-from tillwave.operators.quarantine import rejected_records, split_by_checks
+from tillwave.operators.prefix import Fold, running_fold
+from tillwave.operators.quarantine import nulls, rejected_records, split_by_checks
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
 from tillwave.sources.topics import arrival_order, distinct_records, read_table, record_identity
@@ -50,6 +51,30 @@ def preferences(events: DataFrame) -> DataFrame:
         F.map_from_entries(F.array_sort(F.col("cart"))).alias("shopping_cart_items"))
 
 
+def wish_conversion(events: DataFrame) -> DataFrame:
+    """Per item: customers who wished for it, those who put it in their cart later, and the median time between.
+
+    The median is read off running counts of the distinct times, so an item that
+    most customers want is spread over its minutes of waiting.
+    """
+    recs, pair, at = preference_events(events), ["customer_id", "item_name"], F.col("event_date_time")
+    wishes = recs.where(F.col("msg_topic") == WISHLIST_TOPIC).groupBy(*pair).agg(F.min(at).alias("wished"))
+    carts = recs.where(F.col("msg_topic") == CART_TOPIC).select(*pair, at.alias("carted"))
+    waited = F.unix_micros(F.min("carted")) - F.unix_micros(F.first("wished"))
+    found = carts.join(wishes, pair).where(F.col("carted") >= F.col("wished")).groupBy(*pair).agg(waited.alias("waited"))
+    times = found.groupBy("item_name", "waited").agg(F.count(F.lit(1)).alias("n"))
+    placed = running_fold(times, ["item_name"], [F.col("waited")], F.floor(F.col("waited") / F.lit(60_000_000)),
+                          [Fold("upto", "sum", F.col("n"))])
+    totals = times.groupBy("item_name").agg(F.sum("n").alias("fulfilled"))
+    # The middle two places, which are the same if the number is odd.
+    middle = [F.floor((F.col("fulfilled") + more) / 2) for more in (1, 2)]
+    hits = sum((F.when(place.between(F.col("upto") - F.col("n") + 1, F.col("upto")), 1).otherwise(0) for place in middle), F.lit(0))
+    medians = (placed.join(totals, "item_name").groupBy("item_name", "fulfilled")
+               .agg((F.sum(F.col("waited") * hits) / F.lit(2_000_000)).alias("median_seconds")))
+    return (wishes.groupBy("item_name").agg(F.count(F.lit(1)).alias("wishes")).join(medians, "item_name", "left")
+            .select("item_name", "wishes", F.coalesce("fulfilled", F.lit(0).cast("long")).alias("fulfilled"), "median_seconds"))
+
+
 PURCHASE_COLUMNS = ["msg_topic", "msg_partition", "msg_offset", "msg_key", "purchase_number",
                     "purchase_amount", "browser", "mobile_app_version", "operating_system", "location"]
 
@@ -80,6 +105,15 @@ def purchase_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return out.table(merged_purchases(read_table(spark, tables_dir, "app_purchases")), "purchases")
 
 
+def wishlist_conversion(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How wishes turn into carts; records without an item or a time are quarantined."""
+    use_utc(spark)
+    out = Outputs(spark, "wishlist_conversion", out_dir)
+    events = read_table(spark, tables_dir, "pref_events")
+    out.quarantine(rejected_records(events, nulls("item_name", "event_date_time"), record_identity(events)))
+    return out.table(wish_conversion(events), "conversion")
+
+
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.
 
 PREFERENCES_SQL = f"""
@@ -106,3 +140,13 @@ MERGED_PURCHASES_SQL = f"""
 SELECT DISTINCT {", ".join(PURCHASE_COLUMNS)} FROM app_purchases
 WHERE msg_topic IN ('{MOBILE_TOPIC}', '{WEB_TOPIC}')
 """
+
+WISH_CONVERSION_SQL = f"""
+WITH rec AS (SELECT * FROM pref_events WHERE item_name IS NOT NULL AND event_date_time IS NOT NULL AND customer_id IS NOT NULL),
+wish AS (SELECT customer_id, item_name, min(event_date_time) AS wished FROM rec WHERE msg_topic = '{WISHLIST_TOPIC}' GROUP BY ALL),
+met AS (SELECT w.customer_id, w.item_name, wished, min(r.event_date_time) AS carted
+  FROM wish w LEFT JOIN rec r ON r.customer_id = w.customer_id AND r.item_name = w.item_name
+    AND r.msg_topic = '{CART_TOPIC}' AND r.event_date_time >= wished GROUP BY ALL)
+SELECT item_name, count(*) AS wishes, count(carted) AS fulfilled, median(epoch_us(carted) - epoch_us(wished)) / 1000000 AS median_seconds
+FROM met GROUP BY item_name
+"""

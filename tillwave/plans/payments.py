@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwave.operators.interval import interval_join
 from tillwave.operators.quarantine import rejected_records, split_by_checks
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
-from tillwave.sources.topics import distinct_records, read_table, record_identity
+from tillwave.sources.topics import arrival_order, distinct_records, read_table, record_identity
 
 BAND = dt.timedelta(hours=1)
 
@@ -74,6 +74,40 @@ def payment_delays(orders: DataFrame, payments: DataFrame, band: dt.timedelta =
                  F.count(F.when(F.col("delay") < 0, F.lit(1))).alias("paid_before_order")))
 
 
+def settlement(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order number: its orders, its payments, those within an hour of an order, and what follows from them.
+
+    Orders are reduced to their first and last time in each hour.  A payment lies
+    within an hour of any order of its own hour, and of the hours beside it their
+    nearest order decides.  So no payment is compared with single orders, however
+    many records an order number has.
+    """
+    number, hour = F.col("online_order_number"), F.col("hour")
+    orders, payments = (distinct_records(side.where(number.isNotNull())) for side in (orders, payments))
+
+    def hour_of(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / F.lit(3_600_000_000))
+
+    hours = (orders.where("order_date_time IS NOT NULL").groupBy(number, hour_of("order_date_time").alias("hour"))
+             .agg(F.min("order_date_time").alias("first"), F.max("order_date_time").alias("last")))
+    near = (hours.select(number, F.explode(F.array(hour - 1, hour, hour + 1)).alias("near_hour"), "hour", "first", "last")
+            .groupBy(number, F.col("near_hour").alias("hour"))
+            .agg(F.max(hour == F.col("near_hour")).alias("same_hour"),
+                 F.max(F.when(hour < F.col("near_hour"), F.col("last"))).alias("order_before"),
+                 F.min(F.when(hour > F.col("near_hour"), F.col("first"))).alias("order_after")))
+    paid, band = F.col("payment_date_time"), F.make_dt_interval(hours=F.lit(1))
+    matched = F.col("same_hour") | (F.col("order_before") >= paid - band) | (F.col("order_after") <= paid + band)
+    paid_orders = (payments.withColumn("hour", hour_of("payment_date_time")).join(near, ["online_order_number", "hour"], "left")
+                   .groupBy(number).agg(F.count(F.lit(1)).alias("payments"), F.count_if(matched).alias("matched_payments")))
+    placed = orders.groupBy(number).agg(F.count(F.lit(1)).alias("order_records"),
+                                        F.max_by("total_amount", F.struct(*arrival_order())).alias("total_amount"))
+    counts = ["order_records", "payments", "matched_payments"]
+    both = placed.join(paid_orders, "online_order_number", "full").fillna(0, counts)
+    status = (F.when(F.col("order_records") == 0, "no_order").when(F.col("payments") == 0, "unpaid")
+              .when(F.col("matched_payments") == 0, "unmatched").when(F.col("payments") == 1, "paid").otherwise("paid_again"))
+    return both.select(number, "order_records", "total_amount", "payments", "matched_payments", status.alias("status"))
+
+
 # Jobs over a folder of topic tables.  Each quarantines the records without
 # an event time and publishes the joined rows keyed by order number.
 
@@ -109,6 +143,13 @@ def payment_delay_by_method(spark: SparkSession, tables_dir: str, out_dir: str |
     return out.table(delays, "payment_delays")
 
 
+def payment_reconciliation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which orders are paid, unpaid, paid again or at the wrong time, and which payments have no order."""
+    use_utc(spark)
+    settled = settlement(read_table(spark, tables_dir, "web_orders"), read_table(spark, tables_dir, "web_payments"))
+    return Outputs(spark, "payment_reconciliation", out_dir).table(settled, "settlement")
+
+
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.
 
 def _match_sql(join: str) -> str:
@@ -142,3 +183,18 @@ SELECT upper(trim(payment_method)) AS payment_method, count(*) AS payments,
        count(*) FILTER (WHERE payment_date_time < order_date_time) AS paid_before_order
 FROM m GROUP BY upper(trim(payment_method))
 """
+
+SETTLEMENT_SQL = """
+WITH o AS (SELECT * FROM web_orders WHERE online_order_number IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset) = 1),
+p AS (SELECT *, EXISTS (SELECT 1 FROM o WHERE o.online_order_number = w.online_order_number AND w.payment_date_time
+    BETWEEN o.order_date_time - INTERVAL 1 HOUR AND o.order_date_time + INTERVAL 1 HOUR) AS matched
+  FROM web_payments w WHERE online_order_number IS NOT NULL QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset) = 1),
+os AS (SELECT online_order_number, count(*) AS n, arg_max_null(total_amount, (msg_time, msg_partition, msg_offset)) AS total_amount FROM o GROUP BY ALL),
+ps AS (SELECT online_order_number, count(*) AS n, count(*) FILTER (matched) AS matched FROM p GROUP BY ALL)
+SELECT online_order_number, coalesce(os.n, 0) AS order_records, total_amount, coalesce(ps.n, 0) AS payments,
+  coalesce(matched, 0) AS matched_payments,
+  CASE WHEN os.n IS NULL THEN 'no_order' WHEN ps.n IS NULL THEN 'unpaid' WHEN matched = 0 THEN 'unmatched'
+       WHEN ps.n = 1 THEN 'paid' ELSE 'paid_again' END AS status
+FROM os FULL JOIN ps USING (online_order_number)
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwave.operators.changelog import latest_by_key
@@ -134,6 +134,28 @@ def tally(votes: DataFrame) -> DataFrame:
     return current_votes(votes).groupBy("item_name").agg(F.count(F.lit(1)).alias("votes"))
 
 
+def standings(votes: DataFrame, start: dt.datetime = SALE_START, end: dt.datetime = SALE_END,
+              step: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Votes and place of every item at each ``step`` of the sale, by the customers' last votes until then.
+
+    A customer is reduced to the last vote of each step, which then holds until
+    the step of the next one.
+    """
+    seconds, at = int(step.total_seconds()), F.struct(*arrival_order())
+    since = F.unix_micros("msg_time") - F.lit(int(start.timestamp()) * 1_000_000)
+    moment = F.greatest(F.ceil(since / F.lit(seconds * 1_000_000)), F.lit(1)).cast("int")
+    steps = int((end - start) / step)
+    last = (gate(votes, start, start + steps * step).where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id", moment.alias("moment")).agg(F.max_by("item_name", at).alias("item_name")))
+    until = F.coalesce(F.lead("moment").over(Window.partitionBy("customer_id").orderBy("moment")) - 1, F.lit(steps))
+    held = last.withColumn("until", until).where(F.col("item_name").isNotNull()).select(
+        "item_name", F.explode(F.sequence("moment", "until")).alias("moment"))
+    counted = held.groupBy("moment", "item_name").agg(F.count(F.lit(1)).alias("votes"))
+    place = F.rank().over(Window.partitionBy("moment").orderBy(F.desc("votes"))).cast("long")
+    return counted.select(F.timestamp_seconds(F.lit(int(start.timestamp())) + F.col("moment") * seconds).alias("standing_time"),
+                          "item_name", "votes", place.alias("place"))
+
+
 # Jobs over a folder of topic tables.
 
 def _design(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,6 +228,11 @@ def flash_sale_gated_tally(spark: SparkSession, tables_dir: str, out_dir: str |
     return _counted(out, gated)
 
 
+def flash_sale_standings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How the flash sale went, hour by hour."""
+    return Outputs(spark, "flash_sale_standings", out_dir).table(standings(_flash(spark, tables_dir)), "standings")
+
+
 # Reference SQL (DuckDB dialect) over the topic tables registered as views.
 
 _DESIGN_SQL = f"""
@@ -286,3 +313,13 @@ SELECT n.dimension, n.choice, count(cur.choice) AS users
 FROM named n LEFT JOIN cur ON cur.dimension = n.dimension AND cur.choice = n.choice
 GROUP BY n.dimension, n.choice
 """
+
+STANDINGS_SQL = f"""
+WITH moment AS (SELECT unnest(generate_series(TIMESTAMPTZ '{SALE_START.isoformat()}' + INTERVAL 1 HOUR,
+  TIMESTAMPTZ '{SALE_END.isoformat()}', INTERVAL 1 HOUR)) AS standing_time),
+last AS (SELECT standing_time, item_name FROM moment JOIN flash_votes
+  ON msg_time BETWEEN TIMESTAMPTZ '{SALE_START.isoformat()}' AND standing_time WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY standing_time, customer_id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1)
+SELECT standing_time, item_name, count(*) AS votes, rank() OVER (PARTITION BY standing_time ORDER BY count(*) DESC) AS place
+FROM last WHERE item_name IS NOT NULL GROUP BY standing_time, item_name
+"""
