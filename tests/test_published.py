@@ -3,9 +3,9 @@
 All records are made up for the tests.
 """
 
-from tests.helpers import table
+from tests.helpers import table, write_tables
 from tests.test_streaming import add_installment, rec
-from tillwave.plans import archive, intake
+from tillwave.plans import archive, customers, intake, inventory, votes
 from tillwave.sinks.outputs import Outputs
 from tillwave.streaming import commodity, updates
 
@@ -75,3 +75,32 @@ def test_shop_requests_get_a_number_by_endpoint(spark, tmp_path):
     rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
     assert {r.request_id: r.reasons for r in rejected} == {4: ["location_missing"], 5: ["endpoint_unknown"]}
     assert [r.key for r in spark.read.parquet(f"{tmp_path}/out/online-payment").collect()] == ["OL"]
+
+
+def test_batch_totals_publish_what_changed(spark, tmp_path):
+    out = str(tmp_path / "out")
+
+    def run(job, name, rows, part):
+        folder = write_tables(spark, str(tmp_path / f"{name}{part}"), {name: table(spark, name, rows)})
+        return job(spark, folder, out_dir=f"{out}/{name}").collect()
+
+    def published(folder):
+        return sorted(map(tuple, spark.read.parquet(f"{out}/{folder}").collect()))
+
+    moves = [rec(0, item="a", quantity=5, type="ADD"), rec(1, item="b", quantity=1, type="ADD")]
+    for part, rows in enumerate([moves, moves + [rec(2, item="a", quantity=2, type="x")], moves + [rec(2, item="a", quantity=2, type="x")]]):
+        run(inventory.inventory_net, "stock_moves", rows, part)
+    assert published("stock_moves/totals_updates") == [("a", 3, 2), ("a", 5, 1), ("b", 1, 1)]
+
+    cast = [rec(45, customer_id="c", item_name="pen"), rec(46, customer_id="c", item_name="cup")]
+    for part in (1, 2):
+        got = run(votes.flash_sale_gated_tally, "flash_votes", cast[:part], part)
+    assert [tuple(r) for r in got] == [("cup", 1)]
+    assert published("flash_votes/tally_updates") == [("cup", 1, 2), ("pen", 0, 2), ("pen", 1, 1)]
+
+    wishes = [rec(i, msg_topic=customers.WISHLIST_TOPIC, customer_id=c, item_name=item, event_date_time=rec(i)["msg_time"])
+              for i, (c, item) in enumerate([("c1", "pen"), ("c2", "pen"), ("c1", "cup")])]
+    for part, rows in enumerate([wishes[:2], wishes[2:], wishes[:1]]):
+        got = run(customers.customer_preferences, "pref_events", rows, part)
+    assert {r.customer_id: sorted(r.wishlist_items) for r in got} == {"c1": ["cup", "pen"], "c2": ["pen"]}
+    assert [(c, step) for c, _, step in published("pref_events/preferences")] == [("c1", 2), ("c1", 1), ("c2", 1)]

@@ -24,7 +24,7 @@ CART_TOPIC = "customer-preference-shopping-cart"
 WISHLIST_TOPIC = "customer-preference-wishlist"
 MOBILE_TOPIC, WEB_TOPIC = "customer-purchase-mobile", "customer-purchase-web"
 
-EMPTY_MAP = "map<string,string>"
+ITEM_KEYS = ["customer_id", "msg_topic", "item_name"]
 
 
 def preference_events(events: DataFrame) -> DataFrame:
@@ -35,14 +35,18 @@ def preference_events(events: DataFrame) -> DataFrame:
     return valid.where(F.col("customer_id").isNotNull() & F.col("msg_topic").isin(CART_TOPIC, WISHLIST_TOPIC))
 
 
-def preferences(events: DataFrame) -> DataFrame:
+def last_items(events: DataFrame) -> DataFrame:
+    """Per customer, side and item the time of the last-arriving event, with its ``position`` in the order of arrival."""
+    at = F.struct(*arrival_order())
+    return preference_events(events).groupBy(*ITEM_KEYS).agg(
+        F.max_by("event_date_time", at).alias("event_date_time"), F.max(at).alias("position"))
+
+
+def item_maps(items: DataFrame) -> DataFrame:
     """Per customer, ``shopping_cart_items`` and ``wishlist_items``: item to
     the ISO time of its last-arriving event; an empty map for a side with none."""
-    recs = preference_events(events)
-    last = (recs.groupBy("customer_id", "msg_topic", "item_name")
-            .agg(F.max_by(F.col("event_date_time"), F.struct(*arrival_order())).alias("at")))
-    entry = F.struct(F.col("item_name"), iso_seconds(F.col("at")))
-    grouped = last.groupBy("customer_id").agg(
+    entry = F.struct(F.col("item_name"), iso_seconds(F.col("event_date_time")))
+    grouped = items.groupBy("customer_id").agg(
         F.collect_list(F.when(F.col("msg_topic") == F.lit(CART_TOPIC), entry)).alias("cart"),
         F.collect_list(F.when(F.col("msg_topic") == F.lit(WISHLIST_TOPIC), entry)).alias("wish"))
     return grouped.select(
@@ -51,6 +55,11 @@ def preferences(events: DataFrame) -> DataFrame:
         F.map_from_entries(F.array_sort(F.col("cart"))).alias("shopping_cart_items"))
 
 
+def preferences(events: DataFrame) -> DataFrame:
+    """The item maps of each customer from all events."""
+    return item_maps(last_items(events))
+
+
 def wish_conversion(events: DataFrame) -> DataFrame:
     """Per item: customers who wished for it, those who put it in their cart later, and the median time between.
 
@@ -88,14 +97,18 @@ def merged_purchases(purchases: DataFrame, topics: tuple[str, ...] = (MOBILE_TOP
 
 def customer_preferences(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both topics read as one keyed input; unusable records quarantined; the
-    per-customer maps written as a table keyed by customer."""
+    items upserted, and the maps of each customer published when they change.
+    With the same ``out_dir``, a later run continues from what the earlier ones wrote."""
     use_utc(spark)
     out = Outputs(spark, "customer_preferences", out_dir)
     events = read_table(spark, tables_dir, "pref_events")
     checks = {"item_name_missing": F.col("item_name").isNull(),
               "event_date_time_missing": F.col("event_date_time").isNull()}
     out.quarantine(rejected_records(events, checks, record_identity(events)))
-    return out.table(preferences(events), "preferences")
+    customers = item_maps(out.upsert(last_items(events), "items", ITEM_KEYS))
+    out.publish(customers.select("customer_id", F.to_json(F.struct("wishlist_items", "shopping_cart_items")).alias("value")),
+                "preferences", ["customer_id"])
+    return customers
 
 
 def purchase_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -175,19 +175,19 @@ def feedback_sentiment(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def sentiment_count_by_location(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Routed words persisted keyed by location, then counted from what was written."""
+    """Routed words persisted keyed by location, then counted from what was written; changed counts published."""
     out, posts = _quarantined(spark, tables_dir, "sentiment_count_by_location", out_dir, need_location=True)
     words = out.through(_sentiment_rows(_texts(posts, need_location=True), ["location"], GOOD_WORDS, BAD_WORDS),
                         "words_by_location", "location")
-    return out.table(words.groupBy("sentiment", "location").agg(F.count(F.lit(1)).alias("hits")), "counts")
+    return out.totals(words.groupBy("sentiment", "location").agg(F.count(F.lit(1)).alias("hits")), "counts", ["sentiment", "location"])
 
 
 def sentiment_count_by_word(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Routed words persisted keyed by word, then counted from what was written."""
+    """Routed words persisted keyed by word, then counted from what was written; changed counts published."""
     out, posts = _quarantined(spark, tables_dir, "sentiment_count_by_word", out_dir, need_location=False)
     words = out.through(_sentiment_rows(_texts(posts, need_location=False), [], GOOD_WORDS, BAD_WORDS),
                         "words", "word")
-    return out.table(words.groupBy("sentiment", "word").agg(F.count(F.lit(1)).alias("messages")), "counts")
+    return out.totals(words.groupBy("sentiment", "word").agg(F.count(F.lit(1)).alias("messages")), "counts", ["sentiment", "word"])
 
 
 def rating_running_average(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -119,15 +119,17 @@ def _quarantine(out: Outputs, moves: DataFrame, *fields: str) -> None:
 
 
 def inventory_gross(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Total quantity moved per item; with the same ``out_dir``, a later run publishes the totals that changed."""
     out = Outputs(spark, "inventory_gross", out_dir)
-    return out.table(gross_by_item(_moves(spark, tables_dir)), "totals")
+    return out.totals(gross_by_item(_moves(spark, tables_dir)), "totals", ["item"])
 
 
 def inventory_net(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Net stock change per item, its changed totals published as for the gross ones."""
     out = Outputs(spark, "inventory_net", out_dir)
     moves = _moves(spark, tables_dir)
     _quarantine(out, moves, "type")
-    return out.table(net_by_item(moves), "totals")
+    return out.totals(net_by_item(moves), "totals", ["item"])
 
 
 def inventory_net_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -222,10 +222,14 @@ def flash_sale_tally(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def flash_sale_gated_tally(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gated votes to an intermediate topic keyed by customer, the current
-    votes table from it, then the counts."""
+    votes table from it, then the counts; changed counts published, with zero
+    for an item that has lost its last vote."""
     out = Outputs(spark, "flash_sale_gated_tally", out_dir)
     gated = out.through(gate(_flash(spark, tables_dir)), "gated_votes", "customer_id")
-    return _counted(out, gated)
+    counts = _counted(out, gated)
+    ever = out.read("current_votes").where(F.col("item_name").isNotNull()).select("item_name").distinct()
+    out.publish(ever.join(counts, "item_name", "left").fillna(0, ["votes"]), "tally_updates", ["item_name"])
+    return counts
 
 
 def flash_sale_standings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

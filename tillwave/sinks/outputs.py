@@ -59,6 +59,12 @@ class Outputs:
         # The schema is given, as a write without rows leaves no file to take it from.
         return self.spark.read.schema(routed.schema).parquet(self.path(name)).select(*routed.columns)
 
+    def totals(self, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        """Write ``df`` as the table ``name`` and publish the rows that changed since the last run to ``<name>_updates``."""
+        written = self.table(df, name)
+        self.publish(written, f"{name}_updates", keys)
+        return written
+
     def quarantine(self, rejected: DataFrame, name: str = "quarantine") -> None:
         """Records the job set aside, with their ``reasons``."""
         rejected.write.mode("overwrite").parquet(self.path(name))

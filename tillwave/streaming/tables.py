@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwave.operators.quarantine import split_by_checks
-from tillwave.plans.customers import CART_TOPIC, WISHLIST_TOPIC
+from tillwave.plans.customers import CART_TOPIC, ITEM_KEYS, WISHLIST_TOPIC, item_maps
 from tillwave.plans.members import PREMIUM_USER, SUBSCRIPTION_USER
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
@@ -84,11 +84,6 @@ def customer_preferences_stream(spark: SparkSession, tables_dir: str, out_dir: s
     checks = {"item_name_missing": F.col("item_name").isNull(),
               "event_date_time_missing": F.col("event_date_time").isNull()}
     items = _run(spark, tables_dir, "pref_events", "customer_preferences_stream", _preference_records,
-                 checks, ["customer_id", "msg_topic", "item_name"], "event_date_time", "timestamp", F.lit(False),
+                 checks, ITEM_KEYS, "event_date_time", "timestamp", F.lit(False),
                  out_dir, max_files_per_trigger)
-    entry = F.struct(F.col("item_name"), F.date_format("event_date_time", "yyyy-MM-dd'T'HH:mm:ss"))
-    grouped = items.groupBy("customer_id").agg(
-        F.collect_list(F.when(F.col("msg_topic") == F.lit(CART_TOPIC), entry)).alias("cart"),
-        F.collect_list(F.when(F.col("msg_topic") == F.lit(WISHLIST_TOPIC), entry)).alias("wish"))
-    return grouped.select("customer_id", F.map_from_entries(F.array_sort("wish")).alias("wishlist_items"),
-                          F.map_from_entries(F.array_sort("cart")).alias("shopping_cart_items"))
+    return item_maps(items)
