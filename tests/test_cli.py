@@ -15,4 +15,4 @@ def test_runs_a_job_into_an_output_folder(spark, tmp_path, capsys):
     folder = os.path.join(tables_root(), "sf0.001")
     assert main(["inventory_net", folder, "--out", str(tmp_path / "net")]) == 0
     assert "inventory_net:" in capsys.readouterr().out
-    assert sorted(os.listdir(tmp_path / "net")) == ["quarantine", "totals"]
+    assert sorted(os.listdir(tmp_path / "net")) == ["quarantine", "totals", "totals_updates"]
