@@ -79,6 +79,9 @@ JOBS = [
     (customers.wishlist_conversion, customers.WISH_CONVERSION_SQL),
     (sales.sales_report, sales.SALES_SQL),
     (sales.order_stock_check, sales.STOCK_AT_ORDER_SQL),
+    (sales.items_bought_together, sales.BOUGHT_TOGETHER_SQL),
+    (members.member_status_periods, members.STATUS_PERIODS_SQL),
+    (records.quarantine_report, records.FIELD_QUALITY_SQL),
 ]
 
 

@@ -6,7 +6,7 @@ import random
 from tests.helpers import assert_matches_sql, table, ts, write_tables
 from tests.test_kept_by_day import partition_filters
 from tests.test_streaming import rec
-from tillwave.plans import archive, customers, payments, sales
+from tillwave.plans import archive, customers, members, payments, records, sales
 from tillwave.sinks.outputs import Outputs
 
 NOON = ts("2025-04-15 12:00:00")
@@ -62,3 +62,36 @@ def test_a_replay_opens_only_its_days_and_repeats_itself(spark, tmp_path):
     expected = sorted((v["msg_time"].replace(tzinfo=None), v["msg_partition"], v["msg_offset"]) for v in votes if v["msg_time"].date() == day)
     assert order == expected and sorted(first.collect()) == sorted(again.collect())
     assert archive.replayed(kept, dt.date(2025, 1, 1), dt.date(2026, 1, 1)).count() == 40
+
+
+def test_periods_of_a_status(spark):
+    user, bought = members.PREMIUM_USER, members.PREMIUM_PURCHASE
+    hours = [(0, "gold"), (1, "gold"), (30, None), (60, "free"), (60, "gold"), (90, "deleted"), (91, "deleted"), (120, "gold")]
+    log = [rec(i, msg_topic=user, msg_key="ann", tombstone=level == "deleted", level=None if level == "deleted" else level,
+               t=NOON + dt.timedelta(hours=hour)) for i, (hour, level) in enumerate(hours)]
+    log += [rec(i, msg_topic=bought, username="ann", tombstone=False, t=NOON + dt.timedelta(hours=hour))
+            for i, hour in enumerate([-1, 0, 29, 30, 60, 89, 90, 119, 500])]
+    got = members.status_periods(table(spark, "member_log", log + log[:3] + log[-3:])).collect()
+    noon = NOON.replace(tzinfo=None)
+    found = sorted(((r.valid_from - noon) // dt.timedelta(hours=1), r.valid_to and (r.valid_to - noon) // dt.timedelta(hours=1),
+                    r.status, r.purchases) for r in got)
+    assert found == [(0, 30, "gold", 2), (30, 60, None, 1), (60, 90, "gold", 2), (120, None, "gold", 1)]
+
+
+def test_items_of_the_same_orders(spark):
+    orders = {"1": ["y", "x", "x"], "2": ["x", "y", None], "3": ["z"], "4": [None]}
+    lines = [(number, item) for number, items in orders.items() for item in items]
+    events = table(spark, "order_events", [rec(i, order_number=n, item_name=item) for i, (n, item) in enumerate(lines)])
+    assert [tuple(r) for r in sales.together(sales.basket_lines(events), 3).collect()] == [("x", "y", 2, 2, 2, 1.5)]
+
+
+def test_failing_records_are_kept_for_repair(spark, tmp_path):
+    texts = ['{"a": 1, "a": 2}', ' {} ', None, "", "[]", "{'a': 1}", '{"a": NaN}', '{"a": 1} x', '{"a": "\t"}']
+    promos = table(spark, "promo_records", [rec(i, value=text) for i, text in enumerate(texts)])
+    assert {r.msg_offset for r in records.failing_records(promos, "promo_records").collect()} == set(range(2, 9))
+    card = "1234567890123456"  # made up for the test
+    orders = table(spark, "order_events", [rec(0, credit_card_number=card), rec(0, credit_card_number=card),
+                                           rec(1), rec(2, credit_card_number=card, order_location="Oslo")])
+    found = {r.msg_offset: r for r in records.failing_records(orders, "order_events").collect()}
+    assert found[0].failed_fields == ["order_location"] and found[0].credit_card_number == "*" * 12 + "3456"
+    assert found[1].failed_fields == ["credit_card_number", "order_location"] and len(found) == 2

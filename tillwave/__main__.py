@@ -101,6 +101,9 @@ JOBS = {
     "flash_sale_standings": votes.flash_sale_standings,
     "sales_report": sales.sales_report,
     "order_stock_check": sales.order_stock_check,
+    "items_bought_together": sales.items_bought_together,
+    "member_status_periods": members.member_status_periods,
+    "quarantine_report": records.quarantine_report,
     "inventory_hour_corrections": inventory.inventory_hour_corrections,
     "member_profile": members.member_profile,
     "commodity_routing_stream": commodity_stream.commodity_routing_stream,

@@ -8,8 +8,12 @@ document can be checked exactly: which fields it has and the type of each.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 
 def parse(text: Column) -> Column:
@@ -34,20 +38,17 @@ def object_keys(text: Column) -> Column:
     return F.json_object_keys(text)
 
 
-def field_type(v: Column, field: str) -> Column:
-    """Type name of one field (``STRING``, ``BIGINT``, ``VOID`` for JSON null...).
-
-    Null when the field is absent.
-    """
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
-
+@F.pandas_udf(BooleanType())
+def is_object_text(texts: pd.Series) -> pd.Series:
+    """Whether each text is one JSON object by the letter of RFC 8259, which lets names repeat; false for null."""
+    def check(text: str | None) -> bool:
+        try:
+            return text is not None and isinstance(json.loads(text, parse_constant=_refuse, parse_int=str, parse_float=str), dict)
+        except (ValueError, RecursionError):
+            return False
 
-def only_fields(text: Column, allowed: tuple[str, ...]) -> Column:
-    """True when every field of the object is in ``allowed``."""
-    keys = object_keys(text)
-    allowed_arr = F.array(*[F.lit(a) for a in allowed])
-    return F.coalesce(F.size(F.array_except(keys, allowed_arr)) == 0, F.lit(False))
+    return texts.map(check).astype(bool)
 
 
-def has_field(text: Column, field: str) -> Column:
-    return F.coalesce(F.array_contains(object_keys(text), F.lit(field)), F.lit(False))
+def _refuse(name: str):
+    raise ValueError(f"{name} is no JSON value")

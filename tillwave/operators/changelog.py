@@ -27,11 +27,3 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[Column], values: l
     table = df.groupBy(*keys).agg(latest.alias("_last"))
     return (table.where(~F.col("_last._deleted"))
             .select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values]))
-
-
-def count_by_value(current: DataFrame, by: list[str], name: str) -> DataFrame:
-    """Number of keys whose current value is each value (nulls never counted)."""
-    cond = None
-    for c in by:
-        cond = F.col(c).isNotNull() if cond is None else (cond & F.col(c).isNotNull())
-    return current.where(cond).groupBy(*by).agg(F.count(F.lit(1)).alias(name))

@@ -41,18 +41,3 @@ def fan_out(df: DataFrame, routes: list[Route], shared: dict[str, Column],
         structs.append(F.when(F.coalesce(r.when, F.lit(False)), F.struct(*cols)))
     chosen = F.filter(F.array(*structs), lambda s: s.isNotNull())
     return df.select(F.inline(chosen))
-
-
-def first_match(branches: list[tuple[str, Column]], default: str | None) -> Column:
-    """Name of the first branch whose predicate holds, else ``default``.
-
-    A null predicate counts as false; with no default, unmatched rows get null
-    (and are dropped by the caller).
-    """
-    expr = None
-    for name, pred in branches:
-        cond = F.coalesce(pred, F.lit(False))
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    if default is None:
-        return expr
-    return expr.otherwise(F.lit(default))

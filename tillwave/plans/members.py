@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillwave.functions.timefmt import day_of
 from tillwave.operators.asof import asof_join
 from tillwave.operators.changelog import latest_by_key
+from tillwave.operators.prefix import Fold, running_fold, time_bucket
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
 from tillwave.operators.quarantine import rejected_records
@@ -119,6 +120,59 @@ FROM facts GROUP BY username
 """
 
 
+def status_periods(log: DataFrame) -> DataFrame:
+    """From when to when each user held which status, and how many purchases fell into that time.
+
+    ``valid_to`` is exclusive, and null while the status holds.  Of several user
+    records at one moment the last counts; a record that repeats the status
+    starts no new period, and a tombstone ends one.  What came before and after
+    a record is folded over days, so a user with very many records is spread.
+    """
+    at, who = ["msg_partition", "msg_offset"], F.struct("kind", "username")
+    log = log.withColumn("kind", F.substring_index("msg_topic", "-", 1))
+    status = F.when(F.col("kind") == "premium", F.col("level")).otherwise(F.col("duration"))
+    state = F.struct(F.col("tombstone").alias("deleted"), F.when(~F.col("tombstone"), status).alias("status"))
+    users = (log.where(F.col("msg_topic").isin(PREMIUM_USER, SUBSCRIPTION_USER) & F.col("msg_key").isNotNull())
+             .groupBy("kind", F.col("msg_key").alias("username"), "msg_time")
+             .agg(F.max_by(F.struct(state.alias("state"), *at), F.struct(*at)).alias("last"))
+             .select("kind", "username", "msg_time", "last.*"))
+    day = time_bucket(F.col("msg_time"), 86400)
+    before = running_fold(users, ["kind", "username"], [F.col("msg_time")], day, [Fold("before", "last", F.col("state"))], inclusive=False)
+    changes = before.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
+    periods = running_fold(changes, ["kind", "username"], [-F.unix_micros("msg_time")], -day,
+                           [Fold("valid_to", "last", F.col("msg_time"))], inclusive=False).where("NOT state.deleted")
+    bought = (distinct_records(log.where(F.col("msg_topic").isin(PREMIUM_PURCHASE, SUBSCRIPTION_PURCHASE)))
+              .where("username IS NOT NULL").select("kind", "username", "msg_time", *at))
+    counts = (asof_join(bought, who, changes, who, [F.col("msg_time").alias("valid_from")])
+              .groupBy("kind", "username", "asof_state.valid_from").agg(F.count(F.lit(1)).alias("purchases")))
+    return (periods.select("kind", "username", "state.status", F.col("msg_time").alias("valid_from"), "valid_to")
+            .join(counts, ["kind", "username", "valid_from"], "left")
+            .select("kind", "username", "status", "valid_from", "valid_to", F.coalesce("purchases", F.lit(0)).alias("purchases")))
+
+
+def member_status_periods(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The membership history, written as a table."""
+    use_utc(spark)
+    return Outputs(spark, "member_status_periods", out_dir).table(status_periods(read_table(spark, tables_dir, "member_log")), "periods")
+
+
+STATUS_PERIODS_SQL = """
+WITH log AS (SELECT *, split_part(msg_topic, '-', 1) AS kind FROM member_log
+  QUALIFY row_number() OVER (PARTITION BY msg_topic, msg_partition, msg_offset) = 1),
+moment AS (SELECT kind, msg_key AS username, msg_time, tombstone,
+    CASE WHEN tombstone THEN NULL WHEN kind = 'premium' THEN level ELSE duration END AS status
+  FROM log WHERE msg_topic IN ('premium-user', 'subscription-user') AND msg_key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY kind, msg_key, msg_time ORDER BY msg_partition DESC, msg_offset DESC) = 1),
+change AS (SELECT * FROM moment WINDOW w AS (PARTITION BY kind, username ORDER BY msg_time)
+  QUALIFY row_number() OVER w = 1 OR tombstone <> lag(tombstone) OVER w OR status IS DISTINCT FROM lag(status) OVER w),
+period AS (SELECT *, lead(msg_time) OVER (PARTITION BY kind, username ORDER BY msg_time) AS valid_to FROM change)
+SELECT p.kind, p.username, p.status, p.msg_time AS valid_from, p.valid_to, count(b.msg_time) AS purchases
+FROM period p LEFT JOIN log b ON b.msg_topic = p.kind || '-purchase' AND b.username = p.username
+  AND b.msg_time >= p.msg_time AND (p.valid_to IS NULL OR b.msg_time < p.valid_to)
+WHERE NOT p.tombstone GROUP BY ALL
+"""
+
+
 @dataclass(frozen=True)
 class OfferRule:
     """Which purchases are answered, from which user records, and how.

@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tillwave.functions.cards import mask_card
 from tillwave.functions.headers import BONUS_HEADER, bonus_headers, header_digits, is_digits, last_header
-from tillwave.functions.keys import letters_from, storage_key
+from tillwave.functions.keys import letters_from
 from tillwave.functions.numbers import INT_MAX, INT_MIN, wide_product
 from tillwave.functions.timefmt import whole_seconds
 from tillwave.operators.quarantine import Split, reasons_column, split_by_checks
@@ -157,10 +157,6 @@ def route_lines(lines: DataFrame) -> DataFrame:
     return fan_out(kept, routes, shared, REQUEST_ROUTE_SCHEMA)
 
 
-def storage_keys(lines: DataFrame) -> DataFrame:
-    """Storage output keys (Base64 of the order number) for routed lines."""
-    return lines.withColumn("out_key", storage_key("order_number"))
-
 
 def bonus_reply(events: DataFrame) -> DataFrame:
     """Bonus percentage and amount per order line, and its processed reply."""

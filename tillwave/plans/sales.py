@@ -1,4 +1,4 @@
-"""Reports over order lines: daily sales with subtotals, and orders checked against the stock known by then."""
+"""Reports over order lines: daily sales with subtotals, orders checked against the stock known by then, items bought together."""
 
 from __future__ import annotations
 
@@ -54,8 +54,40 @@ def stock_at_order(orders: DataFrame, moves: DataFrame, *, bucket_seconds: int =
             .select(*columns, "stock", (F.col("quantity") > F.col("stock")).alias("short")))
 
 
+def basket_lines(orders: DataFrame) -> DataFrame:
+    """Each item of each order once; copies of a record change nothing."""
+    return orders.where("item_name IS NOT NULL").select("order_number", F.col("item_name").alias("item")).distinct()
+
+
+def together(baskets: DataFrame, n_orders: int) -> DataFrame:
+    """Every pair of items that share an order, with the orders of both and of each, and how far that exceeds chance.
+
+    Orders that hold the same items are counted first and paired once, so the
+    usual baskets cost as much as one order each.  An order's list has each item
+    once, and is far shorter than the pairs that it must give.
+    """
+    alike = (baskets.groupBy("order_number").agg(F.array_sort(F.collect_set("item")).alias("items"))
+             .groupBy("items").agg(F.count(F.lit(1)).alias("orders")))
+    first = alike.select("items", "orders", F.posexplode("items").alias("at", "item_a"))
+    pairs = (first.select("orders", "item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+             .groupBy("item_a", "item_b").agg(F.sum("orders").alias("orders_together")))
+    single = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("item").alias(f"item_{side}"), F.col("orders").alias(f"orders_{side}")), f"item_{side}")
+    lift = F.col("orders_together").cast("double") * n_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("item_a", "item_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 # Jobs over a folder of topic tables.
 
+def items_bought_together(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pairs of items that customers order together, written as a table."""
+    use_utc(spark)
+    out = Outputs(spark, "items_bought_together", out_dir)
+    baskets = out.table(basket_lines(read_table(spark, tables_dir, "order_events")), "basket_lines")
+    return out.table(together(baskets, baskets.select("order_number").distinct().count()), "pairs")
+
+
 def sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily sales report, written as a table."""
     use_utc(spark)
@@ -83,6 +115,16 @@ SELECT CASE grouping(order_date, order_location, route) WHEN 7 THEN 'all' WHEN 3
 FROM line GROUP BY ROLLUP (order_date, order_location, route)
 """
 
+BOUGHT_TOGETHER_SQL = """
+WITH line AS (SELECT DISTINCT order_number, item_name AS item FROM order_events WHERE item_name IS NOT NULL),
+single AS (SELECT item, count(*) AS orders FROM line GROUP BY item),
+pair AS (SELECT a.item AS item_a, b.item AS item_b, count(*) AS orders_together
+  FROM line a JOIN line b ON a.order_number = b.order_number AND a.item < b.item GROUP BY ALL)
+SELECT item_a, item_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+  orders_together * (SELECT count(DISTINCT order_number) FROM line) / (a.orders * b.orders) AS lift
+FROM pair JOIN single a ON a.item = item_a JOIN single b ON b.item = item_b
+"""
+
 STOCK_AT_ORDER_SQL = """
 WITH line AS (SELECT * FROM order_events QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset) = 1),
 move AS (SELECT * FROM stock_moves WHERE type IS NOT NULL QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset) = 1),
