@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -91,14 +92,13 @@ def without_rivals(found: list[tuple]) -> list[tuple]:
 
     Overlapping notices of one licence become one.
     """
-    kept: list[tuple] = []
+    kept: list[tuple] = []  # in order of place, none overlaps another
     for license, first, after, share, agree in sorted(set(found), key=lambda notice: (-notice[4], -notice[3], notice)):
-        over = [notice for notice in kept if first < notice[2] and notice[1] < after]
-        if all(notice[0] == license for notice in over):
-            kept = [notice for notice in kept if notice not in over]
-            same = [*over, (license, first, after, share, agree)]
-            kept.append((license, min(n[1] for n in same), max(n[2] for n in same), max(n[3] for n in same), max(n[4] for n in same)))
-    return sorted(kept, key=lambda notice: notice[1])
+        over = slice(bisect_right(kept, first, key=lambda notice: notice[2]), bisect_left(kept, after, key=lambda notice: notice[1]))
+        if all(notice[0] == license for notice in kept[over]):
+            same = [*kept[over], (license, first, after, share, agree)]
+            kept[over] = [(license, min(n[1] for n in same), max(n[2] for n in same), max(n[3] for n in same), max(n[4] for n in same))]
+    return kept
 
 
 @dataclass
