@@ -30,6 +30,8 @@ MOST_BITS = 3
 HASH_SEED = 42
 TEXTS_AT_ONCE = 500
 HASHES_AT_ONCE = 1 << 16
+#: Fingerprints of one key that are compared with each other; more are divided by further bits.
+COMPARED_AT_ONCE = 10_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -114,7 +116,7 @@ def near_links(distinct: DataFrame, most: int = MOST_BITS) -> DataFrame:
         for start, size in zip(starts[sizes > 1], sizes[sizes > 1]):
             group = slice(start, start + size)
             order = np.argsort(nodes[group], kind="stable")
-            found += spanning_links(bits[group][order], nodes[group][order], bounds, most)
+            found += group_links(bits[group][order], nodes[group][order], bounds, most)
         pairs = np.concatenate(found)
         return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
@@ -122,6 +124,27 @@ def near_links(distinct: DataFrame, most: int = MOST_BITS) -> DataFrame:
             .repartition("key").sortWithinPartitions("key").mapInArrow(run, f"a {ids}, b {ids}"))
 
 
+def group_links(bits: np.ndarray, nodes: np.ndarray, bounds: list[int], most: int) -> list[np.ndarray]:
+    """Links that join the fingerprints of one key into its groups.
+
+    The bits in which a large key's fingerprints differ are cut into ``most + 1``
+    pieces.  Two within the distance agree in one of them, so only fingerprints
+    that share a piece are compared, and these are cut again while they are many.
+    """
+    differing = np.bitwise_or.reduce(bits ^ bits[0])
+    places = [place for place in range(64) if int(differing) >> place & 1]
+    if len(bits) <= COMPARED_AT_ONCE or len(places) <= most:
+        return spanning_links(bits, nodes, bounds, most)
+    found = []
+    for piece in np.array_split(places, most + 1):
+        value = bits & np.uint64(sum(1 << int(place) for place in piece))
+        order = np.argsort(value, kind="stable")
+        for group in np.split(order, np.flatnonzero(np.diff(value[order])) + 1):
+            if len(group) > 1:
+                found += group_links(bits[group], nodes[group], bounds, most)
+    return found
+
+
 def spanning_links(bits: np.ndarray, nodes: np.ndarray, bounds: list[int], most: int) -> list[np.ndarray]:
     """Links that join the fingerprints of one key into its groups, one link for each but the first of a group."""
     found, rest = [], np.arange(len(bits))
