@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -109,6 +110,59 @@ def test_near_links_reach_all_within_the_distance(spark, most):
     assert {i: found.get(i, i) for i in prints} == want
 
 
+def test_a_large_key_is_divided_without_losing_groups(monkeypatch):
+    draw, bits = np.random.default_rng(4), set()
+    for _ in range(60):
+        value = int(draw.integers(1 << 40))  # all share their first 24 bits
+        for _ in range(draw.integers(1, 12)):
+            bits.add(value)
+            for place in draw.integers(0, 40, draw.integers(1, 5)).tolist():
+                value ^= 1 << place
+    bits = np.array(sorted(bits), np.uint64)
+    monkeypatch.setattr(simhash, "COMPARED_AT_ONCE", 8)
+    pairs = np.concatenate(simhash.group_links(bits, np.arange(len(bits)), [0, 16, 32, 48, 64], 3)).tolist()
+    assert all(int(bits[a] ^ bits[b]).bit_count() <= 3 for a, b in pairs)
+    linked = {frozenset(pair) for pair in pairs}
+
+    def within(a, b):  # the chain that starts at this key keeps its budgets
+        apart = int(bits[a] ^ bits[b])
+        return all((apart >> 64 - 16 * n).bit_count() <= n * 3 // 4 for n in (2, 3, 4))
+
+    want = smallest_reachable(range(len(bits)), within)
+    assert smallest_reachable(range(len(bits)), lambda a, b: frozenset((a, b)) in linked) == want
+
+
+def test_time_for_many_notices_and_for_a_large_key_does_not_grow_with_the_square():
+    def seconds(run, n):
+        begin = time.process_time()
+        run(n)
+        return time.process_time() - begin
+
+    def notices(n):
+        assert len(license_notices.without_rivals([("MIT", 10 * i, 10 * i + 9, 1.0, 9) for i in range(n)])) == n
+
+    def key(n):
+        bits = np.random.default_rng(n).integers(1 << 40, size=n, dtype=np.uint64)
+        simhash.group_links(bits, np.arange(n), [0, 16, 32, 48, 64], 3)
+
+    for run, n in ((notices, 5_000), (key, 11_000)):
+        assert seconds(run, 4 * n) < 10 * seconds(run, n)
+
+
+def test_of_overlapping_notices_the_best_stands():
+    draw = random.Random(5)
+    for _ in range(200):
+        found = [(draw.choice("AB"), first, first + draw.randint(1, 12), 1.0, draw.randint(1, 9))
+                 for first in draw.choices(range(60), k=draw.randint(0, 15))]
+        got = license_notices.without_rivals(found)
+        assert all(a[2] <= b[1] for a, b in itertools.pairwise(got))
+        if found:
+            best = max(found, key=lambda notice: notice[4])
+            assert any(n[0] == best[0] or n[4] == best[4] for n in got if n[1] < best[2] and best[1] < n[2])
+        for license, first, after, _, _ in found:  # each is part of a notice that stands, or gave way to one
+            assert any(n[1] < after and first < n[2] for n in got)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).selectExpr("id a", "id - 1 b")
     assert {(row.node, row.component) for row in components.components(links).collect()} == {(i, 0) for i in range(200)}
@@ -124,6 +178,11 @@ def test_token_counts_and_their_cache(spark, docs, texts, out_dir):
         assert Counter(map(tuple, rows)) == want
     stored = spark.read.option("recursiveFileLookup", True).parquet(out_dir)
     assert stored.count() == len({text for _, text in texts})  # the second run adds nothing
+    more = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(-1, "new words"), (-2, "new words")], "doc_id long, text string"))
+    rows = token_counts.count_tokens(more, model(), out_dir).select("row.doc_id", "n_bytes", "n_tokens").collect()
+    assert Counter(map(tuple, rows)) == want + Counter((i, 9, len(counter.encode("new words"))) for i in (-1, -2))
+    stored = spark.read.option("recursiveFileLookup", True).parquet(out_dir)
+    assert stored.count() == len({text for _, text in texts}) + 1
 
 
 def test_packing(docs, texts):

@@ -52,9 +52,14 @@ def count_tokens(docs: DataFrame, model: bytes, cache_dir: str, text: str = "tex
                 ids = _processor(model).encode(part["text"].to_pylist(), num_threads=1)
                 yield pa.record_batch([part["digest"], pa.array(map(len, ids), pa.int64())], ["digest", "n_tokens"])
 
+    texts = docs.select(digest.alias("digest"), content.alias("text"))
+    if not stored.isEmpty():
+        # Digests alone are looked up, so that of the texts only new ones are shuffled.
+        missing = written(texts.select("digest").distinct().join(stored, "digest", "left_anti"), "missing-digests")
+        texts = texts.join(missing, "digest", "left_semi")
     # Equal texts meet within each map task first, so a text that fills a third of the table is sent a few times only.
-    distinct = docs.select(digest.alias("digest"), content.alias("text")).groupBy("digest").agg(F.first("text").alias("text"))
-    distinct.join(stored, "digest", "left_anti").mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_path)
+    distinct = texts.groupBy("digest").agg(F.first("text").alias("text"))
+    distinct.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_path)
 
     # Two runs at a time may both have stored a text.  Written, so that the join can split a text that fills many rows.
     counts = written(spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
