@@ -39,6 +39,19 @@ def test_orders_see_the_stock_of_their_moment(spark):
     assert {r.msg_offset: r.short for r in got} == {8: None, 9: False, 10: False, 11: True, 12: True, 20: None}
 
 
+def test_sales_count_an_order_once_at_each_level(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 50)  # several tasks share the lines
+    draw = random.Random(5)
+    lines = [rec(i, partition=i % 3, order_number=f"N{draw.choice([0, i % 60])}", order_location=draw.choice(["Oslo", "Rome", None]),
+                 item_name=draw.choice(["Plastic cup", " plastic", "pen", None]), price=2**31 - 1, quantity=draw.choice([1, -3, 2**31 - 1]),
+                 order_date_time=NOON + dt.timedelta(hours=draw.randrange(60))) for i in range(400)]
+    events = table(spark, "order_events", lines + lines[:90])
+    folder = write_tables(spark, str(tmp_path), {"order_events": events})
+    assert_matches_sql(sales.sales_report(spark, folder, out_dir=str(tmp_path / "out")), folder, sales.SALES_SQL)
+    copied = [step for step in sales.sales(events)._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand [" in step]
+    assert copied and not any("order_number" in step for step in copied)  # totals are copied for the levels, orders are not
+
+
 def test_median_wait_of_wishes(spark):
     cart, wish, events = customers.CART_TOPIC, customers.WISHLIST_TOPIC, []
     for i, wait in enumerate([5, 5, 5, 70, 300, 4000, None, -10]):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwave.operators.prefix import Fold, running_fold, time_bucket
@@ -13,23 +13,44 @@ from tillwave.sinks.outputs import Outputs
 from tillwave.sources.topics import distinct_records, read_table, record_identity
 
 LEVELS = {0b111: "all", 0b011: "day", 0b001: "location", 0b000: "route"}
+GROUPS = ["order_date", "order_location", "route"]
+LINES_PER_TASK = 250_000
 
 
 def sales(orders: DataFrame) -> DataFrame:
     """Lines, orders and amount by day, location and kind of goods, with the subtotals of each level.
 
     An order number that occurs in several groups counts in each, so ``orders``
-    of a level need not add up to those of the level above.
+    of a level need not add up to those of the level above.  The first of an
+    order's groups within a day or location stands for the order there, so that
+    all levels are counted in one pass, without a copy of each line per level.
     """
     plastic = F.coalesce(F.lower(F.substring("item_name", 1, 7)) == F.lit("plastic"), F.lit(False))
-    lines = distinct_records(orders).select(
-        F.to_date("order_date_time").alias("order_date"), "order_location",
+    identity, tasks = record_identity(orders), orders.count() // LINES_PER_TASK + 1
+    lines = orders.select(
+        *identity, F.to_date("order_date_time").alias("order_date"), "order_location",
         F.when(plastic, F.lit("plastic")).otherwise(F.lit("not_plastic")).alias("route"),
         "order_number", (F.col("price").cast("long") * F.col("quantity")).cast("decimal(28,0)").alias("amount"))
-    level = F.element_at(F.create_map(*[F.lit(part) for pair in LEVELS.items() for part in pair]), F.grouping_id().cast("int"))
-    return (lines.rollup("order_date", "order_location", "route")
-            .agg(level.alias("level"), F.count(F.lit(1)).alias("lines"), F.count_distinct("order_number").alias("orders"),
-                 F.sum("amount").alias("amount"))
+    # Dealt out first: a task that drops the copies in its part of the files would sort all of that part.
+    by_order = (distinct_records(lines.repartition(tasks, *identity)).groupBy("order_number", *GROUPS)
+                .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
+                .repartition(tasks, "order_number"))
+
+    def first_within(*groups: str) -> Column:
+        return F.row_number().over(Window.partitionBy("order_number", *groups).orderBy(*GROUPS[len(groups):])) == 1
+
+    numbered = F.col("order_number").isNotNull()
+    firsts = {"orders_all": first_within(), "orders_day": first_within(*GROUPS[:1]),
+              "orders_location": first_within(*GROUPS[:2]), "orders_route": F.lit(True)}
+    totals = (by_order.select("*", *[(numbered & first).cast("long").alias(name) for name, first in firsts.items()])
+              .groupBy(*GROUPS).agg(*[F.sum(c).alias(c) for c in ("lines", "amount", *firsts)]))
+
+    def at_level(values: dict[int, Column]) -> Column:
+        return F.element_at(F.create_map(*[x for part, value in values.items() for x in (F.lit(part), value)]), F.grouping_id().cast("int"))
+
+    return (totals.rollup(*GROUPS)
+            .agg(at_level({part: F.lit(level) for part, level in LEVELS.items()}).alias("level"), F.sum("lines").alias("lines"),
+                 at_level({part: F.sum(f"orders_{level}") for part, level in LEVELS.items()}).alias("orders"), F.sum("amount").alias("amount"))
             .select("level", "order_date", "order_location", "route", "lines", "orders", "amount"))
 
 
