@@ -135,6 +135,15 @@ def test_collocations(spark, tables_dir, rows, least, best):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_only_phrases_with_frequent_parts_are_counted_whole(spark):
+    # Every pair occurs four times, "a b c" three times, and "b c d" and "a b c d" once.
+    docs = spark.createDataFrame([(None, text) for text in ["a b c d", "a b c", "a b c", "a b", "b c", "c d", "c d", "c d", "b. c", None, ""]],
+                                 "lang string, text string")
+    single = collocations.word_counts(docs).filter("phrase <> ''")
+    counted = collocations.phrase_counts(docs, collocations.frequent_tables(docs, single, 3))
+    assert sorted(map(tuple, counted.collect())) == [("und", "a b", 4), ("und", "a b c", 3), ("und", "b c", 4), ("und", "c d", 4)]
+
+
 def test_drawn_documents(spark, tables_dir, rows):
     def words_of(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))

op12_collocations: rare phrases are counted by number, not as text

Symptom: Counting phrases costs more for each GB the larger the corpus is, mostly for phrases that turn out to be rare.
Evidence: Over 0.51 GB it took 1098 CPU seconds a GB and shuffled 1914 MB, of which 1085 MB were 59 million pairs of words; 0.3 million of them were frequent.
Fix: Pairs and phrases of three words are counted by a 64-bit number made from their words, and only phrases whose parts are frequent are then counted as text, so four-word phrases with a rare part are no longer shuffled.
Effect: at 0.6 GB of input CPU 1224 -> 872 s, shuffle 1.99 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 2.53 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 12010 -> 9083 s, shuffle 22.44 -> 18.09 GB, spill 18.92 -> 10.56 GB, read 19.30 -> 25.17 GB, longest task 113 -> 81 s, peak JVM execution memory of a task 885 -> 772 MB; with hot keys, at 0.6 GB of input CPU 499 -> 487 s, shuffle 0.47 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.74 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -10,20 +10,21 @@ beginnings on a stack, gives the counts of all of them; in suffix order the same
 pass gives the counts of all endings.  The two streams are then merge-joined.
 
 A phrase of ``least`` occurrences has no rarer part.  So words are counted first,
-then pairs of frequent words, then longer phrases of frequent pairs.  Frequent
-parts are told by bit tables of limited size; a false hit costs some work and
-changes nothing.
+then pairs of frequent words, then phrases of three words whose pairs are
+frequent.  Most of these are rare, so only a number made from their words is
+counted for them.  The last pass counts the phrases themselves, those that these
+counts leave.  Frequent parts are told by bit tables of limited size; a false hit,
+or two phrases with the same number, costs some work and changes nothing.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import repeat
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.rdd import portable_hash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,8 @@ BITMAP_SLOTS = 32768  # slots in one value of bitmap_construct_agg
 SLOTS_PER_PHRASE = 16
 MOST_SLOTS = 1 << 29  # 64 MB of bit table
 COUNTS_AT_ONCE = 400_000
+CODES_AT_ONCE = 1_000_000
+MIX = 6364136223846793005  # spreads the codes of phrases over 64 bits
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -47,10 +50,12 @@ def tokens(text: bytes) -> list[bytes]:
     return text.translate(PIECES).replace(BREAK, b" \xff ").split()
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).filter("text IS NOT NULL")
+
+
 def _counted(docs: DataFrame, count) -> DataFrame:
     """``lang``, ``phrase`` and the sum of ``n`` over all texts; ``count(lang, tokens)`` gives the phrases of one text."""
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).filter("text IS NOT NULL")
-
     def batch_of(counts):
         langs = [lang for lang, of in counts.items() for _ in range(len(of))]
         return pa.record_batch([pa.array(langs, pa.string()),
@@ -67,7 +72,7 @@ def _counted(docs: DataFrame, count) -> DataFrame:
                     counts = defaultdict(Counter)
         yield batch_of(counts)
 
-    return texts.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return _texts(docs).mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -80,16 +85,28 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return _counted(docs, count)
 
 
-def _seed(lang: str) -> int:
-    return crc32(f"{lang}\n".encode())
+def word_codes(words: list[bytes], lang: str) -> np.ndarray:
+    """A number for each word of a language, the same in all tasks, as Spark starts its Python workers with one hash seed."""
+    portable_hash("")  # fails if a worker has no such seed
+    return np.fromiter(map(hash, words), np.int64, len(words)) ^ hash(lang)
+
+
+def codes_of_words(counts: DataFrame) -> DataFrame:
+    """The ``code`` of each counted word."""
+    def run(batches):
+        for batch in batches:
+            codes = [word_codes([word.encode()], lang) for lang, word in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist())]
+            yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.int64), *codes]))], ["code"])
+
+    return counts.select("lang", "phrase").mapInArrow(run, "code long")
 
 
 def frequent_slots(counts: DataFrame):
-    """A broadcast bit table of the slots of all phrases in ``counts``."""
+    """A broadcast bit table of the slots of all codes in ``counts``."""
     slots = BITMAP_SLOTS
     while slots < min(MOST_SLOTS, SLOTS_PER_PHRASE * counts.count()):
         slots *= 2
-    nth = (F.crc32(F.concat_ws("\n", "lang", "phrase").cast("binary")) % slots + 1).alias("nth")
+    nth = (F.pmod("code", F.lit(slots)) + 1).alias("nth")
     bitmaps = counts.select(nth).groupBy(F.bitmap_bucket_number("nth").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("nth")).alias("bits"))
     bits = np.zeros(slots // 8, np.uint8)
@@ -99,25 +116,63 @@ def frequent_slots(counts: DataFrame):
     return counts.sparkSession.sparkContext.broadcast(bits)
 
 
-def frequent_runs(words: list[bytes], lang: str, tables: list[np.ndarray]) -> np.ndarray:
-    """Whether the phrase of ``len(tables)`` words at each place, and every part of it, is in the table of its length."""
-    whole = np.fromiter(map(BREAK.__ne__, words), bool, len(words))
-    hashes = list(map(crc32, words, repeat(_seed(lang))))
-    for size, bits in enumerate(tables, 1):
+def frequent_runs(words: list[bytes], lang: str, tables: list) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The phrases that can be frequent by ``tables``, the bit tables of the frequent phrases of 1, 2, ... words.
+
+    By length, up to one word more than there are tables: the code of the phrase at each place, and whether it lies
+    in one piece and is, like every shorter phrase in it, in the table of its length.
+    """
+    single = codes = word_codes([*words, BREAK], lang)
+    whole = codes != codes[-1]
+    found = []
+    for size in range(1, len(tables) + 2):
         if size > 1:
-            hashes = list(map(crc32, words[size - 1:], map(crc32, repeat(b" "), hashes)))
+            codes = codes[:-1] * MIX + single[size - 1:]
             whole = whole[:-1] & whole[1:]
-        at = np.array(hashes, np.int64) % (8 * len(bits))
-        whole = whole & (bits[at >> 3] >> (at & 7) & 1).astype(bool)
-    return whole
+        if size <= len(tables):
+            bits = tables[size - 1].value
+            at = codes & (8 * len(bits) - 1)
+            whole = whole & (bits[at >> 3] >> (at & 7) & 1).astype(bool)
+        found.append((codes, whole))
+    return found
+
 
+def code_counts(docs: DataFrame, tables: list) -> DataFrame:
+    """``code`` and ``n``: how often the phrases of one word more than there are ``tables`` occur, if all shorter ones in them are frequent.
 
-def phrase_counts(docs: DataFrame, frequent: list, most_words: int) -> DataFrame:
-    """How often each phrase of ``len(frequent) + 1`` to ``most_words`` words occurs, if all shorter ones in it are frequent."""
+    Phrases that share a code are counted together.
+    """
+    def run(batches):
+        def batch_of(codes):
+            code, n = np.unique(np.concatenate([np.zeros(0, np.int64), *codes]), return_counts=True)
+            return pa.record_batch([pa.array(code), pa.array(n)], ["code", "n"])
+
+        codes, held = [], 0
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                found, whole = frequent_runs(tokens(text), lang, tables)[-1]
+                codes.append(found[whole])
+                held += len(codes[-1])
+                if held > CODES_AT_ONCE:
+                    yield batch_of(codes)
+                    codes, held = [], 0
+        yield batch_of(codes)
+
+    return _texts(docs).mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+
+
+def frequent_tables(docs: DataFrame, single: DataFrame, least: int) -> list:
+    """Bit tables of the phrases of 1, 2, ... words that occur ``least`` times, up to one word less than the longest; ``single`` has the words."""
+    tables = [frequent_slots(written(codes_of_words(single), "frequent-codes"))]
+    while len(tables) < MOST_WORDS - 1:
+        tables.append(frequent_slots(written(code_counts(docs, tables).filter(F.col("n") >= least), "frequent-codes")))
+    return tables
+
+
+def phrase_counts(docs: DataFrame, tables: list) -> DataFrame:
+    """How often each phrase of 2 or more words occurs, up to one word more than there are ``tables``, if it can be frequent by them."""
     def count(counts, lang, words):
-        whole = frequent_runs(words, lang, [table.value for table in frequent])
-        for size in range(len(frequent) + 1, most_words + 1):
-            whole = whole[:-1] & whole[1:]
+        for size, (_, whole) in enumerate(frequent_runs(words, lang, tables)[1:], 2):
             counts.update(b" ".join(words[i:i + size]) for i in np.flatnonzero(whole).tolist())
 
     return _counted(docs, count)
@@ -163,10 +218,8 @@ def collocations(docs: DataFrame, least: int = LEAST_TIMES, best: int = BEST) ->
     """
     words = written(word_counts(docs).filter((F.col("n") >= least) | (F.col("phrase") == "")), "frequent-words")
     totals, single = words.filter("phrase = ''").select("lang", F.col("n").alias("total")), words.filter("phrase <> ''")
-    tables = [frequent_slots(single)]
-    pairs = written(phrase_counts(docs, tables, 2).filter(F.col("n") >= least), "frequent-pairs")
-    longer = phrase_counts(docs, [*tables, frequent_slots(pairs)], MOST_WORDS).filter(F.col("n") >= least)
-    phrases = written(single.unionByName(pairs).unionByName(longer)
+    longer = phrase_counts(docs, frequent_tables(docs, single, least)).filter(F.col("n") >= least)
+    phrases = written(single.unionByName(longer)
                       .select("lang", F.split("phrase", " ").alias("words"), "n"), "phrase-counts")
 
     ends = beginnings(phrases.withColumn("words", F.reverse("words"))).select(
