@@ -6,7 +6,7 @@ All records are made up for the tests.
 from tests.helpers import table, write_tables
 from tests.test_streaming import add_installment, rec
 from tillwave.plans import archive, customers, intake, inventory, votes
-from tillwave.sinks.outputs import Outputs
+from tillwave.sinks.outputs import Outputs, by_folder
 from tillwave.streaming import commodity, updates
 
 
@@ -58,6 +58,15 @@ def test_archive_writes_few_files_a_day(spark, tmp_path):
     assert len(list(tmp_path.glob("archive/flash_votes/archive_date=*/*.parquet"))) <= 8
 
 
+def test_archive_drops_copies_in_the_shuffle_that_gathers_folders(spark, tmp_path):
+    votes = [rec(i, part, msg_topic=topic, color="c") for i in range(20) for part in (0, None) for topic in ("t", None)]
+    records = table(spark, "design_votes", votes + votes[:30]).repartition(5)
+    assert archive.archived(Outputs(spark, "archive", str(tmp_path)), records, "design_votes").count() == 80
+    once = by_folder(records, ["msg_topic", "msg_time"])
+    assert once.count() == 80
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2  # one of them deals out the records of this test
+
+
 def test_shop_requests_get_a_number_by_endpoint(spark, tmp_path):
     schema = ("request_id long, received_at timestamp, endpoint string, online_order_number string, "
               "payment_date_time timestamp, payment_method string, purchase_amount int, operating_system string, "

topic_replay: archived records are shuffled whole once, not twice

Symptom: Replaying some days shuffled about six times the size of the tables it reads.
Evidence: At sf0.1 (10 MB) topic_replay shuffled 59 MB. Whole records were shuffled once to drop redelivered copies and again to gather each day's folder; finding the days took a further shuffle.
Fix: Copies share their day and file, so they are now dropped where the folder is gathered. The days are read from the records as they come. No table is broadcast for this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1247 -> 1040 s, shuffle 6.14 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.52 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 218 MB; at 6 GB of input CPU 3144 -> 2999 s, shuffle 36.90 -> 17.17 GB, spill 0.00 -> 0.00 GB, read 9.63 -> 8.92 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 1262 -> 993 s, shuffle 6.14 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.53 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 218 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwave.operators.prefix import Fold, running_fold, time_bucket
 from tillwave.session import use_utc
 from tillwave.sinks.outputs import Outputs
-from tillwave.sources.topics import arrival_order, distinct_records, read_table, record_identity
+from tillwave.sources.topics import arrival_order, read_table, record_identity
 
 TOPIC_TABLES = ["order_events", "promo_records", "feedback_posts", "stock_moves", "web_orders", "web_payments",
                 "member_log", "design_votes", "pref_events", "flash_votes", "app_purchases"]
@@ -21,7 +21,7 @@ TABLES_AT_ONCE = 4
 
 def archived(out: Outputs, records: DataFrame, name: str) -> DataFrame:
     """Add the records that the archive of topic table ``name`` lacks, and return the whole archive."""
-    dated = distinct_records(records).withColumn("archive_date", F.to_date("msg_time"))
+    dated = records.withColumn("archive_date", F.to_date("msg_time"))
     parts = ["msg_topic", "archive_date"] if "msg_topic" in records.columns else ["archive_date"]
     return out.add(dated, f"archive/{name}", record_identity(records), parts)
 

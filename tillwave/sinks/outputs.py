@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwave.session import scratch_path
+from tillwave.sources.topics import distinct_records, record_identity
 
 FILES_PER_FOLDER = 8
 JSON_OUT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"}
@@ -84,7 +85,8 @@ class Outputs:
         """Append the rows whose ``keys`` the table ``name`` lacks, in folders by ``parts``; the whole table.
 
         Rows with the same ``keys`` must have the same ``parts``: only the folders
-        that ``df`` has rows for, by the last of them, are compared.
+        that ``df`` has rows for, by the last of them, are compared.  With ``parts``,
+        ``df`` holds topic records, and ``keys`` is their identity; copies are dropped.
         """
         # Without rows this only makes the folder, so that it can be read.
         df.limit(0).write.mode("append").partitionBy(*parts).parquet(self.path(name))
@@ -96,8 +98,8 @@ class Outputs:
         known = known.select(*[F.col(k).alias(f"_{k}") for k in keys])
         same = functools.reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
         new = df.join(known, same, "left_anti")
-        if parts:  # gathered by folder, so that not every task writes a file to each; a large folder gets a few
-            new = new.repartition(*parts, F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_FOLDER)))
+        if parts:
+            new = by_folder(new, parts)
         new.write.mode("append").partitionBy(*parts).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
@@ -153,6 +155,16 @@ class Outputs:
         return self.read(name)
 
 
+def by_folder(records: DataFrame, parts: list[str]) -> DataFrame:
+    """Each record once, gathered by its folder, so that not every task writes a file to each; a large folder gets a few.
+
+    Copies of a record share its folder and file, so they meet in the one shuffle that gathers these.
+    """
+    file = F.pmod(F.xxhash64(*record_identity(records)), F.lit(FILES_PER_FOLDER))
+    gathered = records.withColumn("_file", file).repartition(*parts, "_file")
+    return distinct_records(gathered, *parts, "_file").drop("_file")
+
+
 def keyed_json(df: DataFrame, key: Column, fields: dict[str, Column], deleted: Column | None = None) -> DataFrame:
     """``key``, and ``value`` = JSON object of ``fields`` with nulls kept, or null for a ``deleted`` key."""
     value = F.to_json(F.struct(*[c.alias(name) for name, c in fields.items()]), JSON_OUT)

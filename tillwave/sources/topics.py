@@ -34,9 +34,13 @@ def record_identity(df: DataFrame) -> list[str]:
     return (["msg_topic"] + cols) if "msg_topic" in df.columns else cols
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """Keep one row per record, dropping redelivered copies."""
-    return df.dropDuplicates(record_identity(df))
+def distinct_records(df: DataFrame, *gathered: str) -> DataFrame:
+    """Keep one row per record, dropping redelivered copies.
+
+    If rows are already partitioned by columns in which copies agree, these are
+    given as ``gathered``, and no shuffle is needed.
+    """
+    return df.dropDuplicates(list(dict.fromkeys([*gathered, *record_identity(df)])))
 
 
 def arrival_order(*between: Column | str) -> list[Column]:
