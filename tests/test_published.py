@@ -64,7 +64,9 @@ def test_archive_drops_copies_in_the_shuffle_that_gathers_folders(spark, tmp_pat
     assert archive.archived(Outputs(spark, "archive", str(tmp_path)), records, "design_votes").count() == 80
     once = by_folder(records, ["msg_topic", "msg_time"])
     assert once.count() == 80
-    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2  # one of them deals out the records of this test
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2  # one of them deals out the records of this test
+    assert "Sort [msg_topic#" in plan  # by folder first, so that the writer need not sort again
 
 
 def test_shop_requests_get_a_number_by_endpoint(spark, tmp_path):

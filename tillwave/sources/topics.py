topic_archive: records are sorted once for their folders

Symptom: Archiving the topics shuffled over five times the size of the tables it reads, and tables with several topics were sorted twice in one task.
Evidence: At sf0.1 (10 MB) topic_archive shuffled 56 MB at first, and 26 MB since copies are dropped where folders are gathered (the commit before). That step sorted by record and then again by folder, with up to 35 MB in a task.
Fix: Copies are grouped by folder first, so their order also serves the writer and the second sort is gone. No table is broadcast for this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 800 s, shuffle 5.75 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.74 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 218 MB; at 6 GB of input CPU 3148 -> 2512 s, shuffle 34.54 -> 15.00 GB, spill 0.00 -> 0.00 GB, read 10.63 -> 9.82 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 1025 -> 776 s, shuffle 5.76 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.75 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 218 MB.

@@ -40,7 +40,11 @@ def distinct_records(df: DataFrame, *gathered: str) -> DataFrame:
     If rows are already partitioned by columns in which copies agree, these are
     given as ``gathered``, and no shuffle is needed.
     """
-    return df.dropDuplicates(list(dict.fromkeys([*gathered, *record_identity(df)])))
+    if not gathered:
+        return df.dropDuplicates(record_identity(df))
+    # Unlike dropDuplicates, a grouping keeps the order of its columns: a writer of folders need not sort the rows again.
+    keys = list(dict.fromkeys([*gathered, *record_identity(df)]))
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in df.columns if c not in keys]).select(*df.columns)
 
 
 def arrival_order(*between: Column | str) -> list[Column]:
